@@ -1,0 +1,134 @@
+"""Reading and editing JSON documents held as VARIANT.
+
+Health feeds put any kind of value anywhere, so these accessors are strict about kind: they give SQL null
+when a value or one of its parents is absent, JSON null or of another kind. Only :func:`value` tells an
+absent key (SQL null) from a JSON null.
+"""
+
+from __future__ import annotations
+
+import json
+import re
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from carelake.functions.frames import computed_once
+from carelake.functions.text import non_empty
+
+
+def with_document(frame: DataFrame, source: Column | str = "body") -> DataFrame:
+    """Add ``doc``: the parsed text if it is exactly one valid JSON object, else null.
+
+    Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as
+    ``[text, hash of text]``, where the hash is the second element only if nothing came between.
+    """
+    seal = F.xxhash64(source)
+    sealed = F.try_parse_json(F.concat(F.lit("["), source, F.lit(","), seal.cast("string"), F.lit("]")))
+    whole = (F.try_variant_get("_sealed", "$[1]", "bigint") == seal) & is_object("_sealed", "$[0]")
+    parsed = frame.withColumn("_sealed", sealed)
+    return computed_once(parsed, "doc", F.when(whole, value("_sealed", "$[0]"))).drop("_sealed")
+
+
+def value(doc: Column | str, path: str) -> Column:
+    """Whatever the path holds, as VARIANT."""
+    return F.try_variant_get(doc, path, "variant")
+
+
+def text(doc: Column | str, path: str = "$") -> Column:
+    """The string at the path. Every value casts to STRING, but only a string casts to BINARY."""
+    return F.try_variant_get(doc, path, "binary").cast("string")
+
+
+def number(doc: Column | str, path: str = "$") -> Column:
+    """The number at the path as a double. Going through text keeps booleans from becoming 0 and 1."""
+    spelled = F.try_variant_get(doc, path, "string")
+    return F.when(F.isnull(F.try_variant_get(doc, path, "binary")), spelled.try_cast("double"))
+
+
+def boolean(doc: Column | str, path: str = "$") -> Column:
+    """The boolean at the path."""
+    return F.when(F.schema_of_variant(value(doc, path)) == "BOOLEAN", F.try_variant_get(doc, path, "boolean"))
+
+
+def elements(doc: Column | str, path: str = "$") -> Column:
+    """The array at the path as ``array<variant>``."""
+    return F.try_variant_get(doc, path, "array<variant>")
+
+
+def members(doc: Column | str, path: str = "$") -> Column:
+    """The object at the path as ``map<string,variant>``."""
+    return F.try_variant_get(doc, path, "map<string,variant>")
+
+
+def view(doc: Column | str, path: str, shape: str) -> Column:
+    """The value at the path as the SQL type ``shape``, with null for every part that is of another kind."""
+    return F.try_variant_get(doc, path, re.sub(r"\bstring\b", "binary", shape)).cast(shape)
+
+
+def record_id(doc: Column | str = "doc") -> Column:
+    """The top-level ``id`` if it is non-empty text."""
+    return non_empty(text(doc, "$.id"))
+
+
+def is_object(doc: Column | str, path: str = "$") -> Column:
+    """Whether the path holds an object."""
+    return F.isnotnull(F.try_variant_get(doc, path, "struct<>"))
+
+
+def is_empty(node: Column | str) -> Column:
+    """True for JSON null, ``""``, ``[]`` and ``{}``."""
+    return F.is_variant_null(node) | _size(node).eqNullSafe(0)
+
+
+def is_truthy(node: Column | str) -> Column:
+    """False for an absent or empty value, 0 and false."""
+    return F.coalesce(_size(node) > 0, F.try_variant_get(node, "$", "boolean"), F.lit(False))
+
+
+def _size(node: Column | str) -> Column:
+    return F.coalesce(
+        F.length(F.try_variant_get(node, "$", "binary")),
+        F.array_size(elements(node)),
+        F.array_size(F.map_keys(members(node))),
+    )
+
+
+def explode_children(frame: DataFrame, node: str) -> DataFrame:
+    """One row per member or element of the column ``node``, adding ``pos``, ``key`` and ``value``.
+
+    Elements have no key. A node without children keeps one row, in which all three are null.
+    """
+    return frame.lateralJoin(frame.sparkSession.tvf.variant_explode_outer(F.col(node).outer()))
+
+
+def object_of(**fields: Column | str) -> Column:
+    """A struct of named columns and constant texts, to be turned into JSON or VARIANT."""
+    return F.named_struct(*(F.lit(part) for field in fields.items() for part in field))
+
+
+def constant(content: object) -> Column:
+    """A Python value as a VARIANT literal."""
+    return F.parse_json(F.lit(json.dumps(content)))
+
+
+def changes(new_values: Mapping[str, Column]) -> Column:
+    """An edit for :func:`apply_changes`: the VARIANT to store under each key, or SQL null to leave it."""
+    return F.create_map(*(part for key, new in new_values.items() for part in (F.lit(key), new)))
+
+
+def apply_changes(node: Column | str, edit: Column) -> Column:
+    """The members of an object after an edit. All other members stay as they are."""
+    wanted = F.map_filter(edit, lambda _, new: F.isnotnull(new))
+    return F.map_zip_with(members(node), wanted, lambda _, old, new: F.coalesce(new, old))
+
+
+def with_members(node: Column | str, **new_values: Column) -> Column:
+    """The object with the given members set, skipping SQL nulls. Any other value is returned as it is."""
+    return F.coalesce(F.to_variant_object(apply_changes(node, changes(new_values))), node)
+
+
+def map_elements(doc: Column | str, path: str, rewrite: Callable[[Column], Column]) -> Column:
+    """The array at the path with every element rewritten, as VARIANT; SQL null if there is no array."""
+    return F.to_variant_object(F.transform(elements(doc, path), rewrite))
