@@ -1,0 +1,72 @@
+"""K-means with a separate model for each group, all trained in the same passes."""
+
+from __future__ import annotations
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from carelake.functions.frames import drop_matching, join_lookup, keep_matching, top_rows, union_all
+from carelake.functions.matrices import seed_centres
+from carelake.functions.vectors import DIMENSIONS, squared_distance
+from carelake.storage.scratch import materialize
+
+
+def cluster_within(
+    points: DataFrame, group: str, clusters: int, seed_rows: int = 1000, tolerance: float = 0.02, max_passes: int = 30
+) -> DataFrame:
+    """Give ``(group, id, vector)`` rows a ``cluster`` from 1, its ``size``, and their ``distance`` to its mean.
+
+    Centres start from a bounded sample of each group. Lloyd passes over all rows then move them, until at most
+    ``tolerance`` of a group's rows would change cluster. Each group stops on its own, so none affects another.
+    """
+    sample = top_rows(points, [group], [F.xxhash64("id"), "id"], seed_rows)
+    seeds = sample.groupBy(group).applyInArrow(
+        lambda rows: pa.table({group: rows[group][:1], "means": [seed_centres(rows, clusters)]}),
+        f"{group} string, means array<array<double>>",
+    )
+    labelled = materialize(join_lookup(points, seeds, [group]).select(group, "id", "vector", _nearest(_distances()).alias("cluster")))
+
+    finished = []
+    for passes_left in reversed(range(max_passes)):
+        judged = materialize(_against_means(labelled, group))
+        moving = judged.groupBy(group).agg(F.avg((F.col("nearest") != F.col("cluster")).cast("int")).alias("share"))
+        unsettled = moving.where(F.col("share") > tolerance)
+        if not passes_left or unsettled.isEmpty():
+            finished.append(judged)
+            break
+        finished.append(drop_matching(judged, unsettled, [group]))
+        labelled = keep_matching(judged, unsettled, [group]).selectExpr(group, "id", "vector", "nearest AS cluster")
+    return union_all(*finished).select(group, "id", "cluster", "size", "distance")
+
+
+def _against_means(labelled: DataFrame, group: str) -> DataFrame:
+    """Add each row's cluster ``size``, its ``distance`` to that cluster's mean, and the ``nearest`` cluster.
+
+    Clusters are renumbered to close gaps. Means are rounded so that the order of summing cannot matter.
+    """
+    mean = F.array(*(F.round(F.avg(F.get("vector", axis)), 10) for axis in range(DIMENSIONS)))
+    summaries = labelled.groupBy(group, "cluster").agg(F.count("*").alias("size"), mean.alias("mean"))
+    models = (
+        summaries.groupBy(group)
+        .agg(F.sort_array(F.collect_list(F.struct("cluster", "size", "mean"))).alias("model"))
+        .selectExpr(group, "model.cluster AS labels", "model.size AS sizes", "model.mean AS means")
+    )
+    placed = join_lookup(labelled, models, [group]).withColumns(
+        {"distances": _distances(), "cluster": F.array_position("labels", F.col("cluster")).cast("int")}
+    )
+    return placed.select(
+        *labelled.columns,
+        F.try_element_at("sizes", "cluster").alias("size"),
+        F.sqrt(F.try_element_at("distances", "cluster")).alias("distance"),
+        _nearest(F.col("distances")).alias("nearest"),
+    )
+
+
+def _distances() -> Column:
+    return F.transform("means", lambda mean: squared_distance("vector", mean))
+
+
+def _nearest(distances: Column) -> Column:
+    numbered = F.transform(distances, lambda distance, place: F.struct(distance.alias("distance"), place.alias("place")))
+    return F.array_min(numbered)["place"] + 1

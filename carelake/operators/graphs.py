@@ -1,0 +1,57 @@
+"""Graph searches as joins, in a number of passes that grows only with the logarithm of the longest path."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from carelake.functions.frames import join_lookup, union_all
+from carelake.storage.scratch import materialize
+
+
+def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """The nodes reached from ``starts(node)`` over ``links(node, successor)``, which has one row per node.
+
+    ``is_last`` marks the reached nodes without a successor. Each pass moves all reached nodes one jump ahead
+    and doubles the length of the jumps (pointer jumping). Cycles are fine.
+    """
+    first = state = materialize(union_all(starts, links))
+    reached_count = None
+    while True:
+        reached = state.where("successor IS NULL")
+        previous_count, reached_count = reached_count, reached.count()
+        if reached_count == previous_count:
+            ends = reached.select("node").join(first.where("successor IS NOT NULL"), "node", "left")
+            return ends.select("node", F.isnull("successor").alias("is_last"))
+        jumps = state.where("successor IS NOT NULL").selectExpr("node AS head", "successor AS landing")
+        moved = join_lookup(state.withColumn("head", F.coalesce("successor", "node")), jumps, ["head"]).selectExpr(
+            "if(successor IS NULL, landing, node) AS node", "if(successor IS NULL, NULL, landing) AS successor"
+        )
+        state = materialize(reached.unionByName(moved).distinct())
+
+
+def component_roots(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The least node ``low`` connected to each node ``high``, given edges ``(*scope, high, low)`` with high > low.
+
+    The least nodes themselves get no row. This alternates the large-star and small-star steps of Kiveris et
+    al., "Connected Components in MapReduce and Beyond" (2014). Each is a minimum per node and a join, so no
+    node's neighbours are ever gathered in one place, and the number of edges never grows.
+    """
+
+    def with_least_neighbour_of(end: str, current: DataFrame) -> DataFrame:
+        least = current.groupBy(*scope, F.col("high").alias(end)).agg(F.min("low").alias("least"))
+        return join_lookup(current, least, [*scope, end], "left")
+
+    edges = materialize(edges.distinct())
+    while True:
+        large_star = with_least_neighbour_of("low", edges).selectExpr(
+            *scope, "high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved"
+        )
+        small_star = with_least_neighbour_of("high", large_star).selectExpr(
+            *scope, "if(low = least, high, low) AS high", "least AS low", "moved OR low != least AS moved"
+        )
+        edges = materialize(small_star.groupBy(*scope, "high", "low").agg(F.bool_or("moved").alias("moved")))
+        if edges.where("moved").isEmpty():
+            return edges.drop("moved")

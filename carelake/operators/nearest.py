@@ -1,0 +1,89 @@
+"""Cosine nearest-neighbour search within groups, exact or approximate.
+
+Both sides are frames of ``(*group, id, vector)`` with unique ids. The result has ``query_id``, ``match_rank``,
+``match_id`` and ``similarity``. Pairs never become rows: they exist only inside matrix products on tiles of
+bounded size, from which just the best few leave.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from carelake.functions.frames import drop_matching, join_lookup, spread, top_rows, union_all
+from carelake.functions.matrices import best_matches
+from carelake.storage.scratch import materialize
+
+BLOCK_ROWS = 8192
+
+
+def exact_matches(
+    queries: DataFrame, corpus: DataFrame, group: Sequence[str], limit: int, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """Each query's ``limit`` most similar corpus rows of its group; ties go to the lower id."""
+    return _ranked(_tile_matches(queries, _without_surplus_copies(corpus, group, limit), group, limit, block_rows), limit)
+
+
+def approximate_matches(
+    queries: DataFrame,
+    corpus: DataFrame,
+    group: Sequence[str],
+    limit: int,
+    exact_up_to: int = 2048,
+    probes: int = 16,
+    homes: int = 3,
+) -> DataFrame:
+    """Like :func:`exact_matches`, but a group of n corpus rows costs about sqrt(n) comparisons per query.
+
+    About sqrt(n) rows of the group, picked by hash, become pivots. Each corpus row is filed under its ``homes``
+    nearest pivots, and each query searches the rows of its ``probes`` nearest. Groups of at most ``exact_up_to``
+    rows are searched in full. Similarities are always true values.
+    """
+    corpus = materialize(_without_surplus_copies(corpus, group, limit))
+    sizes = corpus.groupBy(*group).agg(F.count("*").alias("size"), F.min("id").alias("first_id"))
+    picked = F.expr("id = first_id OR pmod(xxhash64(id, 'pivot'), size) < sqrt(size)")
+    pivots = materialize(join_lookup(corpus, sizes.where(F.col("size") > exact_up_to), group).where(picked))
+
+    def filed(rows: DataFrame, cells: int) -> DataFrame:
+        near = _ranked(_tile_matches(rows, pivots, group, cells, BLOCK_ROWS), cells)
+        in_cells = rows.join(near.selectExpr("query_id AS id", "match_id AS cell"), "id")
+        return union_all(in_cells, drop_matching(rows, pivots.select(*group).distinct(), group))
+
+    found = _tile_matches(
+        materialize(filed(queries, probes)), materialize(filed(corpus, homes)), [*group, "cell"], limit, BLOCK_ROWS
+    )
+    return _ranked(found.groupBy("query_id", "match_id").agg(F.max("similarity").alias("similarity")), limit)
+
+
+def _without_surplus_copies(corpus: DataFrame, group: Sequence[str], limit: int) -> DataFrame:
+    """Of equal vectors only the ``limit`` lowest ids can ever be returned, so the result stays exact."""
+    return top_rows(corpus, [*group, "vector"], ["id"], limit).drop("rank")
+
+
+def _tile_matches(queries: DataFrame, corpus: DataFrame, group: Sequence[str], limit: int, block_rows: int) -> DataFrame:
+    """Hash both sides of each group into blocks, and search each pair of blocks as a task's unit of work."""
+    rows = union_all(
+        queries.select(*group, "id", "vector", F.lit(True).alias("is_query")),
+        corpus.select(*group, "id", "vector", F.lit(False).alias("is_query")),
+    )
+    blocks = rows.groupBy(*group).agg(
+        F.ceil(F.count_if("is_query") / block_rows).alias("query_blocks"),
+        F.ceil(F.count_if(~F.col("is_query")) / block_rows).alias("corpus_blocks"),
+    )
+    copies = join_lookup(rows, blocks.where("query_blocks > 0 AND corpus_blocks > 0"), group).selectExpr(
+        "*",
+        "pmod(xxhash64(id), if(is_query, query_blocks, corpus_blocks)) AS own",
+        "explode(sequence(0, if(is_query, corpus_blocks, query_blocks) - 1)) AS other",
+    )
+    tiles = copies.selectExpr(*rows.columns, "if(is_query, own, other) * corpus_blocks + if(is_query, other, own) AS tile")
+    return (
+        spread(tiles, *group, "tile")
+        .groupBy(*group, "tile")
+        .applyInArrow(lambda tile: best_matches(tile, limit), "query_id bigint, match_id bigint, similarity double")
+    )
+
+
+def _ranked(matches: DataFrame, limit: int) -> DataFrame:
+    return top_rows(matches, ["query_id"], [F.desc("similarity"), "match_id"], limit, "match_rank")

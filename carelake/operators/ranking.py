@@ -1,0 +1,29 @@
+"""Numbering all rows of groups that are too large for one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from carelake.storage.scratch import materialize
+
+
+def number_rows(frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number each group's rows from 1 by an order without ties.
+
+    A window would sort a whole group in one task. Here one range sort cuts the rows into even slices, whatever
+    the groups' sizes. A row's number is its place in its slice plus the group's rows in earlier slices, and
+    only those counts, one per slice, go through a window.
+    """
+    placed = materialize(
+        frame.orderBy(*group, *order).withColumns(
+            {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+        )
+    )
+    runs = placed.groupBy(*group, "_slice").agg(F.count("*").alias("size"), F.max("_place").alias("last"))
+    through_run = F.sum("size").over(Window.partitionBy(*group).orderBy("_slice"))
+    offsets = runs.select(*group, "_slice", (through_run - F.col("last")).alias("_offset"))
+    numbered = placed.join(offsets, [*group, "_slice"])
+    return numbered.select(*frame.columns, (F.col("_place") + F.col("_offset")).alias(name))
