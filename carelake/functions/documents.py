@@ -26,8 +26,8 @@ def with_document(frame: DataFrame, source: Column | str = "body") -> DataFrame:
     """
     seal = F.xxhash64(source)
     sealed = F.try_parse_json(F.concat(F.lit("["), source, F.lit(","), seal.cast("string"), F.lit("]")))
-    whole = (F.try_variant_get("_sealed", "$[1]", "bigint") == seal) & is_object("_sealed", "$[0]")
-    parsed = frame.withColumn("_sealed", sealed)
+    parsed = frame.withColumn("_sealed", F.when(F.rlike(source, F.lit(r"\A\s*\{")), sealed))
+    whole = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
     return computed_once(parsed, "doc", F.when(whole, value("_sealed", "$[0]"))).drop("_sealed")
 
 
@@ -114,21 +114,36 @@ def constant(content: object) -> Column:
 
 
 def changes(new_values: Mapping[str, Column]) -> Column:
-    """An edit for :func:`apply_changes`: the VARIANT to store under each key, or SQL null to leave it."""
-    return F.create_map(*(part for key, new in new_values.items() for part in (F.lit(key), new)))
+    """A map of the members to set. A key whose new VARIANT is SQL null is left out, so it stays as it is."""
+    proposed = F.create_map(*(part for key, new in new_values.items() for part in (F.lit(key), new)))
+    return F.map_filter(proposed, lambda _, new: F.isnotnull(new))
 
 
-def apply_changes(node: Column | str, edit: Column) -> Column:
-    """The members of an object after an edit. All other members stay as they are."""
-    wanted = F.map_filter(edit, lambda _, new: F.isnotnull(new))
-    return F.map_zip_with(members(node), wanted, lambda _, old, new: F.coalesce(new, old))
+def apply_changes(node: Column | str, edit: Column | str) -> Column:
+    """The object with the members of ``edit`` set. Any other value is returned as it is."""
+    edited = F.map_zip_with(members(node), edit, lambda _, old, new: F.coalesce(new, old))
+    return F.coalesce(F.to_variant_object(edited), node)
 
 
 def with_members(node: Column | str, **new_values: Column) -> Column:
-    """The object with the given members set, skipping SQL nulls. Any other value is returned as it is."""
-    return F.coalesce(F.to_variant_object(apply_changes(node, changes(new_values))), node)
+    """:func:`apply_changes` for members given by name."""
+    return apply_changes(node, changes(new_values))
 
 
 def map_elements(doc: Column | str, path: str, rewrite: Callable[[Column], Column]) -> Column:
     """The array at the path with every element rewritten, as VARIANT; SQL null if there is no array."""
     return F.to_variant_object(F.transform(elements(doc, path), rewrite))
+
+
+def join_objects(first: Column, second: Column | str) -> Column:
+    """The compact JSON texts of two objects as one, without parsing them. The first must have a member."""
+    rest = F.when(F.startswith(second, F.lit("{}")), "}").otherwise(F.concat(F.lit(","), F.substr(second, F.lit(2))))
+    return F.concat(F.regexp_replace(first, r"\}\z", ""), rest)
+
+
+def may_hold_falsy_member(source: Column | str) -> Column:
+    """False only if no key in the JSON text has a value that is null, empty, 0 or false.
+
+    This one search is much cheaper than looking at each value, and it clears most real records.
+    """
+    return F.rlike(source, F.lit(r'''"\s*+:\s*+(?:[nf]|""|\[\s*\]|\{\s*\}|-?0(?!\.0*[1-9]))'''))

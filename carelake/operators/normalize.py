@@ -93,31 +93,33 @@ def normalize_type(records: DataFrame, resource_type: str) -> DataFrame:
 
 
 def normalize(records: DataFrame, as_of: datetime) -> DataFrame:
-    """Replace ``doc`` and ``body`` by the normalized record of any type, stamped with its lineage."""
+    """Replace ``doc`` by the normalized record of any type, and ``body`` by its text stamped with its lineage."""
     doc = F.col("doc")
-    displays = {"tenant": F.col("tenant_id"), "batch": F.col("batch_id"), "normalized": F.lit("true")}
+    by_type = (F.when(F.col("resource_type") == name, json.changes(edits(doc))) for name, edits in _EDITS.items())
+    edited = F.when(F.size("_edit") > 0, json.apply_changes(doc, "_edit")).otherwise(doc)
+
+    displays = {"tenant": F.col("tenant_id"), "batch": F.col("batch_id"), "normalized": "true"}
     tags = (json.object_of(system=LINEAGE_TAGS, code=code, display=display) for code, display in displays.items())
     meta = json.object_of(lastUpdated=as_utc(as_of).isoformat(), source=LINEAGE_SOURCE, tag=F.array(*tags))
-    stamps = json.changes(
-        {"meta": F.to_variant_object(meta), "_phi_tagged": json.constant(True), "_uscdi_v3_applied": json.constant(True)}
-    )
-    by_type = (F.when(F.col("resource_type") == name, json.changes(edits(doc))) for name, edits in _EDITS.items())
-    edit = F.map_concat(F.coalesce(*by_type, F.create_map().cast("map<string,variant>")), stamps)
+    stamps = {"meta": meta, "_phi_tagged": F.lit(True), "_uscdi_v3_applied": F.lit(True)}
+    unstamped = F.map_filter(json.members(doc), lambda key, _: ~key.isin(*stamps))
     return (
-        records.withColumn("_members", json.apply_changes(doc, edit))
-        .withColumns({"doc": F.to_variant_object("_members"), "body": F.to_json("_members")})
-        .drop("_members")
+        records.withColumn("_edit", F.coalesce(*by_type))
+        .withColumn("doc", edited)
+        .withColumn("body", F.to_json(unstamped))
+        .withColumn("body", json.join_objects(F.to_json(json.object_of(**stamps)), "body"))
+        .drop("_edit")
     )
 
 
 def _patient_edits(doc: Column) -> dict[str, Column]:
-    full_name = json.text(doc, "$.name")
+    full_name, born = json.text(doc, "$.name"), json.text(doc, "$.birthDate")
     parts = words(full_name)
     last = F.greatest(F.size(parts) - 1, F.lit(0))
     name = json.object_of(use="official", family=F.coalesce(F.get(parts, last), F.lit("")), given=F.slice(parts, 1, last))
     return {
         "name": F.when(F.isnotnull(full_name), F.to_variant_object(F.array(name))),
-        "birthDate": standard_birth_date(json.text(doc, "$.birthDate")).cast("variant"),
+        "birthDate": F.nullif(standard_birth_date(born), born).cast("variant"),
         **_defaults(doc, extension=json.constant([])),
     }
 

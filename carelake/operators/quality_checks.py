@@ -57,6 +57,7 @@ def check_records(parsed: DataFrame) -> DataFrame:
     parts = parsed.withColumns(
         {
             "_fields": json.members("doc"),
+            "_suspect": json.may_hold_falsy_member("body"),
             "_codings": or_empty(json.view(coded, "$.code.coding", "array<struct<system:string,code:string>>")),
             "_start": non_empty(json.text(doc_of("Encounter"), "$.period.start")),
             "_end": non_empty(json.text(doc_of("Encounter"), "$.period.end")),
@@ -68,6 +69,7 @@ def check_records(parsed: DataFrame) -> DataFrame:
         *parsed.columns,
         F.isnotnull("doc").alias("is_record"),
         json.record_id().alias("resource_id"),
+        (~F.col("_suspect") & F.exists(F.map_keys("_fields"), lambda key: ~key.startswith("_"))).alias("surely_complete"),
         _missing(REQUIRED_FIELDS).alias("missing_required"),
         F.size(_missing(USCDI_FIELDS)).alias("uscdi_missing"),
         (F.isnotnull("doc") & F.array_contains(statuses, status).eqNullSafe(False)).alias("bad_status"),
@@ -128,13 +130,20 @@ def line_checks(parsed: DataFrame) -> DataFrame:
         "valid_codes",
         "bad_status",
         has_bad_period().alias("bad_period"),
+        "surely_complete",
         "doc",
     )
 
 
 def measure_lines(parsed: DataFrame) -> DataFrame:
-    """:func:`line_checks` with each record's completeness in thousandths, in place of its ``doc``."""
-    return count_keys(line_checks(parsed)).withColumn("completeness", completeness()).drop("total_keys", "present_keys")
+    """:func:`line_checks` with each record's completeness in thousandths, in place of its ``doc``.
+
+    Records whose text shows that nothing in them is empty are not walked.
+    """
+    complete = F.col("surely_complete")
+    counted = count_keys(line_checks(parsed).withColumn("doc", F.when(~complete, F.col("doc"))))
+    measured = counted.withColumn("completeness", F.when(complete, 1000).otherwise(completeness()))
+    return measured.drop("surely_complete", "total_keys", "present_keys")
 
 
 def completeness() -> Column:
@@ -144,7 +153,12 @@ def completeness() -> Column:
 
 def _missing(rules: dict[str, list[str]]) -> Column:
     expected = F.when(F.isnotnull("doc"), lookup(rules, "resource_type", "array<string>"))
-    return or_empty(F.filter(expected, lambda name: ~json.is_truthy(F.try_element_at("_fields", name))))
+
+    def lacks(name: Column) -> Column:
+        field = F.try_element_at("_fields", name)
+        return F.when(F.col("_suspect"), ~json.is_truthy(field)).otherwise(F.isnull(field))
+
+    return or_empty(F.filter(expected, lacks))
 
 
 def _fits_its_system(coding: Column) -> Column:

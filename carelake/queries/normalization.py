@@ -58,11 +58,11 @@ def normalize_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_to_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all records to the processed zone, normalized and stamped, and list them as stored."""
     stored = write_processed(read_lines(spark, data_dir), Workspace.temporary(spark), AS_OF)
-    tags = F.from_json("body", "meta struct<tag:array<struct<display:string>>>")["meta"]["tag"]
-    return stored.select(
+    tags = F.from_json(F.col("members")["meta"], "tag array<struct<display:string>>")["tag"]
+    return stored.withColumn("members", F.from_json("body", "map<string,string>")).select(
         "line_id",
         "resource_type",
-        F.array_join(F.sort_array(F.json_object_keys("body")), ",").alias("top_keys"),
+        F.array_join(F.sort_array(F.map_keys("members")), ",").alias("top_keys"),
         F.array_join(tags["display"], ",").alias("tag_displays"),
         F.col("body").alias("resource"),
     )

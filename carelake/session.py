@@ -11,6 +11,12 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Compressed health records are small but slow to work on, so even a little data should use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A job with many stages would otherwise evict, and then compile again, the code that they share.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A table has a folder per tenant, which is quicker to list directly than with a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Recording the call site of every Column operation makes the rule expressions slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
