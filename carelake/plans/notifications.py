@@ -12,10 +12,11 @@ from carelake.plans.screening import assess_quality
 from carelake.sources import registry
 from carelake.sources.inputs import read_table
 from carelake.sources.ndjson import batches_of
-from carelake.storage.scratch import materialize
+from carelake.storage.scratch import materialize, scratch_scope
 from carelake.storage.workspace import Workspace
 
 
+@scratch_scope()
 def fill_outbox(input_dir: str, out: Workspace, as_of: datetime) -> None:
     """Add every quality, failure, escalation and completion notice that is due and not yet in the outbox."""
     spark = out.spark

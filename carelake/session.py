@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A table has a folder per tenant, which is quicker to list directly than with a job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    # Loading the ICU tables costs each JVM seconds at its first lower(); the JVM's own case mapping is enough.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the call site of every Column operation makes the rule expressions slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.storage.folders import Folder
+from carelake.storage.folders import EMPTY_PARTITION, Folder
 
-_PARTITION_FOLDER = r"\A(?:tenant_id|batch_id|resource_type)=(?:__HIVE_DEFAULT_PARTITION__\z)?"
+_PARTITION_FOLDER = rf"\A(?:tenant_id|batch_id|resource_type)=(?:{EMPTY_PARTITION}\z)?"
 
 
 def read_landed_text(spark: SparkSession, path: str, whole_files: bool) -> DataFrame:

@@ -9,6 +9,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+# How Spark names the partition folder of an empty value.
+EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -43,7 +46,7 @@ class Folder:
     def partition_values(self, column: str) -> list[str]:
         """The values of the ``<column>=<value>`` folders that lie directly in this one."""
         names = (child.path.rpartition("/")[2].partition("=") for child in self.children())
-        return [unquote(value) for name, _, value in names if name == column]
+        return ["" if value == EMPTY_PARTITION else unquote(value) for name, _, value in names if name == column]
 
     def mark(self, name: str) -> None:
         """Put an empty marker file into the folder."""

@@ -16,6 +16,9 @@ from carelake.operators.flatten import COLUMN_TYPES, TYPE_COLUMNS, table_columns
 from carelake.storage.folders import Folder
 from carelake.storage.tables import LOAD, Table
 
+# An empty partition value is read back as null.
+_TENANT = "coalesce(tenant_id, '') AS tenant_id"
+
 
 class Lake(Table):
     """Flattened records in ``table_name=<type>/tenant_id=<tenant>`` folders.
@@ -63,14 +66,15 @@ class Lake(Table):
         def create_views(target: str, condition: str) -> None:
             self._create_database(target)
             for name in names:
+                columns = (_TENANT if column == "tenant_id" else column for column in table_columns(name))
                 self.spark.sql(
-                    f"CREATE OR REPLACE VIEW `{target}`.`{sql_name(name)}` AS "
-                    f"SELECT {', '.join(table_columns(name))} FROM {stored} "
-                    f"WHERE table_name = {_literal(name)} AND {self.real_rows} AND {condition}"
+                    f"CREATE OR REPLACE VIEW `{target}`.`{sql_name(name)}` AS SELECT {', '.join(columns)} "
+                    f"FROM {stored} WHERE table_name = {_literal(name)} AND {self.real_rows} AND {condition}"
                 )
 
-        conditions = {tenant_database(database, tenant): f"tenant_id = {_literal(tenant)}" for tenant in tenant_ids}
-        targets = {database: "true", **conditions}
+        targets = {database: "true"}
+        for tenant in tenant_ids:
+            targets[tenant_database(database, tenant)] = f"tenant_id = {_literal(tenant)}" if tenant else "tenant_id IS NULL"
         concurrently(self.spark, *(partial(create_views, *target) for target in targets.items()))
 
     def _create_database(self, name: str) -> None:

@@ -40,20 +40,24 @@ def new_folder(spark: SparkSession, label: str) -> OwnFolder:
     return folder
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute the frame now and return a reader of the result.
+def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the frame now and return a reader of the result, in the given session or else the frame's own.
 
     Like ``checkpoint()`` this cuts the lineage. As Parquet, the result is also computed only once, lets each
     reader skip columns, and tells the planner its real size.
     """
-    path = new_folder(frame.sparkSession, "step").path
+    spark = spark or frame.sparkSession
+    path = new_folder(spark, "step").path
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the intermediate tables made within the block when it ends. They can hold patient data."""
+    """Remove the intermediate tables made within a block or decorated function when it ends.
+
+    They can hold patient data. A frame that reads one of them must not be used afterwards.
+    """
     made: list[OwnFolder] = []
     token = _made_in_scope.set(made)
     try:

@@ -58,6 +58,11 @@ class Workspace:
             quality_score double, skipped boolean""",
             key=BATCH,
         )
+        self.quality_outcomes = Table(
+            root / "quality_outcomes",
+            f"{_BATCH}, type_count int, record_count bigint, composite_score double, outcome string",
+            key=BATCH,
+        )
         self.gated_records = Table(
             root / "gated_records", f"{Zone.SCHEMA}, gate string", key=BATCH, partition_by=["gate", "tenant_id"]
         )

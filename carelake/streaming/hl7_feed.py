@@ -13,7 +13,6 @@ from carelake.functions.times import now
 from carelake.functions.workers import concurrently
 from carelake.sources import hl7
 from carelake.sources.ndjson import IS_RECORD
-from carelake.storage.scratch import materialize
 from carelake.storage.workspace import Workspace
 from carelake.streaming.increments import Pace, read_landing, run_increments
 
@@ -21,8 +20,7 @@ from carelake.streaming.increments import Pace, read_landing, run_increments
 def ingest_hl7(landing: str, out: Workspace, pace: Pace = Pace(), clock: Callable[[], datetime] = now) -> StreamingQuery:
     """Append the records of each message to the raw zone once, and bad messages to the quarantine."""
 
-    def store(messages: DataFrame, number: int) -> None:
-        lines = materialize(hl7.extract(messages, clock()))
+    def store(lines: DataFrame, number: int) -> None:
         rejected = lines.where("reject_reason IS NOT NULL").withColumn("stage", F.lit(hl7.SOURCE))
         load = f"hl7_feed-{number}"
         concurrently(
@@ -30,4 +28,4 @@ def ingest_hl7(landing: str, out: Workspace, pace: Pace = Pace(), clock: Callabl
         )
 
     messages = hl7.distinct_messages(read_landing(out.spark, landing, "hl7_messages", pace))
-    return run_increments(messages, store, "hl7_feed", out, pace)
+    return run_increments(messages, "hl7_feed", out, pace, prepare=lambda rows: hl7.extract(rows, clock()), store=store)

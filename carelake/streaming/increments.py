@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from carelake.sources.inputs import SCHEMAS
-from carelake.storage.scratch import scratch_scope
+from carelake.storage.scratch import materialize, scratch_scope
 from carelake.storage.workspace import Workspace
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -35,18 +35,27 @@ def read_landing(spark: SparkSession, path: str, table: str, pace: Pace) -> Data
 
 
 def run_increments(
-    stream: DataFrame, apply: Callable[[DataFrame, int], None], name: str, out: Workspace, pace: Pace, mode: str = "append"
+    stream: DataFrame,
+    name: str,
+    out: Workspace,
+    pace: Pace,
+    *,
+    store: Callable[[DataFrame, int], None],
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``apply`` with each increment and its number, saving progress in the workspace under ``name``.
+    """Call ``store`` with each prepared increment and its number, saving progress in the workspace under ``name``.
 
-    After a stop Spark repeats the last increment with the same rows and number, so ``apply`` must be repeatable.
+    After a stop Spark repeats the last increment with the same rows and number, so ``store`` must be repeatable.
+    It may read its rows many times: they are computed once, and handed over in the workspace's session, because a
+    stateful stream's own session runs without adaptive execution.
     """
 
-    def apply_and_tidy(increment: DataFrame, number: int) -> None:
+    def on_increment(increment: DataFrame, number: int) -> None:
         with scratch_scope():
-            apply(increment, number)
+            store(materialize(prepare(increment), out.spark), number)
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(apply_and_tidy)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(on_increment)
     writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
     with _state_on_disk(stream.sparkSession):
         query = writer.option("checkpointLocation", (out.stream_progress / name).path).start()

@@ -25,8 +25,7 @@ def follow_quality(landing: str, out: Workspace, pace: Pace = Pace()) -> Streami
     make later ones duplicates.
     """
 
-    def rescore(lines: DataFrame, number: int) -> None:
-        measured = materialize(measure_lines(parse_lines(lines)))
+    def rescore(measured: DataFrame, number: int) -> None:
         batches, load = batches_of(measured), f"increment-{number}"
         earlier = out.seen_ids.read_matching(batches).where(F.col("increment") < number)
         new_ids = materialize(measured.select(*_ID).dropna().distinct().join(earlier, _ID, "left_anti"))
@@ -43,6 +42,7 @@ def follow_quality(landing: str, out: Workspace, pace: Pace = Pace()) -> Streami
         )
         sums = (F.sum(name).alias(name) for name in tallies.columns if name not in BATCH_TYPE)
         totals = out.quality_tallies.read_matching(batches).groupBy(*BATCH_TYPE).agg(*sums)
-        out.live_quality.replace(quality_scores.gate(quality_scores.type_scores(totals)))
+        out.live_quality.replace(quality_scores.gate(quality_scores.type_scores(totals)), batches)
 
-    return run_increments(read_landing(out.spark, landing, "resource_lines", pace), rescore, "live_quality", out, pace)
+    parsed = parse_lines(read_landing(out.spark, landing, "resource_lines", pace))
+    return run_increments(parsed, "live_quality", out, pace, prepare=measure_lines, store=rescore)

@@ -48,7 +48,7 @@ def watch_reviews(
         # A tick makes an increment even when nothing arrives, which is just when deadlines pass unnoticed.
         streams.append(spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load())
     arrivals = union_all(*streams).select(*inbox.schema.names, "task_file", "decision_file")
-    query = run_increments(arrivals, take, "review_deadlines", out, pace)
+    query = run_increments(arrivals, "review_deadlines", out, pace, store=take)
     if not pace.interval:
         settle_open_tasks()
     return query

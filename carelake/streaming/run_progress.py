@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from carelake.keys import BATCH
 from carelake.operators.audit_trail import run_progress
 from carelake.storage.workspace import Workspace
 from carelake.streaming.increments import Pace, read_landing, run_increments
@@ -11,5 +13,9 @@ from carelake.streaming.increments import Pace, read_landing, run_increments
 
 def follow_runs(landing: str, out: Workspace, pace: Pace = Pace()) -> StreamingQuery:
     """Keep each batch's latest stage current. Each increment upserts only the batches that it changed."""
-    changed = run_progress(read_landing(out.spark, landing, "audit_log", pace))
-    return run_increments(changed, lambda rows, _: out.run_progress.replace(rows), "run_progress", out, pace, mode="update")
+
+    def store(changed: DataFrame, _: int) -> None:
+        out.run_progress.replace(changed, changed.select(*BATCH))
+
+    progress = run_progress(read_landing(out.spark, landing, "audit_log", pace))
+    return run_increments(progress, "run_progress", out, pace, store=store, mode="update")

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from carelake.session import build_session
+from carelake.storage.scratch import scratch_scope
 from carelake.storage.workspace import Workspace
 from tests.brute_force.values import Tables
 from tests.odd_rows import write_with_odd_rows
@@ -42,3 +43,9 @@ def odd_tables(spark, samples, tmp_path_factory) -> Tables:
 @pytest.fixture
 def out(spark, tmp_path) -> Workspace:
     return Workspace(spark, str(tmp_path / "out"))
+
+
+@pytest.fixture(autouse=True)
+def tidy_up():
+    with scratch_scope():
+        yield
