@@ -43,6 +43,15 @@ def of_extraction(choices: DataFrame, as_of: datetime) -> DataFrame:
     return _emit(choices, instant(as_of), _event(lookup(EXTRACTION_EVENTS, "source_used"), fell_back=F.col("fell_back")))
 
 
+def of_bulk_download(files: DataFrame, as_of: datetime) -> DataFrame:
+    """The loading of each finished bulk export, from the report on its files."""
+    totals = files.groupBy(*BATCH).agg(
+        F.sum("record_count").alias("records"), F.count_if(F.col("file_status") == "MISSING").alias("missing")
+    )
+    event = _event("BULK_EXPORT_DOWNLOADED", count="records", missing_files=F.col("missing"))
+    return _emit(totals, instant(as_of), event)
+
+
 def of_merge(counts: DataFrame, as_of: datetime) -> DataFrame:
     """The batches in which copies from several sources were merged."""
     event = _event("SOURCES_MERGED", count="survivors", duplicates_removed=F.col("duplicates_removed"))

@@ -60,11 +60,13 @@ def extract(notes: DataFrame, lexicon: DataFrame) -> DataFrame:
 def _spans(texts: DataFrame, patterns: dict[str, Column]) -> DataFrame:
     """All matches of each pattern. A match ends where the matches and gaps up to it add up to."""
     searches = (
-        object_of(entity_type=kind, found=F.regexp_extract_all("body", pattern, 0), gaps=F.split("body", pattern))
+        object_of(entity_type=kind, pattern=pattern, found=F.regexp_extract_all("body", pattern, 0))
         for kind, pattern in patterns.items()
     )
     matches = (
-        texts.select("note_id", "tenant_id", F.inline(F.array(*searches)))
+        texts.select("note_id", "tenant_id", "body", F.inline(F.array(*searches)))
+        .where(F.size("found") > 0)
+        .withColumn("gaps", F.split("body", F.col("pattern")))
         .select("*", F.posexplode("found").alias("position", "text"))
         .withColumn("advance", F.length(F.get("gaps", "position")) + F.length("text"))
     )

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
+from datetime import datetime, time
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions import documents as json
-from carelake.functions.times import utc_day
+from carelake.functions.times import instant, utc_day
 from carelake.functions.workers import concurrently
 from carelake.operators.intake import with_last_updated
 from carelake.sources.ndjson import records
@@ -17,40 +20,48 @@ RESOURCE = ["tenant_id", "resource_type", "resource_id"]
 _VERSION = ["line_id", "batch_id", "last_updated", "body"]
 
 
-def upsert_pending_days(lines: DataFrame, out: Workspace, days_per_commit: int = 1) -> None:
+@scratch_scope()
+def upsert_pending_days(lines: DataFrame, out: Workspace, max_commits: int = 30) -> None:
     """Apply each UTC day of landed lines that is new, or has grown since it was applied.
 
-    A day is recorded once it is in the table, so a restart goes on from there. When catching up, several days can
-    share one rewrite of the table.
+    A day is recorded once it is in the table, so a restart goes on from there. In a backlog of more than
+    ``max_commits`` days, neighbouring days share a commit.
     """
     dated = lines.withColumn("landed_day", utc_day("landed_at"))
-    with scratch_scope():
-        landed = dated.groupBy("landed_day").agg(F.count("*").alias("lines"))
-        pending = materialize(landed.join(out.applied_days.read(), ["landed_day", "lines"], "left_anti"))
-        days = sorted(row.landed_day for row in pending.collect())
-        for start in range(0, len(days), days_per_commit):
-            in_commit = F.col("landed_day").isin(days[start : start + days_per_commit])
-            upsert_days(dated.where(in_commit), out)
-            out.applied_days.append(pending.where(in_commit))
-
-
+    landed = dated.groupBy("landed_day").agg(F.count("*").alias("lines"))
+    pending = materialize(landed.join(out.applied_days.read(), ["landed_day", "lines"], "left_anti"))
+    days = sorted(row.landed_day for row in pending.collect())
+    per_commit = math.ceil(len(days) / max_commits) or 1
+    for start in range(0, len(days), per_commit):
+        first, last = days[start], days[start : start + per_commit][-1]
+        period = (instant(datetime.combine(day, clock)) for day, clock in ((first, time.min), (last, time.max)))
+        in_commit = pending.where(F.col("landed_day").between(first, last))
+        upsert_days(dated.where(F.col("landed_at").between(*period)), out)
+        out.applied_days.append(in_commit)
+
+
+@scratch_scope()
 def upsert_days(lines: DataFrame, out: Workspace) -> None:
     """Upsert all lines of some days, each with its ``landed_day``. Records without id are set aside.
 
     The newest ``meta.lastUpdated`` wins whenever it lands, and versions are counted per day, so neither the order
     of days nor applying one again changes the result.
     """
-    with scratch_scope():
-        identified = with_last_updated(records(lines)).withColumn("resource_id", json.record_id())
-        versions = materialize(identified.select(*RESOURCE, *_VERSION, "landed_day"))
-        tally = F.array(F.struct(F.col("landed_day").alias("day"), F.count("*").alias("versions")))
-        by_day = versions.where("resource_id IS NOT NULL").groupBy(*RESOURCE, "landed_day")
-        increments = by_day.agg(_newest(), tally.alias("daily_versions")).select(*RESOURCE, "newest.*", "daily_versions")
-        concurrently(
-            out.spark,
-            lambda: out.current_resources.upsert(increments, _combine),
-            lambda: out.unidentified_records.replace(versions.where("resource_id IS NULL"), versions.select("landed_day").distinct()),
-        )
+    identified = with_last_updated(records(lines)).withColumn("resource_id", json.record_id())
+    versions = materialize(identified.select(*RESOURCE, *_VERSION, "landed_day"))
+    days = versions.select("landed_day").distinct()
+    tally = F.array(F.struct(F.col("landed_day").alias("day"), F.count("*").alias("versions")))
+    increments = (
+        versions.where("resource_id IS NOT NULL")
+        .groupBy(*RESOURCE, "landed_day")
+        .agg(_newest(), tally.alias("daily_versions"))
+        .select(*RESOURCE, "newest.*", "daily_versions")
+    )
+    concurrently(
+        out.spark,
+        lambda: out.current_resources.upsert(increments, _combine),
+        lambda: out.unidentified_records.replace(versions.where("resource_id IS NULL"), days),
+    )
 
 
 def current_versions(out: Workspace) -> DataFrame:

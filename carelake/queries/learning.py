@@ -7,7 +7,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.models import denial_risk, diagnosis_codes, emergency_risk
+from carelake.operators import documentation
 from carelake.sources.inputs import read_lines, read_table, read_texts
+from carelake.sources.ndjson import records
 from carelake.storage.workspace import Workspace
 
 QUARTER_START = datetime(2026, 4, 1, tzinfo=UTC)
@@ -35,5 +37,14 @@ def diagnosis_code_suggestions(spark: SparkSession, data_dir: str, cutoff: datet
     return diagnosis_codes.suggest(notes.where(~for_training), diagnosis_codes.train(notes.where(for_training)))
 
 
+def encounter_reason_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A suggested diagnosis, with the note behind it, for each encounter that has notes but no reason code."""
+    notes = diagnosis_codes.with_text(read_texts(spark, data_dir, "clinical_notes"))
+    model = diagnosis_codes.train(notes.where("diagnosis_code != ''"))
+    of_encounters = notes.where("startswith(resource_ref, 'Encounter/')")
+    gaps = documentation.encounter_gaps(records(read_lines(spark, data_dir), "Encounter"))
+    return documentation.suggest_reasons(gaps, of_encounters, diagnosis_codes.suggest(of_encounters, model))
+
+
 def _model_path(spark: SparkSession, name: str) -> str:
     return (Workspace.temporary(spark).models / name).path

@@ -44,13 +44,16 @@ def review_status_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each claim's lane on the status board. The totals per tenant and lane are stored."""
-    closeouts = review.close_out(*_tasks_and_decisions(spark, data_dir), AS_OF)
-    history, batches = (read_table(spark, data_dir, name) for name in ("claim_history", "ingest_batches"))
-    board = materialize(dashboard.status_board(history, batches, closeouts, AS_OF))
+    board = materialize(_board(spark, data_dir))
     Workspace.temporary(spark).lane_totals.replace(dashboard.lane_totals(board))
     return board
 
 
+def claim_board_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary bar above each tenant's status board."""
+    return dashboard.board_summary(_board(spark, data_dir), read_table(spark, data_dir, "ingest_batches"))
+
+
 def notification_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill an outbox with all notices that are due, and list it."""
     out = Workspace.temporary(spark)
@@ -58,5 +61,11 @@ def notification_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.outbox.read().drop("occasion")
 
 
+def _board(spark: SparkSession, data_dir: str) -> DataFrame:
+    closeouts = review.close_out(*_tasks_and_decisions(spark, data_dir), AS_OF)
+    history, batches = (read_table(spark, data_dir, name) for name in ("claim_history", "ingest_batches"))
+    return dashboard.status_board(history, batches, closeouts, AS_OF)
+
+
 def _tasks_and_decisions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "review_tasks"), read_table(spark, data_dir, "review_decisions")

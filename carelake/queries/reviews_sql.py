@@ -1,6 +1,7 @@
 """What the review queries return, stated in DuckDB SQL over the input tables. Tests compare the two."""
 
 from carelake.queries import AS_OF
+from carelake.queries.portal_sql import PORTAL_KPIS
 
 _NOW = f"TIMESTAMPTZ '{AS_OF.isoformat()}'"
 
@@ -101,3 +102,16 @@ CLAIM_STATUS_BOARD = f"""
            ) END AS sla_progress
     FROM placed
 """
+
+CLAIM_BOARD_SUMMARY = f"""
+    SELECT tenant_id, count(*) AS submissions,
+           count(*) FILTER (lane = 'QUEUED') AS queued, count(*) FILTER (lane = 'PROCESSING') AS processing,
+           count(*) FILTER (lane = 'PENDING_REVIEW') AS pending_review,
+           count(*) FILTER (lane = 'ESCALATED') AS escalated,
+           count(*) FILTER (lane = 'APPROVED') AS approved, count(*) FILTER (lane = 'DENIED') AS denied,
+           coalesce(sum(billed_amount) FILTER (lane IN ('PENDING_REVIEW', 'ESCALATED')), 0)::DECIMAL(28, 2)
+               AS amount_in_review,
+           coalesce(any_value(average_quality), 0) AS average_quality
+    FROM ({CLAIM_STATUS_BOARD}) LEFT JOIN ({PORTAL_KPIS}) USING (tenant_id)
+    GROUP BY tenant_id
+"""

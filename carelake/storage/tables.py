@@ -86,7 +86,7 @@ class Table:
                 computed = materialize(rows)
                 self._exchange(computed.select(*self.key), lambda _: computed)
             else:
-                self._exchange(scope, lambda _: rows)
+                self._exchange(materialize(scope), lambda _: rows)
 
     def upsert(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Merge rows by key. ``combine`` gets them with the stored rows of their keys and returns what to keep."""
@@ -174,8 +174,16 @@ class Table:
         return rows.fillna("", self.partition_by) if self.partition_by else rows
 
     def _stored_near(self, scope: DataFrame) -> DataFrame:
-        """At least the stored rows within the scope. Searching all of Parquet reads only key columns."""
-        return self._stored()
+        """At least the stored rows within the scope.
+
+        Files are sorted by key, so the scope's range lets Parquet skip old loads wherever ids grow with time.
+        """
+        stored = self._stored()
+        if self.folder.exists():
+            ranges = scope.agg(*(F.array(F.min(name), F.max(name)).alias(name) for name in scope.columns)).first()
+            for name, (least, greatest) in ranges.asDict().items():
+                stored = stored.where(F.col(name).between(least, greatest))
+        return stored
 
     def _open_load(self, scope: DataFrame, name: str | None = None) -> str:
         return name or uuid.uuid4().hex[:16]

@@ -48,11 +48,12 @@ def test_bulk_load_lists_incomplete_exports_and_skips_unlisted_files(spark, out)
         {"batch_id": "b4", "body": '{"output":'},
     ]
     landed = [{"source": "bulk", **line} for line in ({"body": {}}, {"body": "<html>"}, {"body": {}, "file_name": "unlisted"})]
-    extraction.load_bulk_exports(table(spark, "export_polls", polls), lines(spark, landed), out)
+    extraction.load_bulk_exports(table(spark, "export_polls", polls), lines(spark, landed), out, CLOCK)
     listed = rows_of(out.incomplete_exports.read(), "batch_id", "export_status")
     assert listed == [("b2", "UNFINISHED"), ("b3", "FAILED"), ("b4", "BAD_MANIFEST")]
     assert rows_of(out.raw.read(), "line_id") == [(1,)]
     assert rows_of(out.quarantine.read(), "body") == [("<html>",)]
+    assert rows_of(out.audit_events.read(), "event_type", "item_count") == [("BULK_EXPORT_DOWNLOADED", 1)]
 
 
 def test_flat_file_rejects_name_the_column(spark, out):

@@ -17,7 +17,7 @@ from carelake.sources.inputs import read_lines, read_table
 from carelake.sources.ndjson import records
 from tests.brute_force.normalization import normalized
 from tests.brute_force.values import Tables, grouped, id_of, iso_time, text
-from tests.support import CLOCK, assert_same_rows, claim, lines, rows_of, table
+from tests.support import CLOCK, assert_same_rows, claim, lines, rows_of, table, write_tables
 
 
 def assert_predicts(probabilities: list[float], happened: list[bool], least_auc: float) -> None:
@@ -92,6 +92,16 @@ def test_every_note_gets_as_many_suggestions_as_training_allows(spark):
     assert diagnosis_codes.suggest(uncoded, diagnosis_codes.train(uncoded.limit(0))).isEmpty()
 
 
+def test_an_encounter_without_reason_gets_the_diagnosis_of_its_own_notes(spark, tmp_path):
+    coded = [{"body": "wheeze " * 50, "diagnosis_code": "J45"}, {"body": "thirst " * 50, "diagnosis_code": "E11"}]
+    linked = [("t1", "e1", "thirst"), ("t1", "e1", "wheeze wheeze"), ("t2", "e2", "thirst"), ("t1", "e3", "thirst")]
+    notes = [{"tenant_id": tenant, "resource_ref": f"Encounter/{visit}", "body": body} for tenant, visit, body in linked]
+    visits = [{"id": "e1"}, {"id": "e2"}, {"id": "e3", "reasonCode": ["given"]}, {}]
+    folder = write_tables(tmp_path, clinical_notes=notes + coded, resource_lines=[{"resource_type": "Encounter", "body": visit} for visit in visits])
+    suggested = learning.encounter_reason_suggestions(spark, folder)
+    assert rows_of(suggested, "encounter_id", "suggested_code", "note_id") == [("e1", "J45", 2)]
+
+
 def test_narratives_state_the_tenants_own_evidence(spark):
     scored = claims.with_denial_risk(claims.with_features(records(lines(spark, [claim("99214", "11111"), claim()]))))
     settled = [
