@@ -6,8 +6,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelake.algorithms.matrices import seed_centres
 from carelake.functions.frames import drop_matching, join_lookup, keep_matching, top_rows, union_all
-from carelake.functions.matrices import seed_centres
 from carelake.functions.vectors import DIMENSIONS, squared_distance
 from carelake.storage.scratch import materialize
 
@@ -25,7 +25,8 @@ def cluster_within(
         lambda rows: pa.table({group: rows[group][:1], "means": [seed_centres(rows, clusters)]}),
         f"{group} string, means array<array<double>>",
     )
-    labelled = materialize(join_lookup(points, seeds, [group]).select(group, "id", "vector", _nearest(_distances()).alias("cluster")))
+    seeded = join_lookup(points, seeds, [group])
+    labelled = materialize(seeded.select(group, "id", "vector", _nearest(_distances()).alias("cluster")))
 
     finished = []
     for passes_left in reversed(range(max_passes)):
@@ -68,5 +69,5 @@ def _distances() -> Column:
 
 
 def _nearest(distances: Column) -> Column:
-    numbered = F.transform(distances, lambda distance, place: F.struct(distance.alias("distance"), place.alias("place")))
+    numbered = F.transform(distances, lambda gap, place: F.struct(gap.alias("gap"), place.alias("place")))
     return F.array_min(numbered)["place"] + 1

@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.algorithms.matrices import best_matches
 from carelake.functions.frames import drop_matching, join_lookup, spread, top_rows, union_all
-from carelake.functions.matrices import best_matches
 from carelake.storage.scratch import materialize
 
 BLOCK_ROWS = 8192
@@ -23,7 +23,8 @@ def exact_matches(
     queries: DataFrame, corpus: DataFrame, group: Sequence[str], limit: int, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Each query's ``limit`` most similar corpus rows of its group; ties go to the lower id."""
-    return _ranked(_tile_matches(queries, _without_surplus_copies(corpus, group, limit), group, limit, block_rows), limit)
+    candidates = _without_surplus_copies(corpus, group, limit)
+    return _ranked(_tile_matches(queries, candidates, group, limit, block_rows), limit)
 
 
 def approximate_matches(
@@ -62,7 +63,9 @@ def _without_surplus_copies(corpus: DataFrame, group: Sequence[str], limit: int)
     return top_rows(corpus, [*group, "vector"], ["id"], limit).drop("rank")
 
 
-def _tile_matches(queries: DataFrame, corpus: DataFrame, group: Sequence[str], limit: int, block_rows: int) -> DataFrame:
+def _tile_matches(
+    queries: DataFrame, corpus: DataFrame, group: Sequence[str], limit: int, block_rows: int
+) -> DataFrame:
     """Hash both sides of each group into blocks, and search each pair of blocks as a task's unit of work."""
     rows = union_all(
         queries.select(*group, "id", "vector", F.lit(True).alias("is_query")),
@@ -77,7 +80,9 @@ def _tile_matches(queries: DataFrame, corpus: DataFrame, group: Sequence[str], l
         "pmod(xxhash64(id), if(is_query, query_blocks, corpus_blocks)) AS own",
         "explode(sequence(0, if(is_query, corpus_blocks, query_blocks) - 1)) AS other",
     )
-    tiles = copies.selectExpr(*rows.columns, "if(is_query, own, other) * corpus_blocks + if(is_query, other, own) AS tile")
+    tiles = copies.selectExpr(
+        *rows.columns, "if(is_query, own, other) * corpus_blocks + if(is_query, other, own) AS tile"
+    )
     return (
         spread(tiles, *group, "tile")
         .groupBy(*group, "tile")

@@ -21,7 +21,9 @@ def unit(vector: Column) -> Column:
     """A usable embedding scaled to length 1, in double precision."""
     exact = vector.cast("array<double>")
     return F.aggregate(
-        exact, F.lit(0.0), lambda total, x: total + x * x, lambda total: F.transform(exact, lambda x: F.try_divide(x, F.sqrt(total)))
+        exact, F.lit(0.0), lambda total, x: total + x * x, lambda total: F.transform(
+            exact, lambda x: F.try_divide(x, F.sqrt(total))
+        )
     )
 
 

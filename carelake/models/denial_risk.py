@@ -58,7 +58,8 @@ def with_features(claims: DataFrame) -> DataFrame:
         token("procedures", F.least(F.size(or_empty("cpt_codes")), F.lit(4)).cast("string")),
     )
     amount = F.log10(F.greatest(F.col("billed_amount").cast("double"), F.lit(1.0)))
-    direction = F.when(is_usable("embedding"), unit(F.col("embedding"))).otherwise(F.array_repeat(F.lit(0.0), DIMENSIONS))
+    unknown = F.array_repeat(F.lit(0.0), DIMENSIONS)
+    direction = F.when(is_usable("embedding"), unit(F.col("embedding"))).otherwise(unknown)
     numbers = array_to_vector(F.array_append(direction, amount))
     parts = claims.select(
         "*",

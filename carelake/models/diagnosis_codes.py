@@ -36,9 +36,13 @@ def is_training_note(cutoff: datetime) -> Column:
     return ((F.col("diagnosis_code") != "") & (F.col("authored_at") < instant(cutoff))).eqNullSafe(True)
 
 
-def train(coded_notes: DataFrame) -> DataFrame:
-    """The model: ``(term, code, evidence, significance, prior)`` rows, where evidence is a log likelihood ratio."""
-    used = coded_notes.select(F.col("diagnosis_code").alias("code"), _terms_of_note())
+def train(notes: DataFrame) -> DataFrame:
+    """Learn from the coded notes that have text.
+
+    The model has ``(term, code, evidence, significance, prior)`` rows, where evidence is a log likelihood ratio.
+    """
+    coded = with_text(notes).where("diagnosis_code != ''")
+    used = coded.select(F.col("diagnosis_code").alias("code"), _terms_of_note())
     counts = materialize(used.groupBy("term", "code").agg(F.count("*").alias("seen")))
     is_marker = F.col("term") == _EVERY_NOTE
     sizes = [F.sum("seen").alias("code_terms"), F.sum(F.when(is_marker, F.col("seen"))).alias("code_notes")]
@@ -71,7 +75,8 @@ def suggest(notes: DataFrame, model: DataFrame) -> DataFrame:
     Evidence is summed in whole millionths, so that equal bodies get exactly equal results.
     """
     hits = join_lookup(notes.select("note_id", _terms_of_note()), model, ["term"])
-    candidates = hits.groupBy("note_id", "code", "prior").agg((F.sum(F.rint(F.col("evidence") * 1e6)) / 1e6).alias("evidence"))
+    evidence = F.sum(F.rint(F.col("evidence") * 1e6)) / 1e6
+    candidates = hits.groupBy("note_id", "code", "prior").agg(evidence.alias("evidence"))
     candidate = F.struct((-F.log("prior") - F.col("evidence")).alias("surprise"), "code", "prior")
     ranked = candidates.groupBy("note_id").agg(F.sort_array(F.collect_list(candidate)).alias("codes"))
 
@@ -82,12 +87,15 @@ def suggest(notes: DataFrame, model: DataFrame) -> DataFrame:
 
     # Codes without a cue in the note keep their prior. The starting share keeps rounding from passing 1.
     other_priors = F.greatest(F.aggregate("codes", F.lit(1.0), lambda rest, entry: rest - entry["prior"]), F.lit(0.0))
-    total = F.aggregate("codes", F.lit(1e-9), lambda sum_, entry: sum_ + odds(entry)) + other_priors * F.exp(least_surprise)
+    candidate_odds = F.aggregate("codes", F.lit(1e-9), lambda so_far, entry: so_far + odds(entry))
+    total = candidate_odds + other_priors * F.exp(least_surprise)
     chosen = F.transform(
         F.slice("codes", 1, SUGGESTIONS),
         lambda entry: F.struct((-odds(entry) / F.col("total")).alias("doubt"), entry["code"].alias("code")),
     )
-    listed = ranked.withColumn("total", total).select("note_id", F.posexplode(F.sort_array(chosen)).alias("position", "choice"))
+    listed = ranked.withColumn("total", total).select(
+        "note_id", F.posexplode(F.sort_array(chosen)).alias("position", "choice")
+    )
     return listed.selectExpr(
         "note_id",
         "position + 1 AS suggestion_rank",

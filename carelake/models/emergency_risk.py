@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions import documents as json
+from carelake.functions import variants as V
 from carelake.functions.frames import null_row
 from carelake.functions.times import instant, parse_iso
 from carelake.keys import PATIENT
@@ -28,13 +28,12 @@ QUARTER = timedelta(days=91)
 def timeline(lines: DataFrame) -> DataFrame:
     """The distinct births, encounters and conditions of each tenant's patients over all batches, with their times."""
     is_patient = F.col("resource_type") == "Patient"
-    facts = with_history(records(lines, "Patient", "Encounter", "Condition")).withColumn(
-        "dated",
-        F.coalesce(json.text(doc_of("Condition"), "$.onsetDateTime"), standard_birth_date(json.text(doc_of("Patient"), "$.birthDate"))),
-    )
-    events = facts.select(
+    onset = V.text(doc_of("Condition"), "$.onsetDateTime")
+    born = standard_birth_date(V.text(doc_of("Patient"), "$.birthDate"))
+    facts = with_history(records(lines, "Patient", "Encounter", "Condition"))
+    events = facts.withColumn("dated", F.coalesce(onset, born)).select(
         "tenant_id",
-        F.when(is_patient, json.record_id()).otherwise(F.col("subject_id")).alias("patient_id"),
+        F.when(is_patient, V.record_id()).otherwise(F.col("subject_id")).alias("patient_id"),
         is_patient.alias("is_birth"),
         F.coalesce("started_at", parse_iso(F.col("dated"))).alias("happened_at"),
         "class_code",

@@ -11,10 +11,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.documents import object_of
 from carelake.functions.frames import join_lookup
 from carelake.functions.text import lookup
 from carelake.functions.times import instant
+from carelake.functions.variants import object_of
 from carelake.keys import BATCH
 
 # The event that ends extraction from each channel, and the one that ends a review in each state.
@@ -40,7 +40,8 @@ def of_tenant_gate(gated: DataFrame, as_of: datetime) -> DataFrame:
 
 def of_extraction(choices: DataFrame, as_of: datetime) -> DataFrame:
     """Which channel fed each batch, or that none could."""
-    return _emit(choices, instant(as_of), _event(lookup(EXTRACTION_EVENTS, "source_used"), fell_back=F.col("fell_back")))
+    event = _event(lookup(EXTRACTION_EVENTS, "source_used"), fell_back=F.col("fell_back"))
+    return _emit(choices, instant(as_of), event)
 
 
 def of_bulk_download(files: DataFrame, as_of: datetime) -> DataFrame:
@@ -131,7 +132,9 @@ def _event(event_type: Column | str, stage_no: int | None = None, count: str | N
 
 
 def _emit(rows: DataFrame, created_at: Column, *events: Column, actor: Column | str = "system") -> DataFrame:
-    emitted = rows.select(*BATCH, F.lit(actor).alias("actor"), created_at.alias("created_at"), F.inline(F.array(*events)))
+    emitted = rows.select(
+        *BATCH, F.lit(actor).alias("actor"), created_at.alias("created_at"), F.inline(F.array(*events))
+    )
     return emitted.where("event_type IS NOT NULL").withColumn(
         "event_id", F.xxhash64(*BATCH, "event_type", "item_count", "detail")
     )

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions import documents as json
+from carelake.functions import variants as V
 from carelake.functions.numbers import band, round_money, sum_money
 from carelake.functions.text import labels_where, or_empty
 from carelake.keys import BATCH
@@ -48,8 +48,9 @@ class DenialRule:
 
     def score(self, codes: Column) -> Column:
         """The risk for an array of CPT codes, rounded so that a sum of weights meets a threshold exactly."""
-        added = self.has_high_cost(codes).cast("int") * self.high_cost + self.has_many_codes(codes).cast("int") * self.many_codes
-        return F.least(F.round(added + self.base, 9), F.lit(1.0))
+        for_cost = self.has_high_cost(codes).cast("int") * self.high_cost
+        for_count = self.has_many_codes(codes).cast("int") * self.many_codes
+        return F.least(F.round(for_cost + for_count + self.base, 9), F.lit(1.0))
 
 
 DEFAULT_RULE = DenialRule()
@@ -63,7 +64,7 @@ def risk_level(risk: Column) -> Column:
 
 def id_or_unknown() -> Column:
     """A record's id for display."""
-    return F.coalesce(json.record_id(), F.lit("UNKNOWN"))
+    return F.coalesce(V.record_id(), F.lit("UNKNOWN"))
 
 
 def with_features(records: DataFrame) -> DataFrame:
@@ -74,17 +75,17 @@ def with_features(records: DataFrame) -> DataFrame:
     doc = doc_of("Claim")
 
     def with_system(coding: Column) -> Column:
-        system = F.coalesce(normalize.item_system(coding["system"], coding["code"]), json.text(coding["system"]))
-        return json.object_of(system=F.lower(system), code=coding["code"])
+        system = F.coalesce(normalize.item_system(coding["system"], coding["code"]), V.text(coding["system"]))
+        return V.object_of(system=F.lower(system), code=coding["code"])
 
     def codes_in(word: str) -> Column:
-        return F.filter("_codings", lambda coding: coding["system"].contains(word) & F.isnotnull(coding["code"]))["code"]
+        return F.array_compact(F.filter("_codings", lambda coding: coding["system"].contains(word))["code"])
 
     def plus_charge(total: Column, item: Column) -> Column:
-        quantity = F.coalesce(json.number(item, "$.quantity.value"), F.lit(1.0))
-        return total + quantity * F.coalesce(json.number(item, "$.unitPrice.value"), F.lit(0.0))
+        quantity = F.coalesce(V.number(item, "$.quantity.value"), F.lit(1.0))
+        return total + quantity * F.coalesce(V.number(item, "$.unitPrice.value"), F.lit(0.0))
 
-    charges = F.aggregate(or_empty(json.elements(doc, "$.item")), F.lit(0.0), plus_charge)
+    charges = F.aggregate(or_empty(V.elements(doc, "$.item")), F.lit(0.0), plus_charge)
     return (
         records.withColumn("_codings", F.transform(normalize.item_codings(doc), with_system))
         .withColumns(
@@ -92,8 +93,8 @@ def with_features(records: DataFrame) -> DataFrame:
                 "claim_id": id_or_unknown(),
                 "cpt_codes": codes_in("cpt"),
                 "icd_codes": codes_in("icd"),
-                "payer_ref": json.text(doc, "$.insurer.reference"),
-                "claim_amount": round_money(F.coalesce(json.number(doc, "$.total.value"), charges)),
+                "payer_ref": V.text(doc, "$.insurer.reference"),
+                "claim_amount": round_money(F.coalesce(V.number(doc, "$.total.value"), charges)),
             }
         )
         .drop("_codings")
@@ -133,7 +134,7 @@ def modifier_warnings(features: DataFrame) -> DataFrame:
 
 def risk_exposure(features: DataFrame, rules: Mapping[str, DenialRule]) -> DataFrame:
     """Claims and money per tenant and risk level under each named rule, all from one pass over the claims."""
-    scores = (json.object_of(weight_set=name, score=rule.score(F.col("cpt_codes"))) for name, rule in rules.items())
+    scores = (V.object_of(weight_set=name, score=rule.score(F.col("cpt_codes"))) for name, rule in rules.items())
     totals = (
         features.select("tenant_id", "claim_amount", F.inline(F.array(*scores)))
         .withColumn("risk_level", risk_level(F.col("score")))
@@ -155,6 +156,6 @@ def prior_auth_flags(records: DataFrame) -> DataFrame:
         "PROCEDURE": F.when(F.col("procedures") != "", F.col("procedures")),
         "HIGH_AMOUNT": F.when(F.col("claim_amount") >= PRIOR_AUTH_AMOUNT, ""),
     }
-    reasons = F.array(*(json.object_of(reason=reason, detail=detail) for reason, detail in details.items()))
+    reasons = F.array(*(V.object_of(reason=reason, detail=detail) for reason, detail in details.items()))
     flags = facts.select("*", F.inline(reasons)).where("detail IS NOT NULL")
     return flags.selectExpr("line_id", "reason", *BATCH, "claim_id AS item_id", "detail", "'REVIEW' AS urgency")

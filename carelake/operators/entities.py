@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelake.functions.documents import object_of
 from carelake.functions.frames import join_lookup
 from carelake.functions.text import lookup
+from carelake.functions.variants import object_of
 from carelake.operators import phi
 from carelake.operators.notes import terms
 
 # Endings that the international naming rules for drugs give to common classes.
 DRUG_STEMS = "pril sartan olol dipine statin prazole formin gliptin cillin mycin cycline oxacin azepam oxetine".split()
+DOSE = r"\d+(?:\.\d+)? ?(?:mg|mcg|mL|units)\b"
 
 # Each kind of mention that has a shape, with its category. A name is two or more capitalized words within a sentence.
 SHAPES = {
@@ -20,7 +21,7 @@ SHAPES = {
     "name": ("PHI", r"(?<=[^\s.:!?] )\p{Lu}[\p{Ll}'][\p{L}'-]*+(?: \p{Lu}[\p{Ll}'][\p{L}'-]*+)++"),
     "icd10_code": ("DIAGNOSIS", r"\b[A-Z]\d{2}\.\d{1,4}\b"),
     "cpt_code": ("PROCEDURE", r"(?<=\b(?i:cpt|procedure)[ :#]{1,3})\d{5}[A-Z]?\b"),
-    "drug": ("MEDICATION", rf"\b\p{{L}}{{4,}}+(?:(?<={'|'.join(DRUG_STEMS)})|(?= \d+(?:\.\d+)? ?(?:mg|mcg|mL|units)\b))"),
+    "drug": ("MEDICATION", rf"\b\p{{L}}{{4,}}+(?:(?<={'|'.join(DRUG_STEMS)})|(?= {DOSE}))"),
 }
 LEXICON_TERM = "term"
 
@@ -43,7 +44,8 @@ def extract(notes: DataFrame, lexicon: DataFrame) -> DataFrame:
     spans = _spans(texts, {**patterns, LEXICON_TERM: F.col("own_pattern")})
 
     kind = F.col("entity_type")
-    known = join_lookup(spans.withColumn("term", F.when(kind == LEXICON_TERM, F.lower("text"))), entries, ["term"], "left")
+    spelled = spans.withColumn("term", F.when(kind == LEXICON_TERM, F.lower("text")))
+    known = join_lookup(spelled, entries, ["term"], "left")
     category = F.coalesce("category", lookup({name: category for name, (category, _) in SHAPES.items()}, kind))
     return known.select(
         "note_id",
@@ -71,4 +73,5 @@ def _spans(texts: DataFrame, patterns: dict[str, Column]) -> DataFrame:
         .withColumn("advance", F.length(F.get("gaps", "position")) + F.length("text"))
     )
     end = F.sum("advance").over(Window.partitionBy("note_id", "entity_type").orderBy("position"))
-    return matches.select("note_id", "tenant_id", "entity_type", (end - F.length("text") + 1).cast("int").alias("start"), "text")
+    start = (end - F.length("text") + 1).cast("int")
+    return matches.select("note_id", "tenant_id", "entity_type", start.alias("start"), "text")

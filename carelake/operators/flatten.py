@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions import documents as json
+from carelake.functions import variants as V
 from carelake.functions.times import instant
 from carelake.keys import BATCH
 
@@ -53,10 +53,9 @@ def flatten(normalized: DataFrame, loaded_at: datetime) -> DataFrame:
     """Replace ``doc`` and ``body`` by the lake's columns. Those that a record's type lacks are null."""
 
     def by_type(name: str) -> Column:
-        paths = {table: columns[name] for table, columns in TYPE_COLUMNS.items() if name in columns}
-        return F.coalesce(
-            *(F.when(F.col("resource_type") == table.capitalize(), _scalar(path, name)) for table, path in paths.items())
-        )
+        paths = {table.capitalize(): columns[name] for table, columns in TYPE_COLUMNS.items() if name in columns}
+        kind = F.col("resource_type")
+        return F.coalesce(*(F.when(kind == owner, _scalar(path, name)) for owner, path in paths.items()))
 
     columns = {
         "table_name": F.lower("resource_type"),
@@ -69,5 +68,5 @@ def flatten(normalized: DataFrame, loaded_at: datetime) -> DataFrame:
 
 def _scalar(path: str, name: str) -> Column:
     """An explicit null stays null. Any other value that is missing or of the wrong kind becomes ``""`` or 0."""
-    read, default = (json.number, 0.0) if COLUMN_TYPES[name] == "double" else (json.text, "")
-    return F.coalesce(read("doc", f"$.{path}"), F.when(~F.is_variant_null(json.value("doc", f"$.{path}")), default))
+    read, default = (V.number, 0.0) if COLUMN_TYPES[name] == "double" else (V.text, "")
+    return F.coalesce(read("doc", f"$.{path}"), F.when(~F.is_variant_null(V.value("doc", f"$.{path}")), default))

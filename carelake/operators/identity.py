@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions import documents as json
+from carelake.algorithms.graphs import component_roots
+from carelake.functions import variants as V
 from carelake.functions.frames import computed_once, join_lookup
 from carelake.functions.text import non_empty
 from carelake.keys import PATIENT
-from carelake.operators.graphs import component_roots
 from carelake.operators.normalize import standard_birth_date
 from carelake.sources.ndjson import records
 from carelake.storage.scratch import materialize
@@ -25,7 +25,7 @@ _PREFIX = "Patient/"
 
 def referenced_patient(key: str) -> Column:
     """The id in a record's ``<key>.reference``, if that reads ``Patient/<id>``."""
-    reference = json.text("doc", f"$.{key}.reference")
+    reference = V.text("doc", f"$.{key}.reference")
     return F.when(reference.startswith(_PREFIX), F.substr(reference, F.lit(len(_PREFIX) + 1)))
 
 
@@ -38,7 +38,8 @@ def dangling_references(lines: DataFrame) -> DataFrame:
     is_patient = kind == "Patient"
     pointed_to = (F.when(kind.isin(*types), referenced_patient(key)) for key, types in PATIENT_LINKS.items())
     relevant = records(lines, "Patient", *(name for types in PATIENT_LINKS.values() for name in types))
-    mentions = computed_once(relevant, "patient_id", F.coalesce(F.when(is_patient, json.text("doc", "$.id")), *pointed_to))
+    patient_id = F.coalesce(F.when(is_patient, V.text("doc", "$.id")), *pointed_to)
+    mentions = computed_once(relevant, "patient_id", patient_id)
     by_patient = mentions.where("patient_id IS NOT NULL").groupBy(*PATIENT)
     counts = by_patient.agg(
         F.count("*").alias("reference_count"),
@@ -55,9 +56,9 @@ def link_patients(lines: DataFrame) -> DataFrame:
     ``person_id`` is the least id of the group. Ids that share a number are each linked to the least among
     them, not to one another, so a placeholder number used by many patients costs one edge each.
     """
-    patients = computed_once(records(lines, "Patient"), "patient_id", json.record_id()).where("patient_id IS NOT NULL")
-    born = patients.withColumn("birth_date", json.text("doc", "$.birthDate"))
-    numbers = json.view("doc", "$.identifier", "array<struct<value:string>>")["value"]
+    patients = computed_once(records(lines, "Patient"), "patient_id", V.record_id()).where("patient_id IS NOT NULL")
+    born = patients.withColumn("birth_date", V.text("doc", "$.birthDate"))
+    numbers = V.view("doc", "$.identifier", "array<struct<value:string>>")["value"]
     claims = materialize(
         born.select(
             *PATIENT,

@@ -48,7 +48,9 @@ def code_track_records(history: DataFrame) -> DataFrame:
         F.when(denied, strip_to_null("denial_reason")).alias("reason"),
         F.explode(F.array_distinct(F.array_compact("cpt_codes"))).alias("cpt_code"),
     )
-    by_reason = billed.groupBy("tenant_id", "cpt_code", "reason").agg(F.count("*").alias("claims"), F.count_if("denied").alias("denials"))
+    by_reason = billed.groupBy("tenant_id", "cpt_code", "reason").agg(
+        F.count("*").alias("claims"), F.count_if("denied").alias("denials")
+    )
     return by_reason.groupBy("tenant_id", "cpt_code").agg(
         F.sum("claims").alias("settled"),
         F.sum("denials").alias("denied"),

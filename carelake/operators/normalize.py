@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake import terminology
-from carelake.functions import documents as json
+from carelake.functions import variants as V
 from carelake.functions.text import digits, lookup, matches_whole, words
 from carelake.functions.times import as_utc, compact_date
 
@@ -38,26 +38,26 @@ def standard_birth_date(text: Column) -> Column:
 def item_system(system: Column, code: Column) -> Column:
     """The system that the shape of a claim item's code implies, if its coding has none (as VARIANT)."""
     by_shape = F.when(matches_whole(code, terminology.CODE_SHAPES["cpt"]), terminology.CPT)
-    return F.when(~json.is_truthy(system), by_shape.when(code.rlike(_ICD_START), terminology.ICD_10_CM))
+    return F.when(~V.is_truthy(system), by_shape.when(code.rlike(_ICD_START), terminology.ICD_10_CM))
 
 
 def diagnosis_system(system: Column, code: Column) -> Column:
     """ICD-10-CM for a condition's coding that has an ICD code but no system (as VARIANT), or a local ICD one."""
-    named = json.text(system)
-    implied = ~json.is_truthy(system) & code.rlike(_ICD_START)
+    named = V.text(system)
+    implied = ~V.is_truthy(system) & code.rlike(_ICD_START)
     local = F.lower(named).contains("icd") & ~named.contains("hl7")
     return F.when(implied | local, terminology.ICD_10_CM)
 
 
 def item_codings(doc: Column | str) -> Column:
     """The ``system`` (as VARIANT) and ``code`` of all codings of all of a claim's items, in order."""
-    items = json.view(doc, "$.item", f"array<struct<productOrService:struct<coding:{_CODINGS}>>>")
+    items = V.view(doc, "$.item", f"array<struct<productOrService:struct<coding:{_CODINGS}>>>")
     return F.coalesce(F.flatten(F.array_compact(items["productOrService"]["coding"])), F.array())
 
 
 def diagnosis_codings(doc: Column | str) -> Column:
     """The ``system`` (as VARIANT) and ``code`` of a condition's codings."""
-    return F.coalesce(json.view(doc, "$.code.coding", _CODINGS), F.array())
+    return F.coalesce(V.view(doc, "$.code.coding", _CODINGS), F.array())
 
 
 def count_new_systems(codings: Column, rule: SystemRule) -> Column:
@@ -67,73 +67,75 @@ def count_new_systems(codings: Column, rule: SystemRule) -> Column:
 
 def class_needs_mapping(doc: Column) -> Column:
     """Whether an encounter's class is plain text, or a coding with a code key but no system."""
-    bare_coding = F.isnotnull(json.value(doc, "$.class.code")) & ~json.is_truthy(json.value(doc, "$.class.system"))
-    return F.isnotnull(json.text(doc, "$.class")) | bare_coding
+    bare_coding = F.isnotnull(V.value(doc, "$.class.code")) & ~V.is_truthy(V.value(doc, "$.class.system"))
+    return F.isnotnull(V.text(doc, "$.class")) | bare_coding
 
 
 def class_code(doc: Column) -> Column:
     """The code that an encounter's class has once it is normalized."""
-    plain, coded = json.text(doc, "$.class"), json.text(doc, "$.class.code")
+    plain, coded = V.text(doc, "$.class"), V.text(doc, "$.class.code")
     known = {**CLASS_CODES, **{code: code for code in CLASS_CODES.values()}}
     return (
         F.when(F.isnotnull(plain), F.coalesce(lookup(known, plain), F.lit(DEFAULT_CLASS)))
-        .when(json.is_truthy(json.value(doc, "$.class.system")), coded)
+        .when(V.is_truthy(V.value(doc, "$.class.system")), coded)
         .otherwise(F.coalesce(lookup(CLASS_CODES, coded), coded))
     )
 
 
 def clinical_status(doc: Column) -> Column:
     """The code that a condition's clinical status has once it is normalized."""
-    return json.text(F.coalesce(json.value(doc, "$.clinicalStatus"), _active()), "$.coding[0].code")
+    return V.text(F.coalesce(V.value(doc, "$.clinicalStatus"), _active()), "$.coding[0].code")
 
 
 def normalize_type(records: DataFrame, resource_type: str) -> DataFrame:
     """Add ``normalized``, the edited document, to records that are all of this type."""
-    return records.withColumn("normalized", json.with_members(F.col("doc"), **_EDITS[resource_type](F.col("doc"))))
+    return records.withColumn("normalized", V.with_members(F.col("doc"), **_EDITS[resource_type](F.col("doc"))))
 
 
 def normalize(records: DataFrame, as_of: datetime) -> DataFrame:
     """Replace ``doc`` by the normalized record of any type, and ``body`` by its text stamped with its lineage."""
     doc = F.col("doc")
-    by_type = (F.when(F.col("resource_type") == name, json.changes(edits(doc))) for name, edits in _EDITS.items())
-    edited = F.when(F.size("_edit") > 0, json.apply_changes(doc, "_edit")).otherwise(doc)
+    by_type = (F.when(F.col("resource_type") == name, V.changes(edits(doc))) for name, edits in _EDITS.items())
+    edited = F.when(F.size("_edit") > 0, V.apply_changes(doc, "_edit")).otherwise(doc)
 
     displays = {"tenant": F.col("tenant_id"), "batch": F.col("batch_id"), "normalized": "true"}
-    tags = (json.object_of(system=LINEAGE_TAGS, code=code, display=display) for code, display in displays.items())
-    meta = json.object_of(lastUpdated=as_utc(as_of).isoformat(), source=LINEAGE_SOURCE, tag=F.array(*tags))
+    tags = (V.object_of(system=LINEAGE_TAGS, code=code, display=display) for code, display in displays.items())
+    meta = V.object_of(lastUpdated=as_utc(as_of).isoformat(), source=LINEAGE_SOURCE, tag=F.array(*tags))
     stamps = {"meta": meta, "_phi_tagged": F.lit(True), "_uscdi_v3_applied": F.lit(True)}
-    unstamped = F.map_filter(json.members(doc), lambda key, _: ~key.isin(*stamps))
+    unstamped = F.map_filter(V.members(doc), lambda key, _: ~key.isin(*stamps))
     return (
         records.withColumn("_edit", F.coalesce(*by_type))
         .withColumn("doc", edited)
         .withColumn("body", F.to_json(unstamped))
-        .withColumn("body", json.join_objects(F.to_json(json.object_of(**stamps)), "body"))
+        .withColumn("body", V.join_objects(F.to_json(V.object_of(**stamps)), "body"))
         .drop("_edit")
     )
 
 
 def _patient_edits(doc: Column) -> dict[str, Column]:
-    full_name, born = json.text(doc, "$.name"), json.text(doc, "$.birthDate")
+    full_name, born = V.text(doc, "$.name"), V.text(doc, "$.birthDate")
     parts = words(full_name)
     last = F.greatest(F.size(parts) - 1, F.lit(0))
-    name = json.object_of(use="official", family=F.coalesce(F.get(parts, last), F.lit("")), given=F.slice(parts, 1, last))
+    family = F.coalesce(F.get(parts, last), F.lit(""))
+    name = V.object_of(use="official", family=family, given=F.slice(parts, 1, last))
     return {
         "name": F.when(F.isnotnull(full_name), F.to_variant_object(F.array(name))),
         "birthDate": F.nullif(standard_birth_date(born), born).cast("variant"),
-        **_defaults(doc, extension=json.constant([])),
+        **_defaults(doc, extension=V.constant([])),
     }
 
 
 def _claim_edits(doc: Column) -> dict[str, Column]:
     def with_systems(item: Column) -> Column:
-        return json.with_members(item, productOrService=_with_systems(json.value(item, "$.productOrService"), item_system))
+        return V.with_members(item, productOrService=_with_systems(V.value(item, "$.productOrService"), item_system))
 
+    needed = count_new_systems(item_codings(doc), item_system) > 0
     return {
-        "item": F.when(count_new_systems(item_codings(doc), item_system) > 0, json.map_elements(doc, "$.item", with_systems)),
+        "item": F.when(needed, V.map_elements(doc, "$.item", with_systems)),
         **_defaults(
             doc,
-            use=json.constant("claim"),
-            status=json.constant("active"),
+            use=V.constant("claim"),
+            status=V.constant("active"),
             priority=_concept(terminology.PROCESS_PRIORITY, "normal"),
         ),
     }
@@ -142,7 +144,7 @@ def _claim_edits(doc: Column) -> dict[str, Column]:
 def _condition_edits(doc: Column) -> dict[str, Column]:
     needed = count_new_systems(diagnosis_codings(doc), diagnosis_system) > 0
     return {
-        "code": F.when(needed, _with_systems(json.value(doc, "$.code"), diagnosis_system)),
+        "code": F.when(needed, _with_systems(V.value(doc, "$.code"), diagnosis_system)),
         **_defaults(
             doc, clinicalStatus=_active(), verificationStatus=_concept(terminology.CONDITION_VERIFICATION, "confirmed")
         ),
@@ -150,28 +152,33 @@ def _condition_edits(doc: Column) -> dict[str, Column]:
 
 
 def _encounter_edits(doc: Column) -> dict[str, Column]:
-    coding = F.when(json.is_object(doc, "$.class"), json.value(doc, "$.class")).otherwise(json.constant({}))
-    standard = json.with_members(coding, system=json.constant(terminology.ACT_CODE), code=class_code(doc).cast("variant"))
+    coding = F.when(V.is_object(doc, "$.class"), V.value(doc, "$.class")).otherwise(V.constant({}))
+    standard = V.with_members(coding, system=V.constant(terminology.ACT_CODE), code=class_code(doc).cast("variant"))
     return {"class": F.when(class_needs_mapping(doc), standard)}
 
 
-_EDITS = {"Patient": _patient_edits, "Claim": _claim_edits, "Condition": _condition_edits, "Encounter": _encounter_edits}
+_EDITS = {
+    "Patient": _patient_edits,
+    "Claim": _claim_edits,
+    "Condition": _condition_edits,
+    "Encounter": _encounter_edits,
+}
 
 
 def _with_systems(concept: Column, rule: SystemRule) -> Column:
     def with_system(coding: Column) -> Column:
-        system = rule(json.value(coding, "$.system"), json.text(coding, "$.code"))
-        return json.with_members(coding, system=system.cast("variant"))
+        system = rule(V.value(coding, "$.system"), V.text(coding, "$.code"))
+        return V.with_members(coding, system=system.cast("variant"))
 
-    return json.with_members(concept, coding=json.map_elements(concept, "$.coding", with_system))
+    return V.with_members(concept, coding=V.map_elements(concept, "$.coding", with_system))
 
 
 def _defaults(doc: Column, **defaults: Column) -> dict[str, Column]:
-    return {key: F.when(F.isnull(json.value(doc, f"$.{key}")), default) for key, default in defaults.items()}
+    return {key: F.when(F.isnull(V.value(doc, f"$.{key}")), default) for key, default in defaults.items()}
 
 
 def _concept(system: str, code: str) -> Column:
-    return json.constant({"coding": [{"system": system, "code": code}]})
+    return V.constant({"coding": [{"system": system, "code": code}]})
 
 
 def _active() -> Column:

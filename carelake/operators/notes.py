@@ -40,7 +40,8 @@ def terms(text: Column | str) -> Column:
 
 def term_counts(texts: DataFrame, key: Sequence[str], text: str) -> DataFrame:
     """How often each ``term`` occurs in the texts of each key, as ``occurrences``."""
-    return texts.select(*key, F.explode(terms(text)).alias("term")).groupBy(*key, "term").agg(F.count("*").alias("occurrences"))
+    occurrences = texts.select(*key, F.explode(terms(text)).alias("term"))
+    return occurrences.groupBy(*key, "term").agg(F.count("*").alias("occurrences"))
 
 
 def embed(chunks: DataFrame) -> DataFrame:
@@ -66,13 +67,19 @@ def search(questions: DataFrame, chunks: DataFrame, embeddings: DataFrame, limit
     postings = keep_matching(embeddings, asked, term)
     tenant_sizes = chunks.groupBy("tenant_id").agg(F.count("*").alias("all_chunks"))
     spread = join_lookup(postings.groupBy(*term).agg(F.count("*").alias("chunks")), tenant_sizes, ["tenant_id"])
-    wanted = asked.join(spread, term).selectExpr("question_id", *term, "occurrences * ln(1 + all_chunks / chunks) AS emphasis")
+    wanted = asked.join(spread, term).selectExpr(
+        "question_id", *term, "occurrences * ln(1 + all_chunks / chunks) AS emphasis"
+    )
     scored = join_lookup(postings, wanted, term).groupBy("question_id", *CHUNK).agg(_score("emphasis"))
     best = top_rows(scored, ["question_id"], [F.desc("score"), "note_id", "chunk_no"], limit, "match_rank")
-    return best.join(chunks, CHUNK).select("question_id", "match_rank", *CHUNK, "score", citation().alias("citation"), "chunk_text")
+    return best.join(chunks, CHUNK).select(
+        "question_id", "match_rank", *CHUNK, "score", citation().alias("citation"), "chunk_text"
+    )
 
 
-def supporting_passages(history: DataFrame, chunks: DataFrame, embeddings: DataFrame, cues: DataFrame, limit: int = 3) -> DataFrame:
+def supporting_passages(
+    history: DataFrame, chunks: DataFrame, embeddings: DataFrame, cues: DataFrame, limit: int = 3
+) -> DataFrame:
     """For each diagnosis on an open claim, the passages of the patient's notes that speak of it most.
 
     ``cues`` are the ``(term, code, evidence)`` that point to each diagnosis. Passages are ranked once per patient and
@@ -82,7 +89,8 @@ def supporting_passages(history: DataFrame, chunks: DataFrame, embeddings: DataF
     scored = mentions.groupBy(*CHUNK, "diagnosis_code").agg(_score("evidence"))
     cited = scored.join(chunks.select(*CHUNK, "patient_id", citation().alias("citation")), CHUNK)
     topic = [*PATIENT, "diagnosis_code"]
-    best = top_rows(cited.where("patient_id IS NOT NULL"), topic, [F.desc("score"), "note_id", "chunk_no"], limit, "match_rank")
+    order = [F.desc("score"), "note_id", "chunk_no"]
+    best = top_rows(cited.where("patient_id IS NOT NULL"), topic, order, limit, "match_rank")
     billed = history.where("outcome IS NULL").select(
         "claim_key", *PATIENT, F.explode(F.array_distinct(F.array_compact("icd10_codes"))).alias("diagnosis_code")
     )

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions import documents as json
+from carelake.functions import variants as V
 from carelake.functions.frames import join_lookup, top_rows
 from carelake.functions.numbers import band
 from carelake.functions.text import labels_where, lookup
@@ -42,7 +42,7 @@ def with_history(records: DataFrame) -> DataFrame:
         return bits.bitwiseOR(F.coalesce(bit, F.lit(0)))
 
     chronic_bits = F.aggregate("_categories", F.lit(0), with_category)
-    parts = records.withColumns({"_categories": categories, "_start": json.text(encounter, "$.period.start")})
+    parts = records.withColumns({"_categories": categories, "_start": V.text(encounter, "$.period.start")})
     return parts.withColumns(
         {
             "subject_id": referenced_patient("subject"),
@@ -74,7 +74,7 @@ def with_features(patients: DataFrame, history: DataFrame, as_of: datetime) -> D
 
 def features(lines: DataFrame, as_of: datetime) -> DataFrame:
     """The features of every Patient record among the lines."""
-    patients = records(lines, "Patient").select("line_id", *BATCH, json.record_id().alias("patient_id"))
+    patients = records(lines, "Patient").select("line_id", *BATCH, V.record_id().alias("patient_id"))
     return with_features(patients, with_history(records(lines, "Encounter", "Condition")), as_of)
 
 

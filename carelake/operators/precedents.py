@@ -10,10 +10,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelake.algorithms.clustering import cluster_within
+from carelake.algorithms.nearest import exact_matches
 from carelake.functions.vectors import is_usable, unit
 from carelake.keys import PATIENT
-from carelake.operators.clustering import cluster_within
-from carelake.operators.nearest import exact_matches
 
 CONFIDENT_SIMILARITY = 0.7
 
@@ -23,7 +23,8 @@ _OPEN, _DENIED = "outcome IS NULL", "outcome = 'DENIED'"
 def similar_denials(history: DataFrame, limit: int = 5, search: Callable[..., DataFrame] = exact_matches) -> DataFrame:
     """Each open claim's most similar denied claims, found by the given search."""
     tenant = ["tenant_id"]
-    matches = search(_vectors(history.where(_OPEN), "claim_key", tenant), _vectors(history.where(_DENIED), "claim_key", tenant), tenant, limit)
+    claims, denials = (_vectors(history.where(state), "claim_key", tenant) for state in (_OPEN, _DENIED))
+    matches = search(claims, denials, tenant, limit)
     codes = history.where(_DENIED).selectExpr("claim_key AS match_id", "denial_code")
     return matches.join(codes, "match_id").selectExpr(
         "query_id AS claim_key",
@@ -71,7 +72,8 @@ def supporting_notes(history: DataFrame, notes: DataFrame, limit: int = 3) -> Da
 
 def denial_patterns(history: DataFrame, patterns: int = 8) -> DataFrame:
     """Each tenant's denied claims, grouped into recurring patterns."""
-    directions = _vectors(history.where(_DENIED), "claim_key", ["tenant_id"]).withColumn("vector", unit(F.col("vector")))
+    denials = _vectors(history.where(_DENIED), "claim_key", ["tenant_id"])
+    directions = denials.withColumn("vector", unit(F.col("vector")))
     return cluster_within(directions, "tenant_id", patterns).selectExpr(
         "id AS claim_key", "tenant_id", "cluster AS pattern_no", "size AS pattern_size", "distance"
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions import documents as json
+from carelake.functions import variants as V
 from carelake.functions.numbers import thousandths
 from carelake.functions.text import lookup, matches_whole, non_empty, or_empty
 from carelake.functions.times import parse_iso
@@ -56,20 +56,21 @@ def check_records(parsed: DataFrame) -> DataFrame:
     coded = F.when(F.col("resource_type").isin(*CODED_TYPES), F.col("doc"))
     parts = parsed.withColumns(
         {
-            "_fields": json.members("doc"),
-            "_suspect": json.may_hold_falsy_member("body"),
-            "_codings": or_empty(json.view(coded, "$.code.coding", "array<struct<system:string,code:string>>")),
-            "_start": non_empty(json.text(doc_of("Encounter"), "$.period.start")),
-            "_end": non_empty(json.text(doc_of("Encounter"), "$.period.end")),
+            "_fields": V.members("doc"),
+            "_suspect": V.may_hold_falsy_member("body"),
+            "_codings": or_empty(V.view(coded, "$.code.coding", "array<struct<system:string,code:string>>")),
+            "_start": non_empty(V.text(doc_of("Encounter"), "$.period.start")),
+            "_end": non_empty(V.text(doc_of("Encounter"), "$.period.end")),
         }
     )
     statuses = lookup(STATUS_VALUES, "resource_type", "array<string>")
-    status = F.coalesce(json.text("doc", "$.status"), F.lit(""))
+    status = F.coalesce(V.text("doc", "$.status"), F.lit(""))
+    has_counted_key = F.exists(F.map_keys("_fields"), lambda key: ~key.startswith("_"))
     return parts.select(
         *parsed.columns,
         F.isnotnull("doc").alias("is_record"),
-        json.record_id().alias("resource_id"),
-        (~F.col("_suspect") & F.exists(F.map_keys("_fields"), lambda key: ~key.startswith("_"))).alias("surely_complete"),
+        V.record_id().alias("resource_id"),
+        (has_counted_key & ~F.col("_suspect")).alias("surely_complete"),
         _missing(REQUIRED_FIELDS).alias("missing_required"),
         F.size(_missing(USCDI_FIELDS)).alias("uscdi_missing"),
         (F.isnotnull("doc") & F.array_contains(statuses, status).eqNullSafe(False)).alias("bad_status"),
@@ -105,13 +106,13 @@ def count_keys(parsed: DataFrame) -> DataFrame:
     nodes = parsed.selectExpr(*carried, "doc AS node", "false AS keyed", "0 AS keys")
     counted = "coalesce(NOT startswith(key, '_'), false)"
     for _ in range(COMPLETENESS_DEPTH + 1):
-        nodes = json.explode_children(nodes, "node").selectExpr(
+        nodes = V.explode_children(nodes, "node").selectExpr(
             *carried,
             f"CASE WHEN pos IS NULL THEN node WHEN key IS NULL OR {counted} THEN value END AS node",
             f"if(pos IS NULL, keyed, {counted}) AS keyed",
             f"if(pos > 0, 0, keys) + int({counted}) AS keys",
         )
-    empty = F.count_if(F.col("keyed") & json.is_empty("node"))
+    empty = F.count_if(F.col("keyed") & V.is_empty("node"))
     return nodes.groupBy(*carried).agg(F.sum("keys").alias("total_keys"), (F.sum("keys") - empty).alias("present_keys"))
 
 
@@ -156,7 +157,7 @@ def _missing(rules: dict[str, list[str]]) -> Column:
 
     def lacks(name: Column) -> Column:
         field = F.try_element_at("_fields", name)
-        return F.when(F.col("_suspect"), ~json.is_truthy(field)).otherwise(F.isnull(field))
+        return F.when(F.col("_suspect"), ~V.is_truthy(field)).otherwise(F.isnull(field))
 
     return or_empty(F.filter(expected, lacks))
 

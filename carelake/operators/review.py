@@ -94,6 +94,7 @@ def rejection_feedback(rejections: DataFrame) -> DataFrame:
     """One row per rejected item, with the reason at the same position in its list."""
     items = rejections.select("*", F.posexplode("rejected_items").alias("item_no", "item"))
     has_reason = F.col("item_no") < F.array_size("rejection_reasons")
+    reason = F.when(has_reason, F.get("rejection_reasons", "item_no")).otherwise("No reason provided")
     return items.select(
         "decision_id",
         "item_no",
@@ -101,7 +102,7 @@ def rejection_feedback(rejections: DataFrame) -> DataFrame:
         F.coalesce("item.item_id", F.format_string("item-%d", "item_no")).alias("item_id"),
         _or("item.item_type", ""),
         _or("item.ai_recommendation", ""),
-        F.when(has_reason, F.get("rejection_reasons", "item_no")).otherwise("No reason provided").alias("rejection_reason"),
+        reason.alias("rejection_reason"),
         _or("reviewer_id", "UNKNOWN"),
         F.lit("REJECTION").alias("feedback_type"),
         F.lit(False).alias("used_for_training"),
@@ -111,15 +112,16 @@ def rejection_feedback(rejections: DataFrame) -> DataFrame:
 def counted_decisions(deliveries: DataFrame, decisions: DataFrame) -> DataFrame:
     """The decisions that the portal shows: those with a verdict on a known task, in time or not."""
     tasks = deliveries.select("task_id", *BATCH).distinct()
-    verdicts = decisions.where("decision IS NOT NULL")
-    return join_lookup(verdicts.select("decision_id", "task_id", "decision", "reviewer_id", "received_at"), tasks, ["task_id"])
+    verdicts = decisions.select("decision_id", "task_id", "decision", "reviewer_id", "received_at")
+    return join_lookup(verdicts.where("decision IS NOT NULL"), tasks, ["task_id"])
 
 
 def task_statuses(deliveries: DataFrame, counted: DataFrame) -> DataFrame:
     """Each task with its latest decision as ``status``, else PENDING."""
     latest = latest_rows(counted, ["task_id"], ["received_at", "decision_id"])
     decided = latest.selectExpr("task_id", "decision AS status", "decision_id")
-    return deliveries.select("task_id", *BATCH).distinct().join(decided, "task_id", "left").fillna({"status": "PENDING"})
+    tasks = deliveries.select("task_id", *BATCH).distinct()
+    return tasks.join(decided, "task_id", "left").fillna({"status": "PENDING"})
 
 
 def batch_statuses(batches: DataFrame, counted: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import datetime, time
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions import documents as json
+from carelake.functions import variants as V
 from carelake.functions.times import instant, utc_day
 from carelake.functions.workers import concurrently
 from carelake.operators.intake import with_last_updated
@@ -47,7 +47,7 @@ def upsert_days(lines: DataFrame, out: Workspace) -> None:
     The newest ``meta.lastUpdated`` wins whenever it lands, and versions are counted per day, so neither the order
     of days nor applying one again changes the result.
     """
-    identified = with_last_updated(records(lines)).withColumn("resource_id", json.record_id())
+    identified = with_last_updated(records(lines)).withColumn("resource_id", V.record_id())
     versions = materialize(identified.select(*RESOURCE, *_VERSION, "landed_day"))
     days = versions.select("landed_day").distinct()
     tally = F.array(F.struct(F.col("landed_day").alias("day"), F.count("*").alias("versions")))

@@ -22,7 +22,12 @@ def fill_outbox(input_dir: str, out: Workspace, as_of: datetime) -> None:
     spark = out.spark
     channels = intake.Channels.read(spark, input_dir)
     batches, tasks, decisions, tenants = (
-        read_table(spark, input_dir, name) for name in ("ingest_batches", "review_tasks", "review_decisions", "tenant_registry")
+        read_table(spark, input_dir, name) for name in (
+            "ingest_batches",
+            "review_tasks",
+            "review_decisions",
+            "tenant_registry",
+        )
     )
     quality, routes, failures, escalations = concurrently(
         spark,

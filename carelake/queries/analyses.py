@@ -42,10 +42,13 @@ def claim_modifier_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_risk_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tenant's claims and money at each risk level, under the default and the strict weights."""
-    return claims.risk_exposure(_claims(spark, data_dir), {"default": claims.DEFAULT_RULE, "strict": claims.STRICT_RULE})
+    rules = {"default": claims.DEFAULT_RULE, "strict": claims.STRICT_RULE}
+    return claims.risk_exposure(_claims(spark, data_dir), rules)
 
 
-def claim_narrative_review(spark: SparkSession, data_dir: str, model: narratives.LanguageModel | None = None) -> DataFrame:
+def claim_narrative_review(
+    spark: SparkSession, data_dir: str, model: narratives.LanguageModel | None = None
+) -> DataFrame:
     """A written assessment of each claim, by the given language model or else from a template."""
     scored = claims.with_denial_risk(_claims(spark, data_dir))
     return narratives.assessments(scored, read_table(spark, data_dir, "claim_history"), model)
@@ -64,7 +67,9 @@ def patient_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's outreach score, tier and main risk factors."""
     scored = patients.with_risk(patient_features(spark, data_dir))
-    return scored.select("line_id", *BATCH, "patient_id", "risk_score", "risk_tier", "risk_factors", "requires_human_review")
+    return scored.select(
+        "line_id", *BATCH, "patient_id", "risk_score", "risk_tier", "risk_factors", "requires_human_review"
+    )
 
 
 def patient_outreach_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +79,8 @@ def patient_outreach_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's patients counted by tier."""
-    return patients.tier_summary(patient_risk_scores(spark, data_dir), batches_of(read_table(spark, data_dir, "resource_lines")))
+    batches = batches_of(read_table(spark, data_dir, "resource_lines"))
+    return patients.tier_summary(patient_risk_scores(spark, data_dir), batches)
 
 
 def encounter_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

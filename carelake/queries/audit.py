@@ -22,7 +22,8 @@ def stage_audit_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive a compliance record for every run, and list the archive."""
     out = Workspace.temporary(spark)
-    compliance.archive_runs(read_table(spark, data_dir, "ingest_batches"), read_texts(spark, data_dir, "audit_log"), out)
+    runs, events = read_table(spark, data_dir, "ingest_batches"), read_texts(spark, data_dir, "audit_log")
+    compliance.archive_runs(runs, events, out)
     return out.audit_archive.read().drop("archive_year")
 
 

@@ -40,7 +40,7 @@ def diagnosis_code_suggestions(spark: SparkSession, data_dir: str, cutoff: datet
 def encounter_reason_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested diagnosis, with the note behind it, for each encounter that has notes but no reason code."""
     notes = diagnosis_codes.with_text(read_texts(spark, data_dir, "clinical_notes"))
-    model = diagnosis_codes.train(notes.where("diagnosis_code != ''"))
+    model = diagnosis_codes.train(notes)
     of_encounters = notes.where("startswith(resource_ref, 'Encounter/')")
     gaps = documentation.encounter_gaps(records(read_lines(spark, data_dir), "Encounter"))
     return documentation.suggest_reasons(gaps, of_encounters, diagnosis_codes.suggest(of_encounters, model))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.functions import documents as json
+from carelake.functions import variants as V
 from carelake.operators import normalize
 from carelake.plans.lake_load import write_processed
 from carelake.queries import AS_OF
@@ -19,9 +19,9 @@ def normalize_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return _normalized(spark, data_dir, "Patient").select(
         "line_id",
         *_texts(name_use="name[0].use", family="name[0].family"),
-        F.array_join(json.view("normalized", "$.name[0].given", "array<string>"), " ").alias("given_names"),
+        F.array_join(V.view("normalized", "$.name[0].given", "array<string>"), " ").alias("given_names"),
         *_texts(birth_date="birthDate"),
-        F.array_size(json.elements("normalized", "$.extension")).alias("extension_count"),
+        F.array_size(V.elements("normalized", "$.extension")).alias("extension_count"),
     )
 
 
@@ -42,7 +42,8 @@ def normalize_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
         "line_id",
         _systems(normalize.diagnosis_codings("normalized")).alias("code_systems"),
         changed.alias("systems_changed"),
-        *_texts(clinical_status="clinicalStatus.coding[0].code", verification_status="verificationStatus.coding[0].code"),
+        *_texts(clinical_status="clinicalStatus.coding[0].code"),
+        *_texts(verification_status="verificationStatus.coding[0].code"),
     )
 
 
@@ -73,8 +74,8 @@ def _normalized(spark: SparkSession, data_dir: str, resource_type: str) -> DataF
 
 
 def _texts(**paths: str) -> list[Column]:
-    return [json.text("normalized", f"$.{path}").alias(name) for name, path in paths.items()]
+    return [V.text("normalized", f"$.{path}").alias(name) for name, path in paths.items()]
 
 
 def _systems(codings: Column) -> Column:
-    return F.array_join(F.transform(codings, lambda coding: json.text(coding["system"])), "|", "")
+    return F.array_join(F.transform(codings, lambda coding: V.text(coding["system"])), "|", "")

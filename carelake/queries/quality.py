@@ -64,7 +64,8 @@ def quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass, warn or stop each batch by its score, storing admitted records apart from stopped ones."""
-    return apply_quality_gate(read_lines(spark, data_dir), Workspace.temporary(spark)).drop("line_count", "malformed_count")
+    outcomes = apply_quality_gate(read_lines(spark, data_dir), Workspace.temporary(spark))
+    return outcomes.drop("line_count", "malformed_count")
 
 
 def dangling_patient_references(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.algorithms.nearest import approximate_matches
 from carelake.models import diagnosis_codes
 from carelake.operators import entities, notes, precedents
-from carelake.operators.nearest import approximate_matches
 from carelake.plans.note_index import index_notes
 from carelake.sources.inputs import read_table, read_texts
 from carelake.storage.workspace import Workspace
@@ -35,7 +35,8 @@ def denial_pattern_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def note_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three notes of its patient that best support each open claim."""
-    return precedents.supporting_notes(*(read_table(spark, data_dir, name) for name in ("claim_history", "clinical_notes")))
+    history = read_table(spark, data_dir, "claim_history")
+    return precedents.supporting_notes(history, read_table(spark, data_dir, "clinical_notes"))
 
 
 def note_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,4 +67,4 @@ def claim_supporting_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _diagnosis_cues(texts: DataFrame) -> DataFrame:
-    return diagnosis_codes.strong_cues(diagnosis_codes.train(diagnosis_codes.with_text(texts).where("diagnosis_code != ''")))
+    return diagnosis_codes.strong_cues(diagnosis_codes.train(texts))

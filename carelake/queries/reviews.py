@@ -16,7 +16,8 @@ from carelake.storage.workspace import Workspace
 
 def review_closeout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close out all reviews, and give the state of each task."""
-    return reviews.close_reviews(*_tasks_and_decisions(spark, data_dir), Workspace.temporary(spark), AS_OF).drop("enqueued_at")
+    tasks, decisions = _tasks_and_decisions(spark, data_dir)
+    return reviews.close_reviews(tasks, decisions, Workspace.temporary(spark), AS_OF).drop("enqueued_at")
 
 
 def approved_actions_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions import documents as json
+from carelake.functions import variants as V
 from carelake.functions.frames import keep_matching
 from carelake.keys import BATCH, BATCH_TYPE
 
@@ -28,15 +28,15 @@ def exports(polls: DataFrame) -> DataFrame:
         .when(F.isnull("doc"), "BAD_MANIFEST")
         .otherwise("FINISHED")
     )
-    return json.with_document(deciding.select(*BATCH, "poll.*")).withColumn("export_status", status).drop("body")
+    return V.with_document(deciding.select(*BATCH, "poll.*")).withColumn("export_status", status).drop("body")
 
 
 def listed_files(exports: DataFrame) -> DataFrame:
     """The distinct files that finished exports list. ``origin`` is the file name at the end of the URL."""
     listed = exports.where("export_status = 'FINISHED'").select(
         *BATCH,
-        F.coalesce(json.text("doc", "$.transactionTime"), F.lit("")).alias("transaction_time"),
-        F.inline(json.view("doc", "$.output", "array<struct<type:string,url:string>>")),
+        F.coalesce(V.text("doc", "$.transactionTime"), F.lit("")).alias("transaction_time"),
+        F.inline(V.view("doc", "$.output", "array<struct<type:string,url:string>>")),
     )
     file_name = F.substring_index(F.substring_index("url", "?", 1), "/", -1)
     return (

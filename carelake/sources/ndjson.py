@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.functions import documents as json
+from carelake.algorithms.ranking import number_rows
+from carelake.functions import variants as V
 from carelake.functions.text import is_blank
 from carelake.keys import BATCH, BATCH_TYPE
-from carelake.operators.ranking import number_rows
 from carelake.sources.landing import read_landed_text
 
 # Picks the records among settled or extracted lines, which carry no parsed document.
@@ -22,7 +22,7 @@ IS_RECORD = "body IS NOT NULL AND reject_reason IS NULL"
 def parse_lines(lines: DataFrame) -> DataFrame:
     """All lines, with ``doc`` for the records and ``reject_reason`` for the malformed ones."""
     malformed = F.isnull("doc") & ~is_blank("body")
-    return json.with_document(lines).withColumn("reject_reason", F.when(malformed, "not a JSON object"))
+    return V.with_document(lines).withColumn("reject_reason", F.when(malformed, "not a JSON object"))
 
 
 def settle(parsed: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def settle(parsed: DataFrame) -> DataFrame:
 def records(lines: DataFrame, *resource_types: str) -> DataFrame:
     """The records, with their ``doc``. If types are given, lines of other types are not even parsed."""
     wanted = lines.where(F.col("resource_type").isin(*resource_types)) if resource_types else lines
-    return json.with_document(wanted).where("doc IS NOT NULL")
+    return V.with_document(wanted).where("doc IS NOT NULL")
 
 
 def doc_of(resource_type: str) -> Column:

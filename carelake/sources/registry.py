@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions import documents as json
+from carelake.functions import variants as V
 from carelake.functions.numbers import parse_decimal
 from carelake.functions.text import non_empty, strip
 from carelake.functions.times import parse_iso
@@ -19,20 +19,20 @@ DEFAULT_RETENTION_DAYS = 2555
 
 def tenants(registry: DataFrame) -> DataFrame:
     """One typed row per tenant. ``baa`` is its data agreement; ``baa_expiry_text`` is the expiry as written."""
-    expiry_text = non_empty(json.text("doc", "$.baa_details.M.expiry_date.S"))
-    signed = (F.length(json.text("doc", "$.baa.S")) > 0) | (F.size(json.members("doc", "$.baa.M")) > 0)
-    retention = parse_decimal(strip(json.text("doc", "$.data_retention_days.N"))).try_cast("int")
-    enabled = F.map_filter(json.members("doc", "$.feature_flags.M"), lambda _, flag: json.boolean(flag, "$.BOOL"))
-    channels = json.view("doc", "$.notification_config.M.channels.L", "array<struct<S:string>>")
-    return json.with_document(registry, "item").select(
+    expiry_text = non_empty(V.text("doc", "$.baa_details.M.expiry_date.S"))
+    signed = (F.length(V.text("doc", "$.baa.S")) > 0) | (F.size(V.members("doc", "$.baa.M")) > 0)
+    retention = parse_decimal(strip(V.text("doc", "$.data_retention_days.N"))).try_cast("int")
+    enabled = F.map_filter(V.members("doc", "$.feature_flags.M"), lambda _, flag: V.boolean(flag, "$.BOOL"))
+    channels = V.view("doc", "$.notification_config.M.channels.L", "array<struct<S:string>>")
+    return V.with_document(registry, "item").select(
         "tenant_id",
-        F.coalesce(json.text("doc", "$.tenant_name.S"), F.lit("")).alias("tenant_name"),
-        F.coalesce(json.text("doc", "$.status.S"), F.lit("")).alias("status"),
+        F.coalesce(V.text("doc", "$.tenant_name.S"), F.lit("")).alias("tenant_name"),
+        F.coalesce(V.text("doc", "$.status.S"), F.lit("")).alias("status"),
         F.coalesce(signed, F.lit(False)).alias("has_baa"),
         parse_iso(expiry_text).alias("baa_expiry"),
         F.coalesce(retention, F.lit(DEFAULT_RETENTION_DAYS)).alias("retention_days"),
         F.concat_ws(",", F.sort_array(F.map_keys(enabled))).alias("enabled_flags"),
-        json.text("doc", "$.notification_config.M.email.S").alias("notify_email"),
+        V.text("doc", "$.notification_config.M.email.S").alias("notify_email"),
         F.concat_ws(",", channels["S"]).alias("notify_channels"),
         expiry_text.alias("baa_expiry_text"),
     )

@@ -74,7 +74,8 @@ class Lake(Table):
 
         targets = {database: "true"}
         for tenant in tenant_ids:
-            targets[tenant_database(database, tenant)] = f"tenant_id = {_literal(tenant)}" if tenant else "tenant_id IS NULL"
+            own_rows = f"tenant_id = {_literal(tenant)}" if tenant else "tenant_id IS NULL"
+            targets[tenant_database(database, tenant)] = own_rows
         concurrently(self.spark, *(partial(create_views, *target) for target in targets.items()))
 
     def _create_database(self, name: str) -> None:

@@ -9,23 +9,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from carelake.functions import variants as V
 from carelake.functions.times import now
 from carelake.functions.workers import concurrently
+from carelake.keys import BATCH_TYPE
 from carelake.sources import hl7
 from carelake.sources.ndjson import IS_RECORD
 from carelake.storage.workspace import Workspace
 from carelake.streaming.increments import Pace, read_landing, run_increments
 
 
-def ingest_hl7(landing: str, out: Workspace, pace: Pace = Pace(), clock: Callable[[], datetime] = now) -> StreamingQuery:
+def ingest_hl7(
+    landing: str, out: Workspace, pace: Pace = Pace(), clock: Callable[[], datetime] = now
+) -> StreamingQuery:
     """Append the records of each message to the raw zone once, and bad messages to the quarantine."""
 
     def store(lines: DataFrame, number: int) -> None:
         rejected = lines.where("reject_reason IS NOT NULL").withColumn("stage", F.lit(hl7.SOURCE))
         load = f"hl7_feed-{number}"
         concurrently(
-            out.spark, lambda: out.raw.append(lines.where(IS_RECORD), load), lambda: out.quarantine.append(rejected, load)
+            out.spark, lambda: out.raw.append(lines.where(IS_RECORD), load), lambda: out.quarantine.append(
+                rejected, load
+            )
         )
 
     messages = hl7.distinct_messages(read_landing(out.spark, landing, "hl7_messages", pace))
     return run_increments(messages, "hl7_feed", out, pace, prepare=lambda rows: hl7.extract(rows, clock()), store=store)
+
+
+def ingested_records(out: Workspace) -> DataFrame:
+    """The records that the feed has put in the raw zone, by message, with their patient and a claim's item count."""
+    patient_ref = F.coalesce(V.text("doc", "$.subject.reference"), V.text("doc", "$.patient.reference"))
+    return V.with_document(out.raw.read().where(F.col("source") == hl7.SOURCE)).select(
+        F.col("origin").alias("message_id"),
+        F.col("record_no").cast("int"),
+        *BATCH_TYPE,
+        patient_ref.alias("patient_ref"),
+        F.array_size(V.elements("doc", "$.item")).alias("item_count"),
+    )

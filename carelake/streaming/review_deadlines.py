@@ -37,13 +37,14 @@ def watch_reviews(
             inbox.append(arrivals, f"increment-{number}")
             concerned = inbox.read_matching(arrivals.select("task_id").distinct())
             outcomes.replace(_settled(concerned, clock()).where("outcome = 'DECIDED'"))
-        if pace.interval and max(files) < pace.files_per_increment:
+        caught_up = max(files) < pace.files_per_increment
+        if pace.interval and caught_up:
             settle_open_tasks()
 
-    streams = [
-        read_landing(spark, task_landing, "review_tasks", pace).selectExpr("*", "_metadata.file_path AS task_file"),
-        read_landing(spark, decision_landing, "review_decisions", pace).selectExpr("*", "_metadata.file_path AS decision_file"),
-    ]
+    tasks = read_landing(spark, task_landing, "review_tasks", pace)
+    decisions = read_landing(spark, decision_landing, "review_decisions", pace)
+    file = F.col("_metadata.file_path")
+    streams = [tasks.withColumn("task_file", file), decisions.withColumn("decision_file", file)]
     if pace.interval:
         # A tick makes an increment even when nothing arrives, which is just when deadlines pass unnoticed.
         streams.append(spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load())

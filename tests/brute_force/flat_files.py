@@ -87,7 +87,12 @@ def typed(cell, kind):
 
 def as_day(cell):
     year, month, day = r"(?P<y>\d{4})", r"(?P<m>\d\d?)", r"(?P<d>\d\d?)"
-    forms = (f"{year}-{month}-{day}", f"{month}/{day}/{year}", rf"{year}(?P<m>\d\d)(?P<d>\d\d)", rf"{day}-(?P<m>\D+)-{year}")
+    forms = (
+        f"{year}-{month}-{day}",
+        f"{month}/{day}/{year}",
+        rf"{year}(?P<m>\d\d)(?P<d>\d\d)",
+        rf"{day}-(?P<m>\D+)-{year}",
+    )
     months = {name.lower(): place for place, name in enumerate(calendar.month_abbr)}
     for form in forms:
         if found := re.fullmatch(form, cell, re.ASCII):

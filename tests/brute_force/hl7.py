@@ -128,4 +128,6 @@ def hl7_feed_extract(tables):
     for key, group in grouped(messages(tables), batch).items():
         made = Counter(record["resourceType"] for message in group for record in message.records())
         unrouted = sum(message.target == "NONE" for message in group)
-        yield *key, len(group), sum(message.rejected() for message in group), unrouted, *(made[name] for name in TARGETS)
+        yield *key, len(group), sum(message.rejected() for message in group), unrouted, *(
+            made[name] for name in TARGETS
+        )

@@ -40,7 +40,9 @@ def tenant_config(tables):
             bool(text(item, "baa", "S") or (isinstance(signed, dict) and signed)),
             iso_time(text(item, *EXPIRY)),
             2555 if days is None else int(days),
-            ",".join(sorted(name for name in flags if at(flags, name, "BOOL") is True) if isinstance(flags, dict) else []),
+            ",".join(
+                sorted(name for name in flags if at(flags, name, "BOOL") is True) if isinstance(flags, dict) else []
+            ),
             text(contact, "email", "S"),
             ",".join(channel for channel in channels if channel is not None),
         )

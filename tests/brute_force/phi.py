@@ -42,7 +42,9 @@ def phi_record_paths(tables):
 def phi_classification(tables):
     for key, lines in grouped(tables.lines, batch).items():
         protected, records = typed_paths(lines, "PHI"), sum(line.doc is not None for line in lines)
-        kinds = {"address", "date", "name"} | {name for name in PATTERNS for _, path in protected if name in path.lower()}
+        kinds = {"address", "date", "name"} | {
+            name for name in PATTERNS for _, path in protected if name in path.lower()
+        }
         yield *key, records, len(protected), len(typed_paths(lines, "SAFE")), ",".join(sorted(kinds))
 
 

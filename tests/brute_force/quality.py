@@ -24,7 +24,9 @@ def bad_status(line):
 
 
 def code_counts(records):
-    codings = [coding for line in records if line.resource_type in CODED for coding in items(line.doc, "code", "coding")]
+    codings = [
+        coding for line in records if line.resource_type in CODED for coding in items(line.doc, "code", "coding")
+    ]
     valid = [coding for coding in codings if text(coding, "system")]
     shapes = {"icd": r"[A-Z]\d\d(\.\d{1,4})?", "cpt": r"\d{5}[A-Z]?", "loinc": r"\d{4,5}-\d", "": "(?s).*"}
 
@@ -145,7 +147,10 @@ def dangling_patient_references(tables):
     keys = {**dict.fromkeys(("Encounter", *CODED), "subject"), "Claim": "patient", "Coverage": "beneficiary"}
     known = {(line.tenant_id, text(line.doc, "id")) for line in tables.records("Patient")}
     mentions = grouped(
-        tables.records(*keys), lambda line: (line.tenant_id, text(line.doc, keys[line.resource_type], "reference") or "")
+        tables.records(*keys), lambda line: (
+            line.tenant_id,
+            text(line.doc, keys[line.resource_type], "reference") or "",
+        )
     )
     for (tenant, target), lines in mentions.items():
         if target.startswith("Patient/") and (tenant, target[8:]) not in known:

@@ -31,7 +31,12 @@ def run_progress(tables):
     for key, events in grouped(in_order, batch).items():
         types = {event.event_type for event in events}
         states = {
-            "FINISHED": types & {"DASHBOARD_UPDATED", "APPROVED_ACTIONS_APPLIED", "REJECTIONS_LOGGED", "REVIEW_ESCALATED"},
+            "FINISHED": types & {
+                "DASHBOARD_UPDATED",
+                "APPROVED_ACTIONS_APPLIED",
+                "REJECTIONS_LOGGED",
+                "REVIEW_ESCALATED",
+            },
             "FAILED": "EXTRACTION_FAILED" in types or any(map(halts, events)),
             "IN_REVIEW": "RESULTS_ENQUEUED_FOR_REVIEW" in types,
         }

@@ -18,13 +18,32 @@ from tests.support import CLOCK, arrow_table
 HOUR, DAY, TICK = timedelta(hours=1), timedelta(days=1), timedelta(microseconds=1)
 ODD_TENANTS = ["t1", "T1", "007", "a b/c=d%20'e", ""]
 TIMES = [
-    *("2026-06-30", "2026-04-03T00:30:00+01:00", "2026-04-02T23:30:00-01:00", "2026-07-01T23:59:59.999", "2026-03-08T02:30:00"),
+    *(
+        "2026-06-30",
+        "2026-04-03T00:30:00+01:00",
+        "2026-04-02T23:30:00-01:00",
+        "2026-07-01T23:59:59.999",
+        "2026-03-08T02:30:00",
+    ),
     *("2026-02-30", "2026-06-30T24:00:00", "2026-06-30T10:00:60Z", "2026-06-30T10:00", "2026-06-30Z", "2026-06-30\n"),
     *("0000-01-01", "2026-6-3", "19800501", "05/01/1980", "٢٠٢٦-٠٦-٣٠"),
 ]
 ODD_VALUES = [
     *(None, "", " ", [], {}, 0, 0.0, False, True, 7, -1.005, "7", "true", [None], [[]], [{}], {"0": 1}, {"_a": 1}),
-    *("E", "EMER", "99214", "27447A", "99214\n", "E11.9", "Z59", "urn:ICD", "urn:hl7:icd", "CPT", "Patient/", "Patient/x"),
+    *(
+        "E",
+        "EMER",
+        "99214",
+        "27447A",
+        "99214\n",
+        "E11.9",
+        "Z59",
+        "urn:ICD",
+        "urn:hl7:icd",
+        "CPT",
+        "Patient/",
+        "Patient/x",
+    ),
     *({"code": "E"}, {"code": None, "system": ""}, {"value": 2.675}, "Ána \tMaría  Díaz 😀", "a@b.example 123-45-6789"),
     *("é1234567890", "(555) 010-0199", "acct 123456", "10.0.0.1", *TIMES),
 ]
@@ -57,7 +76,14 @@ def tenant_registry(sample, chance):
 
 def ingest_batches(sample, chance):
     def entry(column, path, kind=None, required=None, start=None, width=None):
-        return {"csv_column": column, "fhir_path": path, "type": kind, "required": required, "start": start, "width": width}
+        return {
+            "csv_column": column,
+            "fhir_path": path,
+            "type": kind,
+            "required": required,
+            "start": start,
+            "width": width,
+        }
 
     mapping = [
         entry("id", "id", required=True, start=1, width=3),
@@ -83,7 +109,10 @@ def ingest_batches(sample, chance):
             for name, written in formats.items()
         ),
         {"batch_id": "unmapped", "resource_type": None},
-        *({"batch_id": f"old-{place}", "status": "COMPLETE", "portal_score": score} for place, score in enumerate(scores)),
+        *(
+            {"batch_id": f"old-{place}", "status": "COMPLETE", "portal_score": score}
+            for place, score in enumerate(scores)
+        ),
     ]
 
 
@@ -91,22 +120,46 @@ def resource_lines(sample, chance):
     deep = "call 555-010-0199"
     for level in range(40):
         deep = [deep, {"NAME": level}] if level % 3 else {"next": deep, "blank": ""}
-    junk = [None, "", " \t", "[]", "null", '"text"', '{"id":"a"} x', '{"id":"a"}{"id":"b"}', '{"id":"a"},1]', '{"a":NaN}', "{'a':1}"]
+    junk = [
+        None,
+        "",
+        " \t",
+        "[]",
+        "null",
+        '"text"',
+        '{"id":"a"} x',
+        '{"id":"a"}{"id":"b"}',
+        '{"id":"a"},1]',
+        '{"a":NaN}',
+        "{'a':1}",
+    ]
     records = [
         {},
         ' {"id":\r\n"spaced"}\t',
         {"deep": deep},
-        {"a.b": "a@b.example", "a": {"b": "123-45-6789"}, "text.div": 1, "text": {"div": "MRN 7"}, "ssn_url": "http://x"},
+        {
+            "a.b": "a@b.example",
+            "a": {"b": "123-45-6789"},
+            "text.div": 1,
+            "text": {"div": "MRN 7"},
+            "ssn_url": "http://x",
+        },
         {"a": 0, "b": "", "c": {"d": None}, "_x": 1, "big": 12345678901234567890, 'quote"é😀': '","body":{'},
     ]
     copies = damaged_copies(sample, "body", chance)
     return [
         *({"batch_id": "junk", "body": body} for body in junk),
         *({"tenant_id": tenant, "body": body} for tenant in ODD_TENANTS for body in records),
-        *({**row, "tenant_id": "t1", "batch_id": "damaged", "source": chance.choice(["fhir", "hl7"])} for row in copies),
+        *(
+            {**row, "tenant_id": "t1", "batch_id": "damaged", "source": chance.choice(["fhir", "hl7"])}
+            for row in copies
+        ),
         *({**row, "batch_id": "damaged"} for row in damaged_copies(sample, "body", chance)),
         *(
-            {"resource_type": "Encounter", "body": {"id": "e", "period": {"start": time, "end": "2026-04-03"}, "meta": {"lastUpdated": time}}}
+            {
+                "resource_type": "Encounter",
+                "body": {"id": "e", "period": {"start": time, "end": "2026-04-03"}, "meta": {"lastUpdated": time}},
+            }
             for time in TIMES
         ),
         *({"batch_id": "crowd", **row} for row in crowd(chance)),
@@ -123,21 +176,43 @@ def crowd(chance):
         subject = {"subject": {"reference": f"Patient/{patient}"}}
         codes = [{"code": code} for code in ("E11.9", "E11.2", "I10", "J45", "Z65" if place % 4 else "Z66")]
         yield {"resource_type": "Condition", "body": {**subject, "code": {"coding": codes}}}
-        for kind, age in (("E", 0), ("E", 0), ("EMER", 89), ("E", 90), ("E", -1), ("E", 5), ("O", chance.choice([180, 181, 365, 366]))):
+        for kind, age in (
+            ("E", 0),
+            ("E", 0),
+            ("EMER", 89),
+            ("E", 90),
+            ("E", -1),
+            ("E", 5),
+            ("O", chance.choice([180, 181, 365, 366])),
+        ):
             visit = {**subject, "class": kind, "period": {"start": (CLOCK - age * DAY).date().isoformat()}}
             yield {"resource_type": "Encounter", "body": visit}
 
 
 def bundle_pages(sample, chance):
     def page(kind, url, following=None, **columns):
-        body = {"link": [{"relation": "self"}, {"relation": "next", "url": following}], "entry": [{"resource": {"id": url}}, 5]}
+        body = {
+            "link": [{"relation": "self"}, {"relation": "next", "url": following}],
+            "entry": [{"resource": {"id": url}}, 5],
+        }
         return {"batch_id": "pages", "resource_type": kind, "url": url, "body": body, **columns}
 
-    long_chain = [page("Patient", f"u{n}", f"u{n + 1}" if n < 69 else "", batch_id="long", first_page=n == 0) for n in range(70)]
+    long_chain = [
+        page("Patient", f"u{n}", f"u{n + 1}" if n < 69 else "", batch_id="long", first_page=n == 0) for n in range(70)
+    ]
     chance.shuffle(long_chain)
     return [
-        *(page("Patient", "a", "b", first_page=True), page("Patient", "b", "c"), page("Patient", "c", "b"), page("Patient", "d", "a")),
-        *(page("Claim", "a", "b", first_page=True), page("Claim", "b", http_status=503), page("Claim", "c", first_page=True)),
+        *(
+            page("Patient", "a", "b", first_page=True),
+            page("Patient", "b", "c"),
+            page("Patient", "c", "b"),
+            page("Patient", "d", "a"),
+        ),
+        *(
+            page("Claim", "a", "b", first_page=True),
+            page("Claim", "b", http_status=503),
+            page("Claim", "c", first_page=True),
+        ),
         *(page("Encounter", "a", first_page=True, body="{} x"), page("Encounter", "a", "a"), page("Encounter", "a")),
         *(page("Condition", "a"), page("Procedure", "a", first_page=True, body=None)),
         page("Patient", "a", batch_id="no-entries", first_page=True, body={}),
@@ -148,7 +223,12 @@ def bundle_pages(sample, chance):
 
 
 def export_polls(sample, chance):
-    files = [{"type": "Patient", "url": "a/file?b=/c"}, {"type": "Patient", "url": "file"}, {"type": 1, "url": "x"}, None]
+    files = [
+        {"type": "Patient", "url": "a/file?b=/c"},
+        {"type": "Patient", "url": "file"},
+        {"type": 1, "url": "x"},
+        None,
+    ]
     return [
         {"http_status": 202, "polled_at": CLOCK - HOUR},
         {"body": {"transactionTime": 5, "output": files}},
@@ -179,7 +259,17 @@ def hl7_messages(sample, chance):
 
 
 def flat_files(sample, chance):
-    days = ["5/1/2026", "20260501", "01-MAY-2026", "2026-5-1", "2/30/2026", "1-Foo-2026", "1-5-2026", "0000-01-01", "soon"]
+    days = [
+        "5/1/2026",
+        "20260501",
+        "01-MAY-2026",
+        "2026-5-1",
+        "2/30/2026",
+        "1-Foo-2026",
+        "1-5-2026",
+        "0000-01-01",
+        "soon",
+    ]
     numbers = ["+7", "1.0", "9223372036854775807", "9223372036854775808", ".5", "5.", "1e3", "$5", "12d", "inf", "٧"]
     delimited = [
         '\ufeff\r\n"id",n,n,alias\r\n\r\n"a,""b""\r\nc",1,2\r\n""\n \nx"y,,3,"z"!,surplus\nlone\rreturn,1\n,,,\nlast\r',
@@ -190,7 +280,11 @@ def flat_files(sample, chance):
     ]
     delimiters = {"csv": ",", "pipe": "|", "tab": "\t", "semicolon": ";"}
     return [
-        *({"batch_id": name, "content": text and text.replace(",", by)} for name, by in delimiters.items() for text in delimited),
+        *(
+            {"batch_id": name, "content": text and text.replace(",", by)}
+            for name, by in delimiters.items()
+            for text in delimited
+        ),
         *({"batch_id": "fixed", "content": text} for text in ('\ufeffé😀a 15/1/2026\r\n\n   \n"b\nabcxx\n', "", None)),
         *({"batch_id": "headless", "content": text} for text in ("id\n" + "a\n" * 2001, "ID, id\na,b")),
         *({"batch_id": name, "content": "a,b\n1,2"} for name in ("unmapped", "unknown")),
@@ -199,7 +293,13 @@ def flat_files(sample, chance):
 
 def embeddings(chance):
     usable = [[chance.gauss(0, 1) for _ in range(32)] for _ in range(4)]
-    unusable = [None, [], [0.0] * 32, [1.0] * 31, *([1.0] * 31 + [last] for last in (None, float("nan"), -float("inf")))]
+    unusable = [
+        None,
+        [],
+        [0.0] * 32,
+        [1.0] * 31,
+        *([1.0] * 31 + [last] for last in (None, float("nan"), -float("inf"))),
+    ]
     return [*usable, *[usable[0]] * 7, [2 * x for x in usable[0]], [-x for x in usable[0]], *unusable]
 
 
@@ -225,14 +325,24 @@ def claim_history(sample, chance):
 
 def clinical_notes(sample, chance):
     bodies = [None, " \t\n", *(" \r\n".join(f"w{n}" for n in range(size)) for size in (1, 20, 100, 101, 180, 181))]
-    bodies += ["é1234567890 ١٢٣٤٥٦٧٨٩٠ +1 (555) 010-0199\u00a0https://a.example\u2003ACCT#é12345 MRN:_ 12345-6789-01-02"]
-    return [*({"body": body} for body in bodies), *({"patient_id": "p1", "embedding": vector} for vector in embeddings(chance))]
+    bodies += [
+        "é1234567890 ١٢٣٤٥٦٧٨٩٠ +1 (555) 010-0199\u00a0https://a.example\u2003ACCT#é12345 MRN:_ 12345-6789-01-02"
+    ]
+    return [
+        *({"body": body} for body in bodies),
+        *({"patient_id": "p1", "embedding": vector} for vector in embeddings(chance)),
+    ]
 
 
 def review_tasks(sample, chance):
     ages = [48 * HOUR] * 6 + [24 * HOUR, 4 * HOUR, HOUR, -HOUR]
     rows = [
-        {"task_id": -1 - place, "batch_id": f"review-{place % 9}", "priority": ("CRITICAL", None, "critical")[place % 3], "enqueued_at": CLOCK - age}
+        {
+            "task_id": -1 - place,
+            "batch_id": f"review-{place % 9}",
+            "priority": ("CRITICAL", None, "critical")[place % 3],
+            "enqueued_at": CLOCK - age,
+        }
         for place, age in enumerate(ages)
     ]
     return rows + rows[:2]
@@ -240,7 +350,11 @@ def review_tasks(sample, chance):
 
 def review_decisions(sample, chance):
     approved = [None, {"item_id": "UNKNOWN"}, {"item_id": "a"}, {"item_id": "a", "action_payload": "😀" * 300}]
-    lists = {"approved_items": approved, "rejected_items": [None, {"item_id": "a"}, {}], "rejection_reasons": [None, ""]}
+    lists = {
+        "approved_items": approved,
+        "rejected_items": [None, {"item_id": "a"}, {}],
+        "rejection_reasons": [None, ""],
+    }
     began = CLOCK - 48 * HOUR
     answers = [
         (-1, "APPROVED", began + 4 * HOUR),
@@ -253,19 +367,32 @@ def review_decisions(sample, chance):
         (-9, "APPROVED", CLOCK + TICK),
         (-99, "APPROVED", CLOCK),
     ]
-    return [{"task_id": task, "decision": decision, "received_at": moment, **lists} for task, decision, moment in answers]
+    return [
+        {"task_id": task, "decision": decision, "received_at": moment, **lists} for task, decision, moment in answers
+    ]
 
 
 def audit_log(sample, chance):
     ages = [-DAY, 90 * DAY, 90 * DAY + TICK, 2555 * DAY, 2555 * DAY + HOUR]
-    details = [{"ai_model": "é"}, {"ai_model": "Z"}, {"ai_model": ""}, {"ai_model": 5}, '{"ai_model":"x"} y', "[]", None]
+    details = [
+        {"ai_model": "é"},
+        {"ai_model": "Z"},
+        {"ai_model": ""},
+        {"ai_model": 5},
+        '{"ai_model":"x"} y',
+        "[]",
+        None,
+    ]
     notices = [{"proceed": False}, {"proceed": "false"}, {"proceed": 0}]
     return [
         *({"event_type": "PHI_ACCESS_INITIATED", "created_at": CLOCK - age} for age in ages),
         {"event_type": "TENANT_AUTHENTICATED", "created_at": CLOCK - 90 * DAY},
         {"event_type": "DATA_LAKE_STORED", "batch_id": None, "tenant_id": "gone", "created_at": CLOCK - 3000 * DAY},
         *({"event_type": "OTHER_EXTRACTION_COMPLETE", "detail": detail} for detail in details),
-        *({"event_type": "QUALITY_NOTIFICATION_SENT", "batch_id": f"old-{place}", "detail": detail} for place, detail in enumerate(notices)),
+        *(
+            {"event_type": "QUALITY_NOTIFICATION_SENT", "batch_id": f"old-{place}", "detail": detail}
+            for place, detail in enumerate(notices)
+        ),
     ]
 
 
@@ -274,4 +401,6 @@ def write_with_odd_rows(sample_dir: Path, folder: Path) -> None:
     for name in SCHEMAS:
         sample = pq.read_table(sample_dir / f"{name}.parquet")
         odd = arrow_table(name, globals()[name](sample.to_pylist(), random.Random(name)), first_id=10**15)
-        pq.write_table(pa.concat_tables([sample.select(odd.schema.names).cast(odd.schema), odd]), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.concat_tables([sample.select(odd.schema.names).cast(odd.schema), odd]), folder / f"{name}.parquet"
+        )

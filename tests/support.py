@@ -43,7 +43,9 @@ def arrow_table(name: str, rows: list[dict], first_id: int = 1) -> pa.Table:
         {**DEFAULTS, schema.names[0]: str(number) if schema.types[0] == pa.string() else number, **row}
         for number, row in enumerate(rows, first_id)
     )
-    as_text = [{key: json.dumps(value) if isinstance(value, dict) else value for key, value in row.items()} for row in numbered]
+    as_text = [
+        {key: json.dumps(value) if isinstance(value, dict) else value for key, value in row.items()} for row in numbered
+    ]
     return pa.Table.from_pylist(as_text, schema)
 
 

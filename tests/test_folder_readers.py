@@ -24,18 +24,26 @@ def test_ndjson_lines_take_batch_and_type_from_the_path(spark, tmp_path, out):
     write(landing / "t2" / "b%1" / "Claim.ndjson.gz", gzip.compress(b"[]\n"))
     found = ndjson.read_folder(spark, str(landing))
     assert rows_of(found, "line_id", *BATCH_TYPE, "body") == [
-        *((number, "t+1", "b 1", "Patient", body) for number, body in enumerate(['{"id":"a"}\r', "", '{"id":', "{}"], 1)),
+        *(
+            (number, "t+1", "b 1", "Patient", body)
+            for number, body in enumerate(['{"id":"a"}\r', "", '{"id":', "{}"], 1)
+        ),
         (5, "t2", "b%1", "Claim", "[]"),
     ]
     assert rows_of(check_lines(found, out)) == [("t+1", "Patient", 2, 1, 1), ("t2", "Claim", 0, 1, 0)]
-    assert rows_of(out.quarantine.read(), "origin", "body") == [("Claim.ndjson.gz", "[]"), ("Patient.2.ndjson", '{"id":')]
+    assert rows_of(out.quarantine.read(), "origin", "body") == [
+        ("Claim.ndjson.gz", "[]"),
+        ("Patient.2.ndjson", '{"id":'),
+    ]
 
 
 def test_line_ids_follow_the_file_across_splits(spark, tmp_path):
     write(tmp_path / "t1" / "b1" / "Patient.ndjson", "".join(f"{number}\n" for number in range(1, 3001)).encode())
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    assert rows_of(ndjson.read_folder(session, str(tmp_path)), "line_id", "body") == [(n, str(n)) for n in range(1, 3001)]
+    assert rows_of(ndjson.read_folder(session, str(tmp_path)), "line_id", "body") == [
+        (n, str(n)) for n in range(1, 3001)
+    ]
 
 
 def test_missing_ndjson_folder_is_empty_input(spark, tmp_path):
@@ -43,20 +51,32 @@ def test_missing_ndjson_folder_is_empty_input(spark, tmp_path):
 
 
 def test_exported_folder_reads_back(spark, tmp_path):
-    exported = lines(spark, [{"tenant_id": tenant, "resource_type": "A.b", "body": {"id": tenant}} for tenant in ODD_TENANTS])
+    exported = lines(
+        spark, [{"tenant_id": tenant, "resource_type": "A.b", "body": {"id": tenant}} for tenant in ODD_TENANTS]
+    )
     ndjson.export_folder(exported, str(tmp_path / "export"))
     found = ndjson.read_folder(spark, str(tmp_path / "export"), numbered=False)
     assert rows_of(found, *BATCH_TYPE, "body") == rows_of(exported, *BATCH_TYPE, "body")
 
 
 def test_flat_files_are_read_by_their_own_header_or_layout(spark, tmp_path):
-    write(tmp_path / "t1" / "piped" / "one.txt", '﻿a|b\r\n"x\ny"|é\r\n'.encode())
+    write(tmp_path / "t1" / "piped" / "one.txt", '\ufeffa|b\r\n"x\ny"|é\r\n'.encode())
     write(tmp_path / "t1" / "piped" / "two.txt", b"b|a\n3|4")
     write(tmp_path / "t1" / "fixed" / "three.txt", "é1 2\n".encode())
     layout = [{"csv_column": "a", "start": 2, "width": 2}]
-    settings = [{"batch_id": "piped", "file_format": "pipe"}, {"batch_id": "fixed", "file_format": "fixed", "column_mapping": layout}]
-    uploads = flat_files.with_settings(flat_files.read_folder(spark, str(tmp_path)), table(spark, "ingest_batches", settings))
-    assert rows_of(flat_files.delimited_cells(uploads), "column_name", "cell") == [("a", "4"), ("a", "x\ny"), ("b", "3"), ("b", "é")]
+    settings = [
+        {"batch_id": "piped", "file_format": "pipe"},
+        {"batch_id": "fixed", "file_format": "fixed", "column_mapping": layout},
+    ]
+    uploads = flat_files.with_settings(
+        flat_files.read_folder(spark, str(tmp_path)), table(spark, "ingest_batches", settings)
+    )
+    assert rows_of(flat_files.delimited_cells(uploads), "column_name", "cell") == [
+        ("a", "4"),
+        ("a", "x\ny"),
+        ("b", "3"),
+        ("b", "é"),
+    ]
     assert rows_of(flat_files.fixed_width_cells(uploads), "column_name", "cell") == [("a", "1")]
 
 

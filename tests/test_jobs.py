@@ -32,7 +32,9 @@ def test_hl7_records_hold_exactly_what_their_messages_say(spark, odd_tables, out
 
 
 def test_a_channel_replaces_only_what_it_stored_for_its_batches(spark, out):
-    out.raw.append(lines(spark, [{"source": "hl7", "body": {}}, {"batch_id": "b2", "body": {}}, {"body": {"id": "old"}}]))
+    out.raw.append(
+        lines(spark, [{"source": "hl7", "body": {}}, {"batch_id": "b2", "body": {}}, {"body": {"id": "old"}}])
+    )
     fetches = [{"url": "a", "body": {"entry": [{"resource": {"id": "new"}}]}}, {"url": "b", "http_status": 503}]
     extraction.extract_fhir_pages(table(spark, "bundle_pages", fetches), out)
     stored = rows_of(out.raw.read(), "batch_id", "source", "body")
@@ -47,7 +49,9 @@ def test_bulk_load_lists_incomplete_exports_and_skips_unlisted_files(spark, out)
         {"batch_id": "b3", "http_status": 500},
         {"batch_id": "b4", "body": '{"output":'},
     ]
-    landed = [{"source": "bulk", **line} for line in ({"body": {}}, {"body": "<html>"}, {"body": {}, "file_name": "unlisted"})]
+    landed = [
+        {"source": "bulk", **line} for line in ({"body": {}}, {"body": "<html>"}, {"body": {}, "file_name": "unlisted"})
+    ]
     extraction.load_bulk_exports(table(spark, "export_polls", polls), lines(spark, landed), out, CLOCK)
     listed = rows_of(out.incomplete_exports.read(), "batch_id", "export_status")
     assert listed == [("b2", "UNFINISHED"), ("b3", "FAILED"), ("b4", "BAD_MANIFEST")]
@@ -131,7 +135,9 @@ def test_analyses_read_the_lake_and_route_by_the_given_weights(spark, out):
     for _ in range(2):
         routes = analysis.analyze_lake(out, CLOCK, rule=STRICT_RULE)
     assert rows_of(routes, "batch_id", "route", "revenue_at_risk") == [("b1", "CRITICAL", 100.1), ("calm", "LOW", 0)]
-    assert rows_of(out.review_queue.read(), "queue_name", "top_items") == [("critical", "claim:99214+11111+11111+11111")]
+    assert rows_of(out.review_queue.read(), "queue_name", "top_items") == [
+        ("critical", "claim:99214+11111+11111+11111")
+    ]
     assert rows_of(out.dashboard.read(), "batch_id") == [("calm",)]
     assert rows_of(out.findings.read(), "requires_human_review") == [(True,)] * 3
 

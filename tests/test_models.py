@@ -38,7 +38,9 @@ def test_denial_model_ranks_later_denials(spark, samples, scale, least_auc):
 def test_denial_model_scores_odd_claims_without_seeing_their_verdicts(spark, odd_tables, tmp_path):
     history, cutoff = read_table(spark, odd_tables.folder, "claim_history"), QUARTER_START.date()
     later = ~F.coalesce(F.col("service_date") < cutoff, F.lit(False))
-    tampered = history.withColumns({name: F.when(later, "DENIED").otherwise(F.col(name)) for name in ("outcome", "denial_code")})
+    tampered = history.withColumns(
+        {name: F.when(later, "DENIED").otherwise(F.col(name)) for name in ("outcome", "denial_code")}
+    )
     results = []
     for name, rows in (("plain", history), ("tampered", tampered)):
         denial_risk.train(rows, cutoff, str(tmp_path / name))
@@ -60,7 +62,9 @@ def test_emergency_model_foretells_the_next_quarter(spark, samples):
         if start and QUARTER_START <= start < CLOCK and text(normalized(line), "class", "code") == "EMER":
             visited.add((line.tenant_id, text(line.doc, "subject", "reference")))
     scored = rows_of(learning.patient_risk_model(spark, tables.folder))
-    assert [row[:2] for row in scored] == sorted({(line.tenant_id, id_of(line)) for line in filter(id_of, tables.records("Patient"))})
+    assert [row[:2] for row in scored] == sorted(
+        {(line.tenant_id, id_of(line)) for line in filter(id_of, tables.records("Patient"))}
+    )
     assert_predicts([row[2] for row in scored], [(row[0], f"Patient/{row[1]}") in visited for row in scored], 0.78)
 
 
@@ -84,7 +88,10 @@ def test_suggestions_usually_include_the_coders_choice(spark, samples):
 
 
 def test_every_note_gets_as_many_suggestions_as_training_allows(spark):
-    coded = [{"body": "wheeze " * 50, "diagnosis_code": "J45"}, *[{"body": "thirst " * 50, "diagnosis_code": "E11"}] * 2]
+    coded = [
+        {"body": "wheeze " * 50, "diagnosis_code": "J45"},
+        *[{"body": "thirst " * 50, "diagnosis_code": "E11"}] * 2,
+    ]
     uncoded = table(spark, "clinical_notes", [{"body": body} for body in ("Wheeze " * 5000, "12345")])
     model = diagnosis_codes.train(table(spark, "clinical_notes", coded))
     suggested = rows_of(diagnosis_codes.suggest(uncoded, model), "note_id", "suggestion_rank", "suggested_code")
@@ -95,9 +102,15 @@ def test_every_note_gets_as_many_suggestions_as_training_allows(spark):
 def test_an_encounter_without_reason_gets_the_diagnosis_of_its_own_notes(spark, tmp_path):
     coded = [{"body": "wheeze " * 50, "diagnosis_code": "J45"}, {"body": "thirst " * 50, "diagnosis_code": "E11"}]
     linked = [("t1", "e1", "thirst"), ("t1", "e1", "wheeze wheeze"), ("t2", "e2", "thirst"), ("t1", "e3", "thirst")]
-    notes = [{"tenant_id": tenant, "resource_ref": f"Encounter/{visit}", "body": body} for tenant, visit, body in linked]
+    notes = [
+        {"tenant_id": tenant, "resource_ref": f"Encounter/{visit}", "body": body} for tenant, visit, body in linked
+    ]
     visits = [{"id": "e1"}, {"id": "e2"}, {"id": "e3", "reasonCode": ["given"]}, {}]
-    folder = write_tables(tmp_path, clinical_notes=notes + coded, resource_lines=[{"resource_type": "Encounter", "body": visit} for visit in visits])
+    folder = write_tables(
+        tmp_path,
+        clinical_notes=notes + coded,
+        resource_lines=[{"resource_type": "Encounter", "body": visit} for visit in visits],
+    )
     suggested = learning.encounter_reason_suggestions(spark, folder)
     assert rows_of(suggested, "encounter_id", "suggested_code", "note_id") == [("e1", "J45", 2)]
 
@@ -109,7 +122,11 @@ def test_narratives_state_the_tenants_own_evidence(spark):
         {"cpt_codes": ["99214", "11111"], "outcome": "PAID"},
         {"cpt_codes": ["11111"], "outcome": "DENIED", "tenant_id": "t2"},
     ]
-    history, evidence = table(spark, "claim_history", settled), {"MEDIUM", "Of 2 settled claims with CPT 99214, 1 were", "No referral"}
+    history, evidence = table(spark, "claim_history", settled), {
+        "MEDIUM",
+        "Of 2 settled claims with CPT 99214, 1 were",
+        "No referral",
+    }
     plain = assessments(scored, history).select("line_id", "written_by", "narrative")
     assert_same_rows(plain, [(1, "template", evidence), (2, "template", {"0 CPT codes", "LOW"})])
 

@@ -21,11 +21,15 @@ def test_agreement_is_valid_up_to_its_expiry(spark):
     tenants = registry.tenants(table(spark, "tenant_registry", [{"tenant_id": "t1", "item": item}]))
     batches = table(spark, "ingest_batches", [{}])
     assert rows_of(gate(batches, tenants, CLOCK), "allowed", "reason") == [(True, None)]
-    assert rows_of(gate(batches, tenants, CLOCK + timedelta(seconds=1)), "allowed", "reason") == [(False, "BAA_EXPIRED")]
+    assert rows_of(
+        gate(batches, tenants, CLOCK + timedelta(seconds=1)), "allowed", "reason"
+    ) == [(False, "BAA_EXPIRED")]
 
 
 def test_fingerprint_ignores_case_and_punctuation_of_the_family_name(spark):
-    people = [{"body": {"id": "p1", "birthDate": "1980-05-01", "name": [{"family": name}]}} for name in ("O'Neil", "ONEIL")]
+    people = [
+        {"body": {"id": "p1", "birthDate": "1980-05-01", "name": [{"family": name}]}} for name in ("O'Neil", "ONEIL")
+    ]
     assert rows_of(records(lines(spark, people)).select(merge.patient_fingerprint())) == [("b27c6052808c8502",)] * 2
 
 
@@ -64,7 +68,12 @@ def test_quality_gate_passes_warns_and_stops(spark):
     full = {"resourceType": "Patient", "id": "p", "name": "A", "birthDate": "1980", "gender": "x"}
     batches = [{"batch_id": str(keys), "body": dict(list(full.items())[:keys])} for keys in (1, 3, 5)]
     outcomes = quality_scores.gate_lines(lines(spark, [*batches, {"batch_id": "none", "body": "cut off"}]))
-    assert rows_of(outcomes, "composite_score", "outcome") == [(0.5, "STOP"), (0.7, "WARN"), (0.925, "PASS"), (1.0, "PASS")]
+    assert rows_of(outcomes, "composite_score", "outcome") == [
+        (0.5, "STOP"),
+        (0.7, "WARN"),
+        (0.925, "PASS"),
+        (1.0, "PASS"),
+    ]
 
 
 def test_normalizing_twice_changes_nothing(spark, odd_tables):

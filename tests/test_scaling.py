@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from carelake.algorithms import graphs
+from carelake.algorithms.ranking import number_rows
 from carelake.functions.frames import join_lookup
-from carelake.operators import graphs
-from carelake.operators.ranking import number_rows
 from tests.expected import QUERIES
 from tests.support import frame, rows_of
 
@@ -38,7 +38,9 @@ def cramped(spark):
 
 
 def with_hot_key(session):
-    return session.range(0, 60_000, 1, 8).selectExpr("id", "if(id % 3 = 0, 0, id % 200) AS key", "xxhash64(id) AS value")
+    return session.range(0, 60_000, 1, 8).selectExpr(
+        "id", "if(id % 3 = 0, 0, id % 200) AS key", "xxhash64(id) AS value"
+    )
 
 
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(cramped, plan_of):
@@ -53,7 +55,9 @@ def test_a_hot_group_is_numbered_across_many_tasks(cramped):
     rows, order = with_hot_key(cramped), [F.desc("value")]
     numbered = number_rows(rows, ["key"], order, "place")
     assert len(numbered.inputFiles()) > 30
-    assert rows_of(numbered) == rows_of(rows.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy(*order))))
+    assert rows_of(numbered) == rows_of(
+        rows.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
+    )
 
 
 @pytest.mark.parametrize("name", ["patient_outreach_list", "documentation_gap_report", "phi_catalog_sampled"])
@@ -63,7 +67,13 @@ def test_top_lists_are_cut_before_the_shuffle(spark, odd_tables, plan_of, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["quality_type_scores", "quality_issues", "phi_record_paths", "claim_risk_exposure", "dangling_patient_references"]
+    "name", [
+        "quality_type_scores",
+        "quality_issues",
+        "phi_record_paths",
+        "claim_risk_exposure",
+        "dangling_patient_references",
+    ]
 )
 def test_records_are_scanned_and_parsed_once_and_stay_in_the_jvm(spark, odd_tables, plan_of, name):
     plan = plan_of(QUERIES[name](spark, odd_tables.folder))
@@ -92,7 +102,9 @@ def test_a_long_chain_is_followed_in_few_passes(spark, passes):
 
 def test_a_long_path_and_a_hub_are_joined_up_in_few_passes(spark, passes):
     path = random.Random(1).sample(range(1000), 1000)
-    edges = [("path", max(pair), min(pair)) for pair in zip(path, path[1:])] + [("hub", 999, node) for node in range(999)]
+    edges = [("path", max(pair), min(pair)) for pair in zip(path, path[1:])] + [
+        ("hub", 999, node) for node in range(999)
+    ]
     roots = graphs.component_roots(frame(spark, "scope string, high int, low int", edges), ["scope"])
     assert rows_of(roots) == [(scope, node, 0) for scope in ("hub", "path") for node in range(1, 1000)]
     assert len(passes) <= 12

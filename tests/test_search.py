@@ -5,9 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from carelake.algorithms.clustering import cluster_within
+from carelake.algorithms.nearest import approximate_matches, exact_matches
 from carelake.operators import entities, notes
-from carelake.operators.clustering import cluster_within
-from carelake.operators.nearest import approximate_matches, exact_matches
 from carelake.plans.note_index import index_notes, search_index
 from carelake.queries import retrieval
 from carelake.queries.retrieval_sql import NOTE_CHUNKS, SIMILAR_DENIALS
@@ -38,7 +38,9 @@ def test_exact_search_over_many_tiles_breaks_ties_by_id(spark):
         for query in range(len(queries))
         for rank, match in enumerate(np.argsort(-similarity[query], kind="stable")[:5], 1)
     ]
-    found = exact_matches(vectors(spark, t1=queries), vectors(spark, t1=corpus, t2=queries), ["tenant_id"], 5, block_rows=4)
+    found = exact_matches(
+        vectors(spark, t1=queries), vectors(spark, t1=corpus, t2=queries), ["tenant_id"], 5, block_rows=4
+    )
     assert_same_rows(found.select("query_id", "match_rank", "match_id", "similarity"), expected)
 
 
@@ -55,7 +57,9 @@ def test_approximate_search_finds_most_true_neighbours_of_a_large_tenant(spark):
 
 
 def test_approximate_search_is_exact_for_small_tenants(spark, odd_tables):
-    assert_same_rows(retrieval.similar_denials_approx(spark, odd_tables.folder), run_sql(odd_tables.folder, SIMILAR_DENIALS))
+    assert_same_rows(
+        retrieval.similar_denials_approx(spark, odd_tables.folder), run_sql(odd_tables.folder, SIMILAR_DENIALS)
+    )
 
 
 def cluster_quality(points: np.ndarray, assigned: list[tuple]) -> np.ndarray:
@@ -72,7 +76,10 @@ def test_passes_over_all_rows_repair_poor_seeds_whatever_other_tenants_hold(spar
     points = blobs(600, 3)
     alone, together = (
         rows_of(cluster_within(rows, "tenant_id", 8, seed_rows=10), "id", "cluster", "size", "distance")
-        for rows in (vectors(spark, t1=points), vectors(spark, t1=points, t2=np.repeat(points[:1], 9, axis=0)).repartition(5))
+        for rows in (
+            vectors(spark, t1=points),
+            vectors(spark, t1=points, t2=np.repeat(points[:1], 9, axis=0)).repartition(5),
+        )
     )
     nearest, spread, unclustered = cluster_quality(points, [row[1:] for row in alone])
     assert nearest >= 0.98 * len(points) and spread < 0.65 * unclustered
@@ -106,16 +113,30 @@ def test_index_holds_every_chunk(spark, odd_tables):
 
 
 def test_claims_are_backed_only_by_their_own_patients_notes(spark):
-    written = [("t1", "p1", "knee pain and a wheeze"), ("t1", "p1", "wheeze"), ("t1", "p2", "wheeze"), ("t2", "p1", "wheeze")]
-    chunks = notes.chunk(table(spark, "clinical_notes", [dict(zip(("tenant_id", "patient_id", "body"), note)) for note in written]))
+    written = [
+        ("t1", "p1", "knee pain and a wheeze"),
+        ("t1", "p1", "wheeze"),
+        ("t1", "p2", "wheeze"),
+        ("t2", "p1", "wheeze"),
+    ]
+    chunks = notes.chunk(
+        table(spark, "clinical_notes", [dict(zip(("tenant_id", "patient_id", "body"), note)) for note in written])
+    )
     history = table(spark, "claim_history", [{"patient_id": "p1", "icd10_codes": ["J45.9", None, "E11.9"]}])
     cues = frame(spark, "term string, code string, evidence double", [("wheeze", "J45.9", 2.0)])
     found = notes.supporting_passages(history, chunks, notes.embed(chunks), cues)
-    assert rows_of(found, "diagnosis_code", "match_rank", "note_id") == [("E11.9", 0, None), ("J45.9", 1, 2), ("J45.9", 2, 1)]
+    assert rows_of(found, "diagnosis_code", "match_rank", "note_id") == [
+        ("E11.9", 0, None),
+        ("J45.9", 1, 2),
+        ("J45.9", 2, 1),
+    ]
 
 
 def test_entities_of_each_category_are_located(spark):
-    body = "😀 I saw Ána O'Neil for Heart Failure (I50.9). Takes lisinopril and Zorvex 5 mg. CPT 93306 on 5/1/2026; heart calm."
+    body = (
+        "😀 I saw Ána O'Neil for Heart Failure (I50.9). Takes lisinopril and Zorvex 5 mg. "
+        "CPT 93306 on 5/1/2026; heart calm."
+    )
     lexicon = frame(spark, "term string, category string, code string", [("heart failure", "DIAGNOSIS", "I50")])
     found = entities.extract(table(spark, "clinical_notes", [{"body": body}, {"body": None}]), lexicon)
     spans = rows_of(found, "start", "length", "category", "text", "code")
@@ -132,5 +153,7 @@ def test_entities_of_each_category_are_located(spark):
 
 
 def test_entities_include_every_identifier_that_the_scan_counts(spark, odd_tables):
-    found = retrieval.note_entity_extraction(spark, odd_tables.folder).where("category = 'PHI' AND entity_type != 'name'")
+    found = retrieval.note_entity_extraction(spark, odd_tables.folder).where(
+        "category = 'PHI' AND entity_type != 'name'"
+    )
     assert_same_rows(found.groupBy("note_id", "entity_type", "tenant_id").count(), phi_text_scan(odd_tables))
