@@ -32,7 +32,7 @@ def extract(notes: DataFrame, lexicon: DataFrame) -> DataFrame:
     ``lexicon`` has ``(term, category, code)`` rows, whose terms may be phrases and match in any case. It is joined
     by first word, so it can be a whole terminology. The text of a protected span is never returned.
     """
-    entries = lexicon.select(F.lower("term").alias("term"), "category", "code").distinct()
+    entries = lexicon.where("term != ''").select(F.lower("term").alias("term"), "category", "code").distinct()
     openers = entries.select(F.get(terms("term"), 0).alias("word"), "term").distinct()
     vocabulary = notes.select("note_id", F.explode(F.array_distinct(terms("body"))).alias("word"))
     longest_first = F.sort_array(F.collect_list(F.regexp_replace("term", r"[^\p{L}\d]", r"\\$0")), asc=False)

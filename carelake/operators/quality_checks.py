@@ -37,11 +37,39 @@ USCDI_FIELDS = {
 
 # The FHIR R4 value sets for `status`.
 STATUS_VALUES = {
-    "Encounter": "planned arrived triaged in-progress onleave finished cancelled entered-in-error unknown".split(),
-    "Claim": "active cancelled draft entered-in-error".split(),
-    "Condition": "active recurrence relapse inactive remission resolved".split(),
-    "Procedure": "preparation in-progress not-done on-hold stopped completed entered-in-error unknown".split(),
-    "Observation": "registered preliminary final amended corrected cancelled entered-in-error unknown".split(),
+    "Encounter": [
+        "planned",
+        "arrived",
+        "triaged",
+        "in-progress",
+        "onleave",
+        "finished",
+        "cancelled",
+        "entered-in-error",
+        "unknown",
+    ],
+    "Claim": ["active", "cancelled", "draft", "entered-in-error"],
+    "Condition": ["active", "recurrence", "relapse", "inactive", "remission", "resolved"],
+    "Procedure": [
+        "preparation",
+        "in-progress",
+        "not-done",
+        "on-hold",
+        "stopped",
+        "completed",
+        "entered-in-error",
+        "unknown",
+    ],
+    "Observation": [
+        "registered",
+        "preliminary",
+        "final",
+        "amended",
+        "corrected",
+        "cancelled",
+        "entered-in-error",
+        "unknown",
+    ],
 }
 
 CODED_TYPES = ("Condition", "Procedure", "Observation")

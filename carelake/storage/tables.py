@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -56,7 +57,7 @@ class Table:
 
     def read_matching(self, scope: DataFrame) -> DataFrame:
         """The stored rows that equal some row of ``scope`` in its columns."""
-        return keep_matching(self._stored_near(scope), scope, scope.columns).drop(LOAD)
+        return self._within(self._stored(), scope).drop(LOAD) if self.folder.exists() else self.read()
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Add rows without looking at the stored ones. Repeating a named load replaces its earlier attempt."""
@@ -115,8 +116,8 @@ class Table:
 
     def _exchange(self, scope: DataFrame, replacement: Callable[[DataFrame], DataFrame]) -> None:
         """Swap the stored rows within the scope for others, which take over their folders."""
-        stored = self._stored_near(scope)
-        affected = self._in_folders_of(keep_matching(stored, scope, scope.columns))
+        stored = self._stored()
+        affected = self._in_folders_of(self._within(stored, scope))
         if affected is None:
             self._add(replacement(stored.drop(LOAD).limit(0)), scope)
             return
@@ -173,17 +174,16 @@ class Table:
         # An empty partition value is read back as null.
         return rows.fillna("", self.partition_by) if self.partition_by else rows
 
-    def _stored_near(self, scope: DataFrame) -> DataFrame:
-        """At least the stored rows within the scope.
+    def _within(self, stored: DataFrame, scope: DataFrame) -> DataFrame:
+        return keep_matching(stored.where(self._prefilter(scope)), scope, scope.columns)
+
+    def _prefilter(self, scope: DataFrame) -> Column:
+        """A condition that all rows within the scope meet, and that lets the scan skip most others.
 
-        Files are sorted by key, so the scope's range lets Parquet skip old loads wherever ids grow with time.
+        Files are sorted by key, so with the scope's range Parquet skips old loads wherever ids grow with time.
         """
-        stored = self._stored()
-        if self.folder.exists():
-            ranges = scope.agg(*(F.array(F.min(name), F.max(name)).alias(name) for name in scope.columns)).first()
-            for name, (least, greatest) in ranges.asDict().items():
-                stored = stored.where(F.col(name).between(least, greatest))
-        return stored
+        ranges = scope.agg(*(F.array(F.min(name), F.max(name)) for name in scope.columns)).first()
+        return reduce(and_, (F.col(name).between(*ends) for name, ends in zip(scope.columns, ranges)))
 
     def _open_load(self, scope: DataFrame, name: str | None = None) -> str:
         return name or uuid.uuid4().hex[:16]
@@ -211,9 +211,9 @@ class JsonTable(Table):
         self._index.append(scope.select(*BATCH).distinct(), load)
         return load
 
-    def _stored_near(self, scope: DataFrame) -> DataFrame:
+    def _prefilter(self, scope: DataFrame) -> Column:
         loads = keep_matching(self._index._stored(), scope, BATCH).select(LOAD).distinct().collect()
-        return self._stored().where(F.substring_index(LOAD, ".", 1).isin([row[0] for row in loads]))
+        return F.substring_index(LOAD, ".", 1).isin([row[0] for row in loads])
 
     def _scan(self) -> DataFrame:
         return self.spark.read.schema(f"{self.ddl}, {LOAD} string").json(self.folder.path)
