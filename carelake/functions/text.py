@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import string
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -26,6 +27,11 @@ def strip_to_null(text: Column | str) -> Column:
     return non_empty(strip(text))
 
 
+def ascii_lower(text: Column | str) -> Column:
+    """The text with A to Z in lower case, for keywords. Unlike ``lower`` it does not make a JVM load ICU's tables."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def is_blank(text: Column | str) -> Column:
     """True for null and for text that is only white space."""
     return F.coalesce(strip(text), F.lit("")) == ""

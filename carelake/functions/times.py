@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.text import matches_whole
 
-_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
-_CLOCK = r"T\d\d:\d\d:\d\d(\.\d+)?"
-_ZONE = r"(Z|[+-]\d\d:\d\d)"
+_ISO_TIME = r"(?!0000)\d{4}-\d\d-\d\d(T\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?)?"
 
 
 def now() -> datetime:
@@ -32,14 +30,19 @@ def instant(moment: datetime) -> Column:
 def parse_iso(text: Column) -> Column:
     """A real ``YYYY-MM-DD`` with optional ``Thh:mm:ss``, fraction and zone as a timestamp, else null.
 
-    No time means midnight and no zone means UTC.
+    No time means midnight and no zone means UTC. The offset is applied here, since a cast takes none above 18 hours.
     """
-    suffix = (
-        F.when(matches_whole(text, _DAY + _CLOCK + _ZONE), "")
-        .when(matches_whole(text, _DAY), "T00:00:00Z")
-        .when(matches_whole(text, _DAY + _CLOCK), "Z")
+    length, sign = F.length(text), F.substring(text, -6, 1)
+    has_offset = (length > 10) & sign.isin("+", "-")
+    as_if_utc = (
+        F.when(length == 10, F.concat(text, F.lit("T00:00:00Z")))
+        .when(text.endswith("Z"), text)
+        .otherwise(F.concat(F.when(has_offset, F.left(text, length - 6)).otherwise(text), F.lit("Z")))
     )
-    return F.concat(text, suffix).try_cast("timestamp")
+    minutes = F.substring(text, -5, 2).try_cast("bigint") * 60 + F.substring(text, -2, 2).try_cast("bigint")
+    offset = F.when(has_offset, F.when(sign == "+", minutes).otherwise(-minutes) * 60_000_000).otherwise(0)
+    moment = F.timestamp_micros(F.unix_micros(as_if_utc.try_cast("timestamp")) - offset)
+    return F.when(matches_whole(text, _ISO_TIME), moment)
 
 
 def real_date(text: Column) -> Column:

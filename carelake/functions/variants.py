@@ -17,18 +17,21 @@ from pyspark.sql import functions as F
 from carelake.functions.frames import computed_once
 from carelake.functions.text import non_empty
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def with_document(frame: DataFrame, source: Column | str = "body") -> DataFrame:
     """Add ``doc``: the parsed text if it is exactly one valid JSON object, else null.
 
-    Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as
+    Spark's parsers stop after the first value and ignore what follows. The text is therefore parsed as
     ``[text, hash of text]``, where the hash is the second element only if nothing came between.
     """
     seal = F.xxhash64(source)
-    sealed = F.try_parse_json(F.concat(F.lit("["), source, F.lit(","), seal.cast("string"), F.lit("]")))
+    wrapped = F.concat(F.lit("["), source, F.lit(","), seal.cast("string"), F.lit("]"))
+    sealed = F.from_json(wrapped, "array<variant>", _STRICT_JSON)
     parsed = frame.withColumn("_sealed", F.when(F.rlike(source, F.lit(r"\A\s*\{")), sealed))
-    whole = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
-    return computed_once(parsed, "doc", F.when(whole, value("_sealed", "$[0]"))).drop("_sealed")
+    whole = F.get("_sealed", 1).try_cast("bigint") == seal
+    return computed_once(parsed, "doc", F.when(whole, F.get("_sealed", 0))).drop("_sealed")
 
 
 def value(doc: Column | str, path: str) -> Column:

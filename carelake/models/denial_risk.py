@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.frames import null_row
-from carelake.functions.text import is_blank, or_empty, strip
+from carelake.functions.text import ascii_lower, is_blank, or_empty, strip
 from carelake.functions.vectors import DIMENSIONS, is_usable, unit
 from carelake.models import logistic
-from carelake.operators.claims import risk_level
+from carelake.operators.claims import DEFAULT_RULE, PRIOR_AUTH_CODES, risk_level
 
-HASHED_FEATURES = 1 << 14
+HASHED_FEATURES = 1 << 13
 
 
 def is_training_row(cutoff: date) -> Column:
@@ -26,7 +26,7 @@ def is_training_row(cutoff: date) -> Column:
 def train(history: DataFrame, cutoff: date, path: str) -> None:
     """Learn from the claims settled before the cutoff, and save the model in the new folder ``path``."""
     examples = with_features(history.where(is_training_row(cutoff))).withColumn("label", F.col("outcome") == "DENIED")
-    logistic.fit(examples, with_features(null_row(history.sparkSession, history.schema)), path, penalty=5.0)
+    logistic.fit(examples, with_features(null_row(history.sparkSession, history.schema)), path, penalty=20.0)
 
 
 def score(claims: DataFrame, path: str) -> DataFrame:
@@ -47,15 +47,21 @@ def with_features(claims: DataFrame) -> DataFrame:
     """
 
     def token(name: str, value: Column | str) -> Column:
-        return F.concat_ws("=", F.lit(name), F.lower(strip(value)))
+        return F.concat_ws("=", F.lit(name), ascii_lower(strip(value)))
 
     def tokens(name: str) -> Column:
         return F.transform(or_empty(name), lambda code: token(name, code))
 
+    codes, unauthorized = F.array_compact(or_empty("cpt_codes")), is_blank("authorization_id")
+    flags = {
+        "unauthorized": unauthorized,
+        "lacks_needed_authorization": unauthorized & F.arrays_overlap(codes, F.lit(list(PRIOR_AUTH_CODES))),
+        "high_cost": DEFAULT_RULE.has_high_cost(codes),
+        "many_codes": DEFAULT_RULE.has_many_codes(codes),
+    }
     facts = F.array(
         *(token(name, name) for name in ("payer", "provider_location", "documentation_status")),
-        token("unauthorized", is_blank("authorization_id").cast("string")),
-        token("procedures", F.least(F.size(or_empty("cpt_codes")), F.lit(4)).cast("string")),
+        *(token(name, flag.cast("string")) for name, flag in flags.items()),
     )
     amount = F.log10(F.greatest(F.col("billed_amount").cast("double"), F.lit(1.0)))
     unknown = F.array_repeat(F.lit(0.0), DIMENSIONS)
@@ -68,4 +74,6 @@ def with_features(claims: DataFrame) -> DataFrame:
     )
     hashed = HashingTF(inputCol="tokens", outputCol="categories", numFeatures=HASHED_FEATURES).transform(parts)
     assembled = VectorAssembler(inputCols=["categories", "numbers"], outputCol="features").transform(hashed)
-    return assembled.select(*claims.columns, F.col("features").alias("features", metadata={}))
+    # The assembler describes every single feature in the column's metadata, which would travel with each task.
+    size_only = {"ml_attr": {"num_attrs": HASHED_FEATURES + DIMENSIONS + 1}}
+    return assembled.select(*claims.columns, F.col("features").alias("features", metadata=size_only))

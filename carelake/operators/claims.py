@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions import variants as V
 from carelake.functions.numbers import band, round_money, sum_money
-from carelake.functions.text import labels_where, or_empty
+from carelake.functions.text import ascii_lower, labels_where, or_empty
 from carelake.keys import BATCH
 from carelake.operators import normalize
 from carelake.sources.ndjson import doc_of
@@ -76,7 +76,7 @@ def with_features(records: DataFrame) -> DataFrame:
 
     def with_system(coding: Column) -> Column:
         system = F.coalesce(normalize.item_system(coding["system"], coding["code"]), V.text(coding["system"]))
-        return V.object_of(system=F.lower(system), code=coding["code"])
+        return V.object_of(system=ascii_lower(system), code=coding["code"])
 
     def codes_in(word: str) -> Column:
         return F.array_compact(F.filter("_codings", lambda coding: coding["system"].contains(word))["code"])

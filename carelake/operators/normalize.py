@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from carelake import terminology
 from carelake.functions import variants as V
-from carelake.functions.text import digits, lookup, matches_whole, words
+from carelake.functions.text import ascii_lower, digits, lookup, matches_whole, words
 from carelake.functions.times import as_utc, compact_date
 
 # The FHIR encounter class of each HL7 v2 patient class.
@@ -45,7 +45,7 @@ def diagnosis_system(system: Column, code: Column) -> Column:
     """ICD-10-CM for a condition's coding that has an ICD code but no system (as VARIANT), or a local ICD one."""
     named = V.text(system)
     implied = ~V.is_truthy(system) & code.rlike(_ICD_START)
-    local = F.lower(named).contains("icd") & ~named.contains("hl7")
+    local = ascii_lower(named).contains("icd") & ~named.contains("hl7")
     return F.when(implied | local, terminology.ICD_10_CM)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions import variants as V
 from carelake.functions.numbers import thousandths
-from carelake.functions.text import lookup, matches_whole, non_empty, or_empty
+from carelake.functions.text import ascii_lower, lookup, matches_whole, non_empty, or_empty
 from carelake.functions.times import parse_iso
 from carelake.keys import BATCH_TYPE
 from carelake.sources.ndjson import doc_of
@@ -191,7 +191,7 @@ def _missing(rules: dict[str, list[str]]) -> Column:
 
 
 def _fits_its_system(coding: Column) -> Column:
-    system, code = F.lower(coding["system"]), F.coalesce(coding["code"], F.lit(""))
+    system, code = ascii_lower(coding["system"]), F.coalesce(coding["code"], F.lit(""))
     by_shape = (F.when(system.contains(word), matches_whole(code, shape)) for word, shape in CODE_SHAPES.items())
     return F.coalesce(*by_shape, system != "")
 

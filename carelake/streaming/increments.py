@@ -13,6 +13,7 @@ from carelake.sources.inputs import SCHEMAS
 from carelake.storage.scratch import materialize, scratch_scope
 from carelake.storage.workspace import Workspace
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -22,11 +23,13 @@ class Pace:
     """How a stream takes its input.
 
     With an ``interval`` such as ``"1 minute"`` it keeps running. Without one it works off what has landed and ends;
-    the next run goes on from there.
+    the next run goes on from there. ``state_partitions`` is fixed at a stream's first start, and is by default the
+    session's number of shuffle partitions.
     """
 
     files_per_increment: int = 1000
     interval: str | None = None
+    state_partitions: int | None = None
 
 
 def read_landing(spark: SparkSession, path: str, table: str, pace: Pace) -> DataFrame:
@@ -57,7 +60,7 @@ def run_increments(
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_increment)
     writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
-    with _state_on_disk(stream.sparkSession):
+    with _state_settings(stream.sparkSession, pace):
         query = writer.option("checkpointLocation", (out.stream_progress / name).path).start()
     if not pace.interval:
         query.awaitTermination()
@@ -65,16 +68,24 @@ def run_increments(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with RocksDB state unless the session names a store.
+def _state_settings(spark: SparkSession, pace: Pace) -> Iterator[None]:
+    """Settings that a query copies when it starts, after which the session gets its own back.
 
-    Redeliveries count however late they come, so no watermark trims the ids seen, and they would outgrow the heap.
+    Redeliveries count however late they come, so no watermark trims the ids seen. They would outgrow the heap, so
+    state goes to RocksDB unless the session names a store.
     """
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ON_DISK)
+    wanted = {
+        _STATE_STORE: spark.conf.get(_STATE_STORE, _ON_DISK),
+        _PARTITIONS: pace.state_partitions or spark.conf.get(_PARTITIONS),
+    }
+    before = {key: spark.conf.get(key, None) for key in wanted}
     try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -130,6 +130,7 @@ def resource_lines(sample, chance):
         '{"id":"a"} x',
         '{"id":"a"}{"id":"b"}',
         '{"id":"a"},1]',
+        '{"id":"a"},"b":1',
         '{"a":NaN}',
         "{'a':1}",
     ]

@@ -77,7 +77,7 @@ def test_top_lists_are_cut_before_the_shuffle(spark, odd_tables, plan_of, name):
 )
 def test_records_are_scanned_and_parsed_once_and_stay_in_the_jvm(spark, odd_tables, plan_of, name):
     plan = plan_of(QUERIES[name](spark, odd_tables.folder))
-    assert plan.count("FileScan") == plan.count("parseJson") == 1
+    assert plan.count("FileScan") == plan.count("from_json") == 1
     assert "Python" not in plan
 
 
