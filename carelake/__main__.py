@@ -10,7 +10,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from carelake.functions.times import now
-from carelake.plans import compliance, current_versions, lake_load, note_index, notifications, reviews, workflow
+from carelake.plans import (
+    analysis,
+    compliance,
+    current_versions,
+    lake_load,
+    note_index,
+    notifications,
+    reviews,
+    workflow,
+)
 from carelake.queries.catalog import all_queries
 from carelake.session import build_session
 from carelake.sources import registry
@@ -59,6 +68,10 @@ class Jobs:
         """add the notices that are due to the outbox"""
         notifications.fill_outbox(self.input_dir, self.out, self.as_of)
 
+    def expire_dashboard(self) -> None:
+        """remove dashboard rows and latest metrics that have expired"""
+        analysis.remove_expired(self.out, self.as_of)
+
     def archive_audit(self) -> None:
         """archive a compliance record per run, and apply retention to the stored events"""
         events = self._table("audit_log")

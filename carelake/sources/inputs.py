@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.storage.folders import Folder
+
 SCHEMAS = {
     "tenant_registry": "tenant_id string, item string",
     "ingest_batches": """workflow_id string, tenant_id string, batch_id string, source_type string,
@@ -41,10 +43,13 @@ SCHEMAS = {
         created_at timestamp, detail string""",
 }
 
+# Spark does not cut files into smaller tasks than this.
+_LEAST_SPLIT_BYTES = 4 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet``, which may be one file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(_path(folder, name))
 
 
 def read_texts(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,7 +59,8 @@ def read_texts(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """
     table = read_table(spark, folder, name)
     cores = spark.sparkContext.defaultParallelism
-    return table.repartition(cores, table.columns[0]) if table.rdd.getNumPartitions() * 2 <= cores else table
+    small = Folder(spark, _path(folder, name)).is_smaller_than(size=cores * _LEAST_SPLIT_BYTES, files=cores)
+    return table.repartition(cores, table.columns[0]) if small else table
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,3 +71,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 def as_lines(resource_lines: DataFrame) -> DataFrame:
     """Give landed lines the lineage columns that extracted records have: ``origin`` and ``record_no``."""
     return resource_lines.withColumnRenamed("file_name", "origin").withColumn("record_no", F.expr("bigint(NULL)"))
+
+
+def _path(folder: str, name: str) -> str:
+    return f"{folder}/{name}.parquet"

@@ -37,6 +37,14 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.makeQualified(path).depth()
 
+    def is_smaller_than(self, size: int, files: int) -> bool:
+        """Whether it holds fewer bytes and fewer files than this. The listing stops as soon as it does not."""
+        file_system, path = self._resolve()
+        listing = file_system.listFiles(path, True)
+        while size > 0 and files > 0 and listing.hasNext():
+            size, files = size - listing.next().getLen(), files - 1
+        return size > 0 and files > 0
+
     def children(self) -> list[Folder]:
         """What lies directly in the folder, by name; nothing if it does not exist."""
         file_system, path = self._resolve()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +61,9 @@ class Lake(Table):
             f"CREATE TABLE IF NOT EXISTS {stored} ({self.ddl}, {LOAD} string) USING parquet "
             f"PARTITIONED BY ({', '.join(self._folder_columns)}) LOCATION {_literal(self.folder.absolute())}"
         )
+        location = self.spark.sql(f"DESCRIBE EXTENDED {stored}").where("col_name = 'Location'").first().data_type
+        if Folder(self.spark, unquote(location)).absolute() != self.folder.absolute():
+            raise ValueError(f"The database {database} already belongs to the lake at {location}.")
         self.spark.catalog.recoverPartitions(stored)
         names = sorted({*TYPE_COLUMNS, *self.folder.partition_values("table_name")})
 

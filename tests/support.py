@@ -104,9 +104,10 @@ def snapshot(out: Workspace) -> dict[str, list[str]]:
     return {name: sorted(map(repr, table.read().collect())) for name, table in written.items()}
 
 
-def assert_same_rows(result: DataFrame, expected) -> None:
+def assert_same_rows(result: DataFrame | list[tuple], expected) -> None:
     """Compare in any order. An expected dict stands for its JSON, and a set for any text that contains its members."""
-    actual, expected = rows_of(result), sorted(map(tuple, expected), key=_sort_key)
+    actual = result if isinstance(result, list) else rows_of(result)
+    expected = sorted(map(tuple, expected), key=_sort_key)
     for found, wanted in zip(actual, expected):
         assert len(found) == len(wanted) and all(map(_agrees, found, wanted)), f"got\n{found}\nbut expected\n{wanted}"
     assert len(actual) == len(expected)

@@ -1,4 +1,4 @@
-"""Reading NDJSON and flat files from the folders in which tenants drop them."""
+"""Reading NDJSON and flat files from the folders in which tenants drop them. The damaged lines are made up."""
 
 from __future__ import annotations
 

@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from carelake.operators.claims import STRICT_RULE
 from carelake.operators.dashboard import latest_metrics
+from carelake.operators.findings import queue_messages
+from carelake.operators.review import close_out
 from carelake.plans import analysis, compliance, current_versions, extraction, lake_load, reviews, screening
 from carelake.sources import flat_files, registry
 from carelake.sources.inputs import read_table
 from carelake.sources.ndjson import batches_of
 from carelake.storage.lake import tenant_database
+from carelake.storage.workspace import Workspace
 from tests.brute_force import streams
 from tests.odd_rows import ODD_TENANTS
 from tests.support import CLOCK, assert_same_rows, claim, lines, rows_of, snapshot, table
@@ -122,6 +125,13 @@ def test_each_tenant_database_shows_only_its_rows_and_follows_reruns(spark, out)
     assert "gender" in out.lake.table("patient").columns and "gender" not in out.lake.table("claim").columns
 
 
+def test_a_database_is_not_silently_left_on_another_lake(spark, out, tmp_path):
+    Workspace(spark, str(tmp_path / "other lake")).lake.register("taken")
+    assert spark.table("taken.claim").isEmpty()
+    with pytest.raises(ValueError, match="already belongs"):
+        out.lake.register("taken")
+
+
 def test_lake_restores_a_record_from_its_columns_if_raw_is_empty(spark, out):
     lake_load.write_lake(lines(spark, [{"body": {"id": "p", "gender": "other", "odd": [None]}}]), out, CLOCK)
     assert json.loads(out.lake.lines().first().body)["odd"] == [None]
@@ -140,6 +150,7 @@ def test_analyses_read_the_lake_and_route_by_the_given_weights(spark, out):
     ]
     assert rows_of(out.dashboard.read(), "batch_id") == [("calm",)]
     assert rows_of(out.findings.read(), "requires_human_review") == [(True,)] * 3
+    assert rows_of(queue_messages(routes, out.findings.read(), CLOCK, all_grave_items=True), "item_count") == [(2,)]
 
 
 def test_older_metrics_never_overwrite_newer_ones(spark, out):
@@ -198,6 +209,15 @@ def test_closing_reviews_twice_doubles_nothing(spark, out):
     ]
 
 
+def test_items_left_by_a_partial_approval_are_logged_only_on_request(spark, out):
+    answer = {"task_id": 1, "decision": "PARTIALLY_APPROVED", "rejected_items": [{"item_id": "a"}]}
+    decisions = table(spark, "review_decisions", [answer])
+    closeouts = close_out(table(spark, "review_tasks", [{}]), decisions, CLOCK)
+    for with_partial, logged in ((False, []), (True, [("a",)])):
+        reviews.log_rejections(closeouts, decisions, out, with_partial)
+        assert rows_of(out.feedback.read(), "item_id") == logged
+
+
 def test_archive_keeps_one_record_when_a_run_moves_to_another_year(spark, out):
     runs = table(spark, "ingest_batches", [{"uploaded_at": CLOCK - 400 * DAY}])
     for events in ([], [{"event_type": "QUALITY_SCORED"}]):

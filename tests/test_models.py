@@ -1,4 +1,4 @@
-"""The models' accuracy on held-out rows, and that nothing held out leaks into them."""
+"""The models' accuracy on held-out rows, and that nothing held out leaks into them. The notes here are made up."""
 
 from __future__ import annotations
 

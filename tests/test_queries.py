@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from carelake.storage.scratch import scratch_scope
 from tests.expected import EXACT_QUERIES, QUERIES, expected_rows
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of
 
 # These have no single right answer. Their own tests check accuracy and invariants.
 INEXACT = {
@@ -26,8 +29,22 @@ def test_no_query_goes_unchecked():
     assert set(QUERIES) - set(EXACT_QUERIES) == INEXACT
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, odd_tables):
+    """The selected queries, run a few at a time. On tables this small, one alone leaves most cores idle."""
+
+    @scratch_scope()
+    def run(name):
+        return rows_of(QUERIES[name](spark, odd_tables.folder))
+
+    selected = [test.callspec.params["name"] for test in request.session.items if "results" in test.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_query_gives_the_expected_rows(spark, odd_tables, name):
+def test_query_gives_the_expected_rows(results, odd_tables, name):
     expected = expected_rows(name, odd_tables)
     assert expected
-    assert_same_rows(QUERIES[name](spark, odd_tables.folder), expected)
+    assert_same_rows(results[name].result(), expected)
