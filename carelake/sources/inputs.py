@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.storage.folders import Folder
+from carelake.storage.folders import reads_less_than
 
 SCHEMAS = {
     "tenant_registry": "tenant_id string, item string",
@@ -49,7 +49,7 @@ _LEAST_SPLIT_BYTES = 4 << 20
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet``, which may be one file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_path(folder, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
 def read_texts(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,7 +59,7 @@ def read_texts(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """
     table = read_table(spark, folder, name)
     cores = spark.sparkContext.defaultParallelism
-    small = Folder(spark, _path(folder, name)).is_smaller_than(size=cores * _LEAST_SPLIT_BYTES, files=cores)
+    small = reads_less_than(table, size=cores * _LEAST_SPLIT_BYTES, files=cores)
     return table.repartition(cores, table.columns[0]) if small else table
 
 
@@ -71,7 +71,3 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 def as_lines(resource_lines: DataFrame) -> DataFrame:
     """Give landed lines the lineage columns that extracted records have: ``origin`` and ``record_no``."""
     return resource_lines.withColumnRenamed("file_name", "origin").withColumn("record_no", F.expr("bigint(NULL)"))
-
-
-def _path(folder: str, name: str) -> str:
-    return f"{folder}/{name}.parquet"

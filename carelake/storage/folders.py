@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # How Spark names the partition folder of an empty value.
 EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -37,13 +37,10 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.makeQualified(path).depth()
 
-    def is_smaller_than(self, size: int, files: int) -> bool:
-        """Whether it holds fewer bytes and fewer files than this. The listing stops as soon as it does not."""
+    def size(self) -> int:
+        """The bytes at or below the path."""
         file_system, path = self._resolve()
-        listing = file_system.listFiles(path, True)
-        while size > 0 and files > 0 and listing.hasNext():
-            size, files = size - listing.next().getLen(), files - 1
-        return size > 0 and files > 0
+        return file_system.getContentSummary(path).getLength()
 
     def children(self) -> list[Folder]:
         """What lies directly in the folder, by name; nothing if it does not exist."""
@@ -76,3 +73,9 @@ class OwnFolder(Folder):
     def remove(self) -> None:
         file_system, path = self._resolve()
         file_system.delete(path, True)
+
+
+def reads_less_than(frame: DataFrame, size: int, files: int) -> bool:
+    """Whether the frame reads files, and fewer bytes and fewer files than this."""
+    paths = frame.inputFiles()
+    return 0 < len(paths) < files and sum(Folder(frame.sparkSession, unquote(path)).size() for path in paths) < size

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from carelake.functions.frames import drop_matching, join_lookup, keep_matching, null_row, union_all
 from carelake.keys import BATCH
-from carelake.storage.folders import Folder
+from carelake.storage.folders import Folder, reads_less_than
 from carelake.storage.scratch import materialize, scratch_scope
 
 LOAD = "load_id"
@@ -142,7 +142,7 @@ class Table:
     def _add(self, rows: DataFrame, scope: DataFrame, name: str | None = None) -> None:
         mode = "overwrite" if self.folder.exists() else "append"
         load = self._open_load(scope, name)
-        balanced = self._conform(rows).hint("rebalance", *self.partition_by)
+        balanced = _by_folder(self._conform(rows), self.partition_by)
         self._save(balanced.withColumn(LOAD, F.lit(load) if name else _task_folder(load)), mode)
 
     def _rewrite(self, outgoing: DataFrame, content: DataFrame) -> None:
@@ -156,7 +156,7 @@ class Table:
         rows = self.spark.read.schema(f"{self.ddl}, {LOAD} string").parquet(staged.path)
         folders = rows.groupBy(*self._folder_columns).agg(F.bool_or(F.expr(self.real_rows)).alias("filled"))
         content = union_all(rows.where(self.real_rows), folders.where("NOT filled").drop("filled"))
-        self._save(content.hint("rebalance", *self._folder_columns), "overwrite")
+        self._save(_by_folder(content, self._folder_columns), "overwrite")
         staged.mark("_PUBLISHED")
 
     def _save(self, rows: DataFrame, mode: str) -> None:
@@ -243,6 +243,16 @@ class Zone(JsonTable):
         return rows.select(*self._folder_columns, line).write.format("text")
 
 
+def _by_folder(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Bring each folder's rows together, letting adaptive execution split the large folders and pack the small.
+
+    It would pack all of a small input into one task, whose time then goes into creating files one by one.
+    """
+    if columns and reads_less_than(rows, size=16 << 20, files=200):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
+    return rows.hint("rebalance", *columns)
+
+
 def _task_folder(load: str) -> Column:
     """A folder name per task, so that a later change to a large load rewrites only a small part of it."""
     return F.concat(F.lit(f"{load}."), F.spark_partition_id().cast("string"))
