@@ -46,7 +46,7 @@ def test_known_keys_are_labelled_whatever_they_hold(spark):
 def test_every_kind_of_identifier_is_found_in_records_and_in_text(spark):
     examples = [
         ("ssn", "123-45-6789"),
-        ("phone", "(555) 010.0199"),
+        ("phone", "(555)\u00a0010.0199"),
         ("email", "a@b.example"),
         ("ip_address", "1.2.3.4"),
         ("url", "http://x"),
