@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import unquote
@@ -55,8 +56,14 @@ class Folder:
 
     def mark(self, name: str) -> None:
         """Put an empty marker file into the folder."""
+        self.write(name, b"")
+
+    def write(self, name: str, content: bytes) -> str:
+        """Put a small file into the folder and return its full path."""
         file_system, path = (self / name)._resolve()
-        file_system.create(path).close()
+        with closing(file_system.create(path)) as stream:
+            stream.write(content)
+        return (self / name).absolute()
 
     def new_child(self, label: str) -> OwnFolder:
         """A subfolder with a name that nothing has used before."""
