@@ -7,6 +7,7 @@ secret repeats nothing and costs its full entropy.
 
 from __future__ import annotations
 
+import random
 import re
 import string
 from collections.abc import Iterator
@@ -42,8 +43,10 @@ _SENSITIVE_CONTEXT = "|".join(
         r"private key-----\r?\n",
     ]
 )
-# A run of token characters, or of base64 lines.
-_VALUE = r"(?:[A-Za-z0-9+/]{64,76}\r?\n)+[A-Za-z0-9+/=]*|[\w+/.=~!#$%^&*?-]+"
+# The base64 lines after a key's header, or a run of token characters.
+_VALUE = r"(?<=\n)(?:[A-Za-z0-9+/]{64,76}\r?\n)+[A-Za-z0-9+/=]*|[\w+/.=~!#$%^&*?-]+"
+# A name in snake case, in camel case, with dots or as a constant.
+_NAME = re.compile(r"[a-z]+(?:[_.][a-z]+|[A-Z][a-z]{2,})+|[A-Z]+(?:_[A-Z]+)+")
 _CANDIDATE = re.compile(rf"""(?i:{_SENSITIVE_CONTEXT})["']?({_VALUE})""", re.ASCII)
 _ANY_SIGN = "|".join([f"(?i:{_SENSITIVE_CONTEXT})", *(pattern for pattern, _, _ in _PATTERNS.values())])
 
@@ -56,6 +59,7 @@ IDENTIFIER_WORDS = """
     parameter password path placeholder primary private process production properties provider public read redacted
     refresh replace request required response sample secret secrets self server service session settings signature
     signing storage store string test this token true undefined user username value variable with your
+    access_key access_token api_key auth_token client_secret private_key refresh_token secret_key
 """.split()
 
 _SPANS = "spans array<struct<kind: string, start: long, end: long, value_start: long>>"
@@ -69,7 +73,7 @@ class NoveltyRule:
     """
 
     min_chars: int = 12
-    min_novelty: float = 1.0
+    min_novelty: float = 0.8
     context_chars: int = 1000
     identifiers: tuple[str, ...] = tuple(IDENTIFIER_WORDS)
 
@@ -106,7 +110,7 @@ def redact_secrets(docs: DataFrame, rule: NoveltyRule = NoveltyRule(), marker: s
 class Scanner:
     def __init__(self, rule: NoveltyRule) -> None:
         self._rule = rule
-        forms = (f"_{word}_{word.upper()}_-{word}-.{word}.{word.title()}" for word in rule.identifiers)
+        forms = (f"_{word}_{word.upper()}_-{word}-.{word}.{word.title().replace('_', '')}" for word in rule.identifiers)
         self._identifiers = "".join([*forms, string.digits * 2, string.ascii_letters])
 
     def scan_block(self, texts: pa.StringArray) -> Iterator[tuple[str, list[Span]]]:
@@ -128,17 +132,27 @@ class Scanner:
         return sorted(spans, key=lambda span: span.start)
 
     def novelty(self, text: str, start: int, end: int) -> float:
-        """The compressed bytes that a value adds to the text before it, over those of a random value of its length."""
+        """The compressed bytes that a value adds to what is known, over those that a random one like it would add."""
         value, reach = text[start:end], self._rule.context_chars
-        # A secret that is written twice must not vouch for itself.
-        before, after = (part.replace(value, " ") for part in (text[max(start - reach, 0) : start], text[end : end + reach]))
-        known = zstandard.ZstdCompressionDict((self._identifiers + after + before).encode(), zstandard.DICT_TYPE_RAWCONTENT)
-        compress = zstandard.ZstdCompressor(level=19, dict_data=known).compress
-        # With a compressible lead, both sizes hold the fixed cost of a compressed block.
-        lead = " " * 64
-        marginal = len(compress((lead + value).encode())) - len(compress(lead.encode()))
-        bits_per_char = 4 if re.fullmatch(r"[0-9a-fA-F-]+", value) else 6
-        return 8 * marginal / (bits_per_char * len(value))
+        around = f"{text[end : end + reach]} {text[max(start - reach, 0) : start]}"
+        # A name is explained by its other uses, but a secret that is written twice must not vouch for itself.
+        if not _NAME.fullmatch(value):
+            around = around.replace(value, " ")
+        known = zstandard.ZstdCompressionDict((self._identifiers + around).encode(), zstandard.DICT_TYPE_RAWCONTENT)
+        compressor = zstandard.ZstdCompressor(level=19, dict_data=known)
+        # The padding makes each of the sizes hold the fixed cost of a compressed block.
+        nothing, actual, control = (
+            len(compressor.compress(f"{' ' * 64}{part}{' ' * 64}".encode())) for part in ("\n", value, _random_like(value))
+        )
+        return (actual - nothing) / max(control - nothing, 1)
+
+
+def _random_like(value: str) -> str:
+    """The value with each letter and digit replaced by a random one of its kind, the same in every run."""
+    is_hex = re.fullmatch(r"[0-9a-fA-F-]+", value)
+    kinds = ["0123456789abcdef"] if is_hex else [string.ascii_lowercase, string.ascii_uppercase, string.digits]
+    alphabets, chance = {character: kind for kind in kinds for character in kind}, random.Random(len(value))
+    return "".join(chance.choice(alphabets.get(each, each)) for each in (value.lower() if is_hex else value))
 
 
 def _replace(text: str, spans: list[Span], marker: str) -> str:
