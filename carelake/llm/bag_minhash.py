@@ -13,6 +13,9 @@ import pyarrow.compute as pc
 from carelake.llm.arrays import GOLDEN, dense_codes, first_places, mix, offsets_of, owners, ranges
 from carelake.llm.words import hashes, split
 
+_LONGEST_WALKED_LIST = 32
+_COLUMNS_AT_ONCE = 512
+
 
 def shingles(texts: pa.StringArray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each run of ``width`` lower-cased words, as a ragged array. A shorter text is one shingle."""
@@ -39,6 +42,40 @@ def similarities(left: pa.StringArray, right: pa.StringArray, width: int) -> np.
     return common / (np.bincount(pair) - common)
 
 
+def similarity_matrix(texts: pa.StringArray, width: int) -> np.ndarray:
+    """The weighted Jaccard similarities within a block of texts, from the list of texts that hold each shingle.
+
+    Numbering a shingle's repeats within a text turns bags into sets. Those that many texts hold are counted by matrix
+    products, and the others by walking their short lists.
+    """
+    values, offsets = shingles(texts, width)
+    text = owners(offsets)
+    codes = _codes_within(text, values)
+    distinct, weights = first_places(codes), np.bincount(codes)
+    element = _codes_within(ranges(0, weights), np.repeat(values[distinct], weights))
+    order = np.argsort(element, kind="stable")
+    element, text = element[order], np.repeat(text[distinct], weights)[order]
+    is_common = np.bincount(element)[element] > _LONGEST_WALKED_LIST
+
+    overlap = np.zeros((len(texts), len(texts)))
+    places, step = np.flatnonzero(~is_common), 1
+    while len(places := places[places + step < len(element)]):
+        places = places[element[places] == element[places + step]]
+        np.add.at(overlap.ravel(), text[places] * len(texts) + text[places + step], 1.0)
+        step += 1
+    overlap += overlap.T
+
+    column, holder = dense_codes(element[is_common]), text[is_common]
+    for first in range(0, column.max(initial=-1) + 1, _COLUMNS_AT_ONCE):
+        part = slice(*np.searchsorted(column, [first, first + _COLUMNS_AT_ONCE]))
+        holds = np.zeros((len(texts), _COLUMNS_AT_ONCE), np.float32)
+        holds[holder[part], column[part] - first] = 1
+        overlap += holds @ holds.T
+    sizes = np.diff(offsets)
+    np.fill_diagonal(overlap, sizes)
+    return np.divide(overlap, sizes[:, None] - overlap + sizes, out=overlap)
+
+
 def signatures(values: np.ndarray, offsets: np.ndarray, slots: int) -> np.ndarray:
     """A row of ``slots`` numbers for each bag. An element's weight is how often it occurs.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from carelake.algorithms.graphs import component_roots
 from carelake.functions.frames import join_lookup, spread
-from carelake.llm.arrays import as_lists, offsets_of
+from carelake.llm.arrays import as_lists, offsets_of, unite
 from carelake.llm.cluster import join_by_number, saved, ship_library
 from carelake.llm.hnsw import Graph, slices
 
@@ -116,7 +116,7 @@ def _search_shards(shards: DataFrame, rule: CosineRule) -> DataFrame:
             one, other = first_query + rows.start + query, nodes[place]
             np.add.at(links, one, copies[other])
             np.add.at(links, other, copies[one])
-            _unite(roots, one, other)
+            unite(roots, one, other)
         ids = meeting["node"].to_numpy()
         return pa.table({"node": ids, "links": links, "root": ids[roots]}).filter(links > 0)
 
@@ -160,12 +160,3 @@ def _layers(neighbours: pa.ListArray) -> list[np.ndarray]:
     heights = np.diff(offsets)
     members = (offsets[:-1][heights > level] + level for level in range(heights[0]))
     return [neighbours.values.take(rows).flatten().to_numpy().reshape(len(rows), -1) for rows in members]
-
-
-def _unite(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
-    """Join the sets of each pair in a union-find forest whose nodes all point straight to their roots."""
-    while (apart := roots[one] != roots[other]).any():
-        one, other = roots[one[apart]], roots[other[apart]]
-        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
-        while (roots != roots[roots]).any():
-            roots[:] = roots[roots]

@@ -1,15 +1,16 @@
 """Classes of near-duplicate documents, by BagMinHash bands and an exact check of the shingles in common.
 
-Documents that share a band are candidates, and candidates that are similar enough are linked. The classes are those
-that checking all candidates would give, but a bucket is never expanded into its pairs:
+Documents that share a band are candidates, and candidates that are similar enough are linked. No link between candidates
+is lost, but a bucket is never expanded into its pairs:
 
 1. Documents with equal bags are represented by one of them.
 2. Each document is checked against the central document with which it shares the most bands. That settles a group
    of near copies with one check per member.
 3. In buckets that still hold several classes, a member goes if too few of its shingles occur in other classes for
    any link. That settles documents that merely share a passage.
-4. A few members of each remaining bucket are checked against its other classes and leave it. Steps 3 and 4 repeat,
-   with more members each time, until no bucket holds two classes.
+4. What is left lies close to the threshold. Buckets with the same main class are pooled, and the outsiders of a pool
+   meet its members in blocks of bounded size, from which only a spanning forest of the classes leaves. In a large pool
+   they first meet a few blocks, where most find a link; steps 3 and 4 then repeat for the rest, with more blocks.
 """
 
 from __future__ import annotations
@@ -19,28 +20,35 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.algorithms.graphs import component_roots
-from carelake.functions.frames import join_lookup, top_rows
-from carelake.llm.arrays import as_lists, mix, row_sums
-from carelake.llm.bag_minhash import band_keys, shingles, signatures, similarities
+from carelake.functions.frames import join_lookup
+from carelake.llm.arrays import as_lists, mix, row_sums, unite
+from carelake.llm.bag_minhash import band_keys, shingles, signatures, similarities, similarity_matrix
 from carelake.llm.blocks import filled, per_text, row_blocks
 from carelake.llm.cluster import join_by_number, saved
 
 # Two sums of shingle hashes and their number, which together identify a bag.
 _BAG = ["sum", "mixed_sum", "size"]
 
+# So many shingles count as one document in a block.
+_SHINGLES_PER_DOCUMENT = 400
+
 
 @dataclass(frozen=True)
 class NearRule:
-    """With the default bands, a pair at similarity 0.8 is missed once in 17,000 times, and at 0.85 once in 3.7 million."""
+    """With the default bands, a pair at similarity 0.8 is missed once in 17,000 times, and at 0.85 once in 3.7 million.
+
+    ``block_documents`` bounds the memory of a task; a long document counts as several.
+    """
 
     shingle_words: int = 5
     threshold: float = 0.8
     bands: int = 32
     band_slots: int = 6
+    block_documents: int = 1000
 
 
 def duplicate_classes(docs: DataFrame, rule: NearRule = NearRule()) -> DataFrame:
@@ -109,19 +117,21 @@ def _sketches(texts: DataFrame, rule: NearRule) -> DataFrame:
 def _linked(members: DataFrame, texts: DataFrame, rule: NearRule) -> DataFrame:
     """The least id ``low`` that each other linked document ``high`` is connected to."""
     roots = component_roots(_verified(_pairs_with_leaders(members), texts, rule), [])
-    pivots_per_bucket = 4
-    while True:
-        members = saved(_in_mixed_buckets(members, roots))
-        if not members.isEmpty():
-            members = saved(_within_reach(members, texts, rule))
-        if members.isEmpty():
-            return roots
-        pivots = saved(_pivots(members, pivots_per_bucket))
-        links = saved(_verified(_pairs_with_pivots(members, pivots, rule), texts, rule))
+    partners = 8
+    while not (members := saved(_in_mixed_buckets(members, roots))).isEmpty():
+        members = saved(_with_pool(_within_reach(members, texts, rule)))
+        pooled = members.drop("bucket").distinct()
+        pools = saved(_block_counts(pooled, rule))
+        if pools.isEmpty():
+            break
+        links = saved(_links_between_classes(_meetings(pooled, pools, partners), texts, rule))
         if not links.isEmpty():
             roots = component_roots(roots.unionByName(links), [])
-        members = members.join(pivots, ["bucket", "doc_id"], "left_anti")
-        pivots_per_bucket *= 4
+        unfinished = pools.where(F.greatest("inner_blocks", "outer_blocks") > partners)
+        if unfinished.isEmpty():
+            break
+        members, partners = join_by_number(members, unfinished, "pool", "left_semi"), 8 * partners
+    return roots
 
 
 def _pairs_with_leaders(members: DataFrame) -> DataFrame:
@@ -167,19 +177,54 @@ def _within_reach(members: DataFrame, texts: DataFrame, rule: NearRule) -> DataF
     return join_by_number(hopeful, best, "bucket").where(bound >= rule.threshold).select(*hopeful.columns)
 
 
-def _pivots(members: DataFrame, per_bucket: int) -> DataFrame:
-    """Members of each bucket's smallest classes, because the bucket is settled once they have left."""
-    peers = members.groupBy("bucket", "class_id").agg(F.count("*").alias("peers"))
-    order = ["peers", F.expr("-shared / size"), "doc_id"]
-    return top_rows(join_lookup(members, peers, ["bucket", "class_id"]), ["bucket"], order, per_bucket)
+def _with_pool(members: DataFrame) -> DataFrame:
+    """The members of the buckets that still hold several classes, with the largest of those as their ``pool``."""
+    ranked = join_by_number(members, members.groupBy("class_id").count(), "class_id")
+    pools = ranked.groupBy("bucket").agg(
+        F.expr("min_by(class_id, struct(-count, class_id)) AS pool"), F.expr("min(class_id) != max(class_id) AS mixed")
+    )
+    return join_by_number(members, pools.where("mixed"), "bucket").select("pool", "bucket", "doc_id", "class_id", "size")
+
+
+def _block_counts(pooled: DataFrame, rule: NearRule) -> DataFrame:
+    """The ``inner_blocks`` that each pool's main class needs, and the ``outer_blocks`` of its other documents."""
+
+    def blocks(chosen: Column) -> Column:
+        documents = F.sum(F.when(chosen, F.ceil(F.col("size") / _SHINGLES_PER_DOCUMENT)))
+        return F.least(F.ceil(documents / rule.block_documents), F.count_if(chosen))
+
+    inside = F.col("class_id") == F.col("pool")
+    return pooled.groupBy("pool").agg(blocks(inside).alias("inner_blocks"), blocks(~inside).alias("outer_blocks"))
+
+
+def _meetings(pooled: DataFrame, pools: DataFrame, partners: int) -> DataFrame:
+    """Each document with each ``meeting`` of its block. An outer block meets up to ``partners`` blocks of either kind."""
+    turns = pools.withColumn("one", F.expr("explode(sequence(0, outer_blocks - 1))")).withColumn(
+        "turn", F.expr(f"explode(sequence(1, least({partners}, greatest(inner_blocks, outer_blocks))))")
+    )
+    other = F.expr("explode(array((one + turn) % outer_blocks, outer_blocks + (one + turn) % inner_blocks))")
+    paired = turns.withColumn("other", other).where("one != other")
+    meetings = paired.select("pool", F.sort_array(F.array("one", "other")).alias("meeting")).distinct()
+
+    block = F.expr("if(class_id = pool, outer_blocks + pmod(hash(doc_id), inner_blocks), pmod(hash(doc_id), outer_blocks))")
+    in_blocks = join_by_number(pooled, pools, "pool").withColumn("block", block)
+    attending = join_lookup(in_blocks, meetings.withColumn("block", F.explode("meeting")), ["pool", "block"])
+    return attending.select("pool", "meeting", "doc_id", "class_id")
+
+
+def _links_between_classes(attending: DataFrame, texts: DataFrame, rule: NearRule) -> DataFrame:
+    """Links ``(high, low)`` that connect the classes as the similar documents in each meeting do."""
 
+    def connect(meeting: pa.Table) -> pa.Table:
+        classes, class_of = np.unique(meeting["class_id"].to_numpy(), return_inverse=True)
+        similar = similarity_matrix(filled(meeting["text"].combine_chunks()), rule.shingle_words) >= rule.threshold
+        one, other = np.nonzero(similar & (class_of[:, None] > class_of))
+        roots = np.arange(len(classes))
+        unite(roots, class_of[one], class_of[other])
+        return pa.table({"high": classes, "low": classes[roots]}).filter(roots != np.arange(len(classes)))
 
-def _pairs_with_pivots(members: DataFrame, pivots: DataFrame, rule: NearRule) -> DataFrame:
-    met = join_by_number(members, pivots.select("bucket", F.struct("*").alias("pivot")), "bucket")
-    common = F.least("shared", "pivot.shared")
-    possible = common / (F.col("size") + F.col("pivot.size") - common) >= rule.threshold
-    apart = met.where("class_id != pivot.class_id").where(possible)
-    return apart.selectExpr("greatest(doc_id, pivot.doc_id) AS doc_id", "least(doc_id, pivot.doc_id) AS other").distinct()
+    schema = attending.selectExpr("class_id AS high", "class_id AS low").schema
+    return join_by_number(attending, texts, "doc_id").groupBy("pool", "meeting").applyInArrow(connect, schema)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, rule: NearRule) -> DataFrame:

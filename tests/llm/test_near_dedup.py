@@ -12,8 +12,8 @@ import pytest
 
 from carelake.llm import near_dedup
 from carelake.llm.arrays import mix, offsets_of
-from carelake.llm.bag_minhash import signatures, similarities
-from carelake.llm.near_dedup import drop_near_duplicates, duplicate_classes
+from carelake.llm.bag_minhash import signatures, similarities, similarity_matrix
+from carelake.llm.near_dedup import NearRule, drop_near_duplicates, duplicate_classes
 from tests.llm.corpus import documents, least_connected, odd_rows, prose, words_of
 from tests.support import assert_same_rows, rows_of
 
@@ -65,7 +65,15 @@ def test_similarity_counts_repeated_shingles():
     assert found.tolist() == [jaccard(bag(one), bag(other)) for one, other in pairs]
 
 
-def test_classes_are_those_of_all_pairs(spark):
+def test_a_block_has_the_similarities_of_its_pairs():
+    chance = random.Random(1)
+    texts = [*(edited(prose(1, 600) + " la" * 40, 9, chance) for _ in range(50)), "", "a b", "A b", "la " * 30]
+    bags = list(map(bag, texts))
+    assert similarity_matrix(pa.array(texts), 5).tolist() == [[jaccard(one, other) for other in bags] for one in bags]
+
+
+@pytest.mark.parametrize("block_documents", [3, 1000])
+def test_classes_are_those_of_all_pairs(spark, block_documents):
     chance, passage = random.Random(2), prose(3, 100)
     chain = [prose(4, 150)]
     for _ in range(25):
@@ -80,7 +88,8 @@ def test_classes_are_those_of_all_pairs(spark):
     ]
     chance.shuffle(texts)
     rows = odd_rows(*texts)
-    assert_same_rows(duplicate_classes(documents(spark, rows)), brute_force(rows))
+    found = duplicate_classes(documents(spark, rows), NearRule(block_documents=block_documents))
+    assert_same_rows(found, brute_force(rows))
 
 
 def test_large_groups_cost_about_one_check_per_document(spark, monkeypatch):
