@@ -9,11 +9,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from carelake.functions.frames import union_all
 from carelake.functions.times import now
 from carelake.plans import (
     analysis,
     compliance,
     current_versions,
+    extraction,
     lake_load,
     note_index,
     notifications,
@@ -37,13 +39,19 @@ class Jobs:
     input_dir: str
     out: Workspace
     as_of: datetime
-    database: str
+    database: str | None
 
     def run_batches(self) -> None:
         """run every waiting batch from its source to its route"""
-        outcomes = workflow.run_waiting_batches(self.out.spark, self.input_dir, self.out.root.path, self.as_of)
+        outcomes = workflow.run_waiting_batches(
+            self.out.spark, self.input_dir, self.out.root.path, self.as_of, database=self.database
+        )
         outcomes.groupBy("outcome").count().orderBy("outcome").show()
 
+    def extract(self) -> None:
+        """run each extractor and the source merge on its own, without gates"""
+        extraction.extract_all(self.input_dir, self.out, self.as_of)
+
     def load_lake(self) -> None:
         """load the landed lines into the lake, without the analyses"""
         lines = read_lines(self.out.spark, self.input_dir)
@@ -51,7 +59,11 @@ class Jobs:
 
     def register_lake(self) -> None:
         """create or update the lake's SQL database, and one for each tenant"""
-        self.out.lake.register(self.database, self.out.lake.tenant_ids())
+        print(self.out.lake.register(self.database, self.out.lake.tenant_ids()))
+
+    def compact_lake(self) -> None:
+        """merge the small files that the loads have left"""
+        lake_load.compact_lake(self.out).groupBy("table_name").sum("files_before", "files_after").show()
 
     def upsert_versions(self) -> None:
         """bring the current version of every resource up to date"""
@@ -60,8 +72,10 @@ class Jobs:
     def close_reviews(self) -> None:
         """apply decisions, escalate missed deadlines and update the portal's statuses"""
         tasks, decisions = self._table("review_tasks"), self._table("review_decisions")
+        reviews.close_queued_reviews(decisions, self.out, self.as_of, self._tenants())
         states = reviews.close_reviews(tasks, decisions, self.out, self.as_of, self._tenants())
-        reviews.merge_statuses(self._table("ingest_batches"), tasks, decisions, self.out)
+        all_tasks = union_all(tasks, self.out.review_queue.read())
+        reviews.merge_statuses(self._table("ingest_batches"), all_tasks, decisions, self.out)
         states.groupBy("state").count().orderBy("state").show()
 
     def fill_outbox(self) -> None:
@@ -74,14 +88,19 @@ class Jobs:
 
     def archive_audit(self) -> None:
         """archive a compliance record per run, and apply retention to the stored events"""
-        events = self._table("audit_log")
-        compliance.archive_runs(self._table("ingest_batches"), events, self.out)
-        compliance.store_events(events, self.out)
+        compliance.store_events(self._table("audit_log"), self.out)
+        compliance.archive_from_trail(self._table("ingest_batches"), self.out)
         compliance.sweep(self.out, self.as_of)
 
     def index_notes(self) -> None:
         """add the clinical notes to each tenant's search index"""
-        note_index.index_notes(self._table("clinical_notes"), self.out)
+        note_index.index_notes(self._table("clinical_notes"), self._table("terminology"), self.out)
+
+    def search_notes(self) -> None:
+        """answer the reviewers' questions from the index, with masked passages"""
+        questions = self._table("note_questions")
+        answers = note_index.search_index(questions, self.out, self.as_of)
+        self.out.answers.replace(answers, questions.select("tenant_id", "question_id"))
 
     def _table(self, name: str) -> DataFrame:
         return read_table(self.out.spark, self.input_dir, name)
@@ -113,7 +132,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
         if not name.startswith("_"):
             options = command(name.replace("_", "-"), job.__doc__)
             options.add_argument("--as-of", type=datetime.fromisoformat, default=now(), help="the clock (default: now)")
-            options.add_argument("--database", default="carelake", help="the name of the lake's SQL database")
+            options.add_argument("--database", help="the lake's SQL database (default: named after the output folder)")
             options.set_defaults(job=job)
 
     stream = command("stream", "follow the Parquet files that land in <input>/<table>/")

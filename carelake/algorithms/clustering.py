@@ -2,43 +2,52 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.algorithms.matrices import seed_centres
-from carelake.functions.frames import drop_matching, join_lookup, keep_matching, top_rows, union_all
+from carelake.functions.frames import drop_matching, join_lookup, keep_matching, union_all
 from carelake.functions.vectors import DIMENSIONS, squared_distance
 from carelake.storage.scratch import materialize
 
 
 def cluster_within(
-    points: DataFrame, group: str, clusters: int, seed_rows: int = 1000, tolerance: float = 0.02, max_passes: int = 30
+    points: DataFrame, group: str, clusters: int, tolerance: float = 0.02, max_passes: int = 200
 ) -> DataFrame:
     """Give ``(group, id, vector)`` rows a ``cluster`` from 1, its ``size``, and their ``distance`` to its mean.
 
-    Centres start from a bounded sample of each group. Lloyd passes over all rows then move them, until at most
-    ``tolerance`` of a group's rows would change cluster. Each group stops on its own, so none affects another.
+    Lloyd passes over all rows move the centres until at most ``tolerance`` of a group's rows would change cluster.
+    Each group stops on its own, so none affects another. It is an error if one has not after ``max_passes``.
     """
-    sample = top_rows(points, [group], [F.xxhash64("id"), "id"], seed_rows)
-    seeds = sample.groupBy(group).applyInArrow(
-        lambda rows: pa.table({group: rows[group][:1], "means": [seed_centres(rows, clusters)]}),
-        f"{group} string, means array<array<double>>",
-    )
-    seeded = join_lookup(points, seeds, [group])
+    points = materialize(points)
+    seeded = join_lookup(points, _seeds(points, group, clusters), [group])
     labelled = materialize(seeded.select(group, "id", "vector", _nearest(_distances()).alias("cluster")))
 
     finished = []
-    for passes_left in reversed(range(max_passes)):
+    for _ in range(max_passes):
         judged = materialize(_against_means(labelled, group))
         moving = judged.groupBy(group).agg(F.avg((F.col("nearest") != F.col("cluster")).cast("int")).alias("share"))
         unsettled = moving.where(F.col("share") > tolerance)
-        if not passes_left or unsettled.isEmpty():
-            finished.append(judged)
-            break
+        if unsettled.isEmpty():
+            return union_all(*finished, judged).select(group, "id", "cluster", "size", "distance")
         finished.append(drop_matching(judged, unsettled, [group]))
         labelled = keep_matching(judged, unsettled, [group]).selectExpr(group, "id", "vector", "nearest AS cluster")
-    return union_all(*finished).select(group, "id", "cluster", "size", "distance")
+    raise RuntimeError(f"The clusters have not settled after {max_passes} passes.")
+
+
+def _seeds(points: DataFrame, group: str, clusters: int) -> DataFrame:
+    """The first ``means`` of each group by k-means++, with one aggregate over all rows for each.
+
+    A row is drawn with a chance in proportion to its squared distance from the centres so far: each waits for an
+    exponential time of that rate, taken from a hash, and the first wins.
+    """
+    seeds = points.groupBy(group).agg(F.array(F.min_by("vector", F.xxhash64("id"))).alias("means"))
+    for draw in range(1, clusters):
+        uniform = (F.shiftrightunsigned(F.xxhash64("id", F.lit(draw)), 11) + 1) / 2**53
+        wait = F.try_divide(-F.log(uniform), F.array_min(_distances()))
+        grown = F.array_compact(F.array_append(F.any_value("means"), F.min_by("vector", "wait")))
+        waiting = join_lookup(points, seeds, [group]).withColumn("wait", wait)
+        seeds = materialize(waiting.groupBy(group).agg(grown.alias("means")))
+    return seeds
 
 
 def _against_means(labelled: DataFrame, group: str) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from carelake.functions.workers import ship_with_tasks
 
@@ -13,65 +16,48 @@ _MILLION = 1_000_000
 _STRIP_ROWS = 64
 
 
-def best_matches(tile: pa.Table, limit: int) -> pa.Table:
-    """For each query among the ``(is_query, id, vector)`` rows, its most similar other rows.
+def search_tiles(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Search ``(tile, is_query, id, vector)`` rows that are sorted by tile and id, many whole tiles at a time."""
+    unfinished: list[pa.RecordBatch] = []
+    for batch in batches:
+        last_tile = pc.index(batch["tile"], batch["tile"][-1]).as_py()
+        if last_tile or (unfinished and unfinished[-1]["tile"][-1] != batch["tile"][0]):
+            yield from best_matches(pa.Table.from_batches([*unfinished, batch[:last_tile]]), limit).to_batches()
+            unfinished = []
+        unfinished.append(batch[last_tile:])
+    if unfinished:
+        yield from best_matches(pa.Table.from_batches(unfinished), limit).to_batches()
+
+
+def best_matches(tiles: pa.Table, limit: int) -> pa.Table:
+    """For each query, the most similar other rows of its tile.
 
     Cosines are rounded half up to six places, and ties go to the lower id.
     """
-    ids, vectors = tile["id"].to_numpy(), _matrix(tile["vector"])
+    ids, vectors, is_query = tiles["id"].to_numpy(), _matrix(tiles["vector"]), tiles["is_query"].to_numpy()
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    by_id = np.argsort(ids)
-    is_query = tile["is_query"].to_numpy()[by_id]
-    queries, corpus = by_id[is_query], by_id[~is_query]
-    kept = min(limit, len(corpus))
-    best = np.empty((len(queries), kept), dtype=np.intp)
-    millionths = np.empty(best.shape)
-    candidates, tie_break = vectors[corpus].T * _MILLION, np.linspace(0, 0.5, len(corpus))
-    for start in range(0, len(queries) if kept else 0, _STRIP_ROWS):
+    tile = tiles["tile"].combine_chunks().dictionary_encode().indices.to_numpy()
+    queries, corpus = np.flatnonzero(is_query), np.flatnonzero(~is_query)
+    candidates, their_tiles = vectors[corpus] * _MILLION, tile[corpus]
+    best, millionths = np.zeros((len(queries), limit), np.intp), np.full((len(queries), limit), -np.inf)
+    for start in range(0, len(queries), _STRIP_ROWS):
         strip = slice(start, start + _STRIP_ROWS)
-        scores = vectors[queries[strip]] @ candidates
-        scores = np.trunc(scores + np.copysign(0.5, scores))
-        best[strip] = np.argpartition(tie_break - scores, kept - 1, axis=1)[:, :kept]
-        millionths[strip] = np.take_along_axis(scores, best[strip], axis=1)
+        own_tiles = tile[queries[strip]]
+        near = slice(*np.searchsorted(their_tiles, [own_tiles[0], own_tiles[-1] + 1]))
+        scores = vectors[queries[strip]] @ candidates[near].T
+        scores = np.where(own_tiles[:, None] == their_tiles[near], np.trunc(scores + np.copysign(0.5, scores)), -np.inf)
+        if kept := min(limit, scores.shape[1]):
+            places = np.argpartition(np.linspace(0, 0.5, scores.shape[1]) - scores, kept - 1, axis=1)[:, :kept]
+            best[strip, :kept], millionths[strip, :kept] = corpus[near][places], np.take_along_axis(scores, places, 1)
+    query, rank = np.nonzero(np.isfinite(millionths))
     return pa.table(
         {
-            "query_id": np.repeat(ids[queries], kept),
-            "match_id": ids[corpus][best].ravel(),
-            "similarity": millionths.ravel() / _MILLION + 0.0,
+            "query_id": ids[queries[query]],
+            "match_id": ids[best[query, rank]],
+            "similarity": millionths[query, rank] / _MILLION + 0.0,
         }
     )
 
 
-def seed_centres(sample: pa.Table, count: int, restarts: int = 3, steps: int = 30) -> list[list[float]]:
-    """Up to ``count`` centres for a ``(rank, vector)`` sample: the best of several runs of k-means++."""
-    points = _matrix(sample.sort_by("rank")["vector"])
-    random = np.random.default_rng(0)
-    trials = []
-    for _ in range(restarts):
-        centres = _spread_out(points, count, random)
-        for _ in range(steps):
-            nearest = _squared_distances(points, centres).argmin(axis=1)
-            means = np.array([points[nearest == label].mean(axis=0) for label in np.unique(nearest)])
-            if np.array_equal(means, centres):
-                break
-            centres = means
-        trials.append(centres)
-    return min(trials, key=lambda centres: _squared_distances(points, centres).min(axis=1).sum()).tolist()
-
-
-def _spread_out(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    centres = points[[random.integers(len(points))]]
-    while len(centres) < count:
-        gaps = _squared_distances(points, centres).min(axis=1)
-        if gaps.max() < 1e-12:
-            break
-        centres = np.vstack([centres, points[random.choice(len(points), p=gaps / gaps.sum())]])
-    return centres
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.maximum((points**2).sum(axis=1)[:, None] - 2 * points @ centres.T + (centres**2).sum(axis=1), 0)
-
-
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return vectors.combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)

@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.algorithms.matrices import best_matches
-from carelake.functions.frames import drop_matching, join_lookup, spread, top_rows, union_all
+from carelake.algorithms.matrices import search_tiles
+from carelake.functions.frames import join_lookup, spread, top_rows, union_all
 from carelake.storage.scratch import materialize
 
 BLOCK_ROWS = 8192
@@ -28,29 +28,21 @@ def exact_matches(
 
 
 def approximate_matches(
-    queries: DataFrame,
-    corpus: DataFrame,
-    group: Sequence[str],
-    limit: int,
-    exact_up_to: int = 2048,
-    probes: int = 16,
-    homes: int = 3,
+    queries: DataFrame, corpus: DataFrame, group: Sequence[str], limit: int, probes: int = 16, homes: int = 3
 ) -> DataFrame:
     """Like :func:`exact_matches`, but a group of n corpus rows costs about sqrt(n) comparisons per query.
 
     About sqrt(n) rows of the group, picked by hash, become pivots. Each corpus row is filed under its ``homes``
-    nearest pivots, and each query searches the rows of its ``probes`` nearest. Groups of at most ``exact_up_to``
-    rows are searched in full. Similarities are always true values.
+    nearest pivots, and each query searches the rows of its ``probes`` nearest. Similarities are always true values.
     """
     corpus = materialize(_without_surplus_copies(corpus, group, limit))
     sizes = corpus.groupBy(*group).agg(F.count("*").alias("size"), F.min("id").alias("first_id"))
     picked = F.expr("id = first_id OR pmod(xxhash64(id, 'pivot'), size) < sqrt(size)")
-    pivots = materialize(join_lookup(corpus, sizes.where(F.col("size") > exact_up_to), group).where(picked))
+    pivots = materialize(join_lookup(corpus, sizes, group).where(picked))
 
     def filed(rows: DataFrame, cells: int) -> DataFrame:
         near = _ranked(_tile_matches(rows, pivots, group, cells, BLOCK_ROWS), cells)
-        in_cells = rows.join(near.selectExpr("query_id AS id", "match_id AS cell"), "id")
-        return union_all(in_cells, drop_matching(rows, pivots.select(*group).distinct(), group))
+        return rows.join(near.selectExpr("query_id AS id", "match_id AS cell"), "id")
 
     found = _tile_matches(
         materialize(filed(queries, probes)), materialize(filed(corpus, homes)), [*group, "cell"], limit, BLOCK_ROWS
@@ -66,7 +58,7 @@ def _without_surplus_copies(corpus: DataFrame, group: Sequence[str], limit: int)
 def _tile_matches(
     queries: DataFrame, corpus: DataFrame, group: Sequence[str], limit: int, block_rows: int
 ) -> DataFrame:
-    """Hash both sides of each group into blocks, and search each pair of blocks as a task's unit of work."""
+    """Hash both sides of each group into blocks, and search each pair of blocks. Small ones are searched together."""
     rows = union_all(
         queries.select(*group, "id", "vector", F.lit(True).alias("is_query")),
         corpus.select(*group, "id", "vector", F.lit(False).alias("is_query")),
@@ -83,10 +75,11 @@ def _tile_matches(
     tiles = copies.selectExpr(
         *rows.columns, "if(is_query, own, other) * corpus_blocks + if(is_query, other, own) AS tile"
     )
+    named = tiles.select(F.to_json(F.struct(*group, "tile")).alias("tile"), "is_query", "id", "vector")
     return (
-        spread(tiles, *group, "tile")
-        .groupBy(*group, "tile")
-        .applyInArrow(lambda tile: best_matches(tile, limit), "query_id bigint, match_id bigint, similarity double")
+        spread(named, "tile")
+        .sortWithinPartitions("tile", "id")
+        .mapInArrow(lambda batches: search_tiles(batches, limit), "query_id bigint, match_id bigint, similarity double")
     )
 
 

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from carelake.keys import TENANT
+
 
 def null_row(spark: SparkSession, schema: StructType) -> DataFrame:
     """One row with a null in every column."""
@@ -73,10 +77,36 @@ def join_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
 
 
 def keep_matching(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``keys``."""
-    return join_lookup(rows, keys.select(*on), on, "left_semi")
+    """The rows whose key occurs in ``keys``. A key with a null part never does."""
+    return _filter_by(rows, keys, on, "left_semi")
 
 
 def drop_matching(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``keys``."""
-    return join_lookup(rows, keys.select(*on), on, "left_anti")
+    return _filter_by(rows, keys, on, "left_anti")
+
+
+def _filter_by(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """The plain columns let Spark prune partitions by the keys, and the struct lets it split a hot one."""
+    wanted = keys.select(*(F.col(name).alias(f"_{name}") for name in on), F.struct(*on).alias("_key"))
+    return rows.join(wanted, [*(F.col(name) == F.col(f"_{name}") for name in on), F.struct(*on) == F.col("_key")], how)
+
+
+class KeyBounds(NamedTuple):
+    """What some keys have in common: a ``condition`` that reaches a scan, and their ``tenants``, if they name them.
+
+    It prunes tenant folders, and Parquet skips the row groups whose ids lie outside the keys' ranges.
+    """
+
+    condition: Column
+    tenants: list[str] | None
+
+    @classmethod
+    def of(cls, keys: DataFrame) -> KeyBounds:
+        found = keys.agg(
+            *(F.collect_set(name) if name == TENANT else F.array(F.min(name), F.max(name)) for name in keys.columns)
+        ).first()
+        ranges = dict(zip(keys.columns, found))
+        tenants = ranges.pop(TENANT, None)
+        of_tenants = F.lit(True) if tenants is None else F.col(TENANT).isin(tenants)
+        return cls(reduce(and_, (F.col(name).between(*ends) for name, ends in ranges.items()), of_tenants), tenants)

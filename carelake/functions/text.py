@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\r\n"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def strip(text: Column | str) -> Column:
@@ -17,6 +18,11 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def unmarked(text: Column | str) -> Column:
+    """The text without byte-order marks at its start."""
+    return F.ltrim(text, F.lit(BYTE_ORDER_MARK))
+
+
 def non_empty(text: Column | str) -> Column:
     """The text, or null if it is empty."""
     return F.nullif(text, F.lit(""))

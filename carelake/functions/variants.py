@@ -17,7 +17,20 @@ from pyspark.sql import functions as F
 from carelake.functions.frames import computed_once
 from carelake.functions.text import non_empty
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The parser's own limits are lifted, as far as the stack of a task allows.
+MAX_DEPTH = 3000
+PARSER_LIMITS = {"maxStringLen": str(2**31 - 1), "maxNumLen": str(2**31 - 1), "maxNestingDepth": str(MAX_DEPTH + 1)}
+# What no option lifts: the characters of a key, and the bytes of a VARIANT.
+_MAX_KEY_CHARS = 50_000
+_MAX_BYTES = 128 << 20
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **PARSER_LIMITS}
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_INEXACT_NUMBER = r"-?+(?:[\d.]{39}|[\d.]{16,}+[eE]|[\d.]++[eE][-+]?\d{3})"
+_WRAPPED_NUMBER = "urn:carelake:number"
+
+# The column in which a stored table carries each body's document. Within an array, Parquet takes it as it is.
+KEPT_DOCUMENT = "_kept_document"
 
 
 def with_document(frame: DataFrame, source: Column | str = "body") -> DataFrame:
@@ -25,7 +38,10 @@ def with_document(frame: DataFrame, source: Column | str = "body") -> DataFrame:
 
     Spark's parsers stop after the first value and ignore what follows. The text is therefore parsed as
     ``[text, hash of text]``, where the hash is the second element only if nothing came between.
+    A body whose document was kept by :func:`keep_document` is not parsed again.
     """
+    if KEPT_DOCUMENT in frame.columns and isinstance(source, str) and source == "body":
+        return frame.withColumn("doc", F.explode_outer(KEPT_DOCUMENT)).drop(KEPT_DOCUMENT)
     seal = F.xxhash64(source)
     wrapped = F.concat(F.lit("["), source, F.lit(","), seal.cast("string"), F.lit("]"))
     sealed = F.from_json(wrapped, "array<variant>", _STRICT_JSON)
@@ -34,6 +50,46 @@ def with_document(frame: DataFrame, source: Column | str = "body") -> DataFrame:
     return computed_once(parsed, "doc", F.when(whole, F.get("_sealed", 0))).drop("_sealed")
 
 
+def parse(source: Column | str) -> Column:
+    """JSON text that is known to be valid, as VARIANT."""
+    return F.get(F.from_json(F.concat(F.lit("["), source, F.lit("]")), "array<variant>", PARSER_LIMITS), 0)
+
+
+def keep_document(parsed: DataFrame) -> DataFrame:
+    """Let rows that are about to be stored carry their ``doc``, for jobs that read them several times."""
+    return parsed.withColumn(KEPT_DOCUMENT, F.array("doc"))
+
+
+def exceeds_parser(source: Column | str) -> Column:
+    """Whether a text may have failed to parse only for its depth, the length of a key or its size."""
+    brackets = F.split(F.regexp_replace(source, rf'{_STRING}|[^\[\]{{}}"]++', ""), "")
+
+    def follow(depths: Column, bracket: Column) -> Column:
+        depth = depths[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.array(depth, F.greatest(depth, depths[1]))
+
+    too_deep = F.aggregate(brackets, F.lit([0, 0]), follow)[1] > MAX_DEPTH
+    long_key = F.rlike(source, F.lit(rf'"[^"]{{{_MAX_KEY_CHARS},}}+"\s*:'))
+    size = F.octet_length(source)
+    return (size > MAX_DEPTH) & ((size > _MAX_BYTES / 2) | long_key | too_deep)
+
+
+def has_inexact_number(source: Column | str) -> Column:
+    """False only if VARIANT holds every number of the JSON text exactly: as a decimal of 38 digits, or as a double."""
+    return F.rlike(source, F.lit(rf"[:,\[]\s*+{_INEXACT_NUMBER}"))
+
+
+def wrap_inexact_numbers(source: Column | str) -> Column:
+    """JSON text with each number that VARIANT would change put into an object of its own, as text."""
+    up_to_number = rf'\G((?:{_STRING}|[^"\d-]++|(?!{_INEXACT_NUMBER})[-+.\deE]++)*+)([-+.\deE]++)'
+    return F.regexp_replace(source, up_to_number, f'$1{{"{_WRAPPED_NUMBER}":"$2"}}')
+
+
+def unwrap_numbers(source: Column | str) -> Column:
+    """Undo :func:`wrap_inexact_numbers` in compact JSON text."""
+    return F.regexp_replace(source, rf'\{{"{_WRAPPED_NUMBER}":"([-+.\deE]+)"\}}', "$1")
+
+
 def value(doc: Column | str, path: str) -> Column:
     """Whatever the path holds, as VARIANT."""
     return F.try_variant_get(doc, path, "variant")

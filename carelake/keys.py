@@ -3,6 +3,7 @@
 Batch, patient and resource ids repeat across tenants, so every join and grouping starts with the tenant.
 """
 
-BATCH = ["tenant_id", "batch_id"]
+TENANT = "tenant_id"
+BATCH = [TENANT, "batch_id"]
 BATCH_TYPE = [*BATCH, "resource_type"]
-PATIENT = ["tenant_id", "patient_id"]
+PATIENT = [TENANT, "patient_id"]

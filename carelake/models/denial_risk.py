@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -14,8 +14,11 @@ from carelake.functions.text import ascii_lower, is_blank, or_empty, strip
 from carelake.functions.vectors import DIMENSIONS, is_usable, unit
 from carelake.models import logistic
 from carelake.operators.claims import DEFAULT_RULE, PRIOR_AUTH_CODES, risk_level
+from carelake.storage.scratch import materialize
 
 HASHED_FEATURES = 1 << 13
+PENALTIES = (100.0, 10.0, 1.0)
+VALIDATION_DAYS = 91
 
 
 def is_training_row(cutoff: date) -> Column:
@@ -24,9 +27,16 @@ def is_training_row(cutoff: date) -> Column:
 
 
 def train(history: DataFrame, cutoff: date, path: str) -> None:
-    """Learn from the claims settled before the cutoff, and save the model in the new folder ``path``."""
+    """Learn from the claims settled before the cutoff, and save the model in the new folder ``path``.
+
+    The penalty is the one that best predicts the last quarter before the cutoff from the claims before that.
+    """
     examples = with_features(history.where(is_training_row(cutoff))).withColumn("label", F.col("outcome") == "DENIED")
-    logistic.fit(examples, with_features(null_row(history.sparkSession, history.schema)), path, penalty=20.0)
+    examples = materialize(examples.select("features", "label", "service_date"))
+    neutral = with_features(null_row(history.sparkSession, history.schema))
+    recent = F.col("service_date") >= cutoff - timedelta(days=VALIDATION_DAYS)
+    penalty = logistic.best_penalty(examples.where(~recent), examples.where(recent), neutral, PENALTIES)
+    logistic.fit(examples, neutral, path, penalty)
 
 
 def score(claims: DataFrame, path: str) -> DataFrame:

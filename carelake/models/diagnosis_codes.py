@@ -6,6 +6,7 @@ Common words are cues of nothing, so scoring a note touches a few codes however
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -74,7 +75,10 @@ def suggest(notes: DataFrame, model: DataFrame) -> DataFrame:
 
     Evidence is summed in whole millionths, so that equal bodies get exactly equal results.
     """
-    hits = join_lookup(notes.select("note_id", _terms_of_note()), model, ["term"])
+    cued = join_lookup(notes.select("note_id", F.explode(terms("body")).alias("term")), model, ["term"])
+    commonest = [row.asDict() for row in model.where(F.col("term") == _EVERY_NOTE).take(SUGGESTIONS)]
+    fallback = F.from_json(F.lit(json.dumps(commonest)), "array<struct<code:string,evidence:double,prior:double>>")
+    hits = union_all(cued, notes.select("note_id", F.inline(fallback)))
     evidence = F.sum(F.rint(F.col("evidence") * 1e6)) / 1e6
     candidates = hits.groupBy("note_id", "code", "prior").agg(evidence.alias("evidence"))
     candidate = F.struct((-F.log("prior") - F.col("evidence")).alias("surprise"), "code", "prior")

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.functions.workers import concurrently
 from carelake.storage.scratch import materialize
 
 
@@ -17,13 +21,31 @@ def fit(examples: DataFrame, neutral: DataFrame, path: str, penalty: float) -> N
     with no examples of a class. ``penalty`` is the inverse variance of a prior on each weight, so it fades as the
     examples grow.
     """
-    prior = neutral.select("features", F.explode(F.lit([0.0, 1.0])).alias("label"))
-    rows = materialize(examples.select("features", F.col("label").cast("double")).unionByName(prior))
-    learner = LogisticRegression(regParam=penalty / rows.count(), standardization=False, maxIter=50, tol=1e-4)
-    learner.fit(rows).save(path)
+    _fitted(_with_prior(examples, neutral), penalty).save(path)
+
+
+def best_penalty(training: DataFrame, validation: DataFrame, neutral: DataFrame, penalties: Sequence[float]) -> float:
+    """The penalty whose model has the least squared error on the validation rows; without any, the first."""
+    rows = _with_prior(training, neutral)
+
+    def error(penalty: float) -> float:
+        miss = vector_to_array(F.col("probability"))[1] - F.col("label").cast("double")
+        return _fitted(rows, penalty).transform(validation).agg(F.round(F.sum(miss * miss), 6)).first()[0] or 0.0
+
+    errors = concurrently(rows.sparkSession, *(partial(error, penalty) for penalty in penalties))
+    return penalties[errors.index(min(errors))]
 
 
 def with_probability(rows: DataFrame, path: str, name: str) -> DataFrame:
     """Add the probability that the model saved at ``path`` gives to each row's ``features``."""
     scored = LogisticRegressionModel.load(path).transform(rows)
     return scored.select(*rows.columns, F.round(vector_to_array(F.col("probability"))[1], 6).alias(name))
+
+
+def _with_prior(examples: DataFrame, neutral: DataFrame) -> DataFrame:
+    prior = neutral.select("features", F.explode(F.lit([0.0, 1.0])).alias("label"))
+    return materialize(examples.select("features", F.col("label").cast("double")).unionByName(prior))
+
+
+def _fitted(rows: DataFrame, penalty: float) -> LogisticRegressionModel:
+    return LogisticRegression(regParam=penalty / rows.count(), standardization=False, maxIter=50, tol=1e-4).fit(rows)

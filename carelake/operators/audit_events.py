@@ -1,7 +1,8 @@
 """The audit events that each stage owes. They hold counts and outcomes, never patient data.
 
-An event's id is a hash of what it says. Repeating a stage with the same result therefore yields the same event,
-which the audit table does not take twice, while a corrected batch leaves new events beside the old.
+An event's id is a hash of what it says and of the run that it belongs to. A run is known by its clock, or by its
+workflow id if it has one. A restart therefore yields the same events, which the audit table does not take twice,
+while every new run leaves its own.
 """
 
 from __future__ import annotations
@@ -11,9 +12,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.frames import join_lookup
+from carelake.functions.frames import union_all
 from carelake.functions.text import lookup
-from carelake.functions.times import instant
+from carelake.functions.times import instant, utc_day
 from carelake.functions.variants import object_of
 from carelake.keys import BATCH
 
@@ -44,19 +45,22 @@ def of_extraction(choices: DataFrame, as_of: datetime) -> DataFrame:
     return _emit(choices, instant(as_of), event)
 
 
-def of_bulk_download(files: DataFrame, as_of: datetime) -> DataFrame:
-    """The loading of each finished bulk export, from the report on its files."""
-    totals = files.groupBy(*BATCH).agg(
-        F.sum("record_count").alias("records"), F.count_if(F.col("file_status") == "MISSING").alias("missing")
-    )
-    event = _event("BULK_EXPORT_DOWNLOADED", count="records", missing_files=F.col("missing"))
-    return _emit(totals, instant(as_of), event)
+def of_intake(totals: DataFrame, event_type: str, as_of: datetime) -> DataFrame:
+    """The end of an intake job for each batch, given its ``record_count`` and its ``problem_count``."""
+    return _emit(totals, instant(as_of), _event(event_type, count="record_count", problem_count=F.col("problem_count")))
 
 
 def of_merge(counts: DataFrame, as_of: datetime) -> DataFrame:
-    """The batches in which copies from several sources were merged."""
-    event = _event("SOURCES_MERGED", count="survivors", duplicates_removed=F.col("duplicates_removed"))
-    return _emit(counts.where("duplicates_removed > 0"), instant(as_of), event)
+    """The merging of each batch whose records came from several sources."""
+    merged = counts.where("several_sources")
+    totals = merged.withColumnsRenamed({"survivors": "record_count", "duplicates_removed": "problem_count"})
+    return of_intake(totals, "SOURCES_MERGED", as_of)
+
+
+def intake_totals(events: DataFrame) -> DataFrame:
+    """The counts that the events of intake jobs report."""
+    problems = F.get_json_object("detail", "$.problem_count").try_cast("bigint").alias("problem_count")
+    return events.select(*BATCH, "event_type", F.col("item_count").alias("record_count"), problems).dropna()
 
 
 def of_phi_access(batches: DataFrame, as_of: datetime, count: str | None = None) -> DataFrame:
@@ -106,7 +110,8 @@ def of_analyses(routes: DataFrame, as_of: datetime) -> DataFrame:
 def of_closeouts(closeouts: DataFrame, decisions: DataFrame) -> DataFrame:
     """The closing or escalation of each review task, dated when it took effect."""
     settled = closeouts.where("state != 'WAITING'")
-    signed = join_lookup(settled, decisions.select("decision_id", "reviewer_id"), ["decision_id"], "left")
+    decided = settled.join(decisions.select("decision_id", "reviewer_id"), "decision_id")
+    signed = union_all(decided, settled.where("decision_id IS NULL"))
     event = _event(lookup(CLOSEOUT_EVENTS, "state"), task_id=F.col("task_id"), decision_id=F.col("decision_id"))
     return _emit(signed, F.coalesce("decided_at", "deadline"), event, actor=_decider())
 
@@ -117,6 +122,28 @@ def of_decisions(counted: DataFrame) -> DataFrame:
     return _emit(counted, F.col("received_at"), event, actor=_decider())
 
 
+def of_searches(questions: DataFrame, as_of: datetime) -> DataFrame:
+    """Who asked each question of the notes, without its text."""
+    asked = questions.withColumn("batch_id", F.lit(None).cast("string"))
+    event = _event("NOTES_SEARCHED", question_id=F.col("question_id"))
+    return _emit(asked, instant(as_of), event, actor=F.coalesce("asked_by", F.lit("UNKNOWN")))
+
+
+def within_workflows(events: DataFrame, runs: DataFrame) -> DataFrame:
+    """Tie events to the ``workflow_id`` of their batch, so that a restart yields the same ones at any later time."""
+    tied = events.join(runs.select(*BATCH, "workflow_id"), BATCH)
+    return tied.withColumn("event_id", _event_id("workflow_id")).drop("workflow_id")
+
+
+def month_of(moment: Column | str) -> Column:
+    """The first day of the UTC month, by which the audit stores are partitioned."""
+    return F.trunc(utc_day(moment), "month")
+
+
+def _event_id(run: str) -> Column:
+    return F.xxhash64(*BATCH, "event_type", "item_count", "detail", run)
+
+
 def _decider() -> Column:
     return F.when(F.isnull("decision_id"), "system").otherwise(F.coalesce("reviewer_id", F.lit("UNKNOWN")))
 
@@ -135,6 +162,5 @@ def _emit(rows: DataFrame, created_at: Column, *events: Column, actor: Column |
     emitted = rows.select(
         *BATCH, F.lit(actor).alias("actor"), created_at.alias("created_at"), F.inline(F.array(*events))
     )
-    return emitted.where("event_type IS NOT NULL").withColumn(
-        "event_id", F.xxhash64(*BATCH, "event_type", "item_count", "detail")
-    )
+    stamps = {"event_id": _event_id("created_at"), "month": month_of("created_at")}
+    return emitted.where("event_type IS NOT NULL").withColumns(stamps)

@@ -1,15 +1,15 @@
-"""Finding diagnoses, medications, procedures and protected spans in notes, by pattern and by lexicon."""
+"""Finding diagnoses, medications, procedures and protected spans in notes, by pattern and by terminology."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelake.functions.frames import join_lookup
-from carelake.functions.text import lookup
+from carelake.functions.frames import computed_once, join_lookup, spread, union_all
+from carelake.functions.text import WHITE_SPACE, lookup, strip
 from carelake.functions.variants import object_of
 from carelake.operators import phi
-from carelake.operators.notes import terms
+from carelake.storage.scratch import materialize
 
 # Endings that the international naming rules for drugs give to common classes.
 DRUG_STEMS = "pril sartan olol dipine statin prazole formin gliptin cillin mycin cycline oxacin azepam oxetine".split()
@@ -23,44 +23,67 @@ SHAPES = {
     "cpt_code": ("PROCEDURE", r"(?<=\b(?i:cpt|procedure)[ :#]{1,3})\d{5}[A-Z]?\b"),
     "drug": ("MEDICATION", rf"\b\p{{L}}{{4,}}+(?:(?<={'|'.join(DRUG_STEMS)})|(?= {DOSE}))"),
 }
-LEXICON_TERM = "term"
 
+# The categories of a terminology. Entries of any other are ignored.
+CLINICAL_CATEGORIES = ("DIAGNOSIS", "MEDICATION", "PROCEDURE")
+NAME_CATEGORIES = ("GIVEN_NAME", "FAMILY_NAME")
+MASK = "[PHI]"
 
-def extract(notes: DataFrame, lexicon: DataFrame) -> DataFrame:
+# A run of letters and digits, or any other single character, with the white space before it.
+_PIECE = r"(?U)\s*+(?:[\p{L}\p{M}\p{N}]++|\S)"
+
+
+def extract(notes: DataFrame, terminology: DataFrame) -> DataFrame:
     """One row per mention, with its ``start`` (from 1) and ``length`` in characters.
 
-    ``lexicon`` has ``(term, category, code)`` rows, whose terms may be phrases and match in any case. It is joined
-    by first word, so it can be a whole terminology. The text of a protected span is never returned.
-    """
-    entries = lexicon.where("term != ''").select(F.lower("term").alias("term"), "category", "code").distinct()
-    openers = entries.select(F.get(terms("term"), 0).alias("word"), "term").distinct()
-    vocabulary = notes.select("note_id", F.explode(F.array_distinct(terms("body"))).alias("word"))
-    longest_first = F.sort_array(F.collect_list(F.regexp_replace("term", r"[^\p{L}\d]", r"\\$0")), asc=False)
-    own_pattern = F.format_string(r"(?iU)\b(?:%s)\b", F.array_join(longest_first, "|")).alias("own_pattern")
-    candidates = join_lookup(vocabulary, openers, ["word"]).groupBy("note_id").agg(own_pattern)
+    ``terminology`` has ``(term, category, code)`` rows, whose terms may be phrases and match in any case and spacing.
+    Its names are protected; one that is also a clinical term counts as a name only where it is capitalized.
 
-    patterns = {kind: F.lit(f"(?U){shape}") for kind, (_, shape) in SHAPES.items()}
-    texts = notes.select("note_id", "tenant_id", "body").join(candidates, "note_id", "left")
-    spans = _spans(texts, {**patterns, LEXICON_TERM: F.col("own_pattern")})
+    Protection wins: no text is returned for a protected span, and a clinical mention that touches one is left out.
+    So is any mention that lies within another of its kind.
+    """
+    texts = spread(notes.select("note_id", "tenant_id", "body"), "note_id")
+    found = union_all(_by_shape(texts), _by_term(texts, terminology)).withColumn("end", F.expr("start + length(text)"))
 
-    kind = F.col("entity_type")
-    spelled = spans.withColumn("term", F.when(kind == LEXICON_TERM, F.lower("text")))
-    known = join_lookup(spelled, entries, ["term"], "left")
-    category = F.coalesce("category", lookup({name: category for name, (category, _) in SHAPES.items()}, kind))
-    return known.select(
-        "note_id",
-        "tenant_id",
-        category.alias("category"),
-        "entity_type",
-        "start",
-        F.length("text").alias("length"),
-        F.when(category != "PHI", F.col("text")).alias("text"),
-        F.when(kind.endswith("_code"), F.col("text")).otherwise(F.col("code")).alias("code"),
+    protected, kind = F.col("category") == "PHI", F.col("entity_type")
+    in_note = Window.partitionBy("note_id")
+    earlier = in_note.orderBy("start", F.desc("end"), kind == "name", F.isnull("code"), kind, "category")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    protected_until, clinical_until = (
+        F.zeroifnull(F.max(F.when(chosen, F.col("end"))).over(earlier)) for chosen in (protected, ~protected)
+    )
+    next_protected = F.min(F.when(protected, F.col("start"))).over(in_note.orderBy(F.desc("start")))
+    clear = (protected_until <= F.col("start")) & F.coalesce(next_protected >= F.col("end"), F.lit(True))
+    stands = F.when(protected, protected_until < F.col("end")).otherwise(clear & (clinical_until < F.col("end")))
+    return (
+        found.withColumn("stands", stands)
+        .where("stands")
+        .select(
+            *("note_id", "tenant_id", "category", "entity_type", "start"),
+            F.length("text").alias("length"),
+            F.when(~protected, F.col("text")).alias("text"),
+            F.when(~protected, F.col("code")).alias("code"),
+        )
     )
 
 
-def _spans(texts: DataFrame, patterns: dict[str, Column]) -> DataFrame:
+def mask(notes: DataFrame, mentions: DataFrame) -> DataFrame:
+    """``(note_id, body)`` of the notes with words: those joined by spaces, with ``MASK`` for each that touches PHI."""
+    pieces = F.regexp_extract_all("body", F.lit(f"[{WHITE_SPACE}]*+[^{WHITE_SPACE}]++"), 0)
+    words = notes.select("note_id", F.posexplode(pieces).alias("position", "piece"))
+    in_note = Window.partitionBy("note_id")
+    located = words.select("note_id", strip("piece").alias("word"), _end_of_piece().alias("place"))
+    spans = mentions.where("category = 'PHI'").selectExpr("note_id", "start AS place", "start + length AS end")
+    # A word is placed at its last character, so all spans that could touch it come before it or with it.
+    touched = F.max("end").over(in_note.orderBy("place")) > F.col("place") - F.length("word") + 1
+    shown = union_all(located, spans).withColumn("shown", F.when(touched, MASK).otherwise(F.col("word")))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "shown")))["shown"]
+    return shown.where("word IS NOT NULL").groupBy("note_id").agg(F.array_join(in_order, " ").alias("body"))
+
+
+def _by_shape(texts: DataFrame) -> DataFrame:
     """All matches of each pattern. A match ends where the matches and gaps up to it add up to."""
+    patterns = {kind: F.lit(f"(?U){shape}") for kind, (_, shape) in SHAPES.items()}
     searches = (
         object_of(entity_type=kind, pattern=pattern, found=F.regexp_extract_all("body", pattern, 0))
         for kind, pattern in patterns.items()
@@ -72,6 +95,62 @@ def _spans(texts: DataFrame, patterns: dict[str, Column]) -> DataFrame:
         .select("*", F.posexplode("found").alias("position", "text"))
         .withColumn("advance", F.length(F.get("gaps", "position")) + F.length("text"))
     )
-    end = F.sum("advance").over(Window.partitionBy("note_id", "entity_type").orderBy("position"))
-    start = (end - F.length("text") + 1).cast("int")
-    return matches.select("note_id", "tenant_id", "entity_type", start.alias("start"), "text")
+    kind = F.col("entity_type")
+    end = F.sum("advance").over(Window.partitionBy("note_id", kind).orderBy("position"))
+    return matches.select(
+        *("note_id", "tenant_id", kind, "text"),
+        (end - F.length("text") + 1).cast("int").alias("start"),
+        lookup({name: category for name, (category, _) in SHAPES.items()}, kind).alias("category"),
+        F.when(kind.endswith("_code"), F.col("text")).alias("code"),
+    )
+
+
+def _by_term(texts: DataFrame, terminology: DataFrame) -> DataFrame:
+    """All occurrences of terms.
+
+    A word is joined to the lengths of the terms that begin with it, and the phrase of each length to the terms. It
+    therefore costs no more if hundreds of terms begin with it.
+    """
+    entries = materialize(_entries(terminology))
+    longest = entries.agg(F.max("size")).first()[0] or 1
+    cut = computed_once(texts, "pieces", F.regexp_extract_all("body", F.lit(_PIECE), 0))
+    pieces = cut.select("note_id", "tenant_id", "pieces", F.posexplode("pieces").alias("position", "piece"))
+    pieces = pieces.withColumn("following", F.slice("pieces", F.col("position") + 1, longest)).drop("pieces")
+    token = _bare(F.col("piece"))
+    start = (_end_of_piece() - F.length(token) + 1).cast("int")
+    tokens = pieces.withColumns({"opener": F.lower(token), "start": start})
+
+    opened = join_lookup(tokens, materialize(entries.select("opener", "size").distinct()), ["opener"])
+    phrase = F.slice("following", 1, F.col("size"))
+    as_written = _bare(F.array_join(phrase, "")).alias("text")
+    phrases = opened.select("note_id", "tenant_id", "start", as_written, _spelling(phrase))
+    as_name = F.col("is_name") & (F.isnull("meaning") | F.rlike("text", F.lit(r"\A\p{Lu}")))
+    return join_lookup(phrases, entries, ["spelling"]).select(
+        *("note_id", "tenant_id", "start", "text", "meaning.code"),
+        F.when(as_name, "name").otherwise("term").alias("entity_type"),
+        F.when(as_name, "PHI").otherwise(F.col("meaning.category")).alias("category"),
+    )
+
+
+def _entries(terminology: DataFrame) -> DataFrame:
+    """One row per ``spelling``. Of several clinical meanings it takes the first that has a code."""
+    category, pieces = F.upper(strip("category")), F.regexp_extract_all("term", F.lit(_PIECE), 0)
+    usable = terminology.where(category.isin(*CLINICAL_CATEGORIES, *NAME_CATEGORIES) & (F.size(pieces) > 0))
+    meaning = F.struct(F.isnull("code"), category.alias("category"), "code")
+    opener = F.lower(_bare(F.get(pieces, 0)))
+    return usable.groupBy(_spelling(pieces), opener.alias("opener"), F.size(pieces).alias("size")).agg(
+        F.bool_or(category.isin(*NAME_CATEGORIES)).alias("is_name"),
+        F.min(F.when(category.isin(*CLINICAL_CATEGORIES), meaning)).alias("meaning"),
+    )
+
+
+def _spelling(pieces: Column) -> Column:
+    return F.lower(F.array_join(F.transform(pieces, _bare), " ")).alias("spelling")
+
+
+def _bare(piece: Column) -> Column:
+    return F.regexp_replace(piece, r"(?U)\A\s+", "")
+
+
+def _end_of_piece() -> Column:
+    return F.sum(F.length("piece")).over(Window.partitionBy("note_id").orderBy("position"))

@@ -46,7 +46,7 @@ COLUMN_TYPES = {
 
 def table_columns(table_name: str) -> list[str]:
     """The fixed columns of one lake table."""
-    return ["line_id", *BATCH, "resource_id", *TYPE_COLUMNS.get(table_name, ()), "loaded_at", "_raw"]
+    return ["line_id", *BATCH, "resource_type", "resource_id", *TYPE_COLUMNS.get(table_name, ()), "loaded_at", "_raw"]
 
 
 def flatten(normalized: DataFrame, loaded_at: datetime) -> DataFrame:

@@ -93,7 +93,10 @@ def normalize_type(records: DataFrame, resource_type: str) -> DataFrame:
 
 
 def normalize(records: DataFrame, as_of: datetime) -> DataFrame:
-    """Replace ``doc`` by the normalized record of any type, and ``body`` by its text stamped with its lineage."""
+    """Replace ``doc`` by the normalized record of any type, and ``body`` by its text stamped with its lineage.
+
+    A number that VARIANT cannot hold is carried through the edits as text, so the body has it as it was written.
+    """
     doc = F.col("doc")
     by_type = (F.when(F.col("resource_type") == name, V.changes(edits(doc))) for name, edits in _EDITS.items())
     edited = F.when(F.size("_edit") > 0, V.apply_changes(doc, "_edit")).otherwise(doc)
@@ -103,12 +106,20 @@ def normalize(records: DataFrame, as_of: datetime) -> DataFrame:
     meta = V.object_of(lastUpdated=as_utc(as_of).isoformat(), source=LINEAGE_SOURCE, tag=F.array(*tags))
     stamps = {"meta": meta, "_phi_tagged": F.lit(True), "_uscdi_v3_applied": F.lit(True)}
     unstamped = F.map_filter(V.members(doc), lambda key, _: ~key.isin(*stamps))
+
+    def if_inexact(name: str, careful: Column) -> dict[str, Column]:
+        return {name: F.when(F.col("_inexact"), careful).otherwise(F.col(name))}
+
+    flagged = records.withColumn("_inexact", F.isnotnull(doc) & V.has_inexact_number("body"))
     return (
-        records.withColumn("_edit", F.coalesce(*by_type))
+        flagged.withColumns(if_inexact("doc", V.parse(V.wrap_inexact_numbers("body"))))
+        .withColumn("_edit", F.coalesce(*by_type))
         .withColumn("doc", edited)
         .withColumn("body", F.to_json(unstamped))
+        .withColumns(if_inexact("body", V.unwrap_numbers("body")))
+        .withColumns(if_inexact("doc", V.parse("body")))
         .withColumn("body", V.join_objects(F.to_json(V.object_of(**stamps)), "body"))
-        .drop("_edit")
+        .drop("_edit", "_inexact")
     )
 
 

@@ -7,13 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelake.functions.frames import computed_once, join_lookup, keep_matching, top_rows
+from carelake.functions.frames import computed_once, join_lookup, keep_matching, top_rows, union_all
 from carelake.functions.text import words
 from carelake.keys import PATIENT
+from carelake.storage.scratch import materialize
 
 CHUNK = ["tenant_id", "note_id", "chunk_no"]
 LINKAGE = ["tenant_id", "patient_id", "doc_type", "source_system", "resource_ref", "authored_at"]
 
+# The words with which a note denies what follows.
+DENIALS = ("no", "not", "never", "without", "denies", "denied", "negative for", "free of", "rules? out", "ruled out")
+
 
 def chunk(notes: DataFrame, size: int = 100, overlap: int = 20) -> DataFrame:
     """Cut each note into chunks of ``size`` words. The last chunk is the first that reaches the final word."""
@@ -38,21 +42,18 @@ def terms(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
 
 
-def term_counts(texts: DataFrame, key: Sequence[str], text: str) -> DataFrame:
-    """How often each ``term`` occurs in the texts of each key, as ``occurrences``."""
-    occurrences = texts.select(*key, F.explode(terms(text)).alias("term"))
-    return occurrences.groupBy(*key, "term").agg(F.count("*").alias("occurrences"))
+def search_terms(text: Column | str) -> Column:
+    """The distinct lower-cased runs of letters and digits."""
+    runs = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+"), 0)
+    return F.array_distinct(F.transform(runs, lambda run: F.lower(run)))
 
 
 def embed(chunks: DataFrame) -> DataFrame:
-    """Each chunk as a sparse unit vector of log term counts, one row per ``term`` and ``weight``.
+    """Each chunk as a sparse vector, one row per ``term`` in it.
 
     Rarity is weighed in at search time, so adding notes never changes the stored vectors of others.
     """
-    damped = 1 + F.log("occurrences")
-    length = F.sqrt(F.sum(damped * damped).over(Window.partitionBy(*CHUNK)))
-    by_chunk = chunks.select(*CHUNK, "chunk_text").repartition(*CHUNK)
-    return term_counts(by_chunk, CHUNK, "chunk_text").select(*CHUNK, "term", (damped / length).alias("weight"))
+    return chunks.select(*CHUNK, F.explode(search_terms("chunk_text")).alias("term"))
 
 
 def citation() -> Column:
@@ -60,37 +61,76 @@ def citation() -> Column:
     return F.format_string("note %d, words %d-%d", "note_id", "first_word", F.expr("first_word + word_count - 1"))
 
 
-def search(questions: DataFrame, chunks: DataFrame, embeddings: DataFrame, limit: int = 3) -> DataFrame:
-    """For each ``(question_id, tenant_id, text)``, the tenant's chunks with the highest TF-IDF ``score``."""
-    term = ["tenant_id", "term"]
-    asked = term_counts(questions, ["question_id", "tenant_id"], "text")
-    postings = keep_matching(embeddings, asked, term)
-    tenant_sizes = chunks.groupBy("tenant_id").agg(F.count("*").alias("all_chunks"))
-    spread = join_lookup(postings.groupBy(*term).agg(F.count("*").alias("chunks")), tenant_sizes, ["tenant_id"])
-    wanted = asked.join(spread, term).selectExpr(
-        "question_id", *term, "occurrences * ln(1 + all_chunks / chunks) AS emphasis"
-    )
-    scored = join_lookup(postings, wanted, term).groupBy("question_id", *CHUNK).agg(_score("emphasis"))
-    best = top_rows(scored, ["question_id"], [F.desc("score"), "note_id", "chunk_no"], limit, "match_rank")
-    return best.join(chunks, CHUNK).select(
-        "question_id", "match_rank", *CHUNK, "score", citation().alias("citation"), "chunk_text"
+def search(
+    questions: DataFrame, chunks: DataFrame, postings: DataFrame, limit: int, confident_score: float
+) -> DataFrame:
+    """For each ``(question_id, tenant_id, text)``, the tenant's chunks that hold most of its terms by weight.
+
+    A term in n of the tenant's N chunks weighs ln(1 + N/n), and one in none as much as the rarest. The ``score`` is the
+    share of the question's weight that a chunk holds.
+
+    The result is exact, but common terms bring up no candidates. A term in ``limit`` chunks or more ensures that many
+    matches of its own weight, so a chunk with nothing but lighter terms that add up to less cannot be among the best.
+    Equal questions are answered once.
+    """
+    term, query = ["tenant_id", "term"], ["tenant_id", "query"]
+    worded = questions.withColumn("terms", F.sort_array(search_terms("text")))
+    asked = worded.withColumn("query", F.unhex(F.md5(F.array_join("terms", " "))))
+    wanted = asked.select(*query, F.explode("terms").alias("term")).distinct()
+    postings = materialize(keep_matching(postings, wanted.select(*term).distinct(), term))
+
+    counted = join_lookup(wanted, postings.groupBy(*term).agg(F.count("*").alias("chunks")), term, "left")
+    sized = join_lookup(counted, chunks.groupBy("tenant_id").agg(F.count("*").alias("all_chunks")), ["tenant_id"])
+    # Whole millionths add up to the same in any order, so ties are real ones.
+    weighed = sized.withColumn("weight", F.expr("bigint(1e6 * ln(1 + all_chunks / coalesce(chunks, 1)))"))
+    of_query, weight = Window.partitionBy(*query), F.col("weight")
+    ensured = F.zeroifnull(F.max(F.when(F.col("chunks") >= limit, weight)).over(of_query))
+    with_lighter = F.sum(F.when(F.isnotnull("chunks"), weight)).over(of_query.orderBy("weight", "term"))
+    rated = weighed.withColumns({"total": F.sum(weight).over(of_query), "decisive": with_lighter >= ensured})
+    rated = materialize(rated.where("chunks IS NOT NULL").select(*query, "term", "weight", "total", "decisive"))
+
+    match = ["query", "total", *CHUNK]
+    candidates = join_lookup(postings, rated.where("decisive"), term).groupBy(*match).agg(F.sum(weight).alias("weight"))
+    candidates = materialize(candidates)
+    to_check = join_lookup(candidates.select("query", *CHUNK), rated.where("NOT decisive"), query)
+    parts = union_all(candidates, to_check.join(postings, [*CHUNK, "term"], "left_semi"))
+    scored = parts.groupBy(*match).agg((F.sum(weight) / F.col("total")).alias("score"))
+    best = top_rows(scored, query, [F.desc("score"), "note_id", "chunk_no"], limit, "match_rank")
+    return join_lookup(asked.select("question_id", *query), join_lookup(best, chunks, CHUNK), query).select(
+        *("question_id", "match_rank", *CHUNK, "score"),
+        (F.col("score") < confident_score).alias("low_confidence"),
+        *("doc_type", "resource_ref", "passage"),
+        citation().alias("citation"),
     )
 
 
+def cue_evidence(texts: DataFrame, key: Sequence[str], text: str, cues: DataFrame) -> DataFrame:
+    """The ``evidence`` for each ``code`` in each text, from ``cues(term, code, evidence)`` that the text does not deny.
+
+    A denial such as "no" reaches up to five words, and never past the end of its clause. A cue counts once per text.
+    """
+    affirmed = F.regexp_replace(text, rf"(?iU)\b(?:{'|'.join(DENIALS)})\b(?:[\s,]++(?!but\b)\p{{L}}++){{1,5}}", " ")
+    used = texts.select(*key, F.explode(F.array_distinct(terms(affirmed))).alias("term"))
+    mentions = join_lookup(used, cues, ["term"])
+    return mentions.groupBy(*key, "code").agg((F.sum(F.rint(F.col("evidence") * 1e6)) / 1e6).alias("evidence"))
+
+
 def supporting_passages(
-    history: DataFrame, chunks: DataFrame, embeddings: DataFrame, cues: DataFrame, limit: int = 3
+    history: DataFrame, chunks: DataFrame, cues: DataFrame, limit: int = 3, min_evidence: float = 3.0
 ) -> DataFrame:
     """For each diagnosis on an open claim, the passages of the patient's notes that speak of it most.
 
-    ``cues`` are the ``(term, code, evidence)`` that point to each diagnosis. Passages are ranked once per patient and
-    diagnosis, not per claim. A diagnosis that no passage supports keeps one row, with ``match_rank`` 0.
+    A passage's ``score`` is its :func:`cue_evidence`, a log likelihood ratio. It must reach ``min_evidence``, and the
+    passage must speak of no other diagnosis more. Passages are ranked once per patient and diagnosis, not per claim.
+    A diagnosis that no passage supports keeps one row, with ``match_rank`` 0.
     """
-    mentions = join_lookup(embeddings, cues.selectExpr("term", "code AS diagnosis_code", "evidence"), ["term"])
-    scored = mentions.groupBy(*CHUNK, "diagnosis_code").agg(_score("evidence"))
-    cited = scored.join(chunks.select(*CHUNK, "patient_id", citation().alias("citation")), CHUNK)
+    cited = chunks.where("patient_id IS NOT NULL").withColumn("citation", citation())
+    evidence = cue_evidence(cited, [*CHUNK, "patient_id", "citation"], "chunk_text", cues)
+    floor = F.greatest(F.lit(min_evidence), F.max("evidence").over(Window.partitionBy(*CHUNK)))
+    backing = evidence.withColumn("floor", floor).where("evidence >= floor")
     topic = [*PATIENT, "diagnosis_code"]
-    order = [F.desc("score"), "note_id", "chunk_no"]
-    best = top_rows(cited.where("patient_id IS NOT NULL"), topic, order, limit, "match_rank")
+    scored = backing.withColumnsRenamed({"code": "diagnosis_code", "evidence": "score"})
+    best = top_rows(scored, topic, [F.desc("score"), "note_id", "chunk_no"], limit, "match_rank")
     billed = history.where("outcome IS NULL").select(
         "claim_key", *PATIENT, F.explode(F.array_distinct(F.array_compact("icd10_codes"))).alias("diagnosis_code")
     )
@@ -99,7 +139,3 @@ def supporting_passages(
         .fillna({"match_rank": 0})
         .select("claim_key", "tenant_id", "diagnosis_code", "match_rank", "note_id", "chunk_no", "score", "citation")
     )
-
-
-def _score(emphasis: str) -> Column:
-    return F.round(F.sum(F.col("weight") * F.col(emphasis)), 6).alias("score")

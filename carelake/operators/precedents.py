@@ -1,6 +1,6 @@
 """What past denials and a patient's notes say about open claims, by the similarity of their embeddings.
 
-No search crosses tenants, and weak matches are flagged rather than dropped.
+No search crosses tenants, and matches below the similarity ``confident`` are flagged rather than dropped.
 """
 
 from __future__ import annotations
@@ -20,7 +20,12 @@ CONFIDENT_SIMILARITY = 0.7
 _OPEN, _DENIED = "outcome IS NULL", "outcome = 'DENIED'"
 
 
-def similar_denials(history: DataFrame, limit: int = 5, search: Callable[..., DataFrame] = exact_matches) -> DataFrame:
+def similar_denials(
+    history: DataFrame,
+    limit: int = 5,
+    search: Callable[..., DataFrame] = exact_matches,
+    confident: float = CONFIDENT_SIMILARITY,
+) -> DataFrame:
     """Each open claim's most similar denied claims, found by the given search."""
     tenant = ["tenant_id"]
     claims, denials = (_vectors(history.where(state), "claim_key", tenant) for state in (_OPEN, _DENIED))
@@ -32,11 +37,11 @@ def similar_denials(history: DataFrame, limit: int = 5, search: Callable[..., Da
         "match_id AS precedent_key",
         "denial_code",
         "similarity",
-        f"similarity < {CONFIDENT_SIMILARITY} AS low_confidence",
+        f"similarity < {confident} AS low_confidence",
     )
 
 
-def precedent_codes(matches: DataFrame) -> DataFrame:
+def precedent_codes(matches: DataFrame, confident: float = CONFIDENT_SIMILARITY) -> DataFrame:
     """How often each denial code occurs among a claim's matches, and their mean similarity."""
     by_code = matches.groupBy("claim_key", F.coalesce("denial_code", F.lit("UNKNOWN")).alias("denial_code")).agg(
         F.count("*").cast("int").alias("match_count"), F.sum(F.rint(F.col("similarity") * 1e6)).alias("millionths")
@@ -50,11 +55,13 @@ def precedent_codes(matches: DataFrame) -> DataFrame:
         "match_count",
         (F.col("match_count") / all_matches).alias("frequency"),
         confidence.alias("search_confidence"),
-        (confidence < CONFIDENT_SIMILARITY).alias("low_confidence"),
+        (confidence < confident).alias("low_confidence"),
     )
 
 
-def supporting_notes(history: DataFrame, notes: DataFrame, limit: int = 3) -> DataFrame:
+def supporting_notes(
+    history: DataFrame, notes: DataFrame, limit: int = 3, confident: float = CONFIDENT_SIMILARITY
+) -> DataFrame:
     """The notes of each open claim's patient that are most similar to the claim, by source but without text."""
     known = "patient_id IS NOT NULL"
     claims = _vectors(history.where(_OPEN).where(known), "claim_key", PATIENT)
@@ -66,7 +73,7 @@ def supporting_notes(history: DataFrame, notes: DataFrame, limit: int = 3) -> Da
         "doc_type",
         "resource_ref",
         "similarity",
-        f"similarity < {CONFIDENT_SIMILARITY} AS low_confidence",
+        f"similarity < {confident} AS low_confidence",
     )
 
 

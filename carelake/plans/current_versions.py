@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from datetime import datetime, time
 
 from pyspark.sql import Column, DataFrame
@@ -21,23 +20,18 @@ _VERSION = ["line_id", "batch_id", "last_updated", "body"]
 
 
 @scratch_scope()
-def upsert_pending_days(lines: DataFrame, out: Workspace, max_commits: int = 30) -> None:
+def upsert_pending_days(lines: DataFrame, out: Workspace) -> None:
     """Apply each UTC day of landed lines that is new, or has grown since it was applied.
 
-    A day is recorded once it is in the table, so a restart goes on from there. In a backlog of more than
-    ``max_commits`` days, neighbouring days share a commit.
+    A day is recorded once it is in the table, so a restart goes on from there.
     """
     dated = lines.withColumn("landed_day", utc_day("landed_at"))
     landed = dated.groupBy("landed_day").agg(F.count("*").alias("lines"))
     pending = materialize(landed.join(out.applied_days.read(), ["landed_day", "lines"], "left_anti"))
-    days = sorted(row.landed_day for row in pending.collect())
-    per_commit = math.ceil(len(days) / max_commits) or 1
-    for start in range(0, len(days), per_commit):
-        first, last = days[start], days[start : start + per_commit][-1]
-        period = (instant(datetime.combine(day, clock)) for day, clock in ((first, time.min), (last, time.max)))
-        in_commit = pending.where(F.col("landed_day").between(first, last))
+    for day in sorted(row.landed_day for row in pending.collect()):
+        period = (instant(datetime.combine(day, clock)) for clock in (time.min, time.max))
         upsert_days(dated.where(F.col("landed_at").between(*period)), out)
-        out.applied_days.append(in_commit)
+        out.applied_days.append(pending.where(F.col("landed_day") == day))
 
 
 @scratch_scope()

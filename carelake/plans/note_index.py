@@ -1,24 +1,41 @@
-"""Keeping each tenant's searchable index of note chunks."""
+"""Keeping each tenant's searchable index of note chunks, and answering questions from it."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
 from carelake.functions.workers import concurrently
-from carelake.operators import notes
+from carelake.operators import audit_events, entities, notes
+from carelake.storage.scratch import scratch_scope
 from carelake.storage.workspace import Workspace
 
 
-def index_notes(clinical_notes: DataFrame, out: Workspace) -> None:
-    """Chunk and embed the notes, in place of what the index held for them."""
+@scratch_scope()
+def index_notes(clinical_notes: DataFrame, terminology: DataFrame, out: Workspace) -> None:
+    """Chunk and embed the notes, in place of what the index held for them.
+
+    Passages are stored with their protected words masked, so no search can return one.
+    """
     scope, chunks = clinical_notes.select("tenant_id", "note_id"), notes.chunk(clinical_notes)
-    concurrently(
-        out.spark,
-        lambda: out.chunks.replace(chunks, scope),
-        lambda: out.chunk_terms.replace(notes.embed(chunks), scope),
-    )
 
+    def store_passages() -> None:
+        masked = entities.mask(clinical_notes, entities.extract(clinical_notes, terminology))
+        passages = notes.chunk(clinical_notes.drop("body").join(masked, "note_id"))
+        out.chunks.replace(passages.withColumnRenamed("chunk_text", "passage"), scope)
+
+    concurrently(out.spark, store_passages, lambda: out.chunk_terms.replace(notes.embed(chunks), scope))
+
+
+def search_index(
+    questions: DataFrame, out: Workspace, as_of: datetime, limit: int = 5, confident_score: float = 0.7
+) -> DataFrame:
+    """The best passages, with citations, for ``(question_id, tenant_id, asked_by, text)`` rows.
 
-def search_index(questions: DataFrame, out: Workspace, limit: int = 3) -> DataFrame:
-    """The best passages, with citations, for ``(question_id, tenant_id, text)`` rows."""
-    return notes.search(questions, out.chunks.read(), out.chunk_terms.read(), limit)
+    Each question is logged before it is answered. Matches below ``confident_score`` are flagged, never dropped.
+    """
+    out.audit_events.insert_new(audit_events.of_searches(questions, as_of))
+    asking = questions.select("tenant_id").distinct()
+    chunks, postings = (table.read_matching(asking) for table in (out.chunks, out.chunk_terms))
+    return notes.search(questions, chunks, postings, limit, confident_score)

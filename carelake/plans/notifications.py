@@ -10,7 +10,7 @@ from carelake.operators import intake, notices, review
 from carelake.plans.analysis import route_landed
 from carelake.plans.screening import assess_quality
 from carelake.sources import registry
-from carelake.sources.inputs import read_table
+from carelake.sources.inputs import read_batches, read_table
 from carelake.sources.ndjson import batches_of
 from carelake.storage.scratch import materialize, scratch_scope
 from carelake.storage.workspace import Workspace
@@ -21,13 +21,9 @@ def fill_outbox(input_dir: str, out: Workspace, as_of: datetime) -> None:
     """Add every quality, failure, escalation and completion notice that is due and not yet in the outbox."""
     spark = out.spark
     channels = intake.Channels.read(spark, input_dir)
-    batches, tasks, decisions, tenants = (
-        read_table(spark, input_dir, name) for name in (
-            "ingest_batches",
-            "review_tasks",
-            "review_decisions",
-            "tenant_registry",
-        )
+    batches = read_batches(spark, input_dir)
+    tasks, decisions, tenants = (
+        read_table(spark, input_dir, name) for name in ("review_tasks", "review_decisions", "tenant_registry")
     )
     quality, routes, failures, escalations = concurrently(
         spark,

@@ -109,8 +109,8 @@ def review_queue_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue every CRITICAL or HIGH batch for review, and list the queue."""
     lines, out = read_lines(spark, data_dir), Workspace.temporary(spark)
     routes, merged = analysis.analyze(lines, batches_of(lines), AS_OF)
-    out.review_queue.insert_new(findings.queue_messages(routes, merged, AS_OF))
-    return out.review_queue.read()
+    analysis.enqueue(routes, merged, out, AS_OF)
+    return out.review_queue.read().drop("task_id")
 
 
 def _claims(spark: SparkSession, data_dir: str) -> DataFrame:

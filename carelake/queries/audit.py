@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.keys import BATCH
-from carelake.operators import audit_trail
-from carelake.plans import compliance
+from carelake.operators import audit_events, audit_trail
+from carelake.plans import compliance, extraction
 from carelake.queries import AS_OF
-from carelake.sources.inputs import read_lines, read_table, read_texts
+from carelake.sources.inputs import read_lines, read_table
 from carelake.storage.workspace import Workspace
 
 
@@ -22,9 +24,9 @@ def stage_audit_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive a compliance record for every run, and list the archive."""
     out = Workspace.temporary(spark)
-    runs, events = read_table(spark, data_dir, "ingest_batches"), read_texts(spark, data_dir, "audit_log")
+    runs, events = read_table(spark, data_dir, "ingest_batches"), read_table(spark, data_dir, "audit_log")
     compliance.archive_runs(runs, events, out)
-    return out.audit_archive.read().drop("archive_year")
+    return out.audit_archive.read()
 
 
 def audit_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,3 +39,12 @@ def retention_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     out = Workspace.temporary(spark)
     compliance.store_events(read_table(spark, data_dir, "audit_log"), out)
     return compliance.sweep(out, AS_OF)
+
+
+def intake_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run each intake job into the existing audit trail, let that go cold, and list what the jobs logged."""
+    out = Workspace.temporary(spark)
+    compliance.store_events(read_table(spark, data_dir, "audit_log"), out)
+    extraction.extract_all(data_dir, out, AS_OF)
+    compliance.sweep(out, AS_OF + timedelta(days=audit_trail.LIVE_DAYS + 1))
+    return audit_events.intake_totals(out.cold_audit.read())

@@ -8,7 +8,7 @@ from carelake.keys import BATCH
 from carelake.plans import extraction
 from carelake.queries import AS_OF
 from carelake.sources import hl7
-from carelake.sources.inputs import read_texts
+from carelake.sources.inputs import read_table
 from carelake.sources.ndjson import batches_of
 from carelake.storage.workspace import Workspace
 
@@ -45,11 +45,11 @@ def hl7_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hl7_feed_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the records of all messages, and account for each batch's messages."""
-    return extraction.extract_hl7_feed(read_texts(spark, data_dir, "hl7_messages"), Workspace.temporary(spark), AS_OF)
+    return extraction.extract_hl7_feed(read_table(spark, data_dir, "hl7_messages"), Workspace.temporary(spark), AS_OF)
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hl7.distinct_messages(read_texts(spark, data_dir, "hl7_messages"))
+    return hl7.distinct_messages(read_table(spark, data_dir, "hl7_messages"))
 
 
 def _quarantine(checked: DataFrame, messages: DataFrame) -> None:

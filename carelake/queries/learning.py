@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelake.models import denial_risk, diagnosis_codes, emergency_risk
 from carelake.operators import documentation
-from carelake.sources.inputs import read_lines, read_table, read_texts
+from carelake.sources.inputs import read_lines, read_table
 from carelake.sources.ndjson import records
 from carelake.storage.workspace import Workspace
 
@@ -32,18 +32,19 @@ def patient_risk_model(spark: SparkSession, data_dir: str, cutoff: datetime = QU
 
 def diagnosis_code_suggestions(spark: SparkSession, data_dir: str, cutoff: datetime = YEAR_START) -> DataFrame:
     """Three suggested diagnosis codes for every note that was not coded and written before the cutoff."""
-    notes = diagnosis_codes.with_text(read_texts(spark, data_dir, "clinical_notes"))
+    notes = diagnosis_codes.with_text(read_table(spark, data_dir, "clinical_notes"))
     for_training = diagnosis_codes.is_training_note(cutoff)
     return diagnosis_codes.suggest(notes.where(~for_training), diagnosis_codes.train(notes.where(for_training)))
 
 
 def encounter_reason_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested diagnosis, with the note behind it, for each encounter that has notes but no reason code."""
-    notes = diagnosis_codes.with_text(read_texts(spark, data_dir, "clinical_notes"))
+    notes = diagnosis_codes.with_text(read_table(spark, data_dir, "clinical_notes"))
     model = diagnosis_codes.train(notes)
     of_encounters = notes.where("startswith(resource_ref, 'Encounter/')")
     gaps = documentation.encounter_gaps(records(read_lines(spark, data_dir), "Encounter"))
-    return documentation.suggest_reasons(gaps, of_encounters, diagnosis_codes.suggest(of_encounters, model))
+    suggestions = diagnosis_codes.suggest(of_encounters, model)
+    return documentation.suggest_reasons(gaps, of_encounters, suggestions, diagnosis_codes.strong_cues(model))
 
 
 def _model_path(spark: SparkSession, name: str) -> str:

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from carelake.operators import phi
 from carelake.plans.screening import classify_phi
 from carelake.queries import AS_OF
-from carelake.sources.inputs import read_lines, read_texts
+from carelake.sources.inputs import read_lines, read_table
 from carelake.sources.ndjson import batches_of, records
 from carelake.storage.workspace import Workspace
 
 
 def phi_text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many identifiers of each kind each note holds."""
-    notes = read_texts(spark, data_dir, "clinical_notes")
+    notes = read_table(spark, data_dir, "clinical_notes")
     return phi.scan_text(notes, "body").select("note_id", "phi_type", "tenant_id", "match_count")
 
 

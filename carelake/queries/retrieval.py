@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from carelake.algorithms.nearest import approximate_matches
 from carelake.models import diagnosis_codes
 from carelake.operators import entities, notes, precedents
-from carelake.plans.note_index import index_notes
-from carelake.sources.inputs import read_table, read_texts
+from carelake.plans.note_index import index_notes, search_index
+from carelake.queries import AS_OF
+from carelake.sources.inputs import read_table
 from carelake.storage.workspace import Workspace
 
 
@@ -19,7 +20,7 @@ def similar_denials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_denials_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same, searching only the nearest parts of a large tenant's history."""
+    """The same, searching only the nearest parts of each tenant's history."""
     return precedents.similar_denials(read_table(spark, data_dir, "claim_history"), search=approximate_matches)
 
 
@@ -41,30 +42,36 @@ def note_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def note_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notes in chunks of 100 words that overlap by 20."""
-    return notes.chunk(read_texts(spark, data_dir, "clinical_notes")).drop("patient_id")
+    return notes.chunk(read_table(spark, data_dir, "clinical_notes")).drop("patient_id")
 
 
 def note_chunk_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each tenant's index of note chunks, and list its entries with their citations."""
-    out = Workspace.temporary(spark)
-    index_notes(read_texts(spark, data_dir, "clinical_notes"), out)
+    out = _indexed(spark, data_dir)
     sizes = out.chunk_terms.read().groupBy(*notes.CHUNK).agg(F.count("*").alias("term_count"))
     entries = out.chunks.read().select(*notes.CHUNK, "doc_type", "resource_ref", notes.citation().alias("citation"))
     return entries.join(sizes, notes.CHUNK, "left").fillna({"term_count": 0})
 
 
+def note_passage_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to five passages from its tenant's index for each reviewer's question, with protected words masked."""
+    questions = read_table(spark, data_dir, "note_questions")
+    return search_index(questions, _indexed(spark, data_dir), AS_OF).drop("citation")
+
+
 def note_entity_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clinical and protected mentions in each note. Diagnosis terms are learned from the coded notes."""
-    texts = read_texts(spark, data_dir, "clinical_notes")
-    return entities.extract(texts, _diagnosis_cues(texts).withColumn("category", F.lit("DIAGNOSIS")))
+    """The clinical and protected mentions in each note."""
+    return entities.extract(read_table(spark, data_dir, "clinical_notes"), read_table(spark, data_dir, "terminology"))
 
 
 def claim_supporting_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each diagnosis on an open claim, the passages of the patient's notes that back it, if any do."""
-    texts = read_texts(spark, data_dir, "clinical_notes")
-    history, chunks = read_table(spark, data_dir, "claim_history"), notes.chunk(texts)
-    return notes.supporting_passages(history, chunks, notes.embed(chunks), _diagnosis_cues(texts))
+    texts, history = (read_table(spark, data_dir, name) for name in ("clinical_notes", "claim_history"))
+    cues = diagnosis_codes.strong_cues(diagnosis_codes.train(texts))
+    return notes.supporting_passages(history, notes.chunk(texts), cues)
 
 
-def _diagnosis_cues(texts: DataFrame) -> DataFrame:
-    return diagnosis_codes.strong_cues(diagnosis_codes.train(texts))
+def _indexed(spark: SparkSession, data_dir: str) -> Workspace:
+    out = Workspace.temporary(spark)
+    index_notes(read_table(spark, data_dir, "clinical_notes"), read_table(spark, data_dir, "terminology"), out)
+    return out

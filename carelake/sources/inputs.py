@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.storage.folders import reads_less_than
+from carelake.functions.frames import top_rows
+from carelake.functions.text import unmarked
+from carelake.keys import BATCH
 
 SCHEMAS = {
     "tenant_registry": "tenant_id string, item string",
@@ -41,33 +43,32 @@ SCHEMAS = {
         rejection_reasons array<string>""",
     "audit_log": """event_id bigint, tenant_id string, batch_id string, event_type string, actor string,
         created_at timestamp, detail string""",
+    "terminology": "term_id bigint, term string, category string, code string",
+    "note_questions": "question_id bigint, tenant_id string, asked_by string, text string",
 }
 
-# Spark does not cut files into smaller tasks than this.
-_LEAST_SPLIT_BYTES = 4 << 20
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet``, which may be one file or a folder of files."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def read_texts(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of texts to parse, spread over all cores if its files make too few tasks.
+def read_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The current row of each batch, which alone gives its status and settings."""
+    return current_batches(read_table(spark, folder, "ingest_batches"))
+
 
-    Texts compress so well that a few megabytes are seconds of parsing. Large tables are never shuffled.
-    """
-    table = read_table(spark, folder, name)
-    cores = spark.sparkContext.defaultParallelism
-    small = reads_less_than(table, size=cores * _LEAST_SPLIT_BYTES, files=cores)
-    return table.repartition(cores, table.columns[0]) if small else table
+def current_batches(uploads: DataFrame) -> DataFrame:
+    """Of a batch that was uploaded several times, the latest row, and then that of the greatest workflow."""
+    return top_rows(uploads, BATCH, [F.desc("uploaded_at"), F.desc("workflow_id")], 1).drop("rank")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The landed NDJSON lines, in the form that the operators take."""
-    return as_lines(read_texts(spark, folder, "resource_lines"))
+    return as_lines(read_table(spark, folder, "resource_lines"))
 
 
 def as_lines(resource_lines: DataFrame) -> DataFrame:
-    """Give landed lines the lineage columns that extracted records have: ``origin`` and ``record_no``."""
-    return resource_lines.withColumnRenamed("file_name", "origin").withColumn("record_no", F.expr("bigint(NULL)"))
+    """Give landed lines the lineage columns that extracted records have, and drop their byte-order marks."""
+    lines = resource_lines.withColumnRenamed("file_name", "origin")
+    return lines.withColumns({"body": unmarked("body"), "record_no": F.expr("bigint(NULL)")})

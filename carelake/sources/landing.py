@@ -10,15 +10,15 @@ from carelake.storage.folders import EMPTY_PARTITION, Folder
 _PARTITION_FOLDER = rf"\A(?:tenant_id|batch_id|resource_type)=(?:{EMPTY_PARTITION}\z)?"
 
 
-def read_landed_text(spark: SparkSession, path: str, whole_files: bool) -> DataFrame:
-    """The lines or whole texts of the files as ``value``, with the batch and ``file_name`` from their paths.
+def read_landed_text(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the files as ``value``, with the batch and ``file_name`` from their paths.
 
     ``place`` holds the names on the way from the folder to the file. Folders may also be named the way Spark
     partitions are, as in ``tenant_id=<tenant>``. A missing folder or file has no lines.
     """
     folder = Folder(spark, path)
     reader = spark.read.options(recursiveFileLookup=True, ignoreMissingFiles=True)
-    text = reader.text([path] if folder.exists() else [], wholetext=whole_files, lineSep="\n")
+    text = reader.text([path] if folder.exists() else [], lineSep="\n")
     below = F.regexp_extract("_metadata.file_path", rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{folder.depth()}}}/(.*)", 1)
     placed = text.select(
         "value",

@@ -1,7 +1,8 @@
 """NDJSON lines: telling records from malformed text, and reading them from folders of files.
 
 A *line* has a ``line_id``, a batch, a ``resource_type``, a ``source`` and a text ``body``. It is a *record* if
-the body is one JSON object, *blank* if it is only white space, and *malformed* otherwise.
+the body is one JSON object, *blank* if it is only white space, and *malformed* otherwise. Byte-order marks
+before a line are dropped when it is read, from a table as from a file.
 """
 
 from __future__ import annotations
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 
 from carelake.algorithms.ranking import number_rows
 from carelake.functions import variants as V
-from carelake.functions.text import is_blank
+from carelake.functions.text import is_blank, unmarked
 from carelake.keys import BATCH, BATCH_TYPE
 from carelake.sources.landing import read_landed_text
+from carelake.storage.tables import Zone
 
 # Picks the records among settled or extracted lines, which carry no parsed document.
 IS_RECORD = "body IS NOT NULL AND reject_reason IS NULL"
@@ -22,7 +24,8 @@ IS_RECORD = "body IS NOT NULL AND reject_reason IS NULL"
 def parse_lines(lines: DataFrame) -> DataFrame:
     """All lines, with ``doc`` for the records and ``reject_reason`` for the malformed ones."""
     malformed = F.isnull("doc") & ~is_blank("body")
-    return V.with_document(lines).withColumn("reject_reason", F.when(malformed, "not a JSON object"))
+    reason = F.when(V.exceeds_parser("body"), "too deep or too large to parse").otherwise("not a JSON object")
+    return V.with_document(lines).withColumn("reject_reason", F.when(malformed, reason))
 
 
 def settle(parsed: DataFrame) -> DataFrame:
@@ -52,27 +55,35 @@ def line_counts() -> list[Column]:
     return [F.count_if(F.expr(IS_RECORD)).alias("record_count"), F.count("reject_reason").alias("malformed_count")]
 
 
-def read_folder(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
-    """The lines of all files below ``<path>/<tenant>/<batch>/``; none if there are no files.
+def read_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of all files below ``<path>/<tenant>/<batch>/``, or of a zone; none if there are no files.
 
-    The type is the name of the file up to its first dot, as in ``Patient.2.ndjson``, or that of a further
-    folder. ``line_id`` follows file name and position. It costs a sort, and is null unless ``numbered``.
+    The type is the name of the file up to its first dot, as in ``Patient.2.ndjson``, or that of a further folder.
+    ``line_id`` follows file name and position. A zone that this library wrote has its types as the second folders,
+    and its lines tell their batch and where they came from.
     """
-    text = read_landed_text(spark, path, whole_files=False)
+    text = read_landed_text(spark, path)
     third = F.get("place", 2)
-    lines = text.select(
-        *BATCH,
-        F.lit("file").alias("source"),
-        F.when(F.size("place") > 3, third).otherwise(F.substring_index(third, ".", 1)).alias("resource_type"),
-        F.col("file_name").alias("origin"),
-        F.lit(None).cast("bigint").alias("record_no"),
+    in_zone = (F.size("place") == 4) & third.startswith(f"{Zone.PART}=")
+    envelope = F.substring_index("value", Zone.BEFORE_BODY, 1)
+    lineage = F.from_json(
+        F.concat(envelope, F.lit("}")), "batch_id string, source string, origin string, record_no long"
+    )
+    before_body = F.length(envelope) + len(Zone.BEFORE_BODY)
+    enclosed = F.substr("value", before_body + 1, F.length("value") - before_body - 1)
+    named_type = F.when(F.size("place") > 3, third).otherwise(F.substring_index(third, ".", 1))
+    lines = text.withColumn("lineage", F.when(in_zone, lineage)).select(
+        "tenant_id",
+        F.coalesce("lineage.batch_id", "batch_id").alias("batch_id"),
+        F.coalesce("lineage.source", F.lit("file")).alias("source"),
+        F.when(in_zone, F.get("place", 1)).otherwise(named_type).alias("resource_type"),
+        F.coalesce("lineage.origin", "file_name").alias("origin"),
+        "lineage.record_no",
         "landed_at",
-        F.col("value").alias("body"),
-        F.struct("block_start", F.monotonically_increasing_id().alias("row")).alias("position"),
+        F.when(in_zone, enclosed).otherwise(unmarked("value")).alias("body"),
+        F.struct("file_name", "block_start", F.monotonically_increasing_id().alias("row")).alias("position"),
     )
-    if numbered:
-        return number_rows(lines, [], [*BATCH, "origin", "position"], "line_id").drop("position")
-    return lines.drop("position").withColumn("line_id", F.lit(None).cast("bigint"))
+    return number_rows(lines, [], [*BATCH, "origin", "position"], "line_id").drop("position")
 
 
 def export_folder(lines: DataFrame, path: str) -> None:

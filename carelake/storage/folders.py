@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # How Spark names the partition folder of an empty value.
 EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -24,6 +24,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)
@@ -38,21 +42,17 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.makeQualified(path).depth()
 
-    def size(self) -> int:
-        """The bytes at or below the path."""
-        file_system, path = self._resolve()
-        return file_system.getContentSummary(path).getLength()
-
     def children(self) -> list[Folder]:
         """What lies directly in the folder, by name; nothing if it does not exist."""
         file_system, path = self._resolve()
         entries = file_system.listStatus(path) if file_system.exists(path) else []
         return [self / name for name in sorted(entry.getPath().getName() for entry in entries)]
 
-    def partition_values(self, column: str) -> list[str]:
-        """The values of the ``<column>=<value>`` folders that lie directly in this one."""
-        names = (child.path.rpartition("/")[2].partition("=") for child in self.children())
-        return ["" if value == EMPTY_PARTITION else unquote(value) for name, _, value in names if name == column]
+    def partitions(self, column: str) -> dict[str, Folder]:
+        """The ``<column>=<value>`` folders that lie directly in this one, by their values."""
+        prefix = f"{column}="
+        found = {child.name.removeprefix(prefix): child for child in self.children() if child.name.startswith(prefix)}
+        return {"" if value == EMPTY_PARTITION else unquote(value): child for value, child in found.items()}
 
     def mark(self, name: str) -> None:
         """Put an empty marker file into the folder."""
@@ -80,9 +80,3 @@ class OwnFolder(Folder):
     def remove(self) -> None:
         file_system, path = self._resolve()
         file_system.delete(path, True)
-
-
-def reads_less_than(frame: DataFrame, size: int, files: int) -> bool:
-    """Whether the frame reads files, and fewer bytes and fewer files than this."""
-    paths = frame.inputFiles()
-    return 0 < len(paths) < files and sum(Folder(frame.sparkSession, unquote(path)).size() for path in paths) < size

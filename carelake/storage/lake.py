@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Sequence
 from functools import partial
@@ -10,70 +11,118 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.functions.frames import KeyBounds, join_lookup, union_all
 from carelake.functions.text import non_empty
 from carelake.functions.workers import concurrently
-from carelake.keys import BATCH
+from carelake.keys import BATCH, TENANT
 from carelake.operators.flatten import COLUMN_TYPES, TYPE_COLUMNS, table_columns
 from carelake.storage.folders import Folder
-from carelake.storage.tables import LOAD, Table
+from carelake.storage.scratch import materialize, scratch_scope
+from carelake.storage.tables import Table
+
+TARGET_FILE_BYTES = 128 << 20
 
 # An empty partition value is read back as null.
 _TENANT = "coalesce(tenant_id, '') AS tenant_id"
 
 
 class Lake(Table):
-    """Flattened records in ``table_name=<type>/tenant_id=<tenant>`` folders.
+    """Flattened records in ``table_name=<type>/tenant_id=<tenant>/segment=<n>`` folders.
+
+    The files of a type hold only its own columns, so its folder is a plain Parquet table. Loads add files to a
+    tenant's last segment until that has ``segment_rows``. Folders therefore grow with the data and not with the number
+    of loads, and a rerun rewrites only the segments that hold its batches, also in a type that they no longer have.
 
-    All types are written by one job, so a rerun replaces a batch in all of them at once, also in a type that
-    the batch no longer has. :meth:`read` spans all types; :meth:`table` gives one with its own schema.
+    :meth:`read` spans all types; :meth:`table` gives one with its own schema. Each type is written by a job of its
+    own, so the rows to store should be cheap to read again.
     """
 
-    def __init__(self, folder: Folder):
+    PART = "segment"
+
+    def __init__(self, folder: Folder, segment_rows: int = 4_000_000):
         schema = ", ".join(f"{name} {kind}" for name, kind in COLUMN_TYPES.items())
-        super().__init__(folder, schema, BATCH, ["table_name", "tenant_id"])
+        super().__init__(folder, schema, BATCH, ["table_name", TENANT])
+        self._segment_rows = segment_rows
+
+    @property
+    def default_database(self) -> str:
+        """A name for SQL that no lake in another folder has."""
+        return f"lake_{hashlib.sha256(self.folder.absolute().encode()).hexdigest()[:12]}"
 
     def table(self, name: str) -> DataFrame:
         """The table of one lower-cased resource type."""
         return self.read().where(F.col("table_name") == name).select(*table_columns(name))
 
-    def lines(self) -> DataFrame:
-        """The stored records as JSON lines, rebuilt from the scalar columns where ``_raw`` is empty."""
-        rows = self.read()
+    def lines(self, batches: DataFrame | None = None, resource_types: Sequence[str] = ()) -> DataFrame:
+        """The records, by default all, as JSON lines; rebuilt from the scalar columns where ``_raw`` is empty."""
+        rows = self.read() if batches is None else self.read_matching(batches.select(*BATCH))
+        if resource_types:
+            rows = rows.where(F.col("table_name").isin([name.lower() for name in resource_types]))
         scalars = rows.drop("line_id", "table_name", "resource_type", "resource_id", "_raw").columns
         rebuilt = F.to_json(F.struct(F.col("resource_id").alias("id"), *scalars))
         return rows.select("line_id", *BATCH, "resource_type", F.coalesce(non_empty("_raw"), rebuilt).alias("body"))
 
     def tenant_ids(self) -> list[str]:
         """The tenants that have a folder in any table."""
-        return sorted({tenant for table in self.folder.children() for tenant in table.partition_values("tenant_id")})
+        return sorted({tenant for table in self.folder.children() for tenant in table.partitions(TENANT)})
 
-    def register(self, database: str, tenant_ids: Sequence[str] = ()) -> None:
-        """Create or update a SQL database that has a table per type.
+    def files(self) -> DataFrame:
+        """The folder, ``file_path`` and ``file_size`` of each data file."""
+        if not self.folder.exists():
+            return self._stored().selectExpr(*self._folder_columns, "'' AS file_path", "0L AS file_size")
+        described = self._stored(metadata=["_metadata.file_path", "_metadata.file_size"])
+        return described.select(*self._folder_columns, "file_path", "file_size").distinct()
+
+    @scratch_scope()
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Rewrite each segment with several files under half the target size into as few as that size allows.
+
+        Merged rows compress better, so this repeats until no segment would gain. It is staged like any rewrite, and
+        can be run again after a stop. The tables that are registered in this session's catalog are refreshed.
+        """
+        self.recover()
+        while True:
+            segments = self.files().groupBy(*self._folder_columns).agg(
+                F.count("*").alias("files"),
+                F.count_if(F.col("file_size") < target_bytes / 2).alias("small_files"),
+                F.ceil(F.sum("file_size") / target_bytes).alias("wanted_files"),
+            )
+            scattered = materialize(segments.where("small_files > 1 AND wanted_files < files"))
+            affected = self._in_folders_of(scattered)
+            if affected is None:
+                break
+            self._rewrite(scattered, self._stored().where(affected), partial(self._into_files, scattered))
+        for marker in (self.folder / "_registered").children():
+            if self.spark.catalog.databaseExists(marker.name):
+                self.spark.catalog.recoverPartitions(all_rows(marker.name))
+
+    def register(self, database: str | None = None, tenant_ids: Sequence[str] = ()) -> str:
+        """Create or update a SQL database that has a table per type, and return its name.
 
         Each of the given tenants also gets a database, named by :func:`tenant_database`, whose tables show
         only its own rows.
         """
-        if not self.folder.exists():
-            self.append(self.read())
+        database = database or self.default_database
+        (self.folder / "_registered").mark(database)
         self._create_database(database)
-        stored = f"`{database}`.stored_rows"
+        stored = all_rows(database)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {stored} ({self.ddl}, {LOAD} string) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {stored} ({self.ddl}, {self.PART} string) USING parquet "
             f"PARTITIONED BY ({', '.join(self._folder_columns)}) LOCATION {_literal(self.folder.absolute())}"
         )
         location = self.spark.sql(f"DESCRIBE EXTENDED {stored}").where("col_name = 'Location'").first().data_type
         if Folder(self.spark, unquote(location)).absolute() != self.folder.absolute():
             raise ValueError(f"The database {database} already belongs to the lake at {location}.")
         self.spark.catalog.recoverPartitions(stored)
-        names = sorted({*TYPE_COLUMNS, *self.folder.partition_values("table_name")})
+        names = sorted({*TYPE_COLUMNS, *self.folder.partitions("table_name")})
 
         def create_views(target: str, condition: str) -> None:
             self._create_database(target)
             for name in names:
-                columns = (_TENANT if column == "tenant_id" else column for column in table_columns(name))
+                columns = (_TENANT if column == TENANT else column for column in table_columns(name))
                 self.spark.sql(
                     f"CREATE OR REPLACE VIEW `{target}`.`{sql_name(name)}` AS SELECT {', '.join(columns)} "
-                    f"FROM {stored} WHERE table_name = {_literal(name)} AND {self.real_rows} AND {condition}"
+                    f"FROM {stored} WHERE table_name = {_literal(name)} AND {condition}"
                 )
 
         targets = {database: "true"}
@@ -81,12 +130,63 @@ class Lake(Table):
             own_rows = f"tenant_id = {_literal(tenant)}" if tenant else "tenant_id IS NULL"
             targets[tenant_database(database, tenant)] = own_rows
         concurrently(self.spark, *(partial(create_views, *target) for target in targets.items()))
+        return database
+
+    def _add(self, rows: DataFrame, scope: DataFrame, name: str | None = None) -> None:
+        """Append to each last segment if the rows fit into it, else deal the batches into new ones."""
+        if name:
+            raise ValueError("The lake has no named loads; replace the batches instead.")
+        place, rows = self.partition_by, self._conform(rows)
+        arriving = rows.groupBy(*place).agg(F.count("*").alias("arriving"))
+        tenants = KeyBounds.of(rows.select(TENANT)).tenants if self.folder.exists() else []
+        segments = self._stored(tenants).groupBy(*place, F.col(self.PART).try_cast("int").alias("number")).count()
+        lasts = segments.groupBy(*place).agg(F.max(F.struct("number", "count")).alias("last"))
+        plan = arriving.join(lasts, place, "left").selectExpr(
+            *place,
+            f"coalesce(last.number + int(last.count + arriving > {self._segment_rows}), 0) AS first_segment",
+            f"ceil(arriving / {self._segment_rows}) AS segments",
+        )
+        segment = F.expr("string(first_segment + pmod(xxhash64(batch_id), segments))")
+        placed = join_lookup(rows, materialize(plan), place).withColumn(self.PART, segment)
+        self._save(self._by_folder(placed), "append")
+
+    def _swap(self, outgoing: DataFrame, staying: DataFrame, incoming: DataFrame, scope: DataFrame) -> None:
+        incoming = materialize(incoming)
+        self._rewrite(outgoing, union_all(staying, incoming.where(F.isnotnull(self.PART))))
+        newcomers = incoming.where(F.isnull(self.PART))
+        if not newcomers.isEmpty():
+            self._add(newcomers, scope)
+
+    def _save(self, rows: DataFrame, mode: str) -> None:
+        table = F.col("table_name")
+
+        def save_type(name: str) -> None:
+            own = rows.where(table == name).select(*table_columns(name), self.PART)
+            self._save_to(self.folder / f"table_name={name}", own, [TENANT, self.PART], mode)
+
+        def save_others() -> None:
+            others = rows.where(~table.isin(*TYPE_COLUMNS)).select(table, *table_columns(""), self.PART)
+            self._save_to(self.folder, others, self._folder_columns, mode)
+
+        concurrently(self.spark, save_others, *(partial(save_type, name) for name in TYPE_COLUMNS))
+
+    def _into_files(self, segments: DataFrame, rows: DataFrame) -> DataFrame:
+        """Deal each segment's rows evenly to as many different tasks as it should have files."""
+        planned = join_lookup(rows, segments.select(*self._folder_columns, "wanted_files"), self._folder_columns)
+        tasks = max(segments.agg(F.max("wanted_files")).first()[0], self.spark.sparkContext.defaultParallelism)
+        task = F.pmod(F.hash(*self._folder_columns) + F.pmod(F.xxhash64("line_id"), "wanted_files"), F.lit(tasks))
+        return planned.repartitionById(tasks, task.cast("int")).drop("wanted_files")
 
     def _create_database(self, name: str) -> None:
         location = (self.folder / "_databases").absolute()
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION {_literal(location)}")
 
 
+def all_rows(database: str) -> str:
+    """The SQL table of a registered lake that spans all types."""
+    return f"`{database}`.stored_rows"
+
+
 def tenant_database(database: str, tenant_id: str) -> str:
     """The name of a tenant's own SQL database."""
     return f"{database}_{sql_name(tenant_id)}"

@@ -11,53 +11,50 @@ publishing it, the next write publishes it again. A table takes one writer at a
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
-from functools import cached_property, reduce
-from operator import and_
+from collections.abc import Callable, Collection, Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from carelake.functions.frames import drop_matching, join_lookup, keep_matching, null_row, union_all
-from carelake.keys import BATCH
-from carelake.storage.folders import Folder, reads_less_than
+from carelake.functions.frames import KeyBounds, drop_matching, join_lookup, keep_matching, null_row, union_all
+from carelake.functions.variants import PARSER_LIMITS
+from carelake.keys import BATCH, TENANT
+from carelake.storage.folders import Folder
 from carelake.storage.scratch import materialize, scratch_scope
 
-LOAD = "load_id"
+Arrangement = Callable[[DataFrame], DataFrame]
 
 
 class Table:
     """A Parquet table with a declared schema. Key and partition columns are never null."""
 
+    # The column that names the lowest folders, which are the unit of a rewrite.
+    PART = "load_id"
+
     def __init__(self, folder: Folder, schema: str, key: Sequence[str], partition_by: Sequence[str] = ()):
         self.spark = folder.spark
         self.folder = folder
         self.ddl = schema
         self.key = list(key)
         self.partition_by = list(partition_by)
-        self._folder_columns = [*partition_by, LOAD]
+        self._folder_columns = [*partition_by, self.PART]
         self._row_key = [name for name in key if name not in partition_by]
 
     @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.ddl)
 
-    @property
-    def real_rows(self) -> str:
-        """The SQL condition that hides placeholders.
-
-        Spark overwrites only folders that it writes to, so a folder that loses all its rows gets one of nulls.
-        """
-        return f"{self._row_key[0]} IS NOT NULL"
-
     def read(self) -> DataFrame:
         """The stored rows; none if the table was never written."""
-        return self._stored().drop(LOAD)
+        return self._stored().drop(self.PART)
 
     def read_matching(self, scope: DataFrame) -> DataFrame:
         """The stored rows that equal some row of ``scope`` in its columns."""
-        return self._within(self._stored(), scope).drop(LOAD) if self.folder.exists() else self.read()
+        if not self.folder.exists():
+            return self.read()
+        return keep_matching(self._near(scope)[1], scope, scope.columns).drop(self.PART)
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Add rows without looking at the stored ones. Repeating a named load replaces its earlier attempt."""
@@ -70,7 +67,7 @@ class Table:
         with scratch_scope():
             if self.folder.exists():
                 rows = materialize(rows)
-                rows = drop_matching(rows, self.read_matching(rows.select(*self.key)), self.key)
+                rows = drop_matching(rows, self._near(rows.select(*self.key))[1], self.key)
             self._add(rows, rows)
 
     def replace(self, rows: DataFrame, scope: DataFrame | None = None) -> None:
@@ -112,23 +109,26 @@ class Table:
         """Finish any rewrite that was staged in full but not published."""
         for staged in (self.folder / "_staging").children():
             if (staged / "_READY").exists() and not (staged / "_PUBLISHED").exists():
-                self._publish(staged)
+                self._publish(staged, self._by_folder)
 
     def _exchange(self, scope: DataFrame, replacement: Callable[[DataFrame], DataFrame]) -> None:
         """Swap the stored rows within the scope for others, which take over their folders."""
-        stored = self._stored()
-        affected = self._in_folders_of(self._within(stored, scope))
+        stored, near = self._near(scope)
+        affected = self._in_folders_of(keep_matching(near, scope, scope.columns))
         if affected is None:
-            self._add(replacement(stored.drop(LOAD).limit(0)), scope)
+            self._add(replacement(stored.drop(self.PART).limit(0)), scope)
             return
         stored = stored.where(affected)
         outgoing = keep_matching(stored, scope, scope.columns)
         place = list(dict.fromkeys([*self.partition_by, *scope.columns]))
-        homes = outgoing.groupBy(*place).agg(F.max(LOAD).alias(LOAD))
-        incoming = join_lookup(self._conform(replacement(outgoing.drop(LOAD))), homes, place, "left")
-        load = self._open_load(scope)
-        incoming = incoming.withColumn(LOAD, F.coalesce(LOAD, _task_folder(load)))
-        self._rewrite(outgoing, union_all(drop_matching(stored, scope, scope.columns), incoming))
+        homes = outgoing.groupBy(*place).agg(F.max(self.PART).alias(self.PART))
+        incoming = join_lookup(self._conform(replacement(outgoing.drop(self.PART))), homes, place, "left")
+        self._swap(outgoing, drop_matching(stored, scope, scope.columns), incoming, scope)
+
+    def _swap(self, outgoing: DataFrame, staying: DataFrame, incoming: DataFrame, scope: DataFrame) -> None:
+        """Rewrite the folders of the outgoing rows. Incoming rows that take over no folder make a new load."""
+        new_folder = _task_folder(self._open_load(scope))
+        self._rewrite(outgoing, union_all(staying, incoming.withColumn(self.PART, F.coalesce(self.PART, new_folder))))
 
     def _in_folders_of(self, rows: DataFrame) -> Column | None:
         """A partition filter for the folders that hold these stored rows, or None if there are no rows.
@@ -142,54 +142,70 @@ class Table:
     def _add(self, rows: DataFrame, scope: DataFrame, name: str | None = None) -> None:
         mode = "overwrite" if self.folder.exists() else "append"
         load = self._open_load(scope, name)
-        balanced = _by_folder(self._conform(rows), self.partition_by)
-        self._save(balanced.withColumn(LOAD, F.lit(load) if name else _task_folder(load)), mode)
+        balanced = self._conform(rows).hint("rebalance", *self.partition_by)
+        self._save(balanced.withColumn(self.PART, F.lit(load) if name else _task_folder(load)), mode)
 
-    def _rewrite(self, outgoing: DataFrame, content: DataFrame) -> None:
+    def _rewrite(self, outgoing: DataFrame, content: DataFrame, arrange: Arrangement | None = None) -> None:
+        """Put new content into the folders of the outgoing rows, each of which is staged as one row without a key."""
         staged = (self.folder / "_staging").new_child("rewrite")
         union_all(content, outgoing.select(*self._folder_columns).distinct()).write.parquet(staged.path)
         staged.mark("_READY")
-        self._publish(staged)
+        self._publish(staged, arrange or self._by_folder)
         staged.remove()
 
-    def _publish(self, staged: Folder) -> None:
-        rows = self.spark.read.schema(f"{self.ddl}, {LOAD} string").parquet(staged.path)
-        folders = rows.groupBy(*self._folder_columns).agg(F.bool_or(F.expr(self.real_rows)).alias("filled"))
-        content = union_all(rows.where(self.real_rows), folders.where("NOT filled").drop("filled"))
-        self._save(_by_folder(content, self._folder_columns), "overwrite")
+    def _publish(self, staged: Folder, arrange: Arrangement) -> None:
+        """Spark overwrites only folders that it writes to, so an emptied one gets a file that readers pass over."""
+        rows = self.spark.read.schema(f"{self.ddl}, {self.PART} string").parquet(staged.path)
+        is_content = F.isnotnull(self._row_key[0])
+        self._save(arrange(rows.where(is_content)), "overwrite")
+        emptied = rows.groupBy(*self._folder_columns).agg(F.bool_or(is_content).alias("filled")).where("NOT filled")
+        writer = emptied.select(*self._folder_columns, F.lit("").alias("value")).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").option("mapreduce.output.basename", "_EMPTIED")
+        writer.partitionBy(*self._folder_columns).text(self.folder.path)
         staged.mark("_PUBLISHED")
 
+    def _by_folder(self, rows: DataFrame) -> DataFrame:
+        """Bring each folder's rows together, letting adaptive execution split the large folders and pack the small."""
+        return rows.hint("rebalance", *self._folder_columns)
+
     def _save(self, rows: DataFrame, mode: str) -> None:
-        writer = self._writer(rows.sortWithinPartitions(*self._folder_columns, *self._row_key))
-        writer.option("partitionOverwriteMode", "dynamic").partitionBy(*self._folder_columns)
-        writer.mode(mode).save(self.folder.path)
+        self._save_to(self.folder, rows, self._folder_columns, mode)
+
+    def _save_to(self, folder: Folder, rows: DataFrame, folder_columns: Sequence[str], mode: str) -> None:
+        writer = self._writer(rows.sortWithinPartitions(*folder_columns, *self._row_key))
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy(*folder_columns).mode(mode).save(folder.path)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).to(self.schema)
 
-    def _stored(self) -> DataFrame:
-        if not self.folder.exists():
-            return null_row(self.spark, self.schema).withColumn(LOAD, F.lit("")).limit(0)
-        rows = self._scan().where(self.real_rows).select(*self.schema.names, LOAD)
+    def _near(self, scope: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows in the folders of the scope's tenants, and those of them that a cheap filter cannot rule out."""
+        bounds = KeyBounds.of(scope)
+        stored = self._stored(bounds.tenants)
+        return stored, stored.where(bounds.condition & self._may_hold(scope))
+
+    def _may_hold(self, scope: DataFrame) -> Column:
+        return F.lit(True)
+
+    def _stored(self, tenants: Collection[str] | None = None, metadata: Sequence[str] = ()) -> DataFrame:
+        """The rows with their folder. If tenants are given and have folders, no others are even listed."""
+        folders = [self.folder] if self.folder.exists() else []
+        if tenants is not None and TENANT in self.partition_by:
+            for column in self.partition_by[: self.partition_by.index(TENANT) + 1]:
+                below = (pair for folder in folders for pair in folder.partitions(column).items())
+                folders = [folder for value, folder in below if column != TENANT or value in tenants]
+        if not folders:
+            return null_row(self.spark, self.schema).withColumn(self.PART, F.lit("")).limit(0)
+        reader = self.spark.read.schema(f"{self.ddl}, {self.PART} string").option("basePath", self.folder.path)
+        rows = self._scan(reader, [folder.path for folder in folders]).select(*self.schema.names, self.PART, *metadata)
         # An empty partition value is read back as null.
         return rows.fillna("", self.partition_by) if self.partition_by else rows
 
-    def _within(self, stored: DataFrame, scope: DataFrame) -> DataFrame:
-        return keep_matching(stored.where(self._prefilter(scope)), scope, scope.columns)
-
-    def _prefilter(self, scope: DataFrame) -> Column:
-        """A condition that all rows within the scope meet, and that lets the scan skip most others.
-
-        Files are sorted by key, so with the scope's range Parquet skips old loads wherever ids grow with time.
-        """
-        ranges = scope.agg(*(F.array(F.min(name), F.max(name)) for name in scope.columns)).first()
-        return reduce(and_, (F.col(name).between(*ends) for name, ends in zip(scope.columns, ranges)))
-
     def _open_load(self, scope: DataFrame, name: str | None = None) -> str:
         return name or uuid.uuid4().hex[:16]
 
-    def _scan(self) -> DataFrame:
-        return self.spark.read.schema(f"{self.ddl}, {LOAD} string").parquet(self.folder.path)
+    def _scan(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
+        return reader.parquet(*paths)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet")
@@ -211,12 +227,12 @@ class JsonTable(Table):
         self._index.append(scope.select(*BATCH).distinct(), load)
         return load
 
-    def _prefilter(self, scope: DataFrame) -> Column:
-        loads = keep_matching(self._index._stored(), scope, BATCH).select(LOAD).distinct().collect()
-        return F.substring_index(LOAD, ".", 1).isin([row[0] for row in loads])
+    def _may_hold(self, scope: DataFrame) -> Column:
+        loads = keep_matching(self._index._stored(), scope, BATCH).select(self.PART).distinct().collect()
+        return F.substring_index(self.PART, ".", 1).isin([row[0] for row in loads])
 
-    def _scan(self) -> DataFrame:
-        return self.spark.read.schema(f"{self.ddl}, {LOAD} string").json(self.folder.path)
+    def _scan(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
+        return reader.options(**PARSER_LIMITS).json(paths)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("json")
@@ -231,6 +247,7 @@ class Zone(JsonTable):
 
     SCHEMA = """tenant_id string, batch_id string, resource_type string, source string, origin string,
         record_no bigint, line_id bigint, body string"""
+    BEFORE_BODY = ',"body":'
 
     def __init__(self, folder: Folder):
         super().__init__(folder, self.SCHEMA, [*BATCH, "source"], ["tenant_id", "resource_type"])
@@ -239,20 +256,10 @@ class Zone(JsonTable):
         """Splice the body in as it is. In valid JSON a line break can only stand between tokens."""
         envelope = F.to_json(F.struct("batch_id", "source", "origin", "record_no", "line_id"))
         body = F.replace(F.replace("body", F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-        line = F.concat(F.left(envelope, F.length(envelope) - 1), F.lit(',"body":'), body, F.lit("}"))
+        line = F.concat(F.left(envelope, F.length(envelope) - 1), F.lit(self.BEFORE_BODY), body, F.lit("}"))
         return rows.select(*self._folder_columns, line).write.format("text")
 
 
-def _by_folder(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Bring each folder's rows together, letting adaptive execution split the large folders and pack the small.
-
-    It would pack all of a small input into one task, whose time then goes into creating files one by one.
-    """
-    if columns and reads_less_than(rows, size=16 << 20, files=200):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
-    return rows.hint("rebalance", *columns)
-
-
 def _task_folder(load: str) -> Column:
     """A folder name per task, so that a later change to a large load rewrites only a small part of it."""
     return F.concat(F.lit(f"{load}."), F.spark_partition_id().cast("string"))

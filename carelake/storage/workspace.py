@@ -78,6 +78,7 @@ class Workspace:
             """tenant_id string, resource_type string, resource_id string, line_id bigint, batch_id string,
             last_updated timestamp, body string, daily_versions array<struct<day:date,versions:bigint>>""",
             key=["tenant_id", "resource_type", "resource_id"],
+            partition_by=["tenant_id"],
         )
         self.unidentified_records = Table(
             root / "unidentified_records",
@@ -98,7 +99,7 @@ class Workspace:
             root / "review_queue",
             f"""{_BATCH}, priority string, queue_name string, sla_hours int, escalation_required boolean,
             item_count bigint, top_items string, revenue_at_risk double, enqueued_at timestamp,
-            deadline timestamp""",
+            deadline timestamp, task_id bigint""",
             key=BATCH,
             partition_by=["queue_name", "tenant_id"],
         )
@@ -129,11 +130,16 @@ class Workspace:
         self.runs = Table(
             root / "runs",
             f"""workflow_id string, {_BATCH}, outcome string, source_used string, record_count bigint,
-            composite_score double""",
+            composite_score double, uploaded_at timestamp""",
             key=["workflow_id"],
         )
 
         # Human review
+        self.ended_reviews = Table(
+            root / "ended_reviews",
+            f"task_id bigint, {_BATCH}, state string, decision_id bigint, escalation_level string",
+            key=["task_id"],
+        )
         self.approved_actions = Table(
             root / "approved_actions",
             f"""{_BATCH}, item_id string, decision_id bigint, action_type string, reviewer_id string,
@@ -156,7 +162,12 @@ class Workspace:
             root / "batch_statuses",
             f"{SCHEMAS['ingest_batches']}, old_status string, task_id bigint, decision_id bigint, "
             "decision_count bigint",
-            key=["workflow_id"],
+            key=BATCH,
+        )
+        self.verdicts = Table(
+            root / "verdicts",
+            "task_id bigint, decision_id bigint, decision string, reviewer_id string, received_at timestamp",
+            key=["task_id", "decision_id"],
         )
         self.task_statuses = Table(
             root / "task_statuses",
@@ -170,24 +181,19 @@ class Workspace:
         )
 
         # Audit
-        self.audit_events = Table(
-            root / "audit_events",
-            f"{SCHEMAS['audit_log']}, stage_no int, item_count bigint",
-            key=[*BATCH, "event_id"],
+        event = f"{SCHEMAS['audit_log']}, stage_no int, item_count bigint, month date"
+        self.audit_events, self.cold_audit = (
+            Table(root / name, event, key=["month", "event_id"], partition_by=["month"])
+            for name in ("audit_events", "cold_audit")
         )
         self.audit_archive = JsonTable(
             root / "audit_archive",
             f"""workflow_id string, {_BATCH}, archive_day date, event_count bigint,
             extraction_completed boolean, phi_accessed boolean, phi_classified boolean,
             quality_assessed boolean, normalization_completed boolean, analysis_completed boolean,
-            human_review_completed boolean, models string, audit_version string, retention_days int,
-            archive_year int""",
+            human_review_completed boolean, models string, audit_version string, retention_days int""",
             key=[*BATCH, "workflow_id"],
-            partition_by=["tenant_id", "archive_year"],
-        )
-        self.live_audit, self.cold_audit = (
-            Table(root / name, f"{SCHEMAS['audit_log']}, month date", key=["event_id"], partition_by=["month"])
-            for name in ("live_audit", "cold_audit")
+            partition_by=["tenant_id", "archive_day"],
         )
 
         # Streams
@@ -205,9 +211,6 @@ class Workspace:
             valid_codes bigint, id_count bigint, distinct_ids bigint""",
             key=BATCH,
         )
-        self.seen_ids = Table(
-            root / "seen_ids", f"{_BATCH}, resource_type string, resource_id string, increment bigint", key=BATCH
-        )
         self.live_quality = Table(
             root / "live_quality",
             f"""{_BATCH}, line_count bigint, malformed_count bigint, record_count bigint,
@@ -220,27 +223,33 @@ class Workspace:
             decision string, received_at timestamp""",
             key=["task_id"],
         )
-        self.review_outcomes = Table(
-            root / "review_outcomes",
-            f"""task_id bigint, {_BATCH}, priority string, outcome string, decision_id bigint,
-            settled_at timestamp, escalation_level string""",
-            key=["task_id"],
+        outcome = f"""task_id bigint, {_BATCH}, priority string, outcome string, decision_id bigint,
+            settled_at timestamp, escalation_level string"""
+        self.open_reviews, self.review_outcomes = (
+            Table(root / name, outcome, key=["task_id"]) for name in ("open_reviews", "review_outcomes")
         )
 
         # Retrieval and models
         self.chunks = Table(
             root / "chunks",
-            """note_id bigint, chunk_no int, first_word int, word_count int, chunk_text string, tenant_id string,
+            """note_id bigint, chunk_no int, first_word int, word_count int, passage string, tenant_id string,
             patient_id string, doc_type string, source_system string, resource_ref string, authored_at timestamp""",
             key=["tenant_id", "note_id"],
             partition_by=["tenant_id"],
         )
         self.chunk_terms = Table(
             root / "chunk_terms",
-            "tenant_id string, term string, note_id bigint, chunk_no int, weight double",
+            "tenant_id string, term string, note_id bigint, chunk_no int",
             key=["tenant_id", "term", "note_id"],
             partition_by=["tenant_id"],
         )
+        self.answers = Table(
+            root / "answers",
+            """question_id bigint, match_rank int, tenant_id string, note_id bigint, chunk_no int, score double,
+            low_confidence boolean, doc_type string, resource_ref string, passage string, citation string""",
+            key=["tenant_id", "question_id"],
+            partition_by=["tenant_id"],
+        )
         self.models = root / "models"
 
     @classmethod

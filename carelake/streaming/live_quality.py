@@ -6,43 +6,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from carelake.functions.workers import concurrently
+from carelake.functions import variants as V
+from carelake.functions.frames import union_all
 from carelake.keys import BATCH_TYPE
 from carelake.operators import quality_scores
 from carelake.operators.quality_checks import measure_lines
-from carelake.sources.ndjson import batches_of, parse_lines
+from carelake.sources.inputs import as_lines
+from carelake.sources.ndjson import batches_of, parse_lines, records
 from carelake.storage.scratch import materialize
 from carelake.storage.workspace import Workspace
 from carelake.streaming.increments import Pace, read_landing, run_increments
 
-_ID = [*BATCH_TYPE, "resource_id"]
-
 
 def follow_quality(landing: str, out: Workspace, pace: Pace = Pace()) -> StreamingQuery:
     """Upsert the score and gate outcome of each batch that gets new lines.
 
-    No line is parsed twice. An increment leaves its tallies, which add up, and the ids that it saw first, which
-    make later ones duplicates.
+    An increment leaves its tallies, which add up. The ids seen so far are the stream's keyed state, which passes each
+    on only the first time, so the work of an increment does not grow with the lines before it.
     """
 
-    def rescore(measured: DataFrame, number: int) -> None:
-        batches, load = batches_of(measured), f"increment-{number}"
-        earlier = out.seen_ids.read_matching(batches).where(F.col("increment") < number)
-        new_ids = materialize(measured.select(*_ID).dropna().distinct().join(earlier, _ID, "left_anti"))
-        tallies = (
-            measured.groupBy(*BATCH_TYPE)
-            .agg(*quality_scores.additive_tallies())
-            .join(new_ids.groupBy(*BATCH_TYPE).agg(F.count("*").alias("distinct_ids")), BATCH_TYPE, "left")
-            .fillna({"distinct_ids": 0})
-        )
-        concurrently(
-            out.spark,
-            lambda: out.seen_ids.append(new_ids.withColumn("increment", F.lit(number)), load),
-            lambda: out.quality_tallies.append(tallies, load),
-        )
+    def tally(rows: DataFrame) -> DataFrame:
+        rows = materialize(rows, out.spark)
+        new_ids = rows.groupBy(*BATCH_TYPE).agg(F.count("new_id").alias("distinct_ids"))
+        measured = measure_lines(parse_lines(rows.where("new_id IS NULL")))
+        return measured.groupBy(*BATCH_TYPE).agg(*quality_scores.additive_tallies()).join(new_ids, BATCH_TYPE)
+
+    def rescore(tallies: DataFrame, number: int) -> None:
+        batches = batches_of(tallies)
+        out.quality_tallies.append(tallies, f"increment-{number}")
         sums = (F.sum(name).alias(name) for name in tallies.columns if name not in BATCH_TYPE)
         totals = out.quality_tallies.read_matching(batches).groupBy(*BATCH_TYPE).agg(*sums)
         out.live_quality.replace(quality_scores.gate(quality_scores.type_scores(totals)), batches)
 
-    parsed = parse_lines(read_landing(out.spark, landing, "resource_lines", pace))
-    return run_increments(parsed, "live_quality", out, pace, prepare=measure_lines, store=rescore)
+    lines = as_lines(read_landing(out.spark, landing, "resource_lines", pace))
+    new_ids = records(lines).select(*BATCH_TYPE, V.record_id().alias("new_id")).dropna().dropDuplicates()
+    return run_increments(union_all(lines, new_ids), "live_quality", out, pace, prepare=tally, store=rescore)

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from carelake.functions.frames import drop_matching, union_all
-from carelake.functions.times import now
+from carelake.functions.frames import union_all
+from carelake.functions.times import instant, now
 from carelake.operators.review import close_out
 from carelake.storage.workspace import Workspace
 from carelake.streaming.increments import Pace, read_landing, run_increments
 
+_END_OF_TIME = datetime(9999, 12, 31, tzinfo=UTC)
+
 
 def watch_reviews(
     task_landing: str, decision_landing: str, out: Workspace, pace: Pace = Pace(), clock: Callable[[], datetime] = now
@@ -22,44 +24,52 @@ def watch_reviews(
     """Keep one row per settled task in ``review_outcomes``.
 
     Arrivals are kept in an inbox table rather than in a watermarked join, since a decision may come before its task
-    or days late. A task is DECIDED as soon as both are there. Overdue tasks are ESCALATED only once the backlog is
-    worked off, so that a decision still waiting to be read does not cause a false alarm.
-    """
-    spark, inbox, outcomes = out.spark, out.review_inbox, out.review_outcomes
+    or days late. How each task will end unless more arrives is noted in ``open_reviews``, which is all that an
+    increment without arrivals reads.
 
-    def settle_open_tasks() -> None:
-        outcomes.insert_new(_settled(drop_matching(inbox.read(), outcomes.read(), ["task_id"]), clock()))
+    A deadline has passed once the decision feed is read beyond it. A stream that works off a backlog thus keeps
+    escalating as it goes, but raises no alarm for a decision that it has yet to read. One that is delivered out of
+    order still corrects its task.
+    """
+    spark, inbox = out.spark, out.review_inbox
 
     def take(increment: DataFrame, number: int) -> None:
-        files = increment.agg(*(F.count_distinct(name) for name in ("task_file", "decision_file"))).first()
-        if any(files):
-            arrivals = increment.where("task_id IS NOT NULL")
+        arrivals = increment.where("task_id IS NOT NULL")
+        count, read_up_to = arrivals.agg(F.count("*"), F.unix_micros(F.max("received_at"))).first()
+        if count:
             inbox.append(arrivals, f"increment-{number}")
-            concerned = inbox.read_matching(arrivals.select("task_id").distinct())
-            outcomes.replace(_settled(concerned, clock()).where("outcome = 'DECIDED'"))
-        caught_up = max(files) < pace.files_per_increment
-        if pace.interval and caught_up:
-            settle_open_tasks()
+            out.open_reviews.replace(_prospects(inbox.read_matching(arrivals.select("task_id").distinct())))
+        _settle(out, clock(), F.timestamp_micros(F.lit(read_up_to).cast("bigint")))
 
-    tasks = read_landing(spark, task_landing, "review_tasks", pace)
-    decisions = read_landing(spark, decision_landing, "review_decisions", pace)
-    file = F.col("_metadata.file_path")
-    streams = [tasks.withColumn("task_file", file), decisions.withColumn("decision_file", file)]
+    streams = [
+        read_landing(spark, task_landing, "review_tasks", pace),
+        read_landing(spark, decision_landing, "review_decisions", pace),
+    ]
     if pace.interval:
         # A tick makes an increment even when nothing arrives, which is just when deadlines pass unnoticed.
         streams.append(spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load())
-    arrivals = union_all(*streams).select(*inbox.schema.names, "task_file", "decision_file")
-    query = run_increments(arrivals, "review_deadlines", out, pace, store=take)
+    query = run_increments(union_all(*streams).select(*inbox.schema.names), "review_deadlines", out, pace, store=take)
     if not pace.interval:
-        settle_open_tasks()
+        _settle(out, clock(), instant(_END_OF_TIME))
     return query
 
 
-def _settled(arrivals: DataFrame, as_of: datetime) -> DataFrame:
-    closeouts = close_out(arrivals.where("decision_id IS NULL"), arrivals.where("decision_id IS NOT NULL"), as_of)
-    return closeouts.where("state != 'WAITING'").withColumns(
+def _prospects(arrivals: DataFrame) -> DataFrame:
+    tasks, decisions = arrivals.where("decision_id IS NULL"), arrivals.where("decision_id IS NOT NULL")
+    return close_out(tasks, decisions, _END_OF_TIME).withColumns(
         {
             "outcome": F.when(F.isnull("decision_id"), "ESCALATED").otherwise("DECIDED"),
             "settled_at": F.coalesce("decided_at", "deadline"),
         }
     )
+
+
+def _settle(out: Workspace, as_of: datetime, read_up_to: Column) -> None:
+    """Move the open tasks whose time has come to the outcomes. ``read_up_to`` is null if no decision was waiting."""
+    moment, present = F.col("settled_at"), instant(as_of)
+    due = (moment <= present) & (F.isnotnull("decision_id") | (moment < F.least(present, read_up_to)))
+    out.open_reviews.recover()
+    settled = out.open_reviews.read().where(due)
+    if not settled.isEmpty():
+        out.review_outcomes.replace(settled)
+        out.open_reviews.delete(due)

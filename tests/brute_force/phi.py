@@ -2,9 +2,27 @@ from __future__ import annotations
 
 import re
 
-from carelake.operators.phi import PATTERNS, PHI_KEYS, SAFE_KEYS
 from tests.brute_force.values import batch, batch_type, grouped
 
+# The identifier shapes and the protected and safe keys, stated here again so that a change to the library's shows.
+PATTERNS = {
+    "ssn": r"\b\d{3}-\d{2}-\d{4}\b",
+    "phone": r"\b(\+1[-.\s]?)?\(?\d{3}\)?[-.\s]\d{3}[-.\s]\d{4}\b",
+    "email": r"\b[A-Za-z0-9._%+\-]+@[A-Za-z0-9.\-]+\.[A-Za-z]{2,}\b",
+    "ip_address": r"\b(?:\d{1,3}\.){3}\d{1,3}\b",
+    "url": r"https?://[^\s]+",
+    "date_full": r"\b\d{1,2}/\d{1,2}/\d{4}\b|\b\d{4}-\d{2}-\d{2}\b",
+    "zip_extended": r"\b\d{5}-\d{4}\b",
+    "mrn_pattern": r"\b(MRN|mrn|PatientID)[\s:#]*[\w\-]+\b",
+    "npi": r"\b\d{10}\b",
+    "account_num": r"(?i)\bAcct[#:\s]*[\w\-]{6,}\b",
+}
+PHI_KEYS = """name telecom address birthDate identifier contact photo generalPractitioner managingOrganization link
+    text.div""".split()
+SAFE_KEYS = """resourceType id meta status class type code category severity clinicalStatus verificationStatus
+    onsetDateTime recordedDate effectiveDateTime issued valueQuantity valueCodeableConcept interpretation bodySite
+    method device""".split()
+
 LABELS = {key.lower(): label for label, keys in (("PHI", PHI_KEYS), ("SAFE", SAFE_KEYS)) for key in keys}
 
 

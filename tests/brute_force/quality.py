@@ -5,9 +5,39 @@ from collections import Counter
 from fractions import Fraction
 from statistics import mean
 
-from carelake.operators.quality_checks import REQUIRED_FIELDS, STATUS_VALUES, USCDI_FIELDS
 from tests.brute_force.values import batch, batch_type, filled, grouped, half_up, id_of, iso_time, items, text
 
+
+def listed(**words: str) -> dict[str, list[str]]:
+    return {resource_type: names.split() for resource_type, names in words.items()}
+
+
+# The required fields, USCDI elements and status values, stated here again so that a change to the library's shows.
+REQUIRED_FIELDS = listed(
+    Patient="id name birthDate gender",
+    Encounter="id status class subject",
+    Claim="id status type use patient created provider priority insurance",
+    Condition="id clinicalStatus code subject",
+    Procedure="id status code subject",
+    Observation="id status code subject",
+    Coverage="id status beneficiary payor",
+    Organization="id name",
+    Practitioner="id name",
+)
+USCDI_FIELDS = listed(
+    Patient="birthDate gender name address telecom identifier",
+    Encounter="type period reasonCode",
+    Condition="code onsetDateTime clinicalStatus verificationStatus",
+    Procedure="code performedDateTime",
+    Observation="code effectiveDateTime valueQuantity",
+)
+STATUS_VALUES = listed(
+    Encounter="planned arrived triaged in-progress onleave finished cancelled entered-in-error unknown",
+    Claim="active cancelled draft entered-in-error",
+    Condition="active recurrence relapse inactive remission resolved",
+    Procedure="preparation in-progress not-done on-hold stopped completed entered-in-error unknown",
+    Observation="registered preliminary final amended corrected cancelled entered-in-error unknown",
+)
 CODED = ("Condition", "Procedure", "Observation")
 
 

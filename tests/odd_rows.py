@@ -397,6 +397,18 @@ def audit_log(sample, chance):
     ]
 
 
+def terminology(sample, chance):
+    entries = [
+        ("W7", "FAMILY_NAME"), (" w19  W20 ", "given_name "), ("w3", "DIAGNOSIS"), (None, "DIAGNOSIS"), (" ", None)
+    ]
+    return [{"term": term, "category": category} for term, category in entries]
+
+
+def note_questions(sample, chance):
+    texts = [None, "", "?!", "w0", "W0 w0", "w99 w100 w179", "unheard w180", "é1234567890", "١٢٣٤٥٦٧٨٩٠ w7"]
+    return [*({"text": text} for text in texts), {"text": "w0", "tenant_id": "T1"}]
+
+
 def write_with_odd_rows(sample_dir: Path, folder: Path) -> None:
     """Write each sample table to the folder with the rows of the function of its name added."""
     for name in SCHEMAS:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import gzip
+import random
 
 import pytest
 
 from carelake.keys import BATCH_TYPE
 from carelake.plans.extraction import check_lines
-from carelake.sources import flat_files, ndjson
+from carelake.sources import flat_files, flat_folders, ndjson
 from tests.odd_rows import ODD_TENANTS
 from tests.support import lines, rows_of, table
 
@@ -55,7 +56,7 @@ def test_exported_folder_reads_back(spark, tmp_path):
         spark, [{"tenant_id": tenant, "resource_type": "A.b", "body": {"id": tenant}} for tenant in ODD_TENANTS]
     )
     ndjson.export_folder(exported, str(tmp_path / "export"))
-    found = ndjson.read_folder(spark, str(tmp_path / "export"), numbered=False)
+    found = ndjson.read_folder(spark, str(tmp_path / "export"))
     assert rows_of(found, *BATCH_TYPE, "body") == rows_of(exported, *BATCH_TYPE, "body")
 
 
@@ -68,9 +69,7 @@ def test_flat_files_are_read_by_their_own_header_or_layout(spark, tmp_path):
         {"batch_id": "piped", "file_format": "pipe"},
         {"batch_id": "fixed", "file_format": "fixed", "column_mapping": layout},
     ]
-    uploads = flat_files.with_settings(
-        flat_files.read_folder(spark, str(tmp_path)), table(spark, "ingest_batches", settings)
-    )
+    uploads = flat_folders.read_folder(spark, str(tmp_path), table(spark, "ingest_batches", settings))
     assert rows_of(flat_files.delimited_cells(uploads), "column_name", "cell") == [
         ("a", "4"),
         ("a", "x\ny"),
@@ -82,4 +81,39 @@ def test_flat_files_are_read_by_their_own_header_or_layout(spark, tmp_path):
 
 def test_upload_folder_without_files_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        flat_files.read_folder(spark, str(tmp_path))
+        flat_folders.read_folder(spark, str(tmp_path), table(spark, "ingest_batches", []))
+
+
+def test_a_file_that_is_read_in_splits_gives_the_rows_of_the_whole(spark, tmp_path):
+    chance = random.Random(0)
+    cells = ["plain", "", '5"', '"a,b"', '"one\ntwo"', '"\n\n"",""\r\n"', '""', '"x\n,"', '"' + "long\n" * 400 + '"']
+    breaks = ["\n", "\r\n", "\n\n"]
+    rows = [",".join(chance.choices(cells, [200] * 8 + [1], k=3)) + chance.choice(breaks) for _ in range(2500)]
+    contents = {"b1": '\n"a\n1",b,c\n' + "".join(rows) + "last", "fixed": "".join(rows)}
+    for name, content in contents.items():
+        write(tmp_path / "t1" / name / "file", content.encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    fixed = {"batch_id": "fixed", "file_format": "fixed", "column_mapping": [{"start": 1, "width": 99}]}
+    batches = table(session, "ingest_batches", [{}, fixed])
+    files = table(session, "flat_files", [{"batch_id": name, "content": content} for name, content in contents.items()])
+
+    parts, whole = flat_folders.read_folder(session, str(tmp_path), batches), flat_files.with_settings(files, batches)
+    assert rows_of(parts.where("batch_id = 'b1'"), "rows_before") == [(None,), (0,), (1000,), (2000,)]
+    for read in (flat_files.delimited_cells, flat_files.fixed_width_cells, flat_files.check_headers):
+        assert rows_of(read(parts).drop("file_id")) == rows_of(read(whole).drop("file_id"))
+
+
+def test_byte_order_marks_count_the_same_in_files_and_tables(spark, tmp_path, out):
+    bodies = ["\ufeff{}", "\ufeff{}", "\ufeff"]
+    write(tmp_path / "in" / "t1" / "b1" / "Patient.ndjson", "\n".join(bodies).encode())
+    for found in (ndjson.read_folder(spark, str(tmp_path / "in")), lines(spark, [{"body": body} for body in bodies])):
+        assert rows_of(check_lines(found, out)) == [("t1", "Patient", 2, 0, 0)]
+
+
+def test_the_raw_zone_reads_back_as_lines(spark, out):
+    odd = {"resource_type": "A.b", "file_name": 'x,"body":', "body": '{"a": 1,"body": {"é": "}"}}'}
+    landed = lines(spark, [{"tenant_id": tenant, "batch_id": tenant, **odd} for tenant in ODD_TENANTS])
+    out.raw.replace(landed)
+    columns = [*BATCH_TYPE, "source", "origin", "body"]
+    assert rows_of(ndjson.read_folder(spark, out.raw.folder.path), *columns) == rows_of(landed, *columns)

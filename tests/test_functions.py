@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import json
 import random
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from carelake.functions import variants as V
-from carelake.functions.nesting import nest
+from carelake.functions.nesting import layout, nest
 from carelake.functions.numbers import parse_decimal, round_money, round_ratio
 from carelake.functions.times import parse_iso
 from carelake.operators import phi
+from carelake.operators.normalize import normalize
 from carelake.sources.ndjson import records
 from tests.brute_force.phi import paths
 from tests.brute_force.values import decimal_number, iso_time, json_object
-from tests.support import assert_same_rows, frame, lines, rows_of
+from tests.support import CLOCK, assert_same_rows, frame, lines, rows_of
 
 
 def corrupted(originals: list[str], alphabet: str, count: int = 4000) -> list[tuple[int, str]]:
@@ -74,8 +77,23 @@ def test_ties_round_up_although_doubles_fall_short(spark):
     assert rows_of(ties) == [(0.501, 1.01, 0.25)]
 
 
-def test_clashing_paths_still_give_valid_json(spark):
-    values = {"a": 1, "a.5.b": 2, "a.1": 3, "c.0": 4, "c.x": 5}
-    assignments = json.dumps([{"path": path, "value": value} for path, value in values.items()])
-    nested = spark.range(1).select(nest(F.lit("{}"), F.lit(assignments)))
-    assert_same_rows(nested, [({"a": [3, {"b": 2}], "c": {"0": 4, "x": 5}},)])
+@pytest.mark.parametrize(
+    ("values", "expected"),
+    [
+        ([("a", 1), ("a.5.b", 2), ("a.1", 3), ("c.0", 4), ("c.x", 5)], {"a": [3, {"b": 2}], "c": {"0": 4, "x": 5}}),
+        ([("a.10.0", 1), ("a.9.1", 2), ("a.9.0", None), ("a.09.1", 3), ("7", 4)], {"a": [[3], [1]], "7": 4}),
+        ([('q"\\..é', 1), ("x", 2), ("x", None), ("x.y", None), (None, 3)], {'q"\\': {"": {"é": 1}}, "x": 2}),
+        ([("a.b", None)], {}),
+    ],
+)
+def test_any_paths_give_valid_json(spark, values, expected):
+    row = [path for path, _ in values], [value and json.dumps(value) for _, value in values]
+    given = frame(spark, "paths array<string>, texts array<string>", [row])
+    assert_same_rows(given.select(nest(layout(F.col("paths")), F.col("texts"))), [(expected,)])
+
+
+def test_numbers_beyond_double_and_decimal_survive_normalization(spark):
+    numbers = ["1e999", "-1E-400", "1234567890" * 5, "0." + "3" * 60, "1.2345678901234567890123e5", "1.5"]
+    body = f'{{"name": 1e999, "text": "\\": 1e999,", "ok": true, "values": [{", ".join(numbers)}]}}'
+    stored = json.loads(normalize(records(lines(spark, [{"body": body}])), CLOCK).first().body, parse_float=Decimal)
+    assert stored.items() >= {**json.loads(body, parse_float=Decimal), "extension": []}.items()

@@ -11,6 +11,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from carelake.operators.audit_events import intake_totals
 from carelake.operators.claims import STRICT_RULE
 from carelake.operators.dashboard import latest_metrics
 from carelake.operators.findings import queue_messages
@@ -22,8 +23,9 @@ from carelake.sources.ndjson import batches_of
 from carelake.storage.lake import tenant_database
 from carelake.storage.workspace import Workspace
 from tests.brute_force import streams
+from tests.expected import QUERIES
 from tests.odd_rows import ODD_TENANTS
-from tests.support import CLOCK, assert_same_rows, claim, lines, rows_of, snapshot, table
+from tests.support import CLOCK, assert_same_rows, claim, lines, rows_of, snapshot, table, write_tables
 
 DAY = timedelta(days=1)
 
@@ -39,7 +41,7 @@ def test_a_channel_replaces_only_what_it_stored_for_its_batches(spark, out):
         lines(spark, [{"source": "hl7", "body": {}}, {"batch_id": "b2", "body": {}}, {"body": {"id": "old"}}])
     )
     fetches = [{"url": "a", "body": {"entry": [{"resource": {"id": "new"}}]}}, {"url": "b", "http_status": 503}]
-    extraction.extract_fhir_pages(table(spark, "bundle_pages", fetches), out)
+    extraction.extract_fhir_pages(table(spark, "bundle_pages", fetches), out, CLOCK)
     stored = rows_of(out.raw.read(), "batch_id", "source", "body")
     assert stored == [("b1", "fhir", '{"id":"new"}'), ("b1", "hl7", "{}"), ("b2", "fhir", "{}")]
     assert rows_of(out.failed_pages.read(), "url", "last_http_status") == [("b", 503)]
@@ -218,7 +220,7 @@ def test_items_left_by_a_partial_approval_are_logged_only_on_request(spark, out)
         assert rows_of(out.feedback.read(), "item_id") == logged
 
 
-def test_archive_keeps_one_record_when_a_run_moves_to_another_year(spark, out):
+def test_archive_keeps_one_record_when_a_run_moves_to_another_day(spark, out):
     runs = table(spark, "ingest_batches", [{"uploaded_at": CLOCK - 400 * DAY}])
     for events in ([], [{"event_type": "QUALITY_SCORED"}]):
         compliance.archive_runs(runs, table(spark, "audit_log", events), out)
@@ -238,3 +240,56 @@ def test_events_age_through_the_stores(spark, out):
     assert sweep(0) == [(1, 1, 0)] and snapshot(out) == first
     assert sweep(11) == [(0, 1, 1)]
     assert rows_of(out.cold_audit.read(), "event_id") == [(1,)]
+
+
+def test_a_new_run_logs_its_own_access_and_a_restart_none(spark, out):
+    landed = lines(spark, [{"body": {}}])
+    for clock, events in ((CLOCK, 2), (CLOCK, 2), (CLOCK + 30 * DAY, 4)):
+        screening.classify_phi(landed, batches_of(landed), out, clock)
+        assert out.audit_events.read().count() == events
+
+
+def test_transport_framing_is_stripped_only_on_request(spark, out):
+    framed = table(spark, "hl7_messages", [{"body": "\x0bMSH|^~\\&|||||||ADT^A01\r\x1c\r"}])
+    for strip_framing, counts in ((False, (0, 1)), (True, (1, 0))):
+        report = extraction.extract_hl7_feed(framed, out, CLOCK, strip_framing)
+        assert rows_of(report, "encounters", "parse_errors") == [counts]
+    assert rows_of(intake_totals(out.audit_events.read()), "record_count", "problem_count") == [(0, 1), (1, 0)]
+
+
+def test_the_queue_follows_a_batch_from_route_to_route(spark, out):
+    def rerun(days_later, *codes):
+        landed = lines(spark, [claim(*codes)])
+        analysis.analyze_and_route(landed, batches_of(landed), out, CLOCK + days_later * DAY, STRICT_RULE)
+        return rows_of(out.review_queue.read(), "queue_name", "deadline"), out.dashboard.read().count()
+
+    assert rerun(0, "99214") == rerun(1, "99214") == ([("standard", CLOCK + DAY)], 0)
+    assert rerun(2, "99214", *["11111"] * 3) == ([("critical", CLOCK + 2 * DAY + timedelta(hours=4))], 0)
+    assert rerun(3, "11111") == ([], 1)
+
+
+def test_statuses_do_not_depend_on_how_the_rows_are_divided_among_calls(spark, out):
+    newer = {"decision_id": 1, "task_id": 1, "decision": "APPROVED"}
+    older = {"decision_id": 2, "task_id": 1, "decision": "REJECTED", "received_at": CLOCK - DAY}
+    for increment in (([{}], [], [newer]), ([], [{}], []), ([], [], [older])):
+        names = ("ingest_batches", "review_tasks", "review_decisions")
+        reviews.merge_statuses(*(table(spark, name, rows) for name, rows in zip(names, increment)), out)
+    assert rows_of(out.batch_statuses.read(), "old_status", "status", "decision_count") == [
+        ("UPLOADED", "PUBLISHED", 2)
+    ]
+    assert rows_of(out.task_statuses.read(), "status") == [("APPROVED",)] and out.audit_events.read().count() == 2
+
+
+def test_only_the_current_row_of_a_batch_counts(spark, tmp_path):
+    uploads = [
+        {"file_format": "tab", "status": "REJECTED"},
+        {"file_format": "pipe"},
+        {"file_format": "fixed", "uploaded_at": CLOCK - DAY},
+        {"batch_id": "done", "uploaded_at": CLOCK - DAY},
+        {"batch_id": "done", "status": "COMPLETE"},
+    ]
+    folder = write_tables(tmp_path, ingest_batches=uploads, flat_files=[{"content": "a|b\n1|2"}])
+    assert rows_of(QUERIES["tenant_gate"](spark, folder), "batch_id") == [("b1",), ("done",)]
+    assert rows_of(QUERIES["extraction_fallback"](spark, folder), "batch_id", "source_used") == [("b1", "FLAT_FILE")]
+    assert rows_of(QUERIES["delimited_read"](spark, folder), "cell") == [("1",), ("2",)]
+    assert rows_of(QUERIES["review_status_merge"](spark, folder), "old_status") == [("COMPLETE",), ("UPLOADED",)]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from carelake.models import denial_risk, diagnosis_codes, emergency_risk
 from carelake.operators import claims
 from carelake.operators.narratives import LanguageModel, assessments
-from carelake.queries import learning
+from carelake.queries import analyses, learning
 from carelake.queries.learning import QUARTER_START
 from carelake.sources.inputs import read_lines, read_table
 from carelake.sources.ndjson import records
@@ -102,6 +102,7 @@ def test_every_note_gets_as_many_suggestions_as_training_allows(spark):
 def test_an_encounter_without_reason_gets_the_diagnosis_of_its_own_notes(spark, tmp_path):
     coded = [{"body": "wheeze " * 50, "diagnosis_code": "J45"}, {"body": "thirst " * 50, "diagnosis_code": "E11"}]
     linked = [("t1", "e1", "thirst"), ("t1", "e1", "wheeze wheeze"), ("t2", "e2", "thirst"), ("t1", "e3", "thirst")]
+    linked += [("t1", "e2", "Parking validated."), ("t1", "e2", "Denies wheeze.")]
     notes = [
         {"tenant_id": tenant, "resource_ref": f"Encounter/{visit}", "body": body} for tenant, visit, body in linked
     ]
@@ -134,3 +135,10 @@ def test_narratives_state_the_tenants_own_evidence(spark):
     echo = LanguageModel("echo", lambda prompts: [f"Answer to: {prompt}" for prompt in prompts])
     written = assessments(scored, history, echo).select("line_id", "written_by", "narrative")
     assert_same_rows(written, [(1, "echo", {"Answer to", *evidence}), (2, "echo", {"Answer to"})])
+
+
+def test_every_claim_gets_a_narrative_that_names_its_writer(spark, odd_tables):
+    written = rows_of(analyses.claim_narrative_review(spark, odd_tables.folder), "line_id", "written_by", "narrative")
+    assert [row[:2] for row in written if row[2]] == [
+        (line.line_id, "template") for line in odd_tables.records("Claim")
+    ]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
@@ -11,8 +12,16 @@ from pyspark.sql import functions as F
 from carelake.algorithms import graphs
 from carelake.algorithms.ranking import number_rows
 from carelake.functions.frames import join_lookup
+from carelake.functions.variants import MAX_DEPTH
+from carelake.operators import phi
+from carelake.operators.intake import Channels
+from carelake.plans import lake_load
+from carelake.sources import column_mapping
+from carelake.sources.inputs import read_batches
+from carelake.sources.ndjson import records
+from carelake.storage.scratch import materialize
 from tests.expected import QUERIES
-from tests.support import frame, rows_of, write_tables
+from tests.support import CLOCK, frame, lines, rows_of, table, write_tables
 
 
 @pytest.fixture
@@ -85,6 +94,33 @@ def test_type_filters_reach_the_scan(spark, odd_tables, plan_of):
     assert "EqualTo(resource_type,Claim)" in plan_of(QUERIES["claim_denial_risk"](spark, odd_tables.folder))
 
 
+def test_flat_files_are_nested_in_the_jvm(spark, odd_tables, plan_of):
+    assert "Python" not in plan_of(column_mapping.extract(Channels.read(spark, odd_tables.folder).uploads, CLOCK))
+
+
+def test_waiting_batches_prune_the_scans_of_their_input(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", ingest_batches=[{}])
+    landed = table(spark, "resource_lines", [{"tenant_id": tenant} for tenant in ("t1", "t2")])
+    landed.write.mode("overwrite").partitionBy("tenant_id").parquet(f"{folder}/resource_lines.parquet")
+    # This file is made unreadable for the test, so that any scan of the other tenant fails.
+    Path(folder, "resource_lines.parquet", "tenant_id=t2", "damaged.parquet").write_text("no Parquet")
+    assert rows_of(Channels.read(spark, folder).of_batches(read_batches(spark, folder)).lines, "line_id") == [(1,)]
+
+
+def test_huge_and_deep_records_are_classified_and_stored(spark, out):
+    def nested(depth):
+        return '{"k":' * depth + '"123-45-6789"' + "}" * depth
+
+    # The identifier is made up for the test.
+    bodies = ['{"photo":"' + "A" * 21_000_000 + '"}', nested(1100), nested(MAX_DEPTH + 1), nested(5)[:-1]]
+    landed = materialize(lines(spark, [{"body": body} for body in bodies]))
+    assert rows_of(phi.record_paths(records(landed)), "line_id", "label") == [(1, "PHI"), (2, "PHI")]
+    stored = rows_of(lake_load.write_processed(landed, out, CLOCK), "line_id", "body")
+    assert [number for number, body in stored if bodies[number - 1][1:-1] in body] == [1, 2]
+    reasons = rows_of(out.quarantine.read(), "line_id", "reject_reason")
+    assert reasons == [(3, "too deep or too large to parse"), (4, "not a JSON object")]
+
+
 def test_large_single_inputs_are_processed_whole(spark, tmp_path):
     # The identifiers are made up for the test.
     folder = write_tables(

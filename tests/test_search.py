@@ -1,19 +1,18 @@
-"""Nearest neighbours, clusters, the note index and entity extraction. The notes here are made up."""
+"""Nearest neighbours and clusters."""
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from carelake.algorithms import matrices
 from carelake.algorithms.clustering import cluster_within
 from carelake.algorithms.nearest import approximate_matches, exact_matches
-from carelake.operators import entities, notes
-from carelake.plans.note_index import index_notes, search_index
 from carelake.queries import retrieval
-from carelake.queries.retrieval_sql import NOTE_CHUNKS, SIMILAR_DENIALS
-from tests.brute_force.phi import phi_text_scan
+from carelake.queries.retrieval_sql import SIMILAR_DENIALS
 from tests.brute_force.values import grouped
-from tests.support import assert_same_rows, frame, rows_of, run_sql, table
+from tests.support import assert_same_rows, frame, rows_of, run_sql
 
 VECTORS = "tenant_id string, id bigint, vector array<double>"
 
@@ -56,10 +55,24 @@ def test_approximate_search_finds_most_true_neighbours_of_a_large_tenant(spark):
     assert sum(similarity[query, match] >= fifth[query] for query, match, _ in found[:1000]) >= 950
 
 
-def test_approximate_search_is_exact_for_small_tenants(spark, odd_tables):
-    assert_same_rows(
-        retrieval.similar_denials_approx(spark, odd_tables.folder), run_sql(odd_tables.folder, SIMILAR_DENIALS)
+def test_the_approximate_query_finds_nine_in_ten_precedents(spark, samples):
+    folder = str(samples / "sf0.1")
+    exact = grouped(run_sql(folder, SIMILAR_DENIALS), lambda match: match[0])
+    found = rows_of(retrieval.similar_denials_approx(spark, folder), "claim_key", "similarity")
+    hits = sum(similarity >= min(match[4] for match in exact[claim]) - 1e-9 for claim, similarity in found)
+    assert {claim for claim, _ in found} == set(exact) and hits >= 0.9 * sum(map(len, exact.values()))
+
+
+def test_many_small_tiles_are_searched_in_one_step_and_none_is_cut(monkeypatch):
+    calls, best_matches = [], matrices.best_matches
+    monkeypatch.setattr(matrices, "best_matches", lambda *arguments: calls.append(1) or best_matches(*arguments))
+    ids = np.arange(900)
+    rows = pa.table(
+        {"tile": (ids // 3).astype(str), "is_query": ids % 3 == 0, "id": ids, "vector": list(blobs(900, 1))}
     )
+    found = pa.Table.from_batches(matrices.search_tiles(iter(rows.to_batches(200)), 5)).to_pydict()
+    assert sorted(zip(found["query_id"], found["match_id"])) == [(n - n % 3, n) for n in range(900) if n % 3]
+    assert len(calls) <= 6
 
 
 def cluster_quality(points: np.ndarray, assigned: list[tuple]) -> np.ndarray:
@@ -72,10 +85,10 @@ def cluster_quality(points: np.ndarray, assigned: list[tuple]) -> np.ndarray:
     return np.array([nearest, np.sum(distances**2), np.sum((points - points.mean(axis=0)) ** 2)])
 
 
-def test_passes_over_all_rows_repair_poor_seeds_whatever_other_tenants_hold(spark):
+def test_clusters_settle_whatever_other_tenants_hold(spark):
     points = blobs(600, 3)
     alone, together = (
-        rows_of(cluster_within(rows, "tenant_id", 8, seed_rows=10), "id", "cluster", "size", "distance")
+        rows_of(cluster_within(rows, "tenant_id", 8), "id", "cluster", "size", "distance")
         for rows in (
             vectors(spark, t1=points),
             vectors(spark, t1=points, t2=np.repeat(points[:1], 9, axis=0)).repartition(5),
@@ -86,6 +99,11 @@ def test_passes_over_all_rows_repair_poor_seeds_whatever_other_tenants_hold(spar
     assert together[:600] == alone and {row[1:3] for row in together[600:]} == {(1, 9)}
 
 
+def test_clusters_that_have_not_settled_are_an_error(spark):
+    with pytest.raises(RuntimeError, match="not settled"):
+        cluster_within(vectors(spark, t1=blobs(600, 3)), "tenant_id", 2, tolerance=0, max_passes=1)
+
+
 def test_denial_patterns_are_tight(spark, samples):
     folder = str(samples / "sf0.01")
     embeddings = dict(run_sql(folder, "SELECT claim_key, embedding FROM claim_history"))
@@ -94,66 +112,3 @@ def test_denial_patterns_are_tight(spark, samples):
         points = np.array([embeddings[row[0]] for row in rows])
         totals += cluster_quality(points / np.linalg.norm(points, axis=1, keepdims=True), [row[2:] for row in rows])
     assert totals[0] >= 0.95 * len(found) and totals[1] <= 0.65 * totals[2]
-
-
-def test_index_is_searched_within_the_tenant_and_follows_changed_notes(spark, out):
-    filler = "the patient is well " * 40
-    written = [{"body": f"{filler} Wheezing at night"}, {"body": "the knee"}, {"tenant_id": "t2", "body": "wheezing"}]
-    questions = frame(spark, "question_id int, tenant_id string, text string", [(1, "t1", "wheezing?")])
-    index_notes(table(spark, "clinical_notes", written), out)
-    assert rows_of(search_index(questions, out), "citation") == [("note 1, words 81-163",)]
-
-    index_notes(table(spark, "clinical_notes", [{"body": None}, {"body": "no wheezing"}]), out)
-    assert rows_of(search_index(questions, out), "citation", "chunk_text") == [("note 2, words 1-2", "no wheezing")]
-
-
-def test_index_holds_every_chunk(spark, odd_tables):
-    expected = run_sql(odd_tables.folder, f"SELECT tenant_id, note_id, chunk_no FROM ({NOTE_CHUNKS})")
-    assert_same_rows(retrieval.note_chunk_index(spark, odd_tables.folder).select(*notes.CHUNK), expected)
-
-
-def test_claims_are_backed_only_by_their_own_patients_notes(spark):
-    written = [
-        ("t1", "p1", "knee pain and a wheeze"),
-        ("t1", "p1", "wheeze"),
-        ("t1", "p2", "wheeze"),
-        ("t2", "p1", "wheeze"),
-    ]
-    chunks = notes.chunk(
-        table(spark, "clinical_notes", [dict(zip(("tenant_id", "patient_id", "body"), note)) for note in written])
-    )
-    history = table(spark, "claim_history", [{"patient_id": "p1", "icd10_codes": ["J45.9", None, "E11.9"]}])
-    cues = frame(spark, "term string, code string, evidence double", [("wheeze", "J45.9", 2.0)])
-    found = notes.supporting_passages(history, chunks, notes.embed(chunks), cues)
-    assert rows_of(found, "diagnosis_code", "match_rank", "note_id") == [
-        ("E11.9", 0, None),
-        ("J45.9", 1, 2),
-        ("J45.9", 2, 1),
-    ]
-
-
-def test_entities_of_each_category_are_located(spark):
-    body = (
-        "😀 I saw Ána O'Neil for Heart Failure (I50.9). Takes lisinopril and Zorvex 5 mg. "
-        "CPT 93306 on 5/1/2026; heart calm."
-    )
-    lexicon = frame(spark, "term string, category string, code string", [("heart failure", "DIAGNOSIS", "I50")])
-    found = entities.extract(table(spark, "clinical_notes", [{"body": body}, {"body": None}]), lexicon)
-    spans = rows_of(found, "start", "length", "category", "text", "code")
-    assert [(body[start - 1 : start - 1 + length], *rest) for start, length, *rest in spans] == [
-        ("Ána O'Neil", "PHI", None, None),
-        ("Heart Failure", "DIAGNOSIS", "Heart Failure", "I50"),
-        ("Heart Failure", "PHI", None, None),
-        ("I50.9", "DIAGNOSIS", "I50.9", "I50.9"),
-        ("lisinopril", "MEDICATION", "lisinopril", None),
-        ("Zorvex", "MEDICATION", "Zorvex", None),
-        ("93306", "PROCEDURE", "93306", "93306"),
-        ("5/1/2026", "PHI", None, None),
-    ]
-
-
-def test_entities_include_every_identifier_that_the_scan_counts(spark, odd_tables):
-    found = retrieval.note_entity_extraction(spark, odd_tables.folder).where(
-        "category = 'PHI' AND entity_type != 'name'"
-    )
-    assert_same_rows(found.groupBy("note_id", "entity_type", "tenant_id").count(), phi_text_scan(odd_tables))
