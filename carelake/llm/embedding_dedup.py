@@ -143,7 +143,7 @@ def audited_beam(graph: Graph, queries: np.ndarray, rule: CosineRule) -> int:
     beam = rule.beam
     for sample, truth in zip(samples, truths):
         needed = rule.min_recall * truth.sum()
-        while beam < len(graph.vectors) and graph.within(sample, rule.threshold - _MARGIN, beam)[truth].sum() < needed:
+        while not graph.covers(beam) and graph.within(sample, rule.threshold - _MARGIN, beam)[truth].sum() < needed:
             beam *= 2
     return beam
 

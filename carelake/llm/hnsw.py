@@ -8,14 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
-from carelake.llm.arrays import ranges
+from carelake.llm.arrays import offsets_of, ranges
 
 NO_NODE = -1
 
-_SEARCHES_AT_ONCE = 1024
+_SEARCHES_AT_ONCE = 512
+_PAIRS_AT_ONCE = 16_384
 _LARGEST_WAVE = 512
 
 # A beam entry is one sortable number: the bits of a positive distance, the node, and whether it has been expanded.
@@ -46,22 +48,26 @@ class Graph:
             inserted += len(wave)
         return graph
 
+    def covers(self, beam: int) -> bool:
+        """Whether the nodes in a beam of this width have as many links as the shard has nodes."""
+        return beam * self.layers[0].shape[1] // 2 >= len(self.vectors)
+
     def within(self, queries: np.ndarray, similarity: float, beam: int) -> np.ndarray:
         """Which nodes each query finds with at least this similarity, as a matrix.
 
-        The beam search is followed by a flood along the links of all nodes that qualify, so the beam does not limit how
-        many are found. A beam as wide as the shard holds every node, and the result is then exact.
+        The beam search is followed by a flood along the links of all nodes nearby, so the beam does not limit how many
+        are found. A beam that ``covers`` the shard compares every node, and the result is then exact.
         """
         found = np.zeros((len(queries), len(self.vectors)), bool)
         for rows in slices(len(queries), _SEARCHES_AT_ONCE):
             block = queries[rows].astype(np.float32)
-            if beam >= len(self.vectors):
+            if self.covers(beam):
                 found[rows] = block @ self.vectors.T >= similarity
                 continue
             nearest = np.zeros((len(block), 1), np.int64)
             for level in reversed(range(len(self.layers))):
                 nearest = self._search(level, block, nearest[:, 0], 1 if level else beam)
-            hit = np.flatnonzero(self._similarities(block, nearest[:, :1])[:, 0] >= similarity)
+            hit = np.flatnonzero(self._similarities(block, nearest[:, :1])[:, 0] >= _near_miss(similarity))
             found[rows.start + hit] = self._flood(block[hit], nearest[hit], similarity)
         return found
 
@@ -133,17 +139,37 @@ class Graph:
         return beams.astype(np.int32) >> 1
 
     def _flood(self, queries: np.ndarray, starts: np.ndarray, similarity: float) -> np.ndarray:
-        found, tested, reached = np.zeros((3, len(queries), len(self.vectors) + 1), bool)
-        tested[:, NO_NODE] = True
-        np.put_along_axis(reached, starts, True, axis=1)
-        while len(nodes := np.flatnonzero((fresh := reached & ~tested).any(axis=0))):
-            tested |= fresh
-            rows, places = np.nonzero(fresh[:, nodes] & (queries @ self.vectors[nodes].T >= similarity))
-            hits = nodes[places]
-            found[rows, hits] = True
-            for neighbours in self.layers[0].T:
-                reached[rows, neighbours[hits]] = True
-        return found[:, :NO_NODE]
+        """Spread from the starts over all nodes near each query, and return those that reach the similarity.
+
+        Links are followed both ways, because the hub of a crowd has no room to link back to all who link to it. And
+        where the threshold cuts through a crowd, those within are linked only over others, so near misses pass it on.
+        """
+        size, (neighbours, offsets) = len(self.vectors), self._links_both_ways
+        found, tested = np.zeros((2, len(queries) * size), bool)
+        waiting = []
+
+        def test(pairs: np.ndarray) -> None:
+            pairs = np.unique(pairs[~tested[pairs]])
+            tested[pairs] = True
+            for part in slices(len(pairs), _PAIRS_AT_ONCE):
+                cosines = np.vecdot(queries[pairs[part] // size], self.vectors[pairs[part] % size])
+                found[pairs[part]] = cosines >= similarity
+                waiting.append(pairs[part][cosines >= _near_miss(similarity)])
+
+        test((size * np.arange(len(queries))[:, None] + starts)[starts != NO_NODE])
+        while waiting:
+            rows, nodes = np.divmod(waiting.pop(), size)
+            degrees = offsets[nodes + 1] - offsets[nodes]
+            test(np.repeat(size * rows, degrees) + neighbours[ranges(offsets[nodes], degrees)])
+        return found.reshape(len(queries), size)
+
+    @cached_property
+    def _links_both_ways(self) -> tuple[np.ndarray, np.ndarray]:
+        """The lowest layer as an undirected graph, in a ragged array."""
+        size, links = len(self.vectors), self.layers[0]
+        source, target = np.nonzero(links != NO_NODE)[0], links[links != NO_NODE].astype(np.int64)
+        node, neighbour = np.divmod(np.union1d(size * source + target, size * target + source), size)
+        return neighbour, offsets_of(np.bincount(node, minlength=size))
 
     def _similarities(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         return (self.vectors.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0]
@@ -151,3 +177,8 @@ class Graph:
 
 def slices(size: int, step: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, size, step))
+
+
+def _near_miss(similarity: float) -> float:
+    """The similarity at twice the cosine distance."""
+    return 2 * similarity - 1
