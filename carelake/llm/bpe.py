@@ -220,7 +220,7 @@ def _unspell(token: str) -> bytes:
 
 
 def _text_handling(spec: dict) -> tuple[bool, bool]:
-    """Whether a tokenizer keeps white space and whether it lowers case. Refuses one that would not be matched exactly."""
+    """Whether a tokenizer keeps white space and whether it lowers case. Refuses one that cannot be matched."""
     model, splitter, normalizer = spec["model"], spec["pre_tokenizer"] or {}, spec["normalizer"]
     splits = splitter.get("pretokenizers", [splitter])
     steps = normalizer.get("normalizers", [normalizer]) if normalizer else []

@@ -56,12 +56,14 @@ def vector_classes(embeddings: DataFrame, rule: CosineRule = CosineRule()) -> Da
     has no links and no component, and is kept.
     """
     ship_library(embeddings.sparkSession)
-    usable = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), "label").where("""
+    typed = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), "label")
+    usable = typed.where("""
         vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0)
         AND forall(embedding, x -> abs(x) < double('inf'))""")
     content = F.min_by(F.struct("label", "embedding"), F.xxhash64("label", "embedding"))
     vectors = usable.groupBy("vec_id").agg(content.alias("content")).select("vec_id", "content.*")
-    distinct = saved(vectors.groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
+    equal = vectors.groupBy("label", "embedding")
+    distinct = saved(equal.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
 
     finds = saved(_search_shards(saved(_build_shards(distinct, rule)), rule))
     edges = finds.where("node != root").selectExpr("greatest(node, root) AS high", "least(node, root) AS low")
@@ -70,7 +72,7 @@ def vector_classes(embeddings: DataFrame, rule: CosineRule = CosineRule()) -> Da
     classes = join_lookup(vectors, linked.join(roots, "node", "left"), ["label", "embedding"]).selectExpr(
         "vec_id", "coalesce(links, 0) + copies - 1 AS n_links", "coalesce(low, node) AS component_id"
     )
-    rows = join_by_number(embeddings.select(F.col("vec_id").cast("long")), classes, "vec_id", "left").selectExpr(
+    rows = join_by_number(typed.select("vec_id"), classes, "vec_id", "left").selectExpr(
         "vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component_id, vec_id) AS component_id"
     )
     return rows.withColumn("kept", F.expr("vec_id <=> component_id"))
@@ -82,7 +84,7 @@ def _build_shards(distinct: DataFrame, rule: CosineRule) -> DataFrame:
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("place", "ascending"), ("node", "ascending")]).drop_columns("place")
         layers = Graph.build(_unit_vectors(shard), rule.degree, rule.beam).layers
-        lists = pa.concat_arrays([as_lists(links.ravel(), np.arange(len(links) + 1) * links.shape[1]) for links in layers])
+        lists = pa.array([row for links in layers for row in links], pa.list_(pa.int32()))
         node = np.concatenate([np.arange(len(links)) for links in layers])
         neighbours = as_lists(lists.take(np.argsort(node, kind="stable")), offsets_of(np.bincount(node)))
         return shard.append_column("place", pa.array(np.arange(len(shard)))).append_column("neighbours", neighbours)
@@ -105,7 +107,7 @@ def _search_shards(shards: DataFrame, rule: CosineRule) -> DataFrame:
         graph = Graph(vectors[:size].astype(np.float32), _layers(meeting["neighbours"][:size].combine_chunks()))
         first_query = size % len(vectors)
         queries = vectors[first_query:]
-        found = graph.within(queries, rule.threshold - _MARGIN, audited_beam(graph, queries, rule))
+        found = audited_search(graph, queries, rule)
 
         copies, links, roots = meeting["copies"].to_numpy(), np.zeros(len(vectors), np.int64), np.arange(len(vectors))
         for rows in slices(len(queries), _ROWS_AT_ONCE):
@@ -126,8 +128,16 @@ def _search_shards(shards: DataFrame, rule: CosineRule) -> DataFrame:
     return spread(meetings, *keys).groupBy(*keys).applyInArrow(search, "node long, links long, root long")
 
 
-def audited_beam(graph: Graph, queries: np.ndarray, rule: CosineRule) -> int:
-    """The first beam width, doubling from the rule's, with which a sample of searches matches brute force.
+def audited_search(graph: Graph, queries: np.ndarray, rule: CosineRule) -> np.ndarray:
+    """Search a graph with the :func:`audited_beam`. Should no beam pass, all its nodes are compared instead."""
+    floor, beam = rule.threshold - _MARGIN, audited_beam(graph, queries, rule)
+    if beam is not None:
+        return graph.within(queries, floor, beam)
+    return np.vstack([queries[rows] @ graph.vectors.T >= floor for rows in slices(len(queries), _ROWS_AT_ONCE)])
+
+
+def audited_beam(graph: Graph, queries: np.ndarray, rule: CosineRule) -> int | None:
+    """The first beam width, doubling from the rule's, with which a sample of searches matches brute force, if any.
 
     Real queries seldom have a link, so vectors are also planted at the threshold, where links are hardest to find.
     """
@@ -143,7 +153,9 @@ def audited_beam(graph: Graph, queries: np.ndarray, rule: CosineRule) -> int:
     beam = rule.beam
     for sample, truth in zip(samples, truths):
         needed = rule.min_recall * truth.sum()
-        while not graph.covers(beam) and graph.within(sample, rule.threshold - _MARGIN, beam)[truth].sum() < needed:
+        while graph.within(sample, rule.threshold - _MARGIN, beam)[truth].sum() < needed:
+            if graph.covers(beam):
+                return None
             beam *= 2
     return beam
 

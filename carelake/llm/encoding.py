@@ -53,7 +53,7 @@ def encode(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def decode(encoded: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
-    """``(doc_id, text)`` for each row of ``(doc_id, ids)``. Special tokens are kept, and null ids give an empty text."""
+    """``(doc_id, text)`` for each row of ``(doc_id, ids)``. Special tokens stay, and null ids give an empty text."""
 
     @F.arrow_udf("string")
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -56,14 +56,11 @@ class Graph:
         """Which nodes each query finds with at least this similarity, as a matrix.
 
         The beam search is followed by a flood along the links of all nodes nearby, so the beam does not limit how many
-        are found. A beam that ``covers`` the shard compares every node, and the result is then exact.
+        are found.
         """
         found = np.zeros((len(queries), len(self.vectors)), bool)
         for rows in slices(len(queries), _SEARCHES_AT_ONCE):
             block = queries[rows].astype(np.float32)
-            if self.covers(beam):
-                found[rows] = block @ self.vectors.T >= similarity
-                continue
             nearest = np.zeros((len(block), 1), np.int64)
             for level in reversed(range(len(self.layers))):
                 nearest = self._search(level, block, nearest[:, 0], 1 if level else beam)

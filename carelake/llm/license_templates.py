@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Template:
-    """A notice of the licence ``label``. All its ``key_phrases`` must be found word for word; by default, the whole text.
+    """A notice of the licence ``label``. Its ``key_phrases``, by default the whole text, must be found verbatim.
 
     ``certainty`` is how sure a perfect match makes it that the document is under the licence.
     """
@@ -93,7 +93,9 @@ _NOTICES = (
         hereby granted""",
         ("with or without fee", "is hereby granted"),
     ),
-    Template("mpl-2.0", "subject to the terms of the Mozilla Public License, v. 2.0", ("mozilla public license", "2.0")),
+    Template(
+        "mpl-2.0", "subject to the terms of the Mozilla Public License, v. 2.0", ("mozilla public license", "2.0")
+    ),
     Template("epl", "made available under the terms of the Eclipse Public License", ("eclipse public license",)),
     Template(
         "unlicense",

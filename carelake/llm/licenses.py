@@ -115,7 +115,8 @@ class _TemplateIndex:
         columns = [starts & (1 << _TEXT_SHIFT) - 1, templates, labels, scores]
         order = np.lexsort([templates, starts])
         matches = pa.StructArray.from_arrays(columns, ["start", "template", "label", "score"]).take(order)
-        return [words.sizes, as_lists(matches, np.searchsorted(starts[order], np.arange(len(texts) + 1) << _TEXT_SHIFT))]
+        offsets = np.searchsorted(starts[order], np.arange(len(texts) + 1) << _TEXT_SHIFT)
+        return [words.sizes, as_lists(matches, offsets)]
 
     def _verify(self, template: int, origins: np.ndarray, postings: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """The start and the score of each match among the places where a template may begin."""

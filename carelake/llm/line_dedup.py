@@ -92,10 +92,10 @@ def _suspects(texts: DataFrame, rule: LineRule) -> DataFrame:
     trimmed = computed_once(lines, "line", F.expr(f"btrim(raw, {_WHITE_SPACE})")).where("line != ''")
     sized = computed_once(trimmed, "chars", F.length("line"))
     exact_only = f"chars < {rule.min_chars}" if rule.max_edits else "true"
-    halved = sized.withColumn("eighths", F.expr("explode(sequence(int(chars DIV 16), int((chars + 1) DIV 16)))"))
+    halved = sized.withColumn("eights", F.expr("explode(sequence(int(chars DIV 16), int((chars + 1) DIV 16)))"))
     keys = F.expr(f"""
         if({exact_only}, array(xxhash64(line)),
-           array(xxhash64('head', left(line, 8 * eighths)), xxhash64('tail', right(line, 8 * eighths))))""")
+           array(xxhash64('head', left(line, 8 * eights)), xxhash64('tail', right(line, 8 * eights))))""")
     keyed = saved(halved.select(*_DOCUMENT, "line_no", F.explode(keys).alias("key")))
 
     shared = keyed.groupBy("key").count().where("count > 1").select("key")

@@ -28,7 +28,7 @@ _PARTIAL_SCORES = """n_words long, n_frequent long, log_counts double, rare_word
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``words(term, count)`` and the trie. Each text ends in one more token, which ``n_tokens`` and ``n_kinds`` count."""
+    """``words(term, count)`` and the trie. ``n_tokens`` and ``n_kinds`` include the token that ends a text."""
 
     trie: ContextTrie
     words: DataFrame

@@ -1,7 +1,7 @@
 """Classes of near-duplicate documents, by BagMinHash bands and an exact check of the shingles in common.
 
-Documents that share a band are candidates, and candidates that are similar enough are linked. No link between candidates
-is lost, but a bucket is never expanded into its pairs:
+Documents that share a band are candidates, and candidates that are similar enough are linked. No link between
+candidates is lost, but a bucket is never expanded into its pairs:
 
 1. Documents with equal bags are represented by one of them.
 2. Each document is checked against the central document with which it shares the most bands. That settles a group
@@ -109,7 +109,9 @@ def _sketches(texts: DataFrame, rule: NearRule) -> DataFrame:
     result = per_text(texts, sketch, "sum long, mixed_sum long, size long, bands array<long>")
     rows = texts.select("doc_id", "text_hash", result.alias("sketch"))
     by_id = rows.groupBy("doc_id").agg(
-        F.min("text_hash").alias("text_hash"), F.count("*").alias("n_rows"), F.min_by("sketch", "text_hash").alias("one")
+        F.min("text_hash").alias("text_hash"),
+        F.count("*").alias("n_rows"),
+        F.min_by("sketch", "text_hash").alias("one"),
     )
     return by_id.select("doc_id", "text_hash", "n_rows", "one.*")
 
@@ -172,7 +174,9 @@ def _within_reach(members: DataFrame, texts: DataFrame, rule: NearRule) -> DataF
     reach = _shared_by_classes(occurrences, "shingle").groupBy("doc_id", "size").agg(F.count("*").alias("shared"))
 
     hopeful = members.join(saved(reach.where(F.col("shared") / F.col("size") >= rule.threshold)), "doc_id")
-    best = hopeful.groupBy("bucket").agg(F.min("size").alias("least_size"), F.expr("min(size - shared) AS least_private"))
+    best = hopeful.groupBy("bucket").agg(
+        F.min("size").alias("least_size"), F.expr("min(size - shared) AS least_private")
+    )
     bound = F.expr("shared / (size - shared + greatest(least_size, shared + least_private))")
     return join_by_number(hopeful, best, "bucket").where(bound >= rule.threshold).select(*hopeful.columns)
 
@@ -183,7 +187,8 @@ def _with_pool(members: DataFrame) -> DataFrame:
     pools = ranked.groupBy("bucket").agg(
         F.expr("min_by(class_id, struct(-count, class_id)) AS pool"), F.expr("min(class_id) != max(class_id) AS mixed")
     )
-    return join_by_number(members, pools.where("mixed"), "bucket").select("pool", "bucket", "doc_id", "class_id", "size")
+    pooled = join_by_number(members, pools.where("mixed"), "bucket")
+    return pooled.select("pool", "bucket", "doc_id", "class_id", "size")
 
 
 def _block_counts(pooled: DataFrame, rule: NearRule) -> DataFrame:
@@ -198,7 +203,7 @@ def _block_counts(pooled: DataFrame, rule: NearRule) -> DataFrame:
 
 
 def _meetings(pooled: DataFrame, pools: DataFrame, partners: int) -> DataFrame:
-    """Each document with each ``meeting`` of its block. An outer block meets up to ``partners`` blocks of either kind."""
+    """Each document with each ``meeting`` of its block. An outer block meets up to ``partners`` of either kind."""
     turns = pools.withColumn("one", F.expr("explode(sequence(0, outer_blocks - 1))")).withColumn(
         "turn", F.expr(f"explode(sequence(1, least({partners}, greatest(inner_blocks, outer_blocks))))")
     )
@@ -206,7 +211,9 @@ def _meetings(pooled: DataFrame, pools: DataFrame, partners: int) -> DataFrame:
     paired = turns.withColumn("other", other).where("one != other")
     meetings = paired.select("pool", F.sort_array(F.array("one", "other")).alias("meeting")).distinct()
 
-    block = F.expr("if(class_id = pool, outer_blocks + pmod(hash(doc_id), inner_blocks), pmod(hash(doc_id), outer_blocks))")
+    block = F.expr(
+        "if(class_id = pool, outer_blocks + pmod(hash(doc_id), inner_blocks), pmod(hash(doc_id), outer_blocks))"
+    )
     in_blocks = join_by_number(pooled, pools, "pool").withColumn("block", block)
     attending = join_lookup(in_blocks, meetings.withColumn("block", F.explode("meeting")), ["pool", "block"])
     return attending.select("pool", "meeting", "doc_id", "class_id")

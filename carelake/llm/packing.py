@@ -67,7 +67,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """The sequences ``(sequence_id, ids, offsets, doc_ids)`` of packed pieces. The offsets tell where attention stops."""
+    """The sequences ``(sequence_id, ids, offsets, doc_ids)`` of packed pieces. Attention stops at the offsets."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     return (
         packed.groupBy("sequence_id")

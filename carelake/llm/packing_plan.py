@@ -43,7 +43,7 @@ def plan_sequences(stock: Mapping[int, int], capacity: int) -> list[Pattern]:
     for lengths, sequences in loose:
         for length in lengths:
             residuals[length] += sequences
-    return exact + min(best_fit(residuals, capacity), loose, key=lambda plan: sum(pattern.sequences for pattern in plan))
+    return exact + min(best_fit(residuals, capacity), loose, key=lambda plan: sum(count for _, count in plan))
 
 
 def best_fit(stock: Mapping[int, int], capacity: int) -> list[Pattern]:

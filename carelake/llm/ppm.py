@@ -71,7 +71,7 @@ class ContextTrie:
         return with_node.selectExpr("term", "count", "log10(count / (total + kinds)) AS log10p")
 
     def log_probabilities(self, wanted: DataFrame) -> DataFrame:
-        """``(term, log10p)`` of the last byte of each of the distinct grams ``wanted(term)``, which have full length."""
+        """``(term, log10p)`` of the last byte of each of the distinct, full-length grams ``wanted(term)``."""
         direct = saved(wanted.join(self.seen_grams().drop("count"), "term", "left"))
         unseen = direct.where("log10p IS NULL").select("term")
 
@@ -96,7 +96,7 @@ class ContextTrie:
 
 
 def grams(texts: pa.StringArray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The gram of each byte of each text, with A to Z in lower case, and of its end, in ragged arrays of bounded size."""
+    """The gram of each byte and of the end of each text, with A to Z lowered, in ragged arrays of bounded size."""
     # Eight boundary bytes before each text let any gram be read as part of one 64-bit number.
     padded = pc.binary_join_element_wise(BOUNDARY * 8, pc.ascii_lower(texts).view(pa.binary()), BOUNDARY, b"")
     data, starts = utf8(padded)

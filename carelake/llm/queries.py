@@ -50,7 +50,10 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir)
     lexicon = encoding.compile_lexicon(docs, TokenizerFile.ship(spark, WORD_TOKENIZER))
     return encoding.round_trip(docs, lexicon).selectExpr(
-        "doc_id", "length(ids) DIV 4 AS n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
+        "doc_id",
+        "length(ids) DIV 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
@@ -101,7 +104,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     fixed = ("assign", "access", "hex")
     return find_secrets(read_documents(spark, data_dir)).select(

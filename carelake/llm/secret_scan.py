@@ -141,9 +141,8 @@ class Scanner:
         known = zstandard.ZstdCompressionDict((self._identifiers + around).encode(), zstandard.DICT_TYPE_RAWCONTENT)
         compressor = zstandard.ZstdCompressor(level=19, dict_data=known)
         # The padding makes each of the sizes hold the fixed cost of a compressed block.
-        nothing, actual, control = (
-            len(compressor.compress(f"{' ' * 64}{part}{' ' * 64}".encode())) for part in ("\n", value, _random_like(value))
-        )
+        padded = (part.center(len(part) + 128).encode() for part in ("\n", value, _random_like(value)))
+        nothing, actual, control = (len(compressor.compress(part)) for part in padded)
         return (actual - nothing) / max(control - nothing, 1)
 
 

@@ -92,19 +92,21 @@ class CountingTransducer:
 
         A chunk's map is needed only for the states in which the chunk before it can end. All chunks are first run
         from the start state, and then from each new state that this brings up; most forget their past within a word.
+        A run is one number, with its chunk in the upper half and its first state in the lower.
         """
-        runs, next_runs, emitted = [], [], []
+        waves = []
         pending = np.arange(len(chunks)) << 32 | _START
         seen = set(pending.tolist())
         while len(pending):
             exits, counts = self._run(chunks[pending >> 32], pending & 0xFFFFFFFF)
             following = np.where(pending >> 32 < len(chunks) - 1, (pending >> 32) + 1 << 32 | exits, 0)
-            runs.append(pending), next_runs.append(following), emitted.append(counts)
+            waves.append((pending, following, counts))
             fresh = set(following.tolist()) - seen
             seen |= fresh
             pending = np.fromiter(fresh, np.int64)
-        order = np.argsort(np.concatenate(runs))
-        runs, next_runs, emitted = (np.concatenate(parts)[order] for parts in (runs, next_runs, emitted))
+        runs, next_runs, emitted = map(np.concatenate, zip(*waves))
+        order = np.argsort(runs)
+        runs, next_runs, emitted = runs[order], next_runs[order], emitted[order]
 
         chunk, runs_per_chunk = runs >> 32, np.bincount(runs >> 32)
         entry = ranges(0, runs_per_chunk)

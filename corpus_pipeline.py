@@ -12,13 +12,12 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.llm import quality
-from carelake.llm.cluster import saved
 from carelake.llm.line_dedup import drop_repeated_lines
 from carelake.llm.near_dedup import drop_near_duplicates
 from carelake.llm.queries import packing_manifest, read_documents, read_trusted_ids
 from carelake.llm.secret_scan import redact_secrets
 from carelake.session import build_session
-from carelake.storage.scratch import scratch_scope
+from carelake.storage.scratch import new_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,10 +55,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each one's result is written as Parquet to the shared checkpoint folder."""
+    """Apply all stages to the documents.
+
+    Each one's result is written as Parquet to the shared checkpoint folder, and its intermediate tables are removed.
+    """
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = new_folder(spark, name).path
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 

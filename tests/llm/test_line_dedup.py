@@ -56,13 +56,17 @@ def test_a_huge_line_and_a_hot_line_are_handled_whole(spark):
     huge, hot = prose(1, 100_000, 100_000), "Subscribe to our newsletter for more."
     rows = [(1, huge), (2, f"{huge[:400_000]}#{huge[400_000:]}"), (3, f"#{huge}#"), (4, "\n".join([hot] * 50_000))]
     found = removed_lines(documents(spark, rows))
-    assert rows_of(found, "doc_id", "text", "n_removed") == [(1, huge, 0), (2, "", 1), (3, f"#{huge}#", 0), (4, hot, 49_999)]
+    assert rows_of(found, "doc_id", "text", "n_removed") == [
+        (1, huge, 0), (2, "", 1), (3, f"#{huge}#", 0), (4, hot, 49_999)
+    ]
 
 
 def test_documents_keep_their_columns_and_no_python_runs(spark, monkeypatch):
     plans, saved = [], line_dedup.saved
     monkeypatch.setattr(line_dedup, "saved", lambda rows: plans.append(rows) or saved(rows))
-    rows = [(1, "menu\nfirst"), (2, "menu\n\nsecond"), (3, "first\n \nsecond"), (4, None), (5, " "), (6, "a"), (6, "a\nb")]
+    rows = [
+        (1, "menu\nfirst"), (2, "menu\n\nsecond"), (3, "first\n \nsecond"), (4, None), (5, " "), (6, "a"), (6, "a\nb")
+    ]
     left = drop_repeated_lines(documents(spark, rows))
     expected = documents(spark, [(1, "menu\nfirst"), (2, "\nsecond"), (4, None), (5, " ")])
     assert left.dtypes == expected.dtypes and rows_of(left.where("doc_id < 6")) == rows_of(expected)

@@ -50,7 +50,8 @@ def brute_force(training: list[str | None], rows: list[tuple], order: int):
 @pytest.mark.parametrize(("order", "broadcast_terms"), [(4, 200), (6, 10**6), (0, 0)])
 def test_scores_are_those_of_coding_each_symbol(spark, order, broadcast_terms):
     training = [prose(1, 2000), prose(2), prose(2), *ODD_TEXTS[:5]]
-    model, rows = lm_scoring.train(documents(spark, list(enumerate(training))), order), odd_rows(prose(2), prose(3).upper())
+    model = lm_scoring.train(documents(spark, list(enumerate(training))), order)
+    rows = odd_rows(prose(2), prose(3).upper())
     scored = lm_scoring.score(documents(spark, rows), model, broadcast_terms)
     assert_same_rows(scored.drop("bits_per_byte"), brute_force(training, rows, order))
 
@@ -59,7 +60,9 @@ def test_the_bytes_after_any_context_have_a_total_probability_of_one(spark):
     trie = ppm.ContextTrie.train(documents(spark, [(1, "abracadabra cadabra")]), 2)
     contexts = [int.from_bytes(b"\1" + context) for context in (b"ra", b"xa", b"xy")]
     wanted = frame(spark, "term bigint", [(context << 8 | byte,) for context in contexts for byte in range(256)])
-    totals = trie.log_probabilities(wanted).selectExpr("term DIV 256 AS context", "pow(10, log10p) AS p").groupBy("context")
+    totals = trie.log_probabilities(wanted).selectExpr(
+        "term DIV 256 AS context", "pow(10, log10p) AS p"
+    ).groupBy("context")
     assert_same_rows(totals.sum("p"), [(context, 1.0) for context in contexts])
 
 
@@ -70,7 +73,9 @@ def test_a_long_text_is_read_in_parts_without_losing_a_gram(monkeypatch):
     for values, offsets in ppm.grams(pa.array(texts), 3):
         for own, start, end in zip(found, offsets, offsets[1:]):
             own += values[start:end].tolist()
-    assert found == [[int.from_bytes(b"\1" + context) << 8 | byte for context, byte in steps(text, 3)] for text in texts]
+    assert found == [
+        [int.from_bytes(b"\1" + context) << 8 | byte for context, byte in steps(text, 3)] for text in texts
+    ]
 
 
 def test_the_query_learns_only_from_documents_that_are_not_held_out(spark, samples):

@@ -52,7 +52,9 @@ def signatures_of(*weights: list[int], slots: int) -> np.ndarray:
 )
 def test_slots_agree_as_often_as_the_weighted_similarity(one, other):
     first, second = signatures_of(one, other, slots=20_000)
-    assert np.mean(first == second) == pytest.approx(np.minimum(one, other).sum() / np.maximum(one, other).sum(), abs=0.012)
+    assert np.mean(first == second) == pytest.approx(
+        np.minimum(one, other).sum() / np.maximum(one, other).sum(), abs=0.012
+    )
 
 
 def test_a_signature_does_not_depend_on_the_other_bags():
@@ -94,7 +96,9 @@ def test_classes_are_those_of_all_pairs(spark, block_documents):
 
 def test_large_groups_cost_about_one_check_per_document(spark, monkeypatch):
     checked, verified = [], near_dedup._verified
-    monkeypatch.setattr(near_dedup, "_verified", lambda pairs, *rest: checked.append(pairs.count()) or verified(pairs, *rest))
+    monkeypatch.setattr(
+        near_dedup, "_verified", lambda pairs, *rest: checked.append(pairs.count()) or verified(pairs, *rest)
+    )
     chance = random.Random(3)
     near = [edited(prose(1, 300), 1, chance) for _ in range(1000)]
     sharing = [f"{prose(2, 80)} {prose(seed, 20)}" for seed in range(10, 1010)]
@@ -104,7 +108,9 @@ def test_large_groups_cost_about_one_check_per_document(spark, monkeypatch):
 
 
 def test_one_whole_row_of_each_class_stays(spark):
-    rows = [(3, prose(1)), (2, f"{prose(1)} more"), (5, prose(2)), (5, prose(2)), (6, prose(2)), (None, prose(1)), (7, None)]
+    rows = [
+        (3, prose(1)), (2, f"{prose(1)} more"), (5, prose(2)), (5, prose(2)), (6, prose(2)), (None, prose(1)), (7, None)
+    ]
     left = drop_near_duplicates(documents(spark, [*rows, (8, ""), (9, "this"), (9, "that")]))
     assert rows_of(left.where("doc_id <=> 9"), "text") in ([("this",)], [("that",)])
     assert rows_of(left.where("NOT doc_id <=> 9")) == rows_of(documents(spark, [rows[1], rows[2], *rows[5:]]))

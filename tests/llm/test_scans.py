@@ -65,7 +65,9 @@ def test_every_place_of_a_licence_name_is_found(spark, samples, tmp_path):
 
 
 def test_each_template_is_found_within_other_text(spark):
-    rows = [(number, f"{prose(number)} {template.text.upper()}\n{prose(0)}") for number, template in enumerate(TEMPLATES)]
+    rows = [
+        (number, f"{prose(number)} {template.text.upper()}\n{prose(0)}") for number, template in enumerate(TEMPLATES)
+    ]
     docs = documents(spark, rows)
     for number, matches in rows_of(scan_licenses(docs, fit_word_weights(docs)), "doc_id", "matches"):
         assert [match["score"] for match in matches if match["template"] == number] == [TEMPLATES[number].certainty]
@@ -87,8 +89,8 @@ def test_a_notice_may_be_reworded_but_needs_its_key_phrases(spark):
 
 
 def test_word_weights_count_each_document_once(spark):
-    docs, own = documents(spark, [(1, "house house rules"), (2, "House"), (3, None)]), [Template("house", "house rules apply")]
-    weights = fit_word_weights(docs, own)
+    docs = documents(spark, [(1, "house house rules"), (2, "House"), (3, None)])
+    weights = fit_word_weights(docs, [Template("house", "house rules apply")])
     assert weights == pytest.approx({"house": 1 + math.log(4 / 3), "rules": 1 + math.log(2), "apply": 1 + math.log(4)})
     with pytest.raises(ValueError, match="key phrase"):
         scan_licenses(docs, weights, [Template("house", "house rules apply", ("house apply",))])
@@ -98,7 +100,8 @@ def test_fixed_patterns_are_matched_leftmost_and_in_code_points(spark, samples,
     chance = random.Random(0)
     parts = ["Token", "API_KEY", "apikey", "paſſword", "toKen", " ", "=", ": ", '"', "AKIA", "😀", "ab12cd34", "ABCDEF"]
     jumbles = ["".join(chance.choices(parts + ["0123456789abcdef"] * 3, k=40)) for _ in range(300)]
-    edges = ["token=1234567", "token=12345678", "a" * 31, "a" * 32, "AKIA" + "B" * 11, "AKIA" + "B" * 12, "token=token: 12345678"]
+    edges = ["token=1234567", "token=12345678", "token=token: 12345678"]
+    edges += ["a" * 31, "a" * 32, "AKIA" + "B" * 11, "AKIA" + "B" * 12]
     rows = odd_rows(*edges, *jumbles, *(text for _, text in sample_rows(samples)))
     expected = []
     for doc_id, text in rows:
@@ -110,7 +113,13 @@ def test_fixed_patterns_are_matched_leftmost_and_in_code_points(spark, samples,
 
 @pytest.mark.parametrize(
     "setting",
-    ["signing_key = '{}'", "Authorization: Bearer {}", "db://admin:{}@host", "run --client-secret {}", "é The pwd is {}."],
+    [
+        "signing_key = '{}'",
+        "Authorization: Bearer {}",
+        "db://admin:{}@host",
+        "run --client-secret {}",
+        "é The pwd is {}.",
+    ],
 )
 def test_random_values_in_sensitive_places_are_novel(setting):
     scanner = Scanner(NoveltyRule())
@@ -137,8 +146,9 @@ def test_names_placeholders_and_harmless_places_are_not(text):
 
 def test_redaction_leaves_everything_but_the_secrets(spark):
     key = "\n".join(made_up(line, 64) for line in range(5))
+    token, access_key = made_up(1, 40, "0123456789abcdef"), "AKIA" + made_up(2, 16, "ABC123")
     texts = {
-        f'😀 token = "{made_up(1, 40, "0123456789abcdef")}" and AKIA{made_up(2, 16, "ABC123")}.': '😀 token = "[SECRET]" and [SECRET].',
+        f'😀 token = "{token}" and {access_key}.': '😀 token = "[SECRET]" and [SECRET].',
         f"-----BEGIN PRIVATE KEY-----\n{key}\n-----END": "-----BEGIN PRIVATE KEY-----\n[SECRET]\n-----END",
     }
     redacted = redact_secrets(documents(spark, odd_rows(*texts)))

@@ -23,7 +23,9 @@ TOKENIZERS = [queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER]
 def random_texts(count: int) -> list[str]:
     """Jumbles of awkward fragments and of any code points."""
     chance = random.Random(0)
-    fragments = [*"".join(ODD_TEXTS[2:7]), *map(chr, range(0x250)), *[" ", "\n", "the", "'s", "<|endoftext|>", "aaa"] * 40]
+    fragments = [
+        *"".join(ODD_TEXTS[2:7]), *map(chr, range(0x250)), *[" ", "\n", "the", "'s", "<|endoftext|>", "aaa"] * 40
+    ]
 
     def fragment() -> str:
         return chance.choice(fragments) if chance.random() < 0.9 else chr(chance.randrange(0xD800))
@@ -78,7 +80,9 @@ def test_the_prefix_scan_equals_running_the_chunks_in_turn():
 
 
 def test_the_lexicon_shares_suffixes_and_knows_only_its_words(tmp_path):
-    entries = {stem + end: [number, *ids] for number, stem in enumerate("wtç") for end, ids in (("alk", []), ("alks", [9]))}
+    entries = {
+        stem + end: [number, *ids] for number, stem in enumerate("wtç") for end, ids in (("alk", []), ("alks", [9]))
+    }
     (tmp_path / "lexicon").write_bytes(Transducer.compile(entries).to_bytes())
     lexicon = Transducer.from_file(str(tmp_path / "lexicon"))
     known, ids = lexicon.look_up(pa.array([*entries, "wal", "walkss", "alk", ""]))
