@@ -9,7 +9,7 @@ from carelake.operators import dashboard, review
 from carelake.plans import reviews
 from carelake.plans.notifications import fill_outbox
 from carelake.queries import AS_OF
-from carelake.sources.inputs import read_table
+from carelake.sources.inputs import read_batches, read_table
 from carelake.storage.scratch import materialize
 from carelake.storage.workspace import Workspace
 
@@ -52,7 +52,7 @@ def claim_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_board_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary bar above each tenant's status board."""
-    return dashboard.board_summary(_board(spark, data_dir), read_table(spark, data_dir, "ingest_batches"))
+    return dashboard.board_summary(_board(spark, data_dir), read_batches(spark, data_dir))
 
 
 def notification_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def notification_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _board(spark: SparkSession, data_dir: str) -> DataFrame:
     closeouts = review.close_out(*_tasks_and_decisions(spark, data_dir), AS_OF)
-    history, batches = (read_table(spark, data_dir, name) for name in ("claim_history", "ingest_batches"))
+    history, batches = read_table(spark, data_dir, "claim_history"), read_batches(spark, data_dir)
     return dashboard.status_board(history, batches, closeouts, AS_OF)
 
 

@@ -28,12 +28,22 @@ Arrangement = Callable[[DataFrame], DataFrame]
 
 
 class Table:
-    """A Parquet table with a declared schema. Key and partition columns are never null."""
+    """A Parquet table with a declared schema. Key and partition columns are never null.
+
+    Rows are sorted by ``sort_by`` and then by key, which lets a scan for a few of them skip most row groups.
+    """
 
     # The column that names the lowest folders, which are the unit of a rewrite.
     PART = "load_id"
 
-    def __init__(self, folder: Folder, schema: str, key: Sequence[str], partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        folder: Folder,
+        schema: str,
+        key: Sequence[str],
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+    ):
         self.spark = folder.spark
         self.folder = folder
         self.ddl = schema
@@ -41,6 +51,7 @@ class Table:
         self.partition_by = list(partition_by)
         self._folder_columns = [*partition_by, self.PART]
         self._row_key = [name for name in key if name not in partition_by]
+        self._order = [*sort_by, *self._row_key]
 
     @cached_property
     def schema(self) -> StructType:
@@ -172,7 +183,7 @@ class Table:
         self._save_to(self.folder, rows, self._folder_columns, mode)
 
     def _save_to(self, folder: Folder, rows: DataFrame, folder_columns: Sequence[str], mode: str) -> None:
-        writer = self._writer(rows.sortWithinPartitions(*folder_columns, *self._row_key))
+        writer = self._writer(rows.sortWithinPartitions(*folder_columns, *self._order))
         writer.option("partitionOverwriteMode", "dynamic").partitionBy(*folder_columns).mode(mode).save(folder.path)
 
     def _conform(self, rows: DataFrame) -> DataFrame:

@@ -183,7 +183,7 @@ class Workspace:
         # Audit
         event = f"{SCHEMAS['audit_log']}, stage_no int, item_count bigint, month date"
         self.audit_events, self.cold_audit = (
-            Table(root / name, event, key=["month", "event_id"], partition_by=["month"])
+            Table(root / name, event, key=["month", "event_id"], partition_by=["month"], sort_by=BATCH)
             for name in ("audit_events", "cold_audit")
         )
         self.audit_archive = JsonTable(
