@@ -42,6 +42,9 @@ _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _PLAIN_WORD = r"^[ \n]?[A-Za-zÀ-ÖØ-öø-ÿА-я!-&(-/:;=?@|]+$"
 _PLAIN_CLASSES = byte_classes(b" ", b"\n", string.punctuation.encode())
 
+# The library needs hundreds of bytes per character, so an encoded blob is cut where a digit follows a letter.
+_STRETCH = re.compile(r".{4096}.*?[A-Za-z](?=[0-9])|.+", re.DOTALL)
+
 # Merging many pieces in step takes time in the square of their length, so longer ones are merged one by one.
 _LONGEST_IN_STEP = 32
 
@@ -122,8 +125,9 @@ class Bpe:
         for part in self._special.split(word):
             if part in self.special_ids:
                 pieces.append(part)
-            elif part:
-                normalized = normalizer.normalize_str(part) if normalizer is not None else part
+                continue
+            for stretch in _STRETCH.findall(part):
+                normalized = normalizer.normalize_str(stretch) if normalizer is not None else stretch
                 pieces += [_unspell(piece).decode() for piece, _ in splitter.pre_tokenize_str(normalized)]
         return pieces
 

@@ -12,6 +12,7 @@ state in which it is left and the tokens emitted, and a parallel prefix scan com
 from __future__ import annotations
 
 from array import array
+from collections import defaultdict
 from functools import lru_cache
 
 import numpy as np
@@ -88,26 +89,8 @@ class CountingTransducer:
         return np.diff(self._running_totals(chunks)[offsets[1:] - 1], prepend=0)
 
     def _running_totals(self, chunks: np.ndarray) -> np.ndarray:
-        """The tokens emitted up to each symbol.
-
-        A chunk's map is needed only for the states in which the chunk before it can end. All chunks are first run
-        from the start state, and then from each new state that this brings up; most forget their past within a word.
-        A run is one number, with its chunk in the upper half and its first state in the lower.
-        """
-        waves = []
-        pending = np.arange(len(chunks)) << 32 | _START
-        seen = set(pending.tolist())
-        while len(pending):
-            exits, counts = self._run(chunks[pending >> 32], pending & 0xFFFFFFFF)
-            following = np.where(pending >> 32 < len(chunks) - 1, (pending >> 32) + 1 << 32 | exits, 0)
-            waves.append((pending, following, counts))
-            fresh = set(following.tolist()) - seen
-            seen |= fresh
-            pending = np.fromiter(fresh, np.int64)
-        runs, next_runs, emitted = map(np.concatenate, zip(*waves))
-        order = np.argsort(runs)
-        runs, next_runs, emitted = runs[order], next_runs[order], emitted[order]
-
+        """The tokens emitted up to each symbol."""
+        runs, next_runs, emitted = self._possible_runs(chunks)
         chunk, runs_per_chunk = runs >> 32, np.bincount(runs >> 32)
         entry = ranges(0, runs_per_chunk)
         exits, totals = np.zeros((2, len(chunks), runs_per_chunk.max()), np.int64)
@@ -118,6 +101,32 @@ class CountingTransducer:
         before = np.append(0, totals[:-1, _START])
         return (before[:, None] + np.cumsum(emitted[true_runs], axis=1, dtype=np.int64)).ravel()
 
+    def _possible_runs(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The runs that make up the chunks' maps, in order, each with the run that follows it and what it emits.
+
+        A run is one number, with its chunk in the upper half and its first state in the lower. A map is needed only for
+        the states in which the chunk before it can end. All chunks are first run from the start state, and then from
+        each new state that this brings up. Most forget their past within a word. A long repetition does not, but its
+        chunks are equal, and a new state goes to all equal chunks at once.
+        """
+        contents, equal_chunks = [chunk.tobytes() for chunk in chunks], defaultdict(list)
+        for number, content in enumerate(contents):
+            equal_chunks[content].append(number)
+
+        waves, seen, fresh = [], set(), {number << 32 | _START for number in range(len(chunks))}
+        while fresh:
+            seen |= fresh
+            pending = np.fromiter(fresh, np.int64)
+            chunk, state = np.divmod(pending, 1 << 32)
+            exits, counts = self._run(chunks[chunk], state)
+            following = np.where(chunk + 1 < len(chunks), (chunk + 1) << 32 | exits, 0)
+            waves.append((pending, following, counts))
+            needed = {(contents[run >> 32], run & 0xFFFFFFFF) for run in set(following.tolist()) - seen}
+            fresh = {number << 32 | entry for content, entry in needed for number in equal_chunks[content]} - seen
+        runs, next_runs, emitted = map(np.concatenate, zip(*waves))
+        order = np.argsort(runs)
+        return runs[order], next_runs[order], emitted[order]
+
     def _run(self, chunks: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Run each chunk from its state: the states at the end, and the tokens emitted at each symbol."""
         emitted = np.zeros(chunks.shape, np.uint8)

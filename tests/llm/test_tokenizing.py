@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import json
 import random
 from hashlib import sha256
@@ -71,6 +72,16 @@ def test_the_transducer_counts_what_merging_gives(bpe, chunk_symbols):
         assert pieces.total(counts).tolist() == bpe.encode_words(words).value_lengths().to_pylist()
 
 
+def test_long_repetitions_and_blobs_are_counted_in_a_few_waves(name, bpe, monkeypatch):
+    transducer, waves = CountingTransducer(bpe), []
+    run = transducer._run
+    monkeypatch.setattr(transducer, "_run", lambda *arguments: waves.append(1) or run(*arguments))
+    words = ["b" + "a" * 100_000, "x" + "lol" * 30_000, base64.b64encode(random.Random(0).randbytes(30_000)).decode()]
+    pieces = bpe.pieces(pa.array(words))
+    assert pieces.total(transducer.count(pieces.vocabulary)).tolist() == list(map(len, library_ids(name, words)))
+    assert len(waves) < 20
+
+
 def test_the_prefix_scan_equals_running_the_chunks_in_turn():
     exits, totals = np.random.default_rng(0).integers(5, size=(2, 37, 5))
     state, total = np.arange(5), 0
