@@ -39,6 +39,7 @@ def best_matches(tiles: pa.Table, limit: int) -> pa.Table:
     tile = tiles["tile"].combine_chunks().dictionary_encode().indices.to_numpy()
     queries, corpus = np.flatnonzero(is_query), np.flatnonzero(~is_query)
     candidates, their_tiles = vectors[corpus] * _MILLION, tile[corpus]
+    limit = min(limit, np.bincount(their_tiles).max(initial=0))
     best, millionths = np.zeros((len(queries), limit), np.intp), np.full((len(queries), limit), -np.inf)
     for start in range(0, len(queries), _STRIP_ROWS):
         strip = slice(start, start + _STRIP_ROWS)

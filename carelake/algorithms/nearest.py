@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.algorithms.matrices import search_tiles
@@ -18,13 +18,39 @@ from carelake.storage.scratch import materialize
 
 BLOCK_ROWS = 8192
 
+_PIVOTS_PER_TILE = 512
+_ROUNDING = 1e-6
+
 
 def exact_matches(
     queries: DataFrame, corpus: DataFrame, group: Sequence[str], limit: int, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """Each query's ``limit`` most similar corpus rows of its group; ties go to the lower id."""
-    candidates = _without_surplus_copies(corpus, group, limit)
-    return _ranked(_tile_matches(queries, candidates, group, limit, block_rows), limit)
+    """Each query's ``limit`` most similar corpus rows of its group; ties go to the lower id.
+
+    One corpus row in ``block_rows``, picked by hash, is a pivot, and each row lies in the cell of its nearest. A query
+    first searches its own nearest cell. It then visits only the cells that could hold something as similar as its last
+    match, since no row is nearer than the angle to the pivot less the cell's radius. A group with no pivot is one cell.
+    """
+    corpus = materialize(_without_surplus_copies(corpus, group, limit))
+    pivots = corpus.where(F.pmod(F.xxhash64("id", F.lit("pivot")), F.lit(block_rows)) == 0)
+    homes = _ranked(_tile_matches(corpus, pivots, group, 1, block_rows), 1)
+    filed = materialize(corpus.join(homes.selectExpr("query_id AS id", "match_id AS cell", "similarity"), "id", "left"))
+    cells = filed.groupBy("cell").agg(_angle(F.min("similarity") - _ROUNDING).alias("radius"))
+    to_pivots = _tile_matches(
+        queries, pivots, group, _PIVOTS_PER_TILE, _PIVOTS_PER_TILE
+    ).toDF("id", "cell", "similarity")
+    at_best = F.cos(F.greatest(_angle(F.col("similarity") + _ROUNDING) - F.col("radius"), F.lit(0.0))) + _ROUNDING
+    is_nearest = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("similarity"), "cell")) == 1
+    options = join_lookup(to_pivots, cells, ["cell"]).withColumns({"at_best": at_best, "is_nearest": is_nearest})
+    options = materialize(options.select("id", "cell", "at_best", "is_nearest"))
+
+    def search(visits: DataFrame) -> DataFrame:
+        return _tile_matches(visits, filed, [*group, "cell"], limit, block_rows)
+
+    first = materialize(_ranked(search(queries.join(options.where("is_nearest"), "id", "left")), limit))
+    floors = first.where(F.col("match_rank") == limit).selectExpr("query_id AS id", "similarity AS floor")
+    promising = options.where("NOT is_nearest").join(floors, "id", "left").where("floor IS NULL OR at_best >= floor")
+    return _ranked(first.drop("match_rank").union(search(queries.join(promising, "id"))), limit)
 
 
 def approximate_matches(
@@ -83,5 +109,9 @@ def _tile_matches(
     )
 
 
+def _angle(similarity: Column) -> Column:
+    return F.acos(F.greatest(F.least(similarity, F.lit(1.0)), F.lit(-1.0)))
+
+
 def _ranked(matches: DataFrame, limit: int) -> DataFrame:
     return top_rows(matches, ["query_id"], [F.desc("similarity"), "match_id"], limit, "match_rank")

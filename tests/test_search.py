@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from carelake.algorithms import matrices
+from carelake.algorithms import matrices, nearest
 from carelake.algorithms.clustering import cluster_within
 from carelake.algorithms.nearest import approximate_matches, exact_matches
 from carelake.queries import retrieval
@@ -17,10 +17,10 @@ from tests.support import assert_same_rows, frame, rows_of, run_sql
 VECTORS = "tenant_id string, id bigint, vector array<double>"
 
 
-def blobs(count: int, seed: int) -> np.ndarray:
+def blobs(count: int, seed: int, noise: float = 0.7) -> np.ndarray:
     """Unit vectors scattered around eight fixed directions."""
     centres, random = np.random.default_rng(0).normal(size=(8, 32)), np.random.default_rng(seed)
-    points = centres[random.integers(8, size=count)] + 0.7 * random.normal(size=(count, 32))
+    points = centres[random.integers(8, size=count)] + noise * random.normal(size=(count, 32))
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
@@ -43,6 +43,21 @@ def test_exact_search_over_many_tiles_breaks_ties_by_id(spark):
     assert_same_rows(found.select("query_id", "match_rank", "match_id", "similarity"), expected)
 
 
+def test_exact_search_skips_the_cells_that_cannot_hold_a_match(spark, monkeypatch):
+    visits, tile_matches = [], nearest._tile_matches
+
+    def counting(asked, searched, group, *rest):
+        visits.append(asked.count() if "cell" in group else 0)
+        return tile_matches(asked, searched, group, *rest)
+
+    monkeypatch.setattr(nearest, "_tile_matches", counting)
+    queries, corpus = blobs(100, 1, noise=0.3), blobs(5000, 2, noise=0.3)
+    found = exact_matches(vectors(spark, t1=queries), vectors(spark, t1=corpus), ["tenant_id"], 5, block_rows=100)
+    best = np.argsort(-np.round(queries @ corpus.T, 6), axis=1, kind="stable")[:, :5]
+    assert [match for *_, match in rows_of(found, "query_id", "match_rank", "match_id")] == best.ravel().tolist()
+    assert sum(visits) < 100 * 50 / 4
+
+
 def test_approximate_search_finds_most_true_neighbours_of_a_large_tenant(spark):
     queries, corpus = blobs(200, 1), blobs(20_000, 2)
     asked, searched = vectors(spark, t1=queries, t2=queries[:1]), vectors(spark, t1=corpus, t2=corpus[:2])
