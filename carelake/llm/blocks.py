@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from carelake.llm.cluster import ship_library
+from carelake.llm.cluster import prepare_workers
 from carelake.llm.words import Words
 
 BLOCK_BYTES = 3 << 20
@@ -30,6 +30,13 @@ def row_blocks(*columns: pa.Array) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts, len(sizes)]))
 
 
+def then_release(batches: Iterable[Any]) -> Iterator[Any]:
+    """A task's batches. After the last, the worker returns its free memory instead of holding it while it is idle."""
+    yield from batches
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def filled(texts: pa.Array) -> pa.StringArray:
     """The texts with empty ones for nulls."""
     return texts.cast(pa.string()).fill_null("")
@@ -41,13 +48,13 @@ def text_blocks(texts: pa.Array) -> Iterator[pa.StringArray]:
 
 def per_text(docs: DataFrame, measure: Callable[[pa.StringArray], Sequence[Any]], schema: str) -> Column:
     """A struct computed from each ``text``. ``measure`` takes a block of texts and returns an array for each field."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(result))
 
     @F.arrow_udf(result)
     def measure_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in then_release(batches):
             for texts in text_blocks(batch):
                 columns = [pa.array(values, field.type) for values, field in zip(measure(texts), fields, strict=True)]
                 yield pa.StructArray.from_arrays(columns, fields=fields)
@@ -70,10 +77,10 @@ def with_text(docs: DataFrame, text: Column) -> DataFrame:
 
 def count_terms(docs: DataFrame, tally: Callable[[pa.StringArray], Iterable[tuple[Any, Any]]], kind: str) -> DataFrame:
     """Corpus counts ``(term, count)``. ``tally`` yields terms of SQL type ``kind`` with their counts in a block."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def tally_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in then_release(batches):
             for texts in text_blocks(batch["text"]):
                 for terms, counts in tally(texts):
                     yield pa.record_batch({"term": terms, "count": counts})

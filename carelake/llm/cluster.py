@@ -16,6 +16,7 @@ from xxhash import xxh3_128_hexdigest
 from carelake.storage.scratch import materialize, shared_folder
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _shipped: set[tuple[str, str]] = set()
 
@@ -60,9 +61,15 @@ def ship_file(spark: SparkSession, content: bytes, extension: str) -> str:
     return name
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let executors import this library, so that their Python workers keep compiled tables between tasks."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this library, so that they keep compiled tables between tasks.
+
+    Unless the session has chosen a size for the Arrow batches that feed them, this sets a small one. Spark's default
+    fills tens of megabytes with texts, which both sides hold outside the heap, several times over for each core.
+    """
     ship_file(spark, _library_archive(), "zip")
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "5m")
 
 
 @cache

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from carelake.algorithms.graphs import component_roots
 from carelake.functions.frames import join_lookup, spread
 from carelake.llm.arrays import as_lists, offsets_of, unite
-from carelake.llm.cluster import join_by_number, saved, ship_library
+from carelake.llm.cluster import join_by_number, prepare_workers, saved
 from carelake.llm.hnsw import Graph, slices
 
 _SPACE = ["label", "dimensions"]
@@ -55,7 +55,7 @@ def vector_classes(embeddings: DataFrame, rule: CosineRule = CosineRule()) -> Da
     Rows that repeat an id are one vector, for which the usable row with the least hash stands. A row with a null id
     has no links and no component, and is kept.
     """
-    ship_library(embeddings.sparkSession)
+    prepare_workers(embeddings.sparkSession)
     typed = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), "label")
     usable = typed.where("""
         vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0)

@@ -16,9 +16,9 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.blocks import count_words, most_frequent, per_text, report, row_blocks
+from carelake.llm.blocks import count_words, most_frequent, per_text, report, row_blocks, then_release
 from carelake.llm.bpe import TokenizerFile, interleave, pack_ids, unpack_ids
-from carelake.llm.cluster import saved, ship_file, ship_library
+from carelake.llm.cluster import prepare_workers, saved, ship_file
 from carelake.llm.lexicon import MAX_WORD_BYTES, Transducer
 
 
@@ -57,11 +57,11 @@ def decode(encoded: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in then_release(batches):
             for rows in row_blocks(batch):
                 yield tokenizer.load().decode(unpack_ids(batch[rows].cast(pa.binary()).fill_null(b"")))
 
-    ship_library(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     return encoded.select("doc_id", decode_ids("ids").alias("text"))
 
 

@@ -27,7 +27,7 @@ from carelake.algorithms.graphs import component_roots
 from carelake.functions.frames import join_lookup
 from carelake.llm.arrays import as_lists, mix, row_sums, unite
 from carelake.llm.bag_minhash import band_keys, shingles, signatures, similarities, similarity_matrix
-from carelake.llm.blocks import filled, per_text, row_blocks
+from carelake.llm.blocks import filled, per_text, row_blocks, then_release
 from carelake.llm.cluster import join_by_number, saved
 
 # Two sums of shingle hashes and their number, which together identify a bag.
@@ -238,7 +238,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, rule: NearRule) -> DataFrame:
     """The links ``(high, low)`` among the pairs ``(doc_id, other)``."""
 
     def keep_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in then_release(batches):
             for rows in row_blocks(batch["text"], batch["other_text"]):
                 block = batch[rows]
                 similarity = similarities(filled(block["text"]), filled(block["other_text"]), rule.shingle_words)

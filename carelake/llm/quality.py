@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.arrays import GOLDEN, dense_codes, first_places, mix, offsets_of, owners, row_sums
-from carelake.llm.blocks import per_text, report, text_blocks
-from carelake.llm.cluster import ship_library
+from carelake.llm.blocks import per_text, report, text_blocks, then_release
+from carelake.llm.cluster import prepare_workers
 from carelake.llm.words import WHITE_SPACE, Words, byte_classes, classify, hashes, split, utf8
 
 SYMBOLS = b"#*$%&|<>"
@@ -58,14 +58,14 @@ def fit_log_ratios(
 
     def count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trusted, other = np.zeros((2, buckets), np.int64)
-        for batch in batches:
+        for batch in then_release(batches):
             for counts, rows in ((trusted, batch["trusted"].is_valid()), (other, batch["trusted"].is_null())):
                 for texts in text_blocks(batch["text"].filter(rows)):
                     counts += np.bincount(_ngram_buckets(texts, buckets)[0], minlength=buckets)
         used = np.flatnonzero(trusted + other)
         yield pa.record_batch({"bucket": used, "trusted": trusted[used], "raw": (trusted + other)[used]})
 
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     partial = marked.select("text", "trusted").mapInArrow(count_buckets, "bucket long, trusted long, raw long")
     trusted, raw = np.zeros((2, buckets))
     for bucket, in_trusted, in_raw in partial.groupBy("bucket").sum("trusted", "raw").collect():
