@@ -17,10 +17,12 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     One job's last tasks and commit then overlap with the others' work. The first failure is raised once
     all have ended.
+
+    Each action gets its own copy of the thread's local properties. Spark keeps a running query's id and settings
+    there, so with a shared copy the first query to end would take them away from the tasks of the others.
     """
-    in_session = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=8) as pool:
-        running = [pool.submit(copy_context().run, in_session(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]
 
 

@@ -28,9 +28,9 @@ def ingest_hl7(
         rejected = lines.where("reject_reason IS NOT NULL").withColumn("stage", F.lit(hl7.SOURCE))
         load = f"hl7_feed-{number}"
         concurrently(
-            out.spark, lambda: out.raw.append(lines.where(IS_RECORD), load), lambda: out.quarantine.append(
-                rejected, load
-            )
+            out.spark,
+            lambda: out.raw.append(lines.where(IS_RECORD), load),
+            lambda: out.quarantine.append(rejected, load),
         )
 
     messages = hl7.distinct_messages(read_landing(out.spark, landing, "hl7_messages", pace))
