@@ -7,14 +7,16 @@ import re
 import shutil
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.storage.folders import Folder, OwnFolder
 
 _made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope", default=None)
+_lasting: list[OwnFolder] = []
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -31,12 +33,14 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, path)
 
 
-def new_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """An unused folder below the shared one."""
+def new_folder(spark: SparkSession, label: str, lasting: bool = False) -> OwnFolder:
+    """An unused folder below the shared one.
+
+    It is removed when the current :func:`scratch_scope` ends; outside any, or if it is ``lasting``, when Python exits.
+    """
     folder = shared_folder(spark).new_child(f"carelake-{label}")
     made = _made_in_scope.get()
-    if made is not None:
-        made.append(folder)
+    (_lasting if lasting or made is None else made).append(folder)
     return folder
 
 
@@ -66,3 +70,11 @@ def scratch_scope() -> Iterator[None]:
         _made_in_scope.reset(token)
         for folder in made:
             folder.remove()
+
+
+@atexit.register
+def _remove_lasting() -> None:
+    """This works after the session has stopped too, but not if the JVM is already gone."""
+    with suppress(Py4JError, ConnectionError):
+        while _lasting:
+            _lasting.pop().remove()
