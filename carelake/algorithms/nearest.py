@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from carelake.algorithms.matrices import search_tiles
 from carelake.functions.frames import join_lookup, spread, top_rows, union_all
+from carelake.functions.workers import concurrently
 from carelake.storage.scratch import materialize
 
 BLOCK_ROWS = 8192
@@ -34,22 +35,24 @@ def exact_matches(
     corpus = materialize(_without_surplus_copies(corpus, group, limit))
     pivots = corpus.where(F.pmod(F.xxhash64("id", F.lit("pivot")), F.lit(block_rows)) == 0)
     homes = _ranked(_tile_matches(corpus, pivots, group, 1, block_rows), 1)
-    filed = materialize(corpus.join(homes.selectExpr("query_id AS id", "match_id AS cell", "similarity"), "id", "left"))
-    cells = filed.groupBy("cell").agg(_angle(F.min("similarity") - _ROUNDING).alias("radius"))
-    to_pivots = _tile_matches(
-        queries, pivots, group, _PIVOTS_PER_TILE, _PIVOTS_PER_TILE
-    ).toDF("id", "cell", "similarity")
-    at_best = F.cos(F.greatest(_angle(F.col("similarity") + _ROUNDING) - F.col("radius"), F.lit(0.0))) + _ROUNDING
+    in_cells = corpus.join(homes.selectExpr("query_id AS id", "match_id AS cell", "similarity"), "id", "left")
+    to_pivots = _tile_matches(queries, pivots, group, _PIVOTS_PER_TILE, _PIVOTS_PER_TILE)
     is_nearest = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("similarity"), "cell")) == 1
-    options = join_lookup(to_pivots, cells, ["cell"]).withColumns({"at_best": at_best, "is_nearest": is_nearest})
-    options = materialize(options.select("id", "cell", "at_best", "is_nearest"))
+    filed, options = concurrently(
+        corpus.sparkSession,
+        lambda: materialize(in_cells),
+        lambda: materialize(to_pivots.toDF("id", "cell", "similarity").withColumn("is_nearest", is_nearest)),
+    )
 
     def search(visits: DataFrame) -> DataFrame:
         return _tile_matches(visits, filed, [*group, "cell"], limit, block_rows)
 
     first = materialize(_ranked(search(queries.join(options.where("is_nearest"), "id", "left")), limit))
     floors = first.where(F.col("match_rank") == limit).selectExpr("query_id AS id", "similarity AS floor")
-    promising = options.where("NOT is_nearest").join(floors, "id", "left").where("floor IS NULL OR at_best >= floor")
+    cells = filed.groupBy("cell").agg(_angle(F.min("similarity") - _ROUNDING).alias("radius"))
+    at_best = F.cos(F.greatest(_angle(F.col("similarity") + _ROUNDING) - F.col("radius"), F.lit(0.0))) + _ROUNDING
+    further = join_lookup(options.where("NOT is_nearest"), cells, ["cell"]).join(floors, "id", "left")
+    promising = further.where(F.isnull("floor") | (at_best >= F.col("floor"))).select("id", "cell")
     return _ranked(first.drop("match_rank").union(search(queries.join(promising, "id"))), limit)
 
 
