@@ -19,6 +19,7 @@ from carelake.plans import (
     lake_load,
     note_index,
     notifications,
+    precedent_search,
     reviews,
     workflow,
 )
@@ -102,6 +103,11 @@ class Jobs:
         answers = note_index.search_index(questions, self.out, self.as_of)
         self.out.answers.replace(answers, questions.select("tenant_id", "question_id"))
 
+    def find_precedents(self) -> None:
+        """match each open claim to similar past denials and to its patient's notes"""
+        history, notes = self._table("claim_history"), self._table("clinical_notes")
+        precedent_search.find_precedents(history, notes, self.out, self.as_of)
+
     def _table(self, name: str) -> DataFrame:
         return read_table(self.out.spark, self.input_dir, name)
 

@@ -129,6 +129,12 @@ def of_searches(questions: DataFrame, as_of: datetime) -> DataFrame:
     return _emit(asked, instant(as_of), event, actor=F.coalesce("asked_by", F.lit("UNKNOWN")))
 
 
+def of_precedent_searches(claims: DataFrame, as_of: datetime) -> DataFrame:
+    """For how many claims of each batch past denials and notes were searched."""
+    searched = claims.groupBy(*BATCH).count()
+    return _emit(searched, instant(as_of), _event("PRECEDENTS_SEARCHED", count="count"))
+
+
 def within_workflows(events: DataFrame, runs: DataFrame) -> DataFrame:
     """Tie events to the ``workflow_id`` of their batch, so that a restart yields the same ones at any later time."""
     tied = events.join(runs.select(*BATCH, "workflow_id"), BATCH)

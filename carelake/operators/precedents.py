@@ -20,6 +20,11 @@ CONFIDENT_SIMILARITY = 0.7
 _OPEN, _DENIED = "outcome IS NULL", "outcome = 'DENIED'"
 
 
+def open_claims(history: DataFrame) -> DataFrame:
+    """The claims that still await the payer's verdict."""
+    return history.where(_OPEN)
+
+
 def similar_denials(
     history: DataFrame,
     limit: int = 5,
@@ -64,7 +69,7 @@ def supporting_notes(
 ) -> DataFrame:
     """The notes of each open claim's patient that are most similar to the claim, by source but without text."""
     known = "patient_id IS NOT NULL"
-    claims = _vectors(history.where(_OPEN).where(known), "claim_key", PATIENT)
+    claims = _vectors(open_claims(history).where(known), "claim_key", PATIENT)
     matches = exact_matches(claims, _vectors(notes.where(known), "note_id", PATIENT), PATIENT, limit)
     return matches.join(notes.selectExpr("note_id AS match_id", "doc_type", "resource_ref"), "match_id").selectExpr(
         "query_id AS claim_key",

@@ -250,6 +250,19 @@ class Workspace:
             key=["tenant_id", "question_id"],
             partition_by=["tenant_id"],
         )
+        match = "tenant_id string, claim_key bigint, match_rank int, similarity double, low_confidence boolean"
+        self.similar_denials = Table(
+            root / "similar_denials",
+            f"{match}, precedent_key bigint, denial_code string",
+            key=["tenant_id", "claim_key"],
+            partition_by=["tenant_id"],
+        )
+        self.supporting_notes = Table(
+            root / "supporting_notes",
+            f"{match}, note_id bigint, doc_type string, resource_ref string",
+            key=["tenant_id", "claim_key"],
+            partition_by=["tenant_id"],
+        )
         self.models = root / "models"
 
     @classmethod

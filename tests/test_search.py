@@ -6,13 +6,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from carelake.__main__ import main
 from carelake.algorithms import matrices, nearest
 from carelake.algorithms.clustering import cluster_within
 from carelake.algorithms.nearest import approximate_matches, exact_matches
 from carelake.queries import retrieval
 from carelake.queries.retrieval_sql import SIMILAR_DENIALS
 from tests.brute_force.values import grouped
-from tests.support import assert_same_rows, frame, rows_of, run_sql
+from tests.support import assert_same_rows, frame, rows_of, run_sql, write_tables
 
 VECTORS = "tenant_id string, id bigint, vector array<double>"
 
@@ -127,3 +128,20 @@ def test_denial_patterns_are_tight(spark, samples):
         points = np.array([embeddings[row[0]] for row in rows])
         totals += cluster_quality(points / np.linalg.norm(points, axis=1, keepdims=True), [row[2:] for row in rows])
     assert totals[0] >= 0.95 * len(found) and totals[1] <= 0.65 * totals[2]
+
+
+def test_stored_precedents_follow_the_open_claims_and_each_search_is_logged(out, tmp_path):
+    def search(day: str, second_outcome: str | None) -> None:
+        shared = {"patient_id": "p1", "embedding": [1.0] * 32}
+        claims = [{**shared, "outcome": outcome} for outcome in (None, second_outcome, "DENIED")]
+        stranger = {**shared, "tenant_id": "t2", "outcome": "DENIED"}
+        folder = write_tables(tmp_path / day, claim_history=[*claims, stranger], clinical_notes=[shared])
+        main(["find-precedents", "--input", folder, "--output", out.root.path, "--as-of", day])
+
+    search("2026-07-01", None)
+    assert rows_of(out.similar_denials.read(), "claim_key", "precedent_key") == [(1, 3), (2, 3)]
+    search("2026-07-02", "DENIED")
+    assert rows_of(out.similar_denials.read(), "claim_key", "precedent_key") == [(1, 2), (1, 3)]
+    assert rows_of(out.supporting_notes.read(), "tenant_id", "claim_key", "note_id") == [("t1", 1, 1)]
+    logged = rows_of(out.audit_events.read(), "tenant_id", "event_type", "item_count")
+    assert logged == [("t1", "PRECEDENTS_SEARCHED", 1), ("t1", "PRECEDENTS_SEARCHED", 2)]
