@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_hexdigest
 
-from carelake.storage.scratch import materialize, shared_folder
+from carelake.storage.scratch import materialize, new_folder
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -49,13 +49,13 @@ def join_by_number(rows: DataFrame, table: DataFrame, key: str, how: str = "inne
 def ship_file(spark: SparkSession, content: bytes, extension: str) -> str:
     """Put a file on every executor, present or future, and return its name for ``SparkFiles.get``.
 
-    It is fetched from the shared checkpoint folder, where it has to stay for executors that join later.
+    It is fetched from the shared checkpoint folder, where it stays until Python exits, for executors that join later.
     A ``zip`` file is also put on the Python path.
     """
     context = spark.sparkContext
     name = f"carelake-{xxh3_128_hexdigest(content)}.{extension}"
     if (context.applicationId, name) not in _shipped:
-        path = shared_folder(spark).new_child("carelake-file").write(name, content)
+        path = new_folder(spark, "file", lasting=True).write(name, content)
         (context.addPyFile if extension == "zip" else context.addFile)(path)
         _shipped.add((context.applicationId, name))
     return name
