@@ -128,5 +128,13 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """The packed pieces with a checksum in place of their ids, which spares moving the ids."""
-    pieces = packing.cut_pieces(docs, TokenizerFile.ship(docs.sparkSession, BYTE_TOKENIZER), CONTEXT_TOKENS, END_ID)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CONTEXT_TOKENS)
+    return packing.pack(_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CONTEXT_TOKENS)
+
+
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The sequences that :func:`packing_manifest` describes, with their token ids."""
+    return packing.assemble(packing.pack(_pieces(docs), CONTEXT_TOKENS))
+
+
+def _pieces(docs: DataFrame) -> DataFrame:
+    return packing.cut_pieces(docs, TokenizerFile.ship(docs.sparkSession, BYTE_TOKENIZER), CONTEXT_TOKENS, END_ID)

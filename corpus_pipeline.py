@@ -3,22 +3,26 @@
     python corpus_pipeline.py INPUT_FOLDER OUTPUT_TABLE
 
 The input folder holds ``documents.parquet`` and ``labels.parquet``. Each stage takes what the one before it kept.
+The output has a row per sequence: its token ``ids``, and the ``offsets`` and ``doc_ids`` of the pieces in it.
 """
 
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.llm import quality
 from carelake.llm.line_dedup import drop_repeated_lines
 from carelake.llm.near_dedup import drop_near_duplicates
-from carelake.llm.queries import packing_manifest, read_documents, read_trusted_ids
+from carelake.llm.queries import packing_manifest, read_documents, read_trusted_ids, training_sequences
 from carelake.llm.secret_scan import redact_secrets
 from carelake.session import build_session
 from carelake.storage.scratch import new_folder, scratch_scope
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are short, repetitive or unlike those labelled as good."""
@@ -55,12 +59,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents.
+    """Apply all stages to the documents, and tell where each piece of those that are left is packed."""
+    return apply_stages(spark, sf_dir, STAGES)
+
+
+def apply_stages(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Stage]]) -> DataFrame:
+    """Pass the documents through these stages in turn.
 
     Each one's result is written as Parquet to the shared checkpoint folder, and its intermediate tables are removed.
     """
     docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
+    for name, stage in stages:
         path = new_folder(spark, name).path
         with scratch_scope():
             stage(spark, docs, sf_dir).write.parquet(path)
@@ -68,13 +77,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def main() -> None:
+def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
     parser.add_argument("input", help="the folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="where to write the packed pieces; it must not exist yet")
-    arguments = parser.parse_args()
+    parser.add_argument("output", help="where to write the sequences; it must not exist yet")
+    arguments = parser.parse_args(argv)
     with scratch_scope():
-        run(build_session(), arguments.input).write.parquet(arguments.output)
+        clean = apply_stages(build_session(), arguments.input, STAGES[:-1])
+        training_sequences(clean).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
