@@ -5,6 +5,9 @@ only has more shards, and each shard's graph is built once. Every shard then mee
 included, in a task of its own: one is searched with the vectors of the other. The task audits its recall and widens
 the beam until that passes, and checks each find in double precision. It returns only counts and a spanning forest,
 so a group of thousands of near copies never becomes millions of rows.
+
+Vectors in single precision are widened only inside the tasks, and the results find their way back to the rows by a
+128-bit digest, without the vectors.
 """
 
 from __future__ import annotations
@@ -56,20 +59,25 @@ def vector_classes(embeddings: DataFrame, rule: CosineRule = CosineRule()) -> Da
     has no links and no component, and is kept.
     """
     prepare_workers(embeddings.sparkSession)
-    typed = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), "label")
+    kind = "array<float>" if ("embedding", "array<float>") in embeddings.dtypes else "array<double>"
+    typed = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind), "label")
     usable = typed.where("""
         vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0)
         AND forall(embedding, x -> abs(x) < double('inf'))""")
-    content = F.min_by(F.struct("label", "embedding"), F.xxhash64("label", "embedding"))
-    vectors = usable.groupBy("vec_id").agg(content.alias("content")).select("vec_id", "content.*")
-    equal = vectors.groupBy("label", "embedding")
-    distinct = saved(equal.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
+    digested = usable.withColumn("digest", F.expr("struct(xxhash64(label, embedding), xxhash64(1, embedding, label))"))
+    vectors = digested.groupBy("vec_id").agg(
+        F.min("digest").alias("digest"), F.min_by(F.struct("label", "embedding"), "digest").alias("content")
+    )
+    equal = vectors.groupBy("digest").agg(
+        F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.min_by("content", "vec_id").alias("content")
+    )
+    distinct = saved(equal.select("digest", "node", "copies", "content.*"))
 
-    finds = saved(_search_shards(saved(_build_shards(distinct, rule)), rule))
+    finds = saved(_search_shards(saved(_build_shards(distinct.drop("digest"), rule)), rule))
     edges = finds.where("node != root").selectExpr("greatest(node, root) AS high", "least(node, root) AS low")
     roots = component_roots(edges, []).withColumnRenamed("high", "node")
     linked = distinct.join(finds.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-    classes = join_lookup(vectors, linked.join(roots, "node", "left"), ["label", "embedding"]).selectExpr(
+    classes = join_lookup(vectors, linked.join(roots, "node", "left"), ["digest"]).selectExpr(
         "vec_id", "coalesce(links, 0) + copies - 1 AS n_links", "coalesce(low, node) AS component_id"
     )
     rows = join_by_number(typed.select("vec_id"), classes, "vec_id", "left").selectExpr(
@@ -161,7 +169,7 @@ def audited_beam(graph: Graph, queries: np.ndarray, rule: CosineRule) -> int | N
 
 
 def _unit_vectors(rows: pa.Table) -> np.ndarray:
-    vectors = rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    vectors = rows["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
     # Scaling by a power of two is exact, and keeps the squares of extreme components finite.
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

@@ -108,3 +108,13 @@ def test_an_empty_table_gives_no_rows_and_the_query_one_for_each_vector(spark, s
     assert rows_of(queries.embedding_dedup(spark, folder), "vec_id") == rows_of(
         spark.read.parquet(f"{folder}/embeddings.parquet"), "vec_id"
     )
+
+
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    # Against the first vector, these two have cosines that differ by less than single precision can tell.
+    near = np.float32(np.tan(np.arccos(0.93)))
+    far = np.nextafter(near, np.float32(1))
+    rule = CosineRule(threshold=float(np.mean(1 / np.hypot(1, [float(near), float(far)]))))
+    rows = [(1, [1.0, 0.0], 0), (2, [1.0, float(near)], 0), (3, [1.0, -float(far)], 0), (4, [1.0, 0.0], 0)]
+    found = vector_classes(frame(spark, EMBEDDINGS, rows), rule)
+    assert rows_of(found, "vec_id", "n_links", "component_id") == [(1, 2, 1), (2, 2, 1), (3, 0, 3), (4, 2, 1)]
