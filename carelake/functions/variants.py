@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from carelake.functions.frames import computed_once
 from carelake.functions.text import non_empty
 
-# The parser's own limits are lifted, as far as the stack of a task allows.
+# The parser's own limits are lifted, as far as the stack size in the session settings allows.
 MAX_DEPTH = 3000
 PARSER_LIMITS = {"maxStringLen": str(2**31 - 1), "maxNumLen": str(2**31 - 1), "maxNestingDepth": str(MAX_DEPTH + 1)}
 # What no option lifts: the characters of a key, and the bytes of a VARIANT.

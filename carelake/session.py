@@ -21,6 +21,9 @@ SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the call site of every Column operation makes the rule expressions slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark copies a VARIANT by recursion. On the usual stack, one record a thousand levels deep can end the JVM.
+    "spark.driver.defaultJavaOptions": "-Xss16m",
+    "spark.executor.defaultJavaOptions": "-Xss16m",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -29,7 +32,8 @@ SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``.
 
-    No result depends on these settings, so the library also works in a session made elsewhere.
+    No result depends on these settings, so the library also works in a session made elsewhere. For very deeply
+    nested records, the JVMs that run its tasks need the same stack size.
     """
     builder = SparkSession.builder.appName("carelake").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
