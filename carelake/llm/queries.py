@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import encoding, licenses, lm_scoring, packing, quality
+from carelake.llm import encoding, licenses, lm_scoring, mixing, packing, quality
 from carelake.llm.bpe import TokenizerFile
+from carelake.llm.divergence import audit_sources
 from carelake.llm.embedding_dedup import vector_classes
+from carelake.llm.hard_negatives import mine_negatives
 from carelake.llm.license_templates import COMMON_NAMES, TEMPLATES
 from carelake.llm.line_dedup import removed_lines
 from carelake.llm.near_dedup import duplicate_classes
@@ -18,12 +20,17 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 2048
 END_ID = 0
+SOURCE_WEIGHTS = (3, 1, 2)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/embeddings.parquet")
+
+
 def read_trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that people have labelled as good."""
     return spark.read.parquet(f"{data_dir}/labels.parquet").where("quality = 1").select("doc_id")
@@ -118,7 +125,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's links to others of its label with a cosine of 0.93 or more, and the class that they make."""
-    return vector_classes(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    return vector_classes(read_embeddings(spark, data_dir))
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +133,23 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_manifest(read_documents(spark, data_dir))
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into a mix of one and a half corpora, with no more than two copies of any."""
+    docs = read_documents(spark, data_dir)
+    return mixing.allocate_copies(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source is from the others of its language, and the fifty terms that it overuses most."""
+    return audit_sources(read_documents(spark, data_dir))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten negatives for each of five positives of every hundredth embedding. Every seventh counts to the next label."""
+    label = F.expr("if(vec_id % 7 = 0, (bigint(label) + 1) % 10, label)")
+    return mine_negatives(read_embeddings(spark, data_dir).withColumn("label", label), F.expr("vec_id % 100 = 0"))
+
+
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """The packed pieces with a checksum in place of their ids, which spares moving the ids."""
     return packing.pack(_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CONTEXT_TOKENS)
