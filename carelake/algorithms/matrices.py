@@ -8,13 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from carelake.algorithms.pivot_tree import MILLION, Forest
 from carelake.functions.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_MILLION = 1_000_000
-_STRIP_ROWS = 64
-
 
 def search_tiles(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """Search ``(tile, is_query, id, vector)`` rows that are sorted by tile and id, many whole tiles at a time."""
@@ -37,27 +35,8 @@ def best_matches(tiles: pa.Table, limit: int) -> pa.Table:
     ids, vectors, is_query = tiles["id"].to_numpy(), _matrix(tiles["vector"]), tiles["is_query"].to_numpy()
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     tile = tiles["tile"].combine_chunks().dictionary_encode().indices.to_numpy()
-    queries, corpus = np.flatnonzero(is_query), np.flatnonzero(~is_query)
-    candidates, their_tiles = vectors[corpus] * _MILLION, tile[corpus]
-    limit = min(limit, np.bincount(their_tiles).max(initial=0))
-    best, millionths = np.zeros((len(queries), limit), np.intp), np.full((len(queries), limit), -np.inf)
-    for start in range(0, len(queries), _STRIP_ROWS):
-        strip = slice(start, start + _STRIP_ROWS)
-        own_tiles = tile[queries[strip]]
-        near = slice(*np.searchsorted(their_tiles, [own_tiles[0], own_tiles[-1] + 1]))
-        scores = vectors[queries[strip]] @ candidates[near].T
-        scores = np.where(own_tiles[:, None] == their_tiles[near], np.trunc(scores + np.copysign(0.5, scores)), -np.inf)
-        if kept := min(limit, scores.shape[1]):
-            places = np.argpartition(np.linspace(0, 0.5, scores.shape[1]) - scores, kept - 1, axis=1)[:, :kept]
-            best[strip, :kept], millionths[strip, :kept] = corpus[near][places], np.take_along_axis(scores, places, 1)
-    query, rank = np.nonzero(np.isfinite(millionths))
-    return pa.table(
-        {
-            "query_id": ids[queries[query]],
-            "match_id": ids[best[query, rank]],
-            "similarity": millionths[query, rank] / _MILLION + 0.0,
-        }
-    )
+    queries, matches, millionths = Forest(vectors, is_query, tile, limit).search()
+    return pa.table({"query_id": ids[queries], "match_id": ids[matches], "similarity": millionths / MILLION})
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:

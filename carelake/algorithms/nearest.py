@@ -9,18 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.algorithms.matrices import search_tiles
 from carelake.functions.frames import join_lookup, spread, top_rows, union_all
-from carelake.functions.workers import concurrently
 from carelake.storage.scratch import materialize
 
-BLOCK_ROWS = 8192
-
-_PIVOTS_PER_TILE = 512
-_ROUNDING = 1e-6
+# The corpus rows of a tile. It takes a quarter as many queries, which keeps even one that prunes nothing to seconds.
+BLOCK_ROWS = 1 << 17
 
 
 def exact_matches(
@@ -28,32 +25,10 @@ def exact_matches(
 ) -> DataFrame:
     """Each query's ``limit`` most similar corpus rows of its group; ties go to the lower id.
 
-    One corpus row in ``block_rows``, picked by hash, is a pivot, and each row lies in the cell of its nearest. A query
-    first searches its own nearest cell. It then visits only the cells that could hold something as similar as its last
-    match, since no row is nearer than the angle to the pivot less the cell's radius. A group with no pivot is one cell.
+    This is one shuffle into tiles, and nothing is stored. Each task builds a pivot tree over its tile and applies the
+    tree's bounds itself, so a cell that a query can skip never becomes a row.
     """
-    corpus = materialize(_without_surplus_copies(corpus, group, limit))
-    pivots = corpus.where(F.pmod(F.xxhash64("id", F.lit("pivot")), F.lit(block_rows)) == 0)
-    homes = _ranked(_tile_matches(corpus, pivots, group, 1, block_rows), 1)
-    in_cells = corpus.join(homes.selectExpr("query_id AS id", "match_id AS cell", "similarity"), "id", "left")
-    to_pivots = _tile_matches(queries, pivots, group, _PIVOTS_PER_TILE, _PIVOTS_PER_TILE)
-    is_nearest = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("similarity"), "cell")) == 1
-    filed, options = concurrently(
-        corpus.sparkSession,
-        lambda: materialize(in_cells),
-        lambda: materialize(to_pivots.toDF("id", "cell", "similarity").withColumn("is_nearest", is_nearest)),
-    )
-
-    def search(visits: DataFrame) -> DataFrame:
-        return _tile_matches(visits, filed, [*group, "cell"], limit, block_rows)
-
-    first = materialize(_ranked(search(queries.join(options.where("is_nearest"), "id", "left")), limit))
-    floors = first.where(F.col("match_rank") == limit).selectExpr("query_id AS id", "similarity AS floor")
-    cells = filed.groupBy("cell").agg(_angle(F.min("similarity") - _ROUNDING).alias("radius"))
-    at_best = F.cos(F.greatest(_angle(F.col("similarity") + _ROUNDING) - F.col("radius"), F.lit(0.0))) + _ROUNDING
-    further = join_lookup(options.where("NOT is_nearest"), cells, ["cell"]).join(floors, "id", "left")
-    promising = further.where(F.isnull("floor") | (at_best >= F.col("floor"))).select("id", "cell")
-    return _ranked(first.drop("match_rank").union(search(queries.join(promising, "id"))), limit)
+    return _ranked(_tile_matches(queries, corpus, group, limit, block_rows), limit)
 
 
 def approximate_matches(
@@ -93,7 +68,7 @@ def _tile_matches(
         corpus.select(*group, "id", "vector", F.lit(False).alias("is_query")),
     )
     blocks = rows.groupBy(*group).agg(
-        F.ceil(F.count_if("is_query") / block_rows).alias("query_blocks"),
+        F.ceil(4 * F.count_if("is_query") / block_rows).alias("query_blocks"),
         F.ceil(F.count_if(~F.col("is_query")) / block_rows).alias("corpus_blocks"),
     )
     copies = join_lookup(rows, blocks.where("query_blocks > 0 AND corpus_blocks > 0"), group).selectExpr(
@@ -112,9 +87,5 @@ def _tile_matches(
     )
 
 
-def _angle(similarity: Column) -> Column:
-    return F.acos(F.greatest(F.least(similarity, F.lit(1.0)), F.lit(-1.0)))
-
-
 def _ranked(matches: DataFrame, limit: int) -> DataFrame:
     return top_rows(matches, ["query_id"], [F.desc("similarity"), "match_id"], limit, "match_rank")

@@ -10,6 +10,7 @@ from carelake.__main__ import main
 from carelake.algorithms import matrices, nearest
 from carelake.algorithms.clustering import cluster_within
 from carelake.algorithms.nearest import approximate_matches, exact_matches
+from carelake.algorithms.pivot_tree import Forest
 from carelake.queries import retrieval
 from carelake.queries.retrieval_sql import SIMILAR_DENIALS
 from tests.brute_force.values import grouped
@@ -44,19 +45,38 @@ def test_exact_search_over_many_tiles_breaks_ties_by_id(spark):
     assert_same_rows(found.select("query_id", "match_rank", "match_id", "similarity"), expected)
 
 
-def test_exact_search_skips_the_cells_that_cannot_hold_a_match(spark, monkeypatch):
-    visits, tile_matches = [], nearest._tile_matches
+def searched_in_one_tile(queries: np.ndarray, corpus: np.ndarray, limit: int) -> float:
+    """Check a tree's matches against all pairs, and give the share of the pairs that it has scored."""
+    rows = np.vstack([corpus, queries])
+    forest = Forest(rows, np.arange(len(rows)) >= len(corpus), np.zeros(len(rows), int), limit)
+    millionths = np.rint(queries @ corpus.T * 1e6)
+    best = np.argsort(-millionths, axis=1, kind="stable")[:, :limit]
+    expected = [(len(corpus) + row, match, millionths[row, match]) for row in range(len(best)) for match in best[row]]
+    assert sorted(zip(*forest.search())) == sorted(expected)
+    return forest.pairs_scored / millionths.size
 
-    def counting(asked, searched, group, *rest):
-        visits.append(asked.count() if "cell" in group else 0)
-        return tile_matches(asked, searched, group, *rest)
 
-    monkeypatch.setattr(nearest, "_tile_matches", counting)
+def test_exact_search_skips_the_cells_that_cannot_hold_a_match():
+    assert searched_in_one_tile(blobs(2000, 1, noise=0.3), blobs(5000, 2, noise=0.3), 5) < 1 / 4
+
+
+@pytest.mark.parametrize("dimensions", [2, 3, 32])
+@pytest.mark.parametrize("limit", [1, 5, 300])
+def test_the_tree_loses_no_match_among_ties_copies_and_opposites(dimensions, limit):
+    points = np.random.default_rng(limit).normal(size=(3000, dimensions))
+    points = np.vstack([points, -points[:300], np.tile(points[:1], (900, 1)), points[1] + 1e-4 * points[:900]])
+    points = np.random.default_rng(0).permutation(points / np.linalg.norm(points, axis=1, keepdims=True))
+    searched_in_one_tile(points[:200], points[100:], limit)
+
+
+def test_exact_search_stores_nothing_and_hands_on_only_the_best_of_each_tile(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "materialize", lambda *_: pytest.fail("A frame was stored."))
     queries, corpus = blobs(100, 1, noise=0.3), blobs(5000, 2, noise=0.3)
-    found = exact_matches(vectors(spark, t1=queries), vectors(spark, t1=corpus), ["tenant_id"], 5, block_rows=100)
+    sides = (vectors(spark, t1=queries), vectors(spark, t1=corpus), ["tenant_id"], 5, 2500)
     best = np.argsort(-np.round(queries @ corpus.T, 6), axis=1, kind="stable")[:, :5]
-    assert [match for *_, match in rows_of(found, "query_id", "match_rank", "match_id")] == best.ravel().tolist()
-    assert sum(visits) < 100 * 50 / 4
+    found = rows_of(exact_matches(*sides), "query_id", "match_rank", "match_id")
+    assert [match for *_, match in found] == best.ravel().tolist()
+    assert nearest._tile_matches(*sides).count() == 100 * 5 * 2
 
 
 def test_approximate_search_finds_most_true_neighbours_of_a_large_tenant(spark):
