@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import starmap
 from operator import and_
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from carelake.keys import TENANT
@@ -21,6 +24,12 @@ def null_row(spark: SparkSession, schema: StructType) -> DataFrame:
     )
 
 
+def literal_rows(spark: SparkSession, ddl: str, rows: Sequence[tuple]) -> DataFrame:
+    """A few rows as part of the plan. Made from a plain list, they would have no known size and need Python workers."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+
+
 def computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters will read rather than compute again.
 
@@ -93,20 +102,28 @@ def _filter_by(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str) ->
 
 
 class KeyBounds(NamedTuple):
-    """What some keys have in common: a ``condition`` that reaches a scan, and their ``tenants``, if they name them.
+    """What some keys have in common: a ``condition`` that reaches a scan, and the ``partitions`` that they name.
 
-    It prunes tenant folders, and Parquet skips the row groups whose ids lie outside the keys' ranges.
+    It prunes partition folders, and Parquet skips the row groups whose ids lie outside the keys' ranges. A single value
+    is asked for as such, which also skips the row groups whose dictionary lacks it.
     """
 
     condition: Column
-    tenants: list[str] | None
+    partitions: list[str] | None
 
     @classmethod
-    def of(cls, keys: DataFrame) -> KeyBounds:
-        found = keys.agg(
-            *(F.collect_set(name) if name == TENANT else F.array(F.min(name), F.max(name)) for name in keys.columns)
-        ).first()
-        ranges = dict(zip(keys.columns, found))
-        tenants = ranges.pop(TENANT, None)
-        of_tenants = F.lit(True) if tenants is None else F.col(TENANT).isin(tenants)
-        return cls(reduce(and_, (F.col(name).between(*ends) for name, ends in ranges.items()), of_tenants), tenants)
+    def of(cls, keys: DataFrame, partition: str = TENANT) -> KeyBounds:
+        def summary(name: str) -> Column:
+            ends = F.struct(F.min(name), F.max(name), F.bool_or(F.isnull(name)))
+            return F.collect_set(name) if name == partition else ends
+
+        def within(name: str, values: Sequence) -> Column:
+            if name == partition:
+                return F.col(name).isin(values)
+            low, high, has_null = values
+            in_range = F.col(name) == low if low == high else F.col(name).between(low, high)
+            return in_range | F.isnull(name) if has_null else in_range
+
+        found = dict(zip(keys.columns, keys.agg(*map(summary, keys.columns)).first()))
+        partitions = list(map(str, found[partition])) if partition in found else None
+        return cls(reduce(and_, starmap(within, found.items())), partitions)

@@ -23,13 +23,18 @@ APPROVING_DECISIONS = ("APPROVED", "PARTIALLY_APPROVED")
 PAYLOAD_SUMMARY_LENGTH = 200
 
 
-def distinct_tasks(deliveries: DataFrame) -> DataFrame:
-    """Each task once, with its ``deadline``. Any priority other than CRITICAL is HIGH."""
+def with_deadline(deliveries: DataFrame) -> DataFrame:
+    """Each delivery's task with its ``deadline``. Any priority other than CRITICAL is HIGH."""
     priority = F.when(F.col("priority") == "CRITICAL", "CRITICAL").otherwise("HIGH")
-    tasks = deliveries.select("task_id", *BATCH, priority.alias("priority"), "enqueued_at").distinct()
+    tasks = deliveries.select("task_id", *BATCH, priority.alias("priority"), "enqueued_at")
     return tasks.withColumn("deadline", plus_hours("enqueued_at", lookup(SLA_HOURS, "priority", "int")))
 
 
+def distinct_tasks(deliveries: DataFrame) -> DataFrame:
+    """Each task once, with its ``deadline``."""
+    return with_deadline(deliveries).distinct()
+
+
 def close_out(deliveries: DataFrame, decisions: DataFrame, as_of: datetime) -> DataFrame:
     """The ``state`` of each task: APPLIED, REJECTION_LOGGED, PENDING_ESCALATION or WAITING.
 

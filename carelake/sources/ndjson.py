@@ -15,7 +15,7 @@ from carelake.functions import variants as V
 from carelake.functions.text import is_blank, unmarked
 from carelake.keys import BATCH, BATCH_TYPE
 from carelake.sources.landing import read_landed_text
-from carelake.storage.tables import Zone
+from carelake.storage.zones import Zone
 
 # Picks the records among settled or extracted lines, which carry no parsed document.
 IS_RECORD = "body IS NOT NULL AND reject_reason IS NULL"

@@ -54,6 +54,29 @@ class Folder:
         found = {child.name.removeprefix(prefix): child for child in self.children() if child.name.startswith(prefix)}
         return {"" if value == EMPTY_PARTITION else unquote(value): child for value, child in found.items()}
 
+    def matches_any(self) -> bool:
+        """Whether anything exists that this path, read as a pattern with wildcards, stands for."""
+        file_system, path = self._resolve()
+        return bool(file_system.globStatus(path))
+
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
+    def file_sizes(self) -> list[int]:
+        """The bytes of each file in a folder that has no subfolders; nothing if it does not exist."""
+        file_system, path = self._resolve()
+        return [entry.getLen() for entry in file_system.listStatus(path)] if file_system.exists(path) else []
+
+    def read(self, name: str) -> str | None:
+        """The text of a small file in the folder, or None if there is no such file."""
+        file_system, path = (self / name)._resolve()
+        if not file_system.exists(path):
+            return None
+        with closing(file_system.open(path)) as stream:
+            return stream.readAllBytes().decode()
+
     def mark(self, name: str) -> None:
         """Put an empty marker file into the folder."""
         self.write(name, b"")

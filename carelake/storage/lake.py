@@ -3,24 +3,27 @@
 from __future__ import annotations
 
 import hashlib
+import json
+import math
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.frames import KeyBounds, join_lookup, union_all
+from carelake.functions.frames import join_lookup, literal_rows
 from carelake.functions.text import non_empty
 from carelake.functions.workers import concurrently
 from carelake.keys import BATCH, TENANT
 from carelake.operators.flatten import COLUMN_TYPES, TYPE_COLUMNS, table_columns
-from carelake.storage.folders import Folder
+from carelake.storage.folders import EMPTY_PARTITION, Folder
 from carelake.storage.scratch import materialize, scratch_scope
-from carelake.storage.tables import Table
+from carelake.storage.tables import TARGET_FILE_BYTES, Table
 
-TARGET_FILE_BYTES = 128 << 20
+# The property of a registered table that tells how many lists of new segments it has taken in.
+_LISTS_TAKEN = "carelake.segment_lists"
 
 # An empty partition value is read back as null.
 _TENANT = "coalesce(tenant_id, '') AS tenant_id"
@@ -43,6 +46,7 @@ class Lake(Table):
         schema = ", ".join(f"{name} {kind}" for name, kind in COLUMN_TYPES.items())
         super().__init__(folder, schema, BATCH, ["table_name", TENANT])
         self._segment_rows = segment_rows
+        self._new_segments = folder / "_new_segments"
 
     @property
     def default_database(self) -> str:
@@ -66,13 +70,6 @@ class Lake(Table):
         """The tenants that have a folder in any table."""
         return sorted({tenant for table in self.folder.children() for tenant in table.partitions(TENANT)})
 
-    def files(self) -> DataFrame:
-        """The folder, ``file_path`` and ``file_size`` of each data file."""
-        if not self.folder.exists():
-            return self._stored().selectExpr(*self._folder_columns, "'' AS file_path", "0L AS file_size")
-        described = self._stored(metadata=["_metadata.file_path", "_metadata.file_size"])
-        return described.select(*self._folder_columns, "file_path", "file_size").distinct()
-
     @scratch_scope()
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
         """Rewrite each segment with several files under half the target size into as few as that size allows.
@@ -94,26 +91,27 @@ class Lake(Table):
             self._rewrite(scattered, self._stored().where(affected), partial(self._into_files, scattered))
         for marker in (self.folder / "_registered").children():
             if self.spark.catalog.databaseExists(marker.name):
-                self.spark.catalog.recoverPartitions(all_rows(marker.name))
+                self._register_segments(all_rows(marker.name))
 
     def register(self, database: str | None = None, tenant_ids: Sequence[str] = ()) -> str:
         """Create or update a SQL database that has a table per type, and return its name.
 
         Each of the given tenants also gets a database, named by :func:`tenant_database`, whose tables show
-        only its own rows.
+        only its own rows. Only the first call for a database lists the lake's folders; later ones add just the
+        segments that loads have opened since.
         """
         database = database or self.default_database
-        (self.folder / "_registered").mark(database)
         self._create_database(database)
         stored = all_rows(database)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {stored} ({self.ddl}, {self.PART} string) USING parquet "
             f"PARTITIONED BY ({', '.join(self._folder_columns)}) LOCATION {_literal(self.folder.absolute())}"
         )
-        location = self.spark.sql(f"DESCRIBE EXTENDED {stored}").where("col_name = 'Location'").first().data_type
+        location = dict(row[:2] for row in self.spark.sql(f"DESCRIBE EXTENDED {stored}").collect())["Location"]
         if Folder(self.spark, unquote(location)).absolute() != self.folder.absolute():
             raise ValueError(f"The database {database} already belongs to the lake at {location}.")
-        self.spark.catalog.recoverPartitions(stored)
+        (self.folder / "_registered").mark(database)
+        self._register_segments(stored)
         names = sorted({*TYPE_COLUMNS, *self.folder.partitions("table_name")})
 
         def create_views(target: str, condition: str) -> None:
@@ -132,30 +130,53 @@ class Lake(Table):
         concurrently(self.spark, *(partial(create_views, *target) for target in targets.items()))
         return database
 
-    def _add(self, rows: DataFrame, scope: DataFrame, name: str | None = None) -> None:
-        """Append to each last segment if the rows fit into it, else deal the batches into new ones."""
-        if name:
-            raise ValueError("The lake has no named loads; replace the batches instead.")
+    def _register_segments(self, table: str) -> None:
+        """Bring a SQL table's partitions up to date from the lists that the loads have left, in whatever session."""
+        lists = [entry.name for entry in self._new_segments.children()]
+        taken = dict(self.spark.sql(f"SHOW TBLPROPERTIES {table}").collect()).get(_LISTS_TAKEN)
+        if taken is None:
+            self.spark.catalog.recoverPartitions(table)
+        else:
+            for name in lists[int(taken) :]:
+                if opened := json.loads(self._new_segments.read(name) or "[]"):
+                    self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(map(self._partition, opened))}")
+        self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_LISTS_TAKEN}' = '{len(lists)}')")
+        self.spark.catalog.refreshTable(table)
+
+    def _partition(self, values: Sequence[str]) -> str:
+        literals = (_literal(value or EMPTY_PARTITION) for value in values)
+        return f"PARTITION ({', '.join(map('{} = {}'.format, self._folder_columns, literals))})"
+
+    def _add(self, rows: DataFrame, scope: DataFrame) -> None:
+        """Append to each last segment if the rows fit into it, else deal the batches into new ones.
+
+        The plan has a row per type and tenant of the load. The segments that it opens are listed ahead of the rows.
+        """
         place, rows = self.partition_by, self._conform(rows)
-        arriving = rows.groupBy(*place).agg(F.count("*").alias("arriving"))
-        tenants = KeyBounds.of(rows.select(TENANT)).tenants if self.folder.exists() else []
-        segments = self._stored(tenants).groupBy(*place, F.col(self.PART).try_cast("int").alias("number")).count()
-        lasts = segments.groupBy(*place).agg(F.max(F.struct("number", "count")).alias("last"))
-        plan = arriving.join(lasts, place, "left").selectExpr(
-            *place,
-            f"coalesce(last.number + int(last.count + arriving > {self._segment_rows}), 0) AS first_segment",
-            f"ceil(arriving / {self._segment_rows}) AS segments",
-        )
-        segment = F.expr("string(first_segment + pmod(xxhash64(batch_id), segments))")
-        placed = join_lookup(rows, materialize(plan), place).withColumn(self.PART, segment)
-        self._save(self._by_folder(placed), "append")
-
-    def _swap(self, outgoing: DataFrame, staying: DataFrame, incoming: DataFrame, scope: DataFrame) -> None:
-        incoming = materialize(incoming)
-        self._rewrite(outgoing, union_all(staying, incoming.where(F.isnotnull(self.PART))))
-        newcomers = incoming.where(F.isnull(self.PART))
-        if not newcomers.isEmpty():
-            self._add(newcomers, scope)
+        arriving = {(table, tenant): count for table, tenant, count in rows.groupBy(*place).count().collect()}
+        lasts = self._last_segments({tenant for _, tenant in arriving})
+        plan, opened = [], []
+        for folder, count in arriving.items():
+            last, filled = lasts.get(folder, (-1, self._segment_rows))
+            first, segments = last + (filled + count > self._segment_rows), math.ceil(count / self._segment_rows)
+            plan.append((*folder, first, segments))
+            opened += [(*folder, str(number)) for number in range(last + 1, first + segments)]
+        if opened:
+            self._new_segments.write(f"{len(self._new_segments.children()):09}", json.dumps(opened).encode())
+
+        beyond_first = [row for row in plan if row[2:] != (0, 1)]
+        planned = literal_rows(self.spark, "table_name string, tenant_id string, low int, segments int", beyond_first)
+        segment = F.expr("string(coalesce(low + pmod(xxhash64(batch_id), segments), 0))")
+        self._save(self._by_folder(join_lookup(rows, planned, place, "left").withColumn(self.PART, segment)), "append")
+
+    def _last_segments(self, tenants: Collection[str]) -> dict[tuple[str, str], tuple[int, int]]:
+        """The number of the last segment of each of the tenants' tables, and the rows in it."""
+        if not self.folder.exists():
+            return {}
+        number = F.col(self.PART).try_cast("int").alias("number")
+        segments = self._stored(tenants).groupBy(*self.partition_by, number).count()
+        lasts = segments.groupBy(*self.partition_by).agg(F.max(F.struct("number", "count")))
+        return {(table, tenant): last for table, tenant, last in lasts.collect()}
 
     def _save(self, rows: DataFrame, mode: str) -> None:
         table = F.col("table_name")

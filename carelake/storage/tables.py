@@ -1,8 +1,11 @@
-"""Keyed output tables on plain Parquet or NDJSON, changed with Spark's dynamic partition overwrite.
+"""Keyed output tables on plain Parquet, changed with Spark's dynamic partition overwrite.
 
 A folder per batch would mean billions of tiny files, and a folder per tenant would make every rerun
-rewrite the tenant's history. So each write adds ``load_id=`` folders of about one file each below the
-table's partitions, and a change overwrites only the folders that hold the affected keys.
+rewrite the tenant's history. So rows lie in ``load_id=`` folders of moderate size below the table's
+partitions, and a change overwrites only the folders that hold the affected keys.
+
+Successive writes share a load, whose small files are merged as they pile up, until it has grown large. Folders
+and files therefore grow with the data, and not with the number of writes.
 
 Overwriting is not atomic, so the new content of those folders is staged first. If a job stops while
 publishing it, the next write publishes it again. A table takes one writer at a time.
@@ -14,23 +17,28 @@ import uuid
 from collections.abc import Callable, Collection, Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carelake.functions.frames import KeyBounds, drop_matching, join_lookup, keep_matching, null_row, union_all
-from carelake.functions.variants import PARSER_LIMITS
-from carelake.keys import BATCH, TENANT
+from carelake.functions.workers import concurrently
+from carelake.keys import TENANT
 from carelake.storage.folders import Folder
 from carelake.storage.scratch import materialize, scratch_scope
 
 Arrangement = Callable[[DataFrame], DataFrame]
 
+TARGET_FILE_BYTES = 128 << 20
+# Small files are merged once so many writes have left them.
+MERGE_EVERY = 16
+
 
 class Table:
     """A Parquet table with a declared schema. Key and partition columns are never null.
 
-    Rows are sorted by ``sort_by`` and then by key, which lets a scan for a few of them skip most row groups.
+    Rows are sorted by ``sort_by`` and then by key, which lets a scan for a few of them skip most row groups. Rows of
+    one key must agree in ``sort_by``.
     """
 
     # The column that names the lowest folders, which are the unit of a rewrite.
@@ -43,15 +51,18 @@ class Table:
         key: Sequence[str],
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        target_bytes: int = TARGET_FILE_BYTES,
     ):
         self.spark = folder.spark
         self.folder = folder
         self.ddl = schema
         self.key = list(key)
         self.partition_by = list(partition_by)
+        self.target_bytes = target_bytes
         self._folder_columns = [*partition_by, self.PART]
         self._row_key = [name for name in key if name not in partition_by]
         self._order = [*sort_by, *self._row_key]
+        self._locators = list(dict.fromkeys([*key, *sort_by]))
 
     @cached_property
     def schema(self) -> StructType:
@@ -67,19 +78,29 @@ class Table:
             return self.read()
         return keep_matching(self._near(scope)[1], scope, scope.columns).drop(self.PART)
 
-    def append(self, rows: DataFrame, load: str | None = None) -> None:
-        """Add rows without looking at the stored ones. Repeating a named load replaces its earlier attempt."""
+    def without_stored(self, rows: DataFrame) -> DataFrame:
+        """Those of the rows whose key is not stored."""
+        return drop_matching(rows, self._near(rows.select(*self._locators))[1], self.key)
+
+    def files(self) -> DataFrame:
+        """The folder, ``file_path`` and ``file_size`` of each data file."""
+        if not self.folder.exists():
+            return self._stored().selectExpr(*self._folder_columns, "'' AS file_path", "0L AS file_size")
+        return self._files_in(self.folder)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows without looking at the stored ones."""
         self.recover()
-        self._add(rows, rows, load)
+        self._add(rows, rows)
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet."""
         self.recover()
         with scratch_scope():
             if self.folder.exists():
-                rows = materialize(rows)
-                rows = drop_matching(rows, self._near(rows.select(*self.key))[1], self.key)
-            self._add(rows, rows)
+                self._add_new(materialize(rows))
+            else:
+                self._add(rows, rows)
 
     def replace(self, rows: DataFrame, scope: DataFrame | None = None) -> None:
         """Put the rows in place of all stored rows within a scope.
@@ -116,6 +137,13 @@ class Table:
         if affected is not None:
             self._rewrite(outgoing, stored.where(affected & ~condition.eqNullSafe(True)))
 
+    @scratch_scope()
+    def compact(self) -> None:
+        """Merge each partition's small folders, across all loads, without changing a row."""
+        self.recover()
+        if self.folder.exists():
+            self._merge(self.folder)
+
     def recover(self) -> None:
         """Finish any rewrite that was staged in full but not published."""
         for staged in (self.folder / "_staging").children():
@@ -137,9 +165,12 @@ class Table:
         self._swap(outgoing, drop_matching(stored, scope, scope.columns), incoming, scope)
 
     def _swap(self, outgoing: DataFrame, staying: DataFrame, incoming: DataFrame, scope: DataFrame) -> None:
-        """Rewrite the folders of the outgoing rows. Incoming rows that take over no folder make a new load."""
-        new_folder = _task_folder(self._open_load(scope))
-        self._rewrite(outgoing, union_all(staying, incoming.withColumn(self.PART, F.coalesce(self.PART, new_folder))))
+        """Rewrite the folders of the outgoing rows. Incoming rows that take over no folder are added like any."""
+        incoming = materialize(incoming)
+        self._rewrite(outgoing, union_all(staying, incoming.where(F.isnotnull(self.PART))))
+        newcomers = incoming.where(F.isnull(self.PART))
+        if not newcomers.isEmpty():
+            self._add(newcomers, scope)
 
     def _in_folders_of(self, rows: DataFrame) -> Column | None:
         """A partition filter for the folders that hold these stored rows, or None if there are no rows.
@@ -150,11 +181,50 @@ class Table:
         found = [str(row[0]) for row in rows.selectExpr(folder).distinct().collect()]
         return F.expr(f"{folder} IN ({', '.join(found)})") if found else None
 
-    def _add(self, rows: DataFrame, scope: DataFrame, name: str | None = None) -> None:
-        mode = "overwrite" if self.folder.exists() else "append"
-        load = self._open_load(scope, name)
+    def _add_new(self, rows: DataFrame) -> None:
+        self._add(self.without_stored(rows), rows)
+
+    @scratch_scope()
+    def _add(self, rows: DataFrame, scope: DataFrame) -> None:
+        """Append to the open load, with a folder per task, so that changing a large one rewrites only a small part.
+
+        A small file names that load and counts its writes. If it is lost, a new load is opened and nothing else.
+        """
+        load, writes = (self.folder.read("_open_load") or f"{uuid.uuid4().hex[:16]} 0").split()
+        self.folder.write("_open_load", f"{load} {int(writes) + 1}".encode())
+        self._announce(scope.withColumn(self.PART, F.lit(load)))
+        task_folder = F.concat(F.lit(f"{load}."), F.spark_partition_id().cast("string"))
         balanced = self._conform(rows).hint("rebalance", *self.partition_by)
-        self._save(balanced.withColumn(self.PART, F.lit(load) if name else _task_folder(load)), mode)
+        self._save(balanced.withColumn(self.PART, task_folder), "append")
+
+        if (int(writes) + 1) % MERGE_EVERY == 0:
+            of_load = self.folder / "/".join([*(f"{name}=*" for name in self.partition_by), f"{self.PART}={load}.*"])
+            if of_load.matches_any() and self._merge(of_load) >= self.target_bytes / 2:
+                self.folder.mark("_open_load")
+
+    def _merge(self, within: Folder) -> int:
+        """Pack the small folders of each partition into as few as stay below the target size.
+
+        Returns the bytes that the fullest partition had.
+        """
+        sizes = self._files_in(within).groupBy(*self._folder_columns)
+        folders = materialize(sizes.agg(F.count("*").alias("files"), F.sum("file_size").alias("size")))
+        earlier = F.sum("size").over(Window.partitionBy(*self.partition_by).orderBy(self.PART)) - F.col("size")
+        half = self.target_bytes / 2
+        packed = folders.where(F.col("size") < half).withColumn("pack", F.floor(earlier / half))
+        pack = Window.partitionBy(*self.partition_by, "pack")
+        moves = packed.withColumns({"_home": F.min(self.PART).over(pack), "files": F.sum("files").over(pack)})
+        moves = materialize(moves.where("files > 1").select(*self._folder_columns, "_home"))
+        affected = self._in_folders_of(moves)
+        if affected is not None:
+            moving = join_lookup(self._read_folders([within]).where(affected), moves, self._folder_columns)
+            moved = moving.drop(self.PART).withColumnRenamed("_home", self.PART)
+            self._announce(moved)
+            self._rewrite(moves, moved)
+        return folders.groupBy(*self.partition_by).agg(F.sum("size").alias("size")).agg(F.max("size")).first()[0] or 0
+
+    def _announce(self, placed: DataFrame) -> None:
+        """Called with keys and their loads before any of their rows is put there."""
 
     def _rewrite(self, outgoing: DataFrame, content: DataFrame, arrange: Arrangement | None = None) -> None:
         """Put new content into the folders of the outgoing rows, each of which is staged as one row without a key."""
@@ -168,11 +238,14 @@ class Table:
         """Spark overwrites only folders that it writes to, so an emptied one gets a file that readers pass over."""
         rows = self.spark.read.schema(f"{self.ddl}, {self.PART} string").parquet(staged.path)
         is_content = F.isnotnull(self._row_key[0])
-        self._save(arrange(rows.where(is_content)), "overwrite")
         emptied = rows.groupBy(*self._folder_columns).agg(F.bool_or(is_content).alias("filled")).where("NOT filled")
         writer = emptied.select(*self._folder_columns, F.lit("").alias("value")).write.mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").option("mapreduce.output.basename", "_EMPTIED")
-        writer.partitionBy(*self._folder_columns).text(self.folder.path)
+        concurrently(
+            self.spark,
+            lambda: self._save(arrange(rows.where(is_content)), "overwrite"),
+            lambda: writer.partitionBy(*self._folder_columns).text(self.folder.path),
+        )
         staged.mark("_PUBLISHED")
 
     def _by_folder(self, rows: DataFrame) -> DataFrame:
@@ -184,6 +257,8 @@ class Table:
 
     def _save_to(self, folder: Folder, rows: DataFrame, folder_columns: Sequence[str], mode: str) -> None:
         writer = self._writer(rows.sortWithinPartitions(*folder_columns, *self._order))
+        # Under the same attempt id, an append would also commit the files that a killed job has left behind.
+        writer.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 10**9)
         writer.option("partitionOverwriteMode", "dynamic").partitionBy(*folder_columns).mode(mode).save(folder.path)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
@@ -192,19 +267,26 @@ class Table:
     def _near(self, scope: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows in the folders of the scope's tenants, and those of them that a cheap filter cannot rule out."""
         bounds = KeyBounds.of(scope)
-        stored = self._stored(bounds.tenants)
+        stored = self._stored(bounds.partitions)
         return stored, stored.where(bounds.condition & self._may_hold(scope))
 
     def _may_hold(self, scope: DataFrame) -> Column:
         return F.lit(True)
 
-    def _stored(self, tenants: Collection[str] | None = None, metadata: Sequence[str] = ()) -> DataFrame:
+    def _stored(self, tenants: Collection[str] | None = None) -> DataFrame:
         """The rows with their folder. If tenants are given and have folders, no others are even listed."""
         folders = [self.folder] if self.folder.exists() else []
         if tenants is not None and TENANT in self.partition_by:
             for column in self.partition_by[: self.partition_by.index(TENANT) + 1]:
                 below = (pair for folder in folders for pair in folder.partitions(column).items())
                 folders = [folder for value, folder in below if column != TENANT or value in tenants]
+        return self._read_folders(folders)
+
+    def _files_in(self, folder: Folder) -> DataFrame:
+        described = self._read_folders([folder], "_metadata.file_path", "_metadata.file_size")
+        return described.select(*self._folder_columns, "file_path", "file_size").distinct()
+
+    def _read_folders(self, folders: Sequence[Folder], *metadata: str) -> DataFrame:
         if not folders:
             return null_row(self.spark, self.schema).withColumn(self.PART, F.lit("")).limit(0)
         reader = self.spark.read.schema(f"{self.ddl}, {self.PART} string").option("basePath", self.folder.path)
@@ -212,65 +294,8 @@ class Table:
         # An empty partition value is read back as null.
         return rows.fillna("", self.partition_by) if self.partition_by else rows
 
-    def _open_load(self, scope: DataFrame, name: str | None = None) -> str:
-        return name or uuid.uuid4().hex[:16]
-
     def _scan(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
         return reader.parquet(*paths)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet")
-
-
-class JsonTable(Table):
-    """An NDJSON table whose key starts with the batch.
-
-    Text cannot be searched cheaply, so a Parquet index tells which loads may hold each batch. It is written
-    ahead of the rows, so it also covers a load that stopped midway.
-    """
-
-    @cached_property
-    def _index(self) -> Table:
-        return Table(self.folder / "_index" / "batches", "tenant_id string, batch_id string", BATCH)
-
-    def _open_load(self, scope: DataFrame, name: str | None = None) -> str:
-        load = super()._open_load(scope, name)
-        self._index.append(scope.select(*BATCH).distinct(), load)
-        return load
-
-    def _may_hold(self, scope: DataFrame) -> Column:
-        loads = keep_matching(self._index._stored(), scope, BATCH).select(self.PART).distinct().collect()
-        return F.substring_index(self.PART, ".", 1).isin([row[0] for row in loads])
-
-    def _scan(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
-        return reader.options(**PARSER_LIMITS).json(paths)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("json")
-
-
-class Zone(JsonTable):
-    """Records as NDJSON in a folder per tenant and type.
-
-    Each line holds the record as its ``body``, beside its batch and where it came from: the ``origin`` (a file
-    name, page URL or message id) and its ``record_no`` there.
-    """
-
-    SCHEMA = """tenant_id string, batch_id string, resource_type string, source string, origin string,
-        record_no bigint, line_id bigint, body string"""
-    BEFORE_BODY = ',"body":'
-
-    def __init__(self, folder: Folder):
-        super().__init__(folder, self.SCHEMA, [*BATCH, "source"], ["tenant_id", "resource_type"])
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Splice the body in as it is. In valid JSON a line break can only stand between tokens."""
-        envelope = F.to_json(F.struct("batch_id", "source", "origin", "record_no", "line_id"))
-        body = F.replace(F.replace("body", F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-        line = F.concat(F.left(envelope, F.length(envelope) - 1), F.lit(self.BEFORE_BODY), body, F.lit("}"))
-        return rows.select(*self._folder_columns, line).write.format("text")
-
-
-def _task_folder(load: str) -> Column:
-    """A folder name per task, so that a later change to a large load rewrites only a small part of it."""
-    return F.concat(F.lit(f"{load}."), F.spark_partition_id().cast("string"))

@@ -2,23 +2,33 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import SparkSession
 
 from carelake.keys import BATCH
 from carelake.sources.inputs import SCHEMAS
+from carelake.storage.buckets import BucketedTable
 from carelake.storage.folders import Folder
 from carelake.storage.lake import Lake
 from carelake.storage.scratch import new_folder
-from carelake.storage.tables import JsonTable, Table, Zone
+from carelake.storage.tables import Table
+from carelake.storage.zones import JsonTable, Zone
 
 _BATCH = "tenant_id string, batch_id string"
+# Streams rewrite a few rows of these tables in every increment, so their buckets are small.
+_LIVE_BUCKET_BYTES = 1 << 20
 
 
 class Workspace:
-    """The output tables below one folder. Nothing is created until a job writes it."""
+    """The output tables below one folder. Nothing is created until a job writes it.
+
+    Only the note index needs the secret ``index_key``, under which it hashes its terms. The key is never stored.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, index_key: bytes | None = None):
         self.spark = spark
+        self.index_key = index_key
         self.root = root = Folder(spark, path)
 
         # Intake
@@ -46,6 +56,9 @@ class Workspace:
         self.merge_counts = Table(
             root / "merge_counts", f"{_BATCH}, survivors bigint, duplicates_removed bigint", key=BATCH
         )
+        self.record_counts = Table(
+            root / "record_counts", f"{_BATCH}, resource_type string, extracted bigint, merged_away bigint", key=BATCH
+        )
 
         # PHI and quality
         self.phi_catalog = Table(
@@ -73,7 +86,7 @@ class Workspace:
             root / "normalization_counts", f"{_BATCH}, record_count bigint, malformed_count bigint", key=BATCH
         )
         self.lake = Lake(root / "lake")
-        self.current_resources = Table(
+        self.current_resources = BucketedTable(
             root / "current_resources",
             """tenant_id string, resource_type string, resource_id string, line_id bigint, batch_id string,
             last_updated timestamp, body string, daily_versions array<struct<day:date,versions:bigint>>""",
@@ -183,7 +196,7 @@ class Workspace:
         # Audit
         event = f"{SCHEMAS['audit_log']}, stage_no int, item_count bigint, month date"
         self.audit_events, self.cold_audit = (
-            Table(root / name, event, key=["month", "event_id"], partition_by=["month"], sort_by=BATCH)
+            BucketedTable(root / name, event, key=["month", "event_id"], partition_by=["month"], sort_by=BATCH)
             for name in ("audit_events", "cold_audit")
         )
         self.audit_archive = JsonTable(
@@ -198,48 +211,61 @@ class Workspace:
 
         # Streams
         self.stream_progress = root / "stream_progress"
-        self.run_progress = Table(
+        self.run_progress = BucketedTable(
             root / "run_progress",
             f"""{_BATCH}, event_count bigint, started_at timestamp, updated_at timestamp, last_event string,
             run_state string""",
             key=BATCH,
+            target_bytes=_LIVE_BUCKET_BYTES,
         )
-        self.quality_tallies = Table(
+        self.quality_tallies = BucketedTable(
             root / "quality_tallies",
             f"""{_BATCH}, resource_type string, line_count bigint, malformed_count bigint, record_count bigint,
             completeness_sum bigint, required_missing bigint, uscdi_missing bigint, total_codes bigint,
-            valid_codes bigint, id_count bigint, distinct_ids bigint""",
-            key=BATCH,
+            valid_codes bigint, id_count bigint, distinct_ids bigint, increment bigint""",
+            key=[*BATCH, "increment"],
+            sort_by=BATCH,
+            target_bytes=_LIVE_BUCKET_BYTES,
         )
-        self.live_quality = Table(
+        self.live_quality = BucketedTable(
             root / "live_quality",
             f"""{_BATCH}, line_count bigint, malformed_count bigint, record_count bigint,
             composite_score double, outcome string""",
             key=BATCH,
-        )
-        self.review_inbox = Table(
-            root / "review_inbox",
-            f"""task_id bigint, {_BATCH}, priority string, enqueued_at timestamp, decision_id bigint,
-            decision string, received_at timestamp""",
-            key=["task_id"],
+            target_bytes=_LIVE_BUCKET_BYTES,
         )
         outcome = f"""task_id bigint, {_BATCH}, priority string, outcome string, decision_id bigint,
             settled_at timestamp, escalation_level string"""
         self.open_reviews, self.review_outcomes = (
-            Table(root / name, outcome, key=["task_id"]) for name in ("open_reviews", "review_outcomes")
+            BucketedTable(root / name, outcome, key=["task_id"], target_bytes=_LIVE_BUCKET_BYTES)
+            for name in ("open_reviews", "review_outcomes")
         )
 
         # Retrieval and models
+        note = "tenant_id string, note_id bigint"
+        provenance = "doc_type string, source_system string, resource_ref string, authored_at timestamp"
+        self.note_loads = Table(root / "note_loads", "name string, notes bigint", key=["name", "notes"])
+        self.known_notes = BucketedTable(root / "known_notes", note, key=["tenant_id", "note_id"])
+        self.skipped_notes = BucketedTable(
+            root / "skipped_notes", f"{note}, outcome string, reason string, {provenance}", key=["tenant_id", "note_id"]
+        )
+        self.note_mentions = Table(
+            root / "note_mentions",
+            f"""{note}, span_start int, span_length int, entity_type string, is_phi boolean, mention_text string,
+            code string""",
+            key=["tenant_id", "note_id"],
+            partition_by=["tenant_id"],
+        )
         self.chunks = Table(
             root / "chunks",
-            """note_id bigint, chunk_no int, first_word int, word_count int, passage string, tenant_id string,
-            patient_id string, doc_type string, source_system string, resource_ref string, authored_at timestamp""",
+            f"""{note}, chunk_no int, first_word int, word_count int, passage string, masked_words int,
+            codes array<string>, {provenance}""",
             key=["tenant_id", "note_id"],
             partition_by=["tenant_id"],
         )
         self.chunk_terms = Table(
             root / "chunk_terms",
-            "tenant_id string, term string, note_id bigint, chunk_no int",
+            f"{note}, chunk_no int, term bigint",
             key=["tenant_id", "term", "note_id"],
             partition_by=["tenant_id"],
         )
@@ -267,5 +293,5 @@ class Workspace:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Workspace:
-        """An empty workspace in the session's shared checkpoint folder."""
-        return cls(spark, new_folder(spark, "workspace").path)
+        """An empty workspace in the session's shared checkpoint folder, with an index key of its own."""
+        return cls(spark, new_folder(spark, "workspace").path, secrets.token_bytes(32))

@@ -15,8 +15,9 @@ from carelake.functions.workers import concurrently
 from carelake.keys import BATCH_TYPE
 from carelake.sources import hl7
 from carelake.sources.ndjson import IS_RECORD
+from carelake.storage.tables import Table
 from carelake.storage.workspace import Workspace
-from carelake.streaming.increments import Pace, read_landing, run_increments
+from carelake.streaming.increments import Increment, Pace, read_landing, run_increments
 
 
 def ingest_hl7(
@@ -24,14 +25,15 @@ def ingest_hl7(
 ) -> StreamingQuery:
     """Append the records of each message to the raw zone once, and bad messages to the quarantine."""
 
-    def store(lines: DataFrame, number: int) -> None:
+    def store(lines: DataFrame, increment: Increment) -> None:
+        def write(table: Table, rows: DataFrame) -> None:
+            if increment.repeated:
+                table.replace(rows, rows.select(*table.key, "origin").distinct())
+            else:
+                table.append(rows)
+
         rejected = lines.where("reject_reason IS NOT NULL").withColumn("stage", F.lit(hl7.SOURCE))
-        load = f"hl7_feed-{number}"
-        concurrently(
-            out.spark,
-            lambda: out.raw.append(lines.where(IS_RECORD), load),
-            lambda: out.quarantine.append(rejected, load),
-        )
+        concurrently(out.spark, lambda: write(out.raw, lines.where(IS_RECORD)), lambda: write(out.quarantine, rejected))
 
     messages = hl7.distinct_messages(read_landing(out.spark, landing, "hl7_messages", pace))
     return run_increments(messages, "hl7_feed", out, pace, prepare=lambda rows: hl7.extract(rows, clock()), store=store)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +17,8 @@ from carelake.storage.workspace import Workspace
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_SAVE_ONLY_CHANGES = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+_RUN_WITHOUT_INPUT = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 @dataclass(frozen=True)
@@ -32,6 +35,13 @@ class Pace:
     state_partitions: int | None = None
 
 
+class Increment(NamedTuple):
+    """One step of a stream. It is ``repeated`` if an earlier attempt at it may have stored something."""
+
+    number: int
+    repeated: bool
+
+
 def read_landing(spark: SparkSession, path: str, table: str, pace: Pace) -> DataFrame:
     """A folder of Parquet files with the schema of an input table, as a stream."""
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", pace.files_per_increment).parquet(path)
@@ -43,20 +53,22 @@ def run_increments(
     out: Workspace,
     pace: Pace,
     *,
-    store: Callable[[DataFrame, int], None],
+    store: Callable[[DataFrame, Increment], None],
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``store`` with each prepared increment and its number, saving progress in the workspace under ``name``.
+    """Call ``store`` with the prepared rows of each increment, saving progress in the workspace under ``name``.
 
-    After a stop Spark repeats the last increment with the same rows and number, so ``store`` must be repeatable.
-    It may read its rows many times: they are computed once, and handed over in the workspace's session, because a
-    stateful stream's own session runs without adaptive execution.
+    After a stop Spark repeats the last increment with the same rows and number. Only then need ``store`` look for what
+    is there already; otherwise it can just append. It may read its rows many times: they are computed once, and handed
+    over in the workspace's session, because a stateful stream's own session runs without adaptive execution.
     """
 
-    def on_increment(increment: DataFrame, number: int) -> None:
+    def on_increment(rows: DataFrame, number: int) -> None:
+        last_begun = out.stream_progress.read(f"{name}.begun")
+        out.stream_progress.write(f"{name}.begun", str(number).encode())
         with scratch_scope():
-            store(materialize(prepare(increment), out.spark), number)
+            store(materialize(prepare(rows), out.spark), Increment(number, last_begun not in (None, str(number - 1))))
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_increment)
     writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
@@ -72,10 +84,13 @@ def _state_settings(spark: SparkSession, pace: Pace) -> Iterator[None]:
     """Settings that a query copies when it starts, after which the session gets its own back.
 
     Redeliveries count however late they come, so no watermark trims the ids seen. They would outgrow the heap, so
-    state goes to RocksDB unless the session names a store.
+    state goes to RocksDB unless the session names a store, and an increment saves only what it has changed there.
+    Increments without input are off, since a stream with timers would never cease to make them.
     """
     wanted = {
         _STATE_STORE: spark.conf.get(_STATE_STORE, _ON_DISK),
+        _SAVE_ONLY_CHANGES: spark.conf.get(_SAVE_ONLY_CHANGES, "true"),
+        _RUN_WITHOUT_INPUT: "false",
         _PARTITIONS: pace.state_partitions or spark.conf.get(_PARTITIONS),
     }
     before = {key: spark.conf.get(key, None) for key in wanted}

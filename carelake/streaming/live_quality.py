@@ -15,14 +15,15 @@ from carelake.sources.inputs import as_lines
 from carelake.sources.ndjson import batches_of, parse_lines, records
 from carelake.storage.scratch import materialize
 from carelake.storage.workspace import Workspace
-from carelake.streaming.increments import Pace, read_landing, run_increments
+from carelake.streaming.increments import Increment, Pace, read_landing, run_increments
 
 
 def follow_quality(landing: str, out: Workspace, pace: Pace = Pace()) -> StreamingQuery:
     """Upsert the score and gate outcome of each batch that gets new lines.
 
     An increment leaves its tallies, which add up. The ids seen so far are the stream's keyed state, which passes each
-    on only the first time, so the work of an increment does not grow with the lines before it.
+    on only the first time, and tallies and scores lie in buckets by batch. So the work of an increment grows neither
+    with the lines before it nor with the number of other batches.
     """
 
     def tally(rows: DataFrame) -> DataFrame:
@@ -31,9 +32,10 @@ def follow_quality(landing: str, out: Workspace, pace: Pace = Pace()) -> Streami
         measured = measure_lines(parse_lines(rows.where("new_id IS NULL")))
         return measured.groupBy(*BATCH_TYPE).agg(*quality_scores.additive_tallies()).join(new_ids, BATCH_TYPE)
 
-    def rescore(tallies: DataFrame, number: int) -> None:
+    def rescore(tallies: DataFrame, increment: Increment) -> None:
         batches = batches_of(tallies)
-        out.quality_tallies.append(tallies, f"increment-{number}")
+        store = out.quality_tallies.replace if increment.repeated else out.quality_tallies.append
+        store(tallies.withColumn("increment", F.lit(increment.number)))
         sums = (F.sum(name).alias(name) for name in tallies.columns if name not in BATCH_TYPE)
         totals = out.quality_tallies.read_matching(batches).groupBy(*BATCH_TYPE).agg(*sums)
         out.live_quality.replace(quality_scores.gate(quality_scores.type_scores(totals)), batches)

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from carelake.functions.frames import union_all
-from carelake.functions.times import instant, now
-from carelake.operators.review import close_out
+from carelake.functions.text import lookup
+from carelake.functions.times import as_utc, instant, now
+from carelake.keys import BATCH
+from carelake.operators.review import ESCALATION_LEVELS, with_deadline
 from carelake.storage.workspace import Workspace
-from carelake.streaming.increments import Pace, read_landing, run_increments
+from carelake.streaming.increments import Increment, Pace, read_landing, run_increments
+from carelake.streaming.review_state import NEWS, STATE, follow_review
 
 _END_OF_TIME = datetime(9999, 12, 31, tzinfo=UTC)
 
@@ -23,51 +27,82 @@ def watch_reviews(
 ) -> StreamingQuery:
     """Keep one row per settled task in ``review_outcomes``.
 
-    Arrivals are kept in an inbox table rather than in a watermarked join, since a decision may come before its task
-    or days late. How each task will end unless more arrives is noted in ``open_reviews``, which is all that an
-    increment without arrivals reads.
+    Each task is a key of the stream's state, with a timer for its deadline. An increment touches only the tasks that
+    have arrivals or whose timer has fired, and appends their outcomes, so its work does not grow with history. There
+    is no watermark, since a decision may come before its task or days late; one that was in time corrects its task.
 
-    A deadline has passed once the decision feed is read beyond it. A stream that works off a backlog thus keeps
-    escalating as it goes, but raises no alarm for a decision that it has yet to read. One that is delivered out of
-    order still corrects its task.
+    Timers follow the wall clock, but an outcome also waits, in ``open_reviews``, until the job's own ``clock`` and the
+    decision feed have passed it. A stream that works off a backlog thus keeps escalating as it goes, but raises no
+    alarm for a decision that it has yet to read.
     """
-    spark, inbox = out.spark, out.review_inbox
-
-    def take(increment: DataFrame, number: int) -> None:
-        arrivals = increment.where("task_id IS NOT NULL")
-        count, read_up_to = arrivals.agg(F.count("*"), F.unix_micros(F.max("received_at"))).first()
-        if count:
-            inbox.append(arrivals, f"increment-{number}")
-            out.open_reviews.replace(_prospects(inbox.read_matching(arrivals.select("task_id").distinct())))
-        _settle(out, clock(), F.timestamp_micros(F.lit(read_up_to).cast("bigint")))
-
-    streams = [
+    spark = out.spark
+    arrivals = _arrivals(
         read_landing(spark, task_landing, "review_tasks", pace),
         read_landing(spark, decision_landing, "review_decisions", pace),
-    ]
-    if pace.interval:
-        # A tick makes an increment even when nothing arrives, which is just when deadlines pass unnoticed.
-        streams.append(spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load())
-    query = run_increments(union_all(*streams).select(*inbox.schema.names), "review_deadlines", out, pace, store=take)
+    )
+    # Processing time comes in whole milliseconds.
+    lead = max(0, (as_utc(clock()) - now()) // timedelta(microseconds=1) + 1000)
+    news = arrivals.groupBy("task_id").applyInPandasWithState(
+        lambda key, rows, state: follow_review(key, rows, state, lead),
+        NEWS,
+        STATE,
+        "append",
+        GroupStateTimeout.ProcessingTimeTimeout,
+    )
+    query = run_increments(
+        _as_outcomes(news), "review_deadlines", out, pace, store=lambda rows, step: _record(rows, step, out, clock())
+    )
     if not pace.interval:
-        _settle(out, clock(), instant(_END_OF_TIME))
+        _release(out, _is_due(clock(), instant(_END_OF_TIME)))
     return query
 
 
-def _prospects(arrivals: DataFrame) -> DataFrame:
-    tasks, decisions = arrivals.where("decision_id IS NULL"), arrivals.where("decision_id IS NOT NULL")
-    return close_out(tasks, decisions, _END_OF_TIME).withColumns(
+def _arrivals(tasks: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Both streams as one. No number is null, for pandas would then hold its column in floats and round the ids."""
+    times = (F.unix_micros("enqueued_at").alias("moment"), F.unix_micros("deadline").alias("deadline"))
+    # A tick makes an increment even when nothing arrives, which is just when timers have to fire.
+    ticks = tasks.sparkSession.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    both = union_all(
+        with_deadline(tasks).select("task_id", F.lit(True).alias("is_task"), *BATCH, "priority", *times),
+        decisions.selectExpr("task_id", "false AS is_task", "unix_micros(received_at) AS moment", "decision_id"),
+        ticks.select(),
+    )
+    return both.dropna(subset=["task_id", "moment"]).fillna(0, ["deadline", "decision_id"])
+
+
+def _as_outcomes(news: DataFrame) -> DataFrame:
+    is_escalated = F.isnull("decision_id")
+    return news.withColumns(
         {
-            "outcome": F.when(F.isnull("decision_id"), "ESCALATED").otherwise("DECIDED"),
-            "settled_at": F.coalesce("decided_at", "deadline"),
+            "outcome": F.when(is_escalated, "ESCALATED").otherwise("DECIDED"),
+            "settled_at": F.timestamp_micros("settled"),
+            "escalation_level": F.when(is_escalated, lookup(ESCALATION_LEVELS, "priority")),
         }
     )
 
 
-def _settle(out: Workspace, as_of: datetime, read_up_to: Column) -> None:
-    """Move the open tasks whose time has come to the outcomes. ``read_up_to`` is null if no decision was waiting."""
+def _record(news: DataFrame, increment: Increment, out: Workspace, as_of: datetime) -> None:
+    """Append the outcomes that are due and cannot be stored yet. All others go by way of ``open_reviews``."""
+    endings, read_up_to = news.agg(F.count("settled_at"), F.max("read_up_to")).first()
+    due = _is_due(as_of, F.timestamp_micros(F.lit(read_up_to).cast("bigint")))
+    if endings:
+        ended = news.where("settled_at IS NOT NULL")
+        is_plain = due & ~F.col("is_correction") & F.lit(not increment.repeated)
+        plain = ended.where(is_plain).count()
+        if plain:
+            out.review_outcomes.append(ended.where(is_plain))
+        if plain < endings:
+            out.open_reviews.replace(ended.where(~is_plain))
+    _release(out, due)
+
+
+def _is_due(as_of: datetime, read_up_to: Column) -> Column:
+    """Whether an outcome's time has come. ``read_up_to`` is null if no decision was waiting."""
     moment, present = F.col("settled_at"), instant(as_of)
-    due = (moment <= present) & (F.isnotnull("decision_id") | (moment < F.least(present, read_up_to)))
+    return (moment <= present) & (F.isnotnull("decision_id") | (moment < F.least(present, read_up_to)))
+
+
+def _release(out: Workspace, due: Column) -> None:
     out.open_reviews.recover()
     settled = out.open_reviews.read().where(due)
     if not settled.isEmpty():

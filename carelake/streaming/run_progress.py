@@ -8,13 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 from carelake.keys import BATCH
 from carelake.operators.audit_trail import run_progress
 from carelake.storage.workspace import Workspace
-from carelake.streaming.increments import Pace, read_landing, run_increments
+from carelake.streaming.increments import Increment, Pace, read_landing, run_increments
 
 
 def follow_runs(landing: str, out: Workspace, pace: Pace = Pace()) -> StreamingQuery:
     """Keep each batch's latest stage current. Each increment upserts only the batches that it changed."""
 
-    def store(changed: DataFrame, _: int) -> None:
+    def store(changed: DataFrame, _: Increment) -> None:
         out.run_progress.replace(changed, changed.select(*BATCH))
 
     progress = run_progress(read_landing(out.spark, landing, "audit_log", pace))
