@@ -129,6 +129,22 @@ def of_searches(questions: DataFrame, as_of: datetime) -> DataFrame:
     return _emit(asked, instant(as_of), event, actor=F.coalesce("asked_by", F.lit("UNKNOWN")))
 
 
+def of_note_gate(gated: DataFrame, as_of: datetime) -> DataFrame:
+    """The gate's verdict on each tenant of a load, and the start of access to the ``notes`` of an admitted one.
+
+    The load is the batch, and also the run.
+    """
+    access = _event("PHI_ACCESS_INITIATED", 1, "notes", purpose=F.lit("note_indexing"), minimum_necessary=F.lit(True))
+    events = union_all(of_tenant_gate(gated, as_of), _emit(gated.where("allowed"), instant(as_of), access))
+    return events.withColumn("event_id", _event_id("batch_id"))
+
+
+def of_index_writes(indexed: DataFrame, as_of: datetime) -> DataFrame:
+    """How many ``notes`` a load has put into each tenant's index."""
+    events = _emit(indexed, instant(as_of), _event("NOTES_INDEXED", 2, "notes"))
+    return events.withColumn("event_id", _event_id("batch_id"))
+
+
 def of_precedent_searches(claims: DataFrame, as_of: datetime) -> DataFrame:
     """For how many claims of each batch past denials and notes were searched."""
     searched = claims.groupBy(*BATCH).count()

@@ -1,89 +1,125 @@
-"""Finding diagnoses, medications, procedures and protected spans in notes, by pattern and by terminology."""
+"""Finding diagnoses, medications, procedures and protected spans in notes, by terminology and by pattern."""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.frames import computed_once, join_lookup, spread, union_all
-from carelake.functions.text import WHITE_SPACE, lookup, strip
+from carelake.functions.text import WHITE_SPACE, is_blank, strip
 from carelake.functions.variants import object_of
 from carelake.operators import phi
 from carelake.storage.scratch import materialize
 
+# The categories of a terminology. Entries of any other are ignored.
+CLINICAL_CATEGORIES = ("DIAGNOSIS", "MEDICATION", "PROCEDURE")
+NAME_CATEGORIES = ("GIVEN_NAME", "FAMILY_NAME")
+MASK = "[PHI]"
+
 # Endings that the international naming rules for drugs give to common classes.
 DRUG_STEMS = "pril sartan olol dipine statin prazole formin gliptin cillin mycin cycline oxacin azepam oxetine".split()
 DOSE = r"\d+(?:\.\d+)? ?(?:mg|mcg|mL|units)\b"
 
-# Each kind of mention that has a shape, with its category. A name is two or more capitalized words within a sentence.
-SHAPES = {
-    **{name: ("PHI", shape) for name, shape in phi.PATTERNS.items()},
-    "name": ("PHI", r"(?<=[^\s.:!?] )\p{Lu}[\p{Ll}'][\p{L}'-]*+(?: \p{Lu}[\p{Ll}'][\p{L}'-]*+)++"),
-    "icd10_code": ("DIAGNOSIS", r"\b[A-Z]\d{2}\.\d{1,4}\b"),
-    "cpt_code": ("PROCEDURE", r"(?<=\b(?i:cpt|procedure)[ :#]{1,3})\d{5}[A-Z]?\b"),
-    "drug": ("MEDICATION", rf"\b\p{{L}}{{4,}}+(?:(?<={'|'.join(DRUG_STEMS)})|(?= {DOSE}))"),
+# What can be guessed from its shape where the terminology lacks it. A name is two or more capitalized words within a
+# sentence.
+GUESSES = {
+    "name": r"(?<=[^\s.:!?] )\p{Lu}[\p{Ll}'][\p{L}'-]*+(?: \p{Lu}[\p{Ll}'][\p{L}'-]*+)++",
+    "icd10_code": r"\b[A-Z]\d{2}\.\d{1,4}\b",
+    "cpt_code": r"(?<=\b(?i:cpt|procedure)[ :#]{1,3})\d{5}[A-Z]?\b",
+    "drug": rf"\b\p{{L}}{{4,}}+(?:(?<={'|'.join(DRUG_STEMS)})|(?= {DOSE}))",
 }
 
-# The categories of a terminology. Entries of any other are ignored.
-CLINICAL_CATEGORIES = ("DIAGNOSIS", "MEDICATION", "PROCEDURE")
-NAME_CATEGORIES = ("GIVEN_NAME", "FAMILY_NAME")
-MASK = "[PHI]"
-
+_PROTECTED_TYPES = (*NAME_CATEGORIES, *phi.PATTERNS, "name")
+_ALPHANUMERIC = r"[\p{L}\p{Nd}]"
 # A run of letters and digits, or any other single character, with the white space before it.
-_PIECE = r"(?U)\s*+(?:[\p{L}\p{M}\p{N}]++|\S)"
+_PIECE = f"[{WHITE_SPACE}]*+(?:{_ALPHANUMERIC}++|[^{WHITE_SPACE}])"
+
+
+class TermList(NamedTuple):
+    """A terminology made ready for matching: its ``entries``, and how many pieces long those with each opener are."""
 
+    entries: DataFrame
+    openers: DataFrame
+    longest: int
 
-def extract(notes: DataFrame, terminology: DataFrame) -> DataFrame:
-    """One row per mention, with its ``start`` (from 1) and ``length`` in characters.
+    @classmethod
+    def of(cls, terminology: DataFrame | TermList) -> TermList:
+        """Prepare ``(term, category, code)`` rows. A job with several loads of notes need do so only once."""
+        if isinstance(terminology, TermList):
+            return terminology
+        usable = terminology.where(F.col("category").isin(*CLINICAL_CATEGORIES, *NAME_CATEGORIES) & ~is_blank("term"))
+        pieces = F.regexp_extract_all(strip("term"), F.lit(_PIECE), 0)
+        shape = (_spelling(strip("term")), F.lower(pieces[0]).alias("opener"), F.size(pieces).alias("size"))
+        entries = usable.groupBy(*shape, F.col("category").alias("entity_type")).agg(F.min("code").alias("code"))
+        entries = materialize(entries)
+        openers = materialize(entries.select("opener", "size").distinct())
+        return cls(entries, openers, openers.agg(F.max("size")).first()[0] or 1)
 
-    ``terminology`` has ``(term, category, code)`` rows, whose terms may be phrases and match in any case and spacing.
-    Its names are protected; one that is also a clinical term counts as a name only where it is capitalized.
+
+def extract(notes: DataFrame, terminology: DataFrame | TermList, guess: bool = False) -> DataFrame:
+    """One row per mention and ``entity_type``, with its ``span_start`` (from 1) and ``span_length`` in code points.
+
+    A term is mentioned wherever a note spells it, in any case and with any white space between its words, and no letter
+    or digit stands directly before or after. Its category is the entity type, and its ``code`` the least that it has.
+    Names are protected, and so are matches of the identifier patterns. With ``guess``, ``GUESSES`` count as well.
 
     Protection wins: no text is returned for a protected span, and a clinical mention that touches one is left out.
-    So is any mention that lies within another of its kind.
+    So is any mention that then lies within a longer one. Equal spans, and those that overlap in part, all stay.
     """
     texts = spread(notes.select("note_id", "tenant_id", "body"), "note_id")
-    found = union_all(_by_shape(texts), _by_term(texts, terminology)).withColumn("end", F.expr("start + length(text)"))
-
-    protected, kind = F.col("category") == "PHI", F.col("entity_type")
-    in_note = Window.partitionBy("note_id")
-    earlier = in_note.orderBy("start", F.desc("end"), kind == "name", F.isnull("code"), kind, "category")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    protected_until, clinical_until = (
-        F.zeroifnull(F.max(F.when(chosen, F.col("end"))).over(earlier)) for chosen in (protected, ~protected)
+    found = union_all(_by_shape(texts, guess), _by_term(texts, TermList.of(terminology))).withColumns(
+        {"end": F.expr("start + length(text)"), "is_phi": F.col("entity_type").isin(*_PROTECTED_TYPES)}
     )
-    next_protected = F.min(F.when(protected, F.col("start"))).over(in_note.orderBy(F.desc("start")))
-    clear = (protected_until <= F.col("start")) & F.coalesce(next_protected >= F.col("end"), F.lit(True))
-    stands = F.when(protected, protected_until < F.col("end")).otherwise(clear & (clinical_until < F.col("end")))
+    start, end, is_phi = F.col("start"), F.col("end"), F.col("is_phi")
+    up_to, onwards = (Window.partitionBy("note_id").orderBy(order) for order in (start, start.desc()))
+    touches = (F.max(F.when(is_phi, end)).over(up_to) > start) | (F.min(F.when(is_phi, start)).over(onwards) < end)
+    clear = found.withColumn("touches", touches).where("is_phi OR touches IS NOT TRUE")
+    before = up_to.rangeBetween(Window.unboundedPreceding, -1)
+    inside = (F.max(end).over(up_to) > end) | (F.max(end).over(before) >= end)
     return (
-        found.withColumn("stands", stands)
-        .where("stands")
-        .select(
-            *("note_id", "tenant_id", "category", "entity_type", "start"),
-            F.length("text").alias("length"),
-            F.when(~protected, F.col("text")).alias("text"),
-            F.when(~protected, F.col("code")).alias("code"),
+        clear.withColumn("inside", inside)
+        .where("inside IS NOT TRUE")
+        .selectExpr(
+            *("note_id", "start AS span_start", "end - start AS span_length", "entity_type", "is_phi", "tenant_id"),
+            *("if(is_phi, NULL, text) AS mention_text", "if(is_phi, NULL, code) AS code"),
         )
     )
 
 
 def mask(notes: DataFrame, mentions: DataFrame) -> DataFrame:
-    """``(note_id, body)`` of the notes with words: those joined by spaces, with ``MASK`` for each that touches PHI."""
+    """``(note_id, words, coded)`` for the notes that have words, both lists in the order of the text.
+
+    Each word tells what is ``shown`` of it, which is ``MASK`` if it ``is_masked`` for touching a protected mention.
+    It also has the ``place`` of its last character, and how many of the ``coded`` mentions have ``begun`` by then.
+    Those have their ``code`` and the place at which they ``end``.
+    """
     pieces = F.regexp_extract_all("body", F.lit(f"[{WHITE_SPACE}]*+[^{WHITE_SPACE}]++"), 0)
     words = notes.select("note_id", F.posexplode(pieces).alias("position", "piece"))
-    in_note = Window.partitionBy("note_id")
     located = words.select("note_id", strip("piece").alias("word"), _end_of_piece().alias("place"))
-    spans = mentions.where("category = 'PHI'").selectExpr("note_id", "start AS place", "start + length AS end")
+    ends = ("span_start AS place", "span_start + span_length - 1 AS end")
+    spans = mentions.selectExpr("note_id", *ends, "is_phi", "code")
+
     # A word is placed at its last character, so all spans that could touch it come before it or with it.
-    touched = F.max("end").over(in_note.orderBy("place")) > F.col("place") - F.length("word") + 1
-    shown = union_all(located, spans).withColumn("shown", F.when(touched, MASK).otherwise(F.col("word")))
-    in_order = F.sort_array(F.collect_list(F.struct("place", "shown")))["shown"]
-    return shown.where("word IS NOT NULL").groupBy("note_id").agg(F.array_join(in_order, " ").alias("body"))
+    up_to = Window.partitionBy("note_id").orderBy("place")
+    protected_until = F.zeroifnull(F.max(F.when(F.col("is_phi"), F.col("end"))).over(up_to))
+    marked = union_all(located, spans).withColumns(
+        {"is_masked": protected_until > F.col("place") - F.length("word"), "begun": F.count("code").over(up_to)}
+    )
+    shown = F.when(F.col("is_masked"), MASK).otherwise(F.col("word")).alias("shown")
 
+    def in_order(given: str, *fields: Column | str) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.isnotnull(given), F.struct("place", *fields))))
 
-def _by_shape(texts: DataFrame) -> DataFrame:
+    return marked.groupBy("note_id").agg(
+        in_order("word", shown, "is_masked", "begun").alias("words"), in_order("code", "end", "code").alias("coded")
+    )
+
+
+def _by_shape(texts: DataFrame, guess: bool) -> DataFrame:
     """All matches of each pattern. A match ends where the matches and gaps up to it add up to."""
-    patterns = {kind: F.lit(f"(?U){shape}") for kind, (_, shape) in SHAPES.items()}
+    patterns = {kind: F.lit(f"(?U){shape}") for kind, shape in (phi.PATTERNS | (GUESSES if guess else {})).items()}
     searches = (
         object_of(entity_type=kind, pattern=pattern, found=F.regexp_extract_all("body", pattern, 0))
         for kind, pattern in patterns.items()
@@ -100,56 +136,39 @@ def _by_shape(texts: DataFrame) -> DataFrame:
     return matches.select(
         *("note_id", "tenant_id", kind, "text"),
         (end - F.length("text") + 1).cast("int").alias("start"),
-        lookup({name: category for name, (category, _) in SHAPES.items()}, kind).alias("category"),
         F.when(kind.endswith("_code"), F.col("text")).alias("code"),
     )
 
 
-def _by_term(texts: DataFrame, terminology: DataFrame) -> DataFrame:
+def _by_term(texts: DataFrame, terms: TermList) -> DataFrame:
     """All occurrences of terms.
 
-    A word is joined to the lengths of the terms that begin with it, and the phrase of each length to the terms. It
+    A piece is joined to the lengths of the terms that begin with it, and the phrase of each length to the terms. It
     therefore costs no more if hundreds of terms begin with it.
     """
-    entries = materialize(_entries(terminology))
-    longest = entries.agg(F.max("size")).first()[0] or 1
     cut = computed_once(texts, "pieces", F.regexp_extract_all("body", F.lit(_PIECE), 0))
     pieces = cut.select("note_id", "tenant_id", "pieces", F.posexplode("pieces").alias("position", "piece"))
-    pieces = pieces.withColumn("following", F.slice("pieces", F.col("position") + 1, longest)).drop("pieces")
-    token = _bare(F.col("piece"))
+    token, position = strip("piece"), F.col("position")
+    is_attached = (token == F.col("piece")) & _begins_word(strip(F.get("pieces", position - 1)))
+    following = F.when(~is_attached, F.slice("pieces", position + 1, terms.longest + 1))
+    pieces = pieces.withColumn("following", following).drop("pieces")
     start = (_end_of_piece() - F.length(token) + 1).cast("int")
     tokens = pieces.withColumns({"opener": F.lower(token), "start": start})
 
-    opened = join_lookup(tokens, materialize(entries.select("opener", "size").distinct()), ["opener"])
-    phrase = F.slice("following", 1, F.col("size"))
-    as_written = _bare(F.array_join(phrase, "")).alias("text")
-    phrases = opened.select("note_id", "tenant_id", "start", as_written, _spelling(phrase))
-    as_name = F.col("is_name") & (F.isnull("meaning") | F.rlike("text", F.lit(r"\A\p{Lu}")))
-    return join_lookup(phrases, entries, ["spelling"]).select(
-        *("note_id", "tenant_id", "start", "text", "meaning.code"),
-        F.when(as_name, "name").otherwise("term").alias("entity_type"),
-        F.when(as_name, "PHI").otherwise(F.col("meaning.category")).alias("category"),
-    )
-
-
-def _entries(terminology: DataFrame) -> DataFrame:
-    """One row per ``spelling``. Of several clinical meanings it takes the first that has a code."""
-    category, pieces = F.upper(strip("category")), F.regexp_extract_all("term", F.lit(_PIECE), 0)
-    usable = terminology.where(category.isin(*CLINICAL_CATEGORIES, *NAME_CATEGORIES) & (F.size(pieces) > 0))
-    meaning = F.struct(F.isnull("code"), category.alias("category"), "code")
-    opener = F.lower(_bare(F.get(pieces, 0)))
-    return usable.groupBy(_spelling(pieces), opener.alias("opener"), F.size(pieces).alias("size")).agg(
-        F.bool_or(category.isin(*NAME_CATEGORIES)).alias("is_name"),
-        F.min(F.when(category.isin(*CLINICAL_CATEGORIES), meaning)).alias("meaning"),
-    )
+    opened = join_lookup(tokens, terms.openers, ["opener"])
+    whole = opened.where((F.array_size("following") >= F.col("size")) & ~_begins_word(F.get("following", "size")))
+    as_written = strip(F.array_join(F.slice("following", 1, F.col("size")), ""))
+    phrases = whole.select("note_id", "tenant_id", "start", "size", as_written.alias("text"), _spelling(as_written))
+    matches = join_lookup(phrases, terms.entries, ["spelling", "size"])
+    return matches.select("note_id", "tenant_id", "entity_type", "text", "start", "code")
 
 
-def _spelling(pieces: Column) -> Column:
-    return F.lower(F.array_join(F.transform(pieces, _bare), " ")).alias("spelling")
+def _begins_word(piece: Column) -> Column:
+    return F.rlike(piece, F.lit(rf"\A{_ALPHANUMERIC}")).eqNullSafe(True)
 
 
-def _bare(piece: Column) -> Column:
-    return F.regexp_replace(piece, r"(?U)\A\s+", "")
+def _spelling(phrase: Column) -> Column:
+    return F.lower(F.regexp_replace(phrase, f"[{WHITE_SPACE}]+", " ")).alias("spelling")
 
 
 def _end_of_piece() -> Column:

@@ -7,36 +7,57 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelake.functions.frames import computed_once, join_lookup, keep_matching, top_rows, union_all
+from carelake.algorithms.term_search import heaviest_items
+from carelake.functions.frames import computed_once, join_lookup, top_rows
+from carelake.functions.keyed_hash import keyed_hash
 from carelake.functions.text import words
 from carelake.keys import PATIENT
 from carelake.storage.scratch import materialize
 
-CHUNK = ["tenant_id", "note_id", "chunk_no"]
+NOTE = ["tenant_id", "note_id"]
+CHUNK = [*NOTE, "chunk_no"]
 LINKAGE = ["tenant_id", "patient_id", "doc_type", "source_system", "resource_ref", "authored_at"]
+CHUNK_WORDS, OVERLAP_WORDS = 100, 20
 
 # The words with which a note denies what follows.
 DENIALS = ("no", "not", "never", "without", "denies", "denied", "negative for", "free of", "rules? out", "ruled out")
 
 
-def chunk(notes: DataFrame, size: int = 100, overlap: int = 20) -> DataFrame:
+def chunk(notes: DataFrame, size: int = CHUNK_WORDS, overlap: int = OVERLAP_WORDS) -> DataFrame:
     """Cut each note into chunks of ``size`` words. The last chunk is the first that reaches the final word."""
-    if not 0 <= overlap < size:
-        raise ValueError("The overlap must be at least 0 and less than the chunk size.")
-    step = size - overlap
-    worded = computed_once(notes, "words", words("body")).where(F.size("words") > 0)
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - overlap, F.lit(1)), F.lit(step))
-    piece = F.slice("words", "first_word", size)
-    return worded.select("*", F.posexplode(starts).alias("position", "first_word")).select(
-        "note_id",
-        (F.col("position") + 1).alias("chunk_no"),
-        "first_word",
-        F.size(piece).alias("word_count"),
-        F.array_join(piece, " ").alias("chunk_text"),
+    text = F.array_join("piece", " ").alias("chunk_text")
+    pieces = _cut(computed_once(notes, "words", words("body")), size, overlap)
+    return pieces.select("note_id", "chunk_no", "first_word", "word_count", text, *LINKAGE)
+
+
+def passages(notes: DataFrame, masked: DataFrame, size: int = CHUNK_WORDS, overlap: int = OVERLAP_WORDS) -> DataFrame:
+    """The same chunks as they may be shown, given what ``entities.mask`` made of the notes.
+
+    Each has its ``passage``, its number of ``masked_words``, and the ``codes`` of the mentions wholly within it.
+    """
+    last = F.element_at("piece", -1)
+    earlier = F.zeroifnull(F.get("words", F.col("first_word") - 2)["begun"])
+    begun = F.slice("coded", (earlier + 1).cast("int"), (last["begun"] - earlier).cast("int"))
+    within = F.filter(begun, lambda mention: mention["end"] <= last["place"])
+    return _cut(notes.select("note_id", *LINKAGE).join(masked, "note_id"), size, overlap).select(
+        *("note_id", "chunk_no", "first_word", "word_count"),
+        F.array_join("piece.shown", " ").alias("passage"),
+        F.size(F.array_remove("piece.is_masked", False)).alias("masked_words"),
+        F.array_sort(F.array_distinct(within["code"])).alias("codes"),
         *LINKAGE,
     )
 
 
+def _cut(worded: DataFrame, size: int, overlap: int) -> DataFrame:
+    """A row for each chunk of each list of ``words``, with its ``piece`` of them."""
+    if not 0 <= overlap < size:
+        raise ValueError("The overlap must be at least 0 and less than the chunk size.")
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - overlap, F.lit(1)), F.lit(size - overlap))
+    placed = worded.where(F.size("words") > 0).select("*", F.posexplode(starts).alias("position", "first_word"))
+    pieces = placed.withColumns({"chunk_no": F.col("position") + 1, "piece": F.slice("words", "first_word", size)})
+    return pieces.withColumn("word_count", F.size("piece"))
+
+
 def terms(text: Column | str) -> Column:
     """The lower-cased runs of letters. Leaving out digits keeps most identifiers out of indexes and models."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
@@ -48,12 +69,17 @@ def search_terms(text: Column | str) -> Column:
     return F.array_distinct(F.transform(runs, lambda run: F.lower(run)))
 
 
-def embed(chunks: DataFrame) -> DataFrame:
-    """Each chunk as a sparse vector, one row per ``term`` in it.
+def embed(chunks: DataFrame, key: bytes) -> DataFrame:
+    """Each chunk as a sparse vector, one row per ``term`` in it, hashed under the key.
 
     Rarity is weighed in at search time, so adding notes never changes the stored vectors of others.
     """
-    return chunks.select(*CHUNK, F.explode(search_terms("chunk_text")).alias("term"))
+    return _hash_terms(chunks.select(*CHUNK, F.explode(search_terms("chunk_text")).alias("term")), key)
+
+
+def _hash_terms(rows: DataFrame, key: bytes) -> DataFrame:
+    """The tenant is hashed too, so that no word can be followed from one tenant's index into another's."""
+    return rows.withColumn("term", keyed_hash(rows.sparkSession, key, F.concat_ws(":", "term", "tenant_id")))
 
 
 def citation() -> Column:
@@ -62,41 +88,21 @@ def citation() -> Column:
 
 
 def search(
-    questions: DataFrame, chunks: DataFrame, postings: DataFrame, limit: int, confident_score: float
+    questions: DataFrame, chunks: DataFrame, postings: DataFrame, key: bytes, limit: int, confident_score: float
 ) -> DataFrame:
     """For each ``(question_id, tenant_id, text)``, the tenant's chunks that hold most of its terms by weight.
 
-    A term in n of the tenant's N chunks weighs ln(1 + N/n), and one in none as much as the rarest. The ``score`` is the
-    share of the question's weight that a chunk holds.
-
-    The result is exact, but common terms bring up no candidates. A term in ``limit`` chunks or more ensures that many
-    matches of its own weight, so a chunk with nothing but lighter terms that add up to less cannot be among the best.
-    Equal questions are answered once.
+    ``postings`` is what :func:`embed` gave under the same key. A term in n of the tenant's N chunks weighs ln(1 + N/n),
+    and the ``score`` is the share of the question's weight that a chunk holds. The result is exact, and equal questions
+    are answered once.
     """
-    term, query = ["tenant_id", "term"], ["tenant_id", "query"]
     worded = questions.withColumn("terms", F.sort_array(search_terms("text")))
-    asked = worded.withColumn("query", F.unhex(F.md5(F.array_join("terms", " "))))
-    wanted = asked.select(*query, F.explode("terms").alias("term")).distinct()
-    postings = materialize(keep_matching(postings, wanted.select(*term).distinct(), term))
-
-    counted = join_lookup(wanted, postings.groupBy(*term).agg(F.count("*").alias("chunks")), term, "left")
-    sized = join_lookup(counted, chunks.groupBy("tenant_id").agg(F.count("*").alias("all_chunks")), ["tenant_id"])
-    # Whole millionths add up to the same in any order, so ties are real ones.
-    weighed = sized.withColumn("weight", F.expr("bigint(1e6 * ln(1 + all_chunks / coalesce(chunks, 1)))"))
-    of_query, weight = Window.partitionBy(*query), F.col("weight")
-    ensured = F.zeroifnull(F.max(F.when(F.col("chunks") >= limit, weight)).over(of_query))
-    with_lighter = F.sum(F.when(F.isnotnull("chunks"), weight)).over(of_query.orderBy("weight", "term"))
-    rated = weighed.withColumns({"total": F.sum(weight).over(of_query), "decisive": with_lighter >= ensured})
-    rated = materialize(rated.where("chunks IS NOT NULL").select(*query, "term", "weight", "total", "decisive"))
-
-    match = ["query", "total", *CHUNK]
-    candidates = join_lookup(postings, rated.where("decisive"), term).groupBy(*match).agg(F.sum(weight).alias("weight"))
-    candidates = materialize(candidates)
-    to_check = join_lookup(candidates.select("query", *CHUNK), rated.where("NOT decisive"), query)
-    parts = union_all(candidates, to_check.join(postings, [*CHUNK, "term"], "left_semi"))
-    scored = parts.groupBy(*match).agg((F.sum(weight) / F.col("total")).alias("score"))
-    best = top_rows(scored, query, [F.desc("score"), "note_id", "chunk_no"], limit, "match_rank")
-    return join_lookup(asked.select("question_id", *query), join_lookup(best, chunks, CHUNK), query).select(
+    asked = worded.withColumn("query", F.sha2(F.concat_ws(":", F.array_join("terms", " "), "tenant_id"), 224))
+    wanted = asked.select("tenant_id", "query", F.explode("terms").alias("term")).distinct()
+    sizes = chunks.groupBy("tenant_id").agg(F.count("*").alias("items"))
+    best = heaviest_items(materialize(_hash_terms(wanted, key)), postings, sizes, "tenant_id", CHUNK[1:], limit)
+    answers = join_lookup(asked.select("question_id", "tenant_id", "query"), best, ["query"])
+    return join_lookup(answers, chunks, CHUNK).select(
         *("question_id", "match_rank", *CHUNK, "score"),
         (F.col("score") < confident_score).alias("low_confidence"),
         *("doc_type", "resource_ref", "passage"),

@@ -1,31 +1,57 @@
-"""Keeping each tenant's searchable index of note chunks, and answering questions from it."""
+"""Keeping each tenant's searchable index of note chunks, and answering questions from it.
+
+Nothing in the index shows a protected word: passages are stored masked, and terms as hashes under the workspace's
+``index_key``. A question can still ask for a name or a record number, since its terms are hashed in the same way.
+"""
 
 from __future__ import annotations
 
+import hmac
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from carelake.functions.frames import drop_matching
 from carelake.functions.workers import concurrently
 from carelake.operators import audit_events, entities, notes
-from carelake.storage.scratch import scratch_scope
+from carelake.operators.entities import TermList
+from carelake.storage.scratch import materialize, scratch_scope
+from carelake.storage.tables import Table
 from carelake.storage.workspace import Workspace
 
+MIN_KEY_BYTES = 16
+
 
 @scratch_scope()
-def index_notes(clinical_notes: DataFrame, terminology: DataFrame, out: Workspace) -> None:
-    """Chunk and embed the notes, in place of what the index held for them.
+def index_notes(clinical_notes: DataFrame, terminology: DataFrame | TermList, out: Workspace) -> None:
+    """Store the notes' mentions, masked passages and terms, in place of what the index held for them.
 
-    Passages are stored with their protected words masked, so no search can return one.
+    Every note is listed ahead of its rows. A load with no listed note therefore only appends, and reads nothing that
+    earlier loads stored, while one that was stopped is replaced. A note without words leaves the index.
     """
-    scope, chunks = clinical_notes.select("tenant_id", "note_id"), notes.chunk(clinical_notes)
+    key = _checked_key(out)
+    out.known_notes.recover()
+    scope = clinical_notes.select(*notes.NOTE)
+    known = materialize(out.known_notes.read_matching(scope))
+    all_new = known.isEmpty()
+    mentions, _ = concurrently(
+        out.spark,
+        lambda: materialize(entities.extract(clinical_notes, terminology)),
+        lambda: out.known_notes.append(drop_matching(scope, known, notes.NOTE)),
+    )
 
-    def store_passages() -> None:
-        masked = entities.mask(clinical_notes, entities.extract(clinical_notes, terminology))
-        passages = notes.chunk(clinical_notes.drop("body").join(masked, "note_id"))
-        out.chunks.replace(passages.withColumnRenamed("chunk_text", "passage"), scope)
+    def store(table: Table, rows: DataFrame) -> None:
+        if all_new:
+            table.append(rows)
+        else:
+            table.replace(rows, known)
 
-    concurrently(out.spark, store_passages, lambda: out.chunk_terms.replace(notes.embed(chunks), scope))
+    concurrently(
+        out.spark,
+        lambda: store(out.note_mentions, mentions),
+        lambda: store(out.chunks, notes.passages(clinical_notes, entities.mask(clinical_notes, mentions))),
+        lambda: store(out.chunk_terms, notes.embed(notes.chunk(clinical_notes), key)),
+    )
 
 
 def search_index(
@@ -35,7 +61,20 @@ def search_index(
 
     Each question is logged before it is answered. Matches below ``confident_score`` are flagged, never dropped.
     """
+    key = _checked_key(out)
     out.audit_events.insert_new(audit_events.of_searches(questions, as_of))
     asking = questions.select("tenant_id").distinct()
     chunks, postings = (table.read_matching(asking) for table in (out.chunks, out.chunk_terms))
-    return notes.search(questions, chunks, postings, limit, confident_score)
+    return notes.search(questions, chunks, postings, key, limit, confident_score)
+
+
+def _checked_key(out: Workspace) -> bytes:
+    """The workspace's key. With any other than the first that was used, searches would silently find nothing."""
+    if len(out.index_key or b"") < MIN_KEY_BYTES:
+        raise ValueError(f"The note index needs a secret index key of at least {MIN_KEY_BYTES} random bytes.")
+    check, stored = hmac.new(out.index_key, b"key check", "sha256").hexdigest(), out.root.read("_index_key_check")
+    if not stored:
+        out.root.write("_index_key_check", check.encode())
+    elif stored != check:
+        raise ValueError("The note index was built with another index key.")
+    return out.index_key

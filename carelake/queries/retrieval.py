@@ -9,7 +9,9 @@ from carelake.algorithms.nearest import approximate_matches
 from carelake.models import diagnosis_codes
 from carelake.operators import entities, notes, precedents
 from carelake.plans.note_index import index_notes, search_index
+from carelake.plans.note_intake import intake_report, take_in_by_quarter
 from carelake.queries import AS_OF
+from carelake.sources import registry
 from carelake.sources.inputs import read_table
 from carelake.storage.workspace import Workspace
 
@@ -64,6 +66,14 @@ def note_entity_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.extract(read_table(spark, data_dir, "clinical_notes"), read_table(spark, data_dir, "terminology"))
 
 
+def note_intake_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the notes through the tenant gate into the index, quarter by quarter, and list what became of each."""
+    texts, terminology = (read_table(spark, data_dir, name) for name in ("clinical_notes", "terminology"))
+    tenants, out = registry.tenants(read_table(spark, data_dir, "tenant_registry")), Workspace.temporary(spark)
+    take_in_by_quarter(texts, terminology, tenants, out, AS_OF)
+    return intake_report(out)
+
+
 def claim_supporting_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each diagnosis on an open claim, the passages of the patient's notes that back it, if any do."""
     texts, history = (read_table(spark, data_dir, name) for name in ("clinical_notes", "claim_history"))

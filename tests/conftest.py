@@ -10,6 +10,7 @@ from carelake.storage.scratch import scratch_scope
 from carelake.storage.workspace import Workspace
 from tests.brute_force.values import Tables
 from tests.odd_rows import write_with_odd_rows
+from tests.support import INDEX_KEY
 
 
 @pytest.fixture(scope="session")
@@ -45,7 +46,7 @@ def odd_tables(spark, samples, tmp_path_factory) -> Tables:
 
 @pytest.fixture
 def out(spark, tmp_path) -> Workspace:
-    return Workspace(spark, str(tmp_path / "out"))
+    return Workspace(spark, str(tmp_path / "out"), INDEX_KEY)
 
 
 @pytest.fixture(autouse=True)

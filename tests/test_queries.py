@@ -20,7 +20,6 @@ INEXACT = {
     "encounter_reason_suggestions",
     "lake_compaction",
     "note_chunk_index",
-    "note_entity_extraction",
     "note_passage_search",
     "patient_risk_model",
     "similar_denials_approx",
