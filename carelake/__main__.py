@@ -6,6 +6,7 @@ import argparse
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -18,8 +19,10 @@ from carelake.plans import (
     extraction,
     lake_load,
     note_index,
+    note_intake,
     notifications,
     precedent_search,
+    reconciliation,
     reviews,
     workflow,
 )
@@ -27,7 +30,8 @@ from carelake.queries.catalog import all_queries
 from carelake.session import build_session
 from carelake.sources import registry
 from carelake.sources.inputs import read_lines, read_table
-from carelake.storage.scratch import scratch_scope
+from carelake.storage.scratch import materialize, scratch_scope
+from carelake.storage.tables import Table
 from carelake.storage.workspace import Workspace
 from carelake.streaming import hl7_feed, live_quality, review_deadlines, run_progress
 from carelake.streaming.increments import Pace
@@ -49,6 +53,13 @@ class Jobs:
         )
         outcomes.groupBy("outcome").count().orderBy("outcome").show()
 
+    def reconcile(self) -> None:
+        """compare the extracted records with the processed zone and the lake; fail if any differ"""
+        unbalanced = materialize(reconciliation.reconcile(self.out).where("NOT balanced"))
+        if count := unbalanced.count():
+            unbalanced.show(truncate=False)
+            raise SystemExit(f"The records of {count} batches and types do not add up.")
+
     def extract(self) -> None:
         """run each extractor and the source merge on its own, without gates"""
         extraction.extract_all(self.input_dir, self.out, self.as_of)
@@ -66,6 +77,12 @@ class Jobs:
         """merge the small files that the loads have left"""
         lake_load.compact_lake(self.out).groupBy("table_name").sum("files_before", "files_after").show()
 
+    def compact_tables(self) -> None:
+        """merge the small files and folders of all other output tables"""
+        for table in vars(self.out).values():
+            if isinstance(table, Table) and table is not self.out.lake:
+                table.compact()
+
     def upsert_versions(self) -> None:
         """bring the current version of every resource up to date"""
         current_versions.upsert_pending_days(read_lines(self.out.spark, self.input_dir), self.out)
@@ -94,8 +111,9 @@ class Jobs:
         compliance.sweep(self.out, self.as_of)
 
     def index_notes(self) -> None:
-        """add the clinical notes to each tenant's search index"""
-        note_index.index_notes(self._table("clinical_notes"), self._table("terminology"), self.out)
+        """take the clinical notes through the tenant gate into each tenant's search index"""
+        notes, terminology = self._table("clinical_notes"), self._table("terminology")
+        note_intake.take_in_by_quarter(notes, terminology, self._tenants(), self.out, self.as_of)
 
     def search_notes(self) -> None:
         """answer the reviewers' questions from the index, with masked passages"""
@@ -139,6 +157,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
             options = command(name.replace("_", "-"), job.__doc__)
             options.add_argument("--as-of", type=datetime.fromisoformat, default=now(), help="the clock (default: now)")
             options.add_argument("--database", help="the lake's SQL database (default: named after the output folder)")
+            options.add_argument("--index-key-file", type=Path, help="a file with the secret key of the note index")
             options.set_defaults(job=job)
 
     stream = command("stream", "follow the Parquet files that land in <input>/<table>/")
@@ -165,7 +184,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             landings = (f"{arguments.input}/{table}" for table in tables)
             follow(*landings, Workspace(spark, arguments.output), Pace(interval=arguments.interval)).awaitTermination()
         else:
-            out = Workspace(spark, arguments.output)
+            out = Workspace(spark, arguments.output, arguments.index_key_file and arguments.index_key_file.read_bytes())
             arguments.job(Jobs(arguments.input, out, arguments.as_of, arguments.database))
 
 

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import cache
 from hashlib import sha256
 from types import SimpleNamespace
@@ -225,3 +225,13 @@ def batch_workflow(tables):
             count, score, outcome = quality.verdict(offered[channel, *key])
             route = analyses.routing(offered[channel, *key]).route
             yield *key, "QUALITY_STOPPED" if outcome == "STOP" else route, channel, count, score
+
+
+def record_reconciliation(tables):
+    landed = Counter(map(batch_type, tables.records()))
+    runs = {(channel, (tenant, batch_id)): outcome for tenant, batch_id, outcome, channel, *_ in batch_workflow(tables)}
+    for (channel, key, kind), left in Counter(record[:3] for record in extracted(tables)).items():
+        if outcome := runs.get((channel, key)):
+            total = landed[*key, kind] if channel == "RAW_ZONE" else left
+            stored = 0 if outcome == "QUALITY_STOPPED" else left
+            yield *key, kind, channel, outcome, total, total - left, left - stored, stored, stored, True
