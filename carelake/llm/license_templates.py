@@ -9,13 +9,15 @@ from dataclasses import dataclass
 class Template:
     """A notice of the licence ``label``. Its ``key_phrases``, by default the whole text, must be found verbatim.
 
-    ``certainty`` is how sure a perfect match makes it that the document is under the licence.
+    ``certainty`` is how sure a perfect match makes it that the document is under the licence. A notice with an
+    ``spdx_id`` matches wherever that stands in the expression of an SPDX tag.
     """
 
     label: str
     text: str
     key_phrases: tuple[str, ...] = ()
     certainty: float = 1.0
+    spdx_id: str | None = None
 
 
 def _mention(label: str, name: str) -> Template:
@@ -50,6 +52,7 @@ _COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 # The label of each SPDX identifier.
 _SPDX = {
     "MIT": "mit",
+    "MIT-0": "mit-0",
     "Apache-2.0": "apache-2.0",
     "GPL-2.0": "gpl-2",
     "GPL-3.0": "gpl-3",
@@ -128,5 +131,5 @@ TEMPLATES = (
         for name in (f"CC {short}", f"Creative Commons {long}", f"creativecommons.org/licenses/{short}")
         for version in _COMMONS_VERSIONS
     ),
-    *(Template(label, f"SPDX-License-Identifier: {identifier}") for identifier, label in _SPDX.items()),
+    *(Template(label, f"SPDX-License-Identifier: {name}", spdx_id=name) for name, label in _SPDX.items()),
 )

@@ -9,6 +9,7 @@ its key phrases. Documents without a rare licence word cost no more than their s
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -27,6 +28,11 @@ from carelake.llm.words import Words, byte_classes, split
 _WORD_CLASSES = byte_classes(bytes(byte for byte in range(0x80) if not chr(byte).isalnum()))
 _SCAN = "n_words long, matches array<struct<start: long, template: int, label: string, score: double>>"
 
+_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+# An SPDX tag with its expression, and each identifier in that without the ending that tells about later versions.
+_SPDX_TAG = re.compile(r"\bspdx-license-identifier:?[ \t(]*([\w.+-]+(?:[ )]+(?:and|or|with)[ (]+[\w.+-]+)*)")
+_SPDX_ID = re.compile(r"(\w[\w.-]*?)(?:-only|-or-later)?[.+-]*+(?![\w.+-])")
+
 # A posting is the number of a text in its block, shifted by this much, plus the place of a word in the text.
 _TEXT_SHIFT = 40
 
@@ -88,7 +94,10 @@ class _TemplateIndex:
         self._phrases = [_phrase_places(template) for template in templates]
 
         self._rare_words: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        self._by_spdx_id = {one.spdx_id.lower(): number for number, one in enumerate(templates) if one.spdx_id}
         for template, own in enumerate(self._words):
+            if templates[template].spdx_id:
+                continue
             weight = self._weights[own]
             by_rarity = np.argsort(-weight, kind="stable")
             needed = np.searchsorted(np.cumsum(weight[by_rarity]), (1 - rule.min_coverage) * weight.sum(), "right") + 1
@@ -106,7 +115,9 @@ class _TemplateIndex:
             for template, place in entries if len(postings[rare_word]) else ():
                 alignments[template].append(postings[rare_word] - place)
 
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0))]
+        tagged = np.array(list(self._read_tags(texts, postings)), np.int64).reshape(-1, 2)
+        certainties = np.array([template.certainty for template in self._templates])
+        found = [(tagged[:, 0], tagged[:, 1].astype(np.int32), certainties[tagged[:, 1]])]
         for template, origins in alignments.items():
             starts, scores = self._verify(template, np.unique(np.concatenate(origins)), postings)
             found.append((starts, np.full(len(starts), template, np.int32), scores))
@@ -118,6 +129,16 @@ class _TemplateIndex:
         offsets = np.searchsorted(starts[order], np.arange(len(texts) + 1) << _TEXT_SHIFT)
         return [words.sizes, as_lists(matches, offsets)]
 
+    def _read_tags(self, texts: pa.StringArray, postings: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+        """The posting of each SPDX tag with each template that it names. Only punctuation tells where a name ends."""
+        tags = postings[self._vocabulary.index("spdx").as_py()] if self._by_spdx_id else np.zeros(0, np.int64)
+        for number in np.unique(tags >> _TEXT_SHIFT):
+            text, place, counted = pc.ascii_lower(texts[number]).as_py(), number << _TEXT_SHIFT, 0
+            for tag in _SPDX_TAG.finditer(text):
+                place, counted = place + len(_WORD.findall(text, counted, tag.start())), tag.start()
+                named = self._by_spdx_id.keys() & _SPDX_ID.findall(tag[1])
+                yield from ((place, self._by_spdx_id[name]) for name in named)
+
     def _verify(self, template: int, origins: np.ndarray, postings: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """The start and the score of each match among the places where a template may begin."""
         own, slack = self._words[template], self._rule.slack

@@ -57,9 +57,10 @@ def removed_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     return _cleaned(docs, rule).selectExpr("row.doc_id", "text", "removed", "size(removed) AS n_removed")
 
 
-def drop_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
-    """The documents without their ``removed_lines``. One that had words and has lost them all goes as well."""
-    left = _cleaned(docs, rule).where(f"size(removed) = 0 OR btrim(text, {_WHITE_SPACE}) != ''")
+def drop_repeated_lines(docs: DataFrame, rule: LineRule = LineRule(), min_words: int = 1) -> DataFrame:
+    """The documents without their ``removed_lines``. One that this leaves with under ``min_words`` goes as well."""
+    has_enough = F.rlike("text", F.lit(rf"\A(?:\s*+\S++){{{min_words}}}"))
+    left = _cleaned(docs, rule).where((F.size("removed") == 0) | has_enough)
     rewritten = left.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
     return with_text(rewritten, F.col("text"))
 

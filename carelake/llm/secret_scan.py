@@ -10,8 +10,10 @@ from __future__ import annotations
 import random
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import chain, filterfalse, groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -31,24 +33,47 @@ _PATTERNS = {
     "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
 
+# The names that are sensitive wherever they end a word, and those that must be a whole part of an identifier.
+_TELLING_NAMES = "password|passwd|passphrase|secret|token|credential|(?:api|access|secret|private|signing)key"
+_SHORT_NAMES = "pass|pwd|key|auth|signature|session|cookie|salt"
+_HUMP = "(?<=[a-z])(?=[A-Z])"
+_SENSITIVE_NAME = f"(?:(?i:{_TELLING_NAMES})|(?:(?<![A-Za-z])|{_HUMP})(?i:{_SHORT_NAMES}))[sS]?"
+_ASSIGNED = r"""\\?["']?\]?(?:[ \t]*(?::=|=>|[:=])[ \t]*| is )"""
+_HEADER, _URL_USER = "(?i:bearer |authorization: basic )", r"://[\w.-]*:"
+
+# A value runs to its closing quote, to the host of a URL, or else up to white space, a bracket or a list separator.
+_VALUES = [r"""\\"([^"\\\n]*)\\["]""", r'"((?:[^"\\\n]|\\.)*)"', r"'([^'\n]*)'", r"""["']?([^\s"'`\\,;()<>\[\]{}]+)"""]
 # What announces a credential: a sensitive name that is assigned to, a command-line option, an authorization header,
-# the user part of a URL, and the header of a private key.
-_SENSITIVE_NAME = r"(?:pass(?:word|wd|phrase)?|pwd|secret|token|key|credential|auth|signature|session|cookie|salt)"
-_SENSITIVE_CONTEXT = "|".join(
-    [
-        rf"""{_SENSITIVE_NAME}s?(?:[_.-]\w{{1,20}})?["']?\]?(?:[ \t]{{0,40}}(?::=|=>|[:=])[ \t]{{0,40}}| is )""",
-        rf"--[a-z-]{{0,20}}{_SENSITIVE_NAME} ",
-        r"bearer |authorization: basic ",
-        r"://[\w.-]{1,64}:",
-        r"private key-----\r?\n",
-    ]
+# and the user part of a URL.
+_CANDIDATE = re.compile(
+    rf"(?:{_SENSITIVE_NAME}(?:(?:[\d_.-]|{_HUMP})\w{{0,40}})?{_ASSIGNED}|--[a-z-]{{0,40}}?{_SENSITIVE_NAME} |{_HEADER})"
+    rf"(?:{'|'.join(_VALUES)})|{_URL_USER}([^\s/]+)@",
+    re.ASCII,
+)
+# The body of a key: base64 in lines of 64 or 70, parted by real or escaped line breaks and any indentation. Its header
+# may be gone, as a line that many documents repeat. A body of one line begins as a private key does in DER.
+_BASE64, _BREAK = "[A-Za-z0-9+/]", r"(?:\r?\n|(?:\\r)?\\n)[ \t]*"
+_KEY_BODY = re.compile(
+    rf"(?:(?<![\w+/\\])|(?<=\\n))(?:(?:{_BASE64}{{64}}(?:{_BASE64}{{6}})?{_BREAK})+"
+    rf"""(?:{_BASE64}{{64,}}=*|(?:{_BASE64}{{2}})+(?:{_BASE64}=|==)?(?=[\r\n\\"']|\Z))|M[C-H].CAQ{_BASE64}{{58,}}=*)""",
+    re.ASCII,
 )
-# The base64 lines after a key's header, or a run of token characters.
-_VALUE = r"(?<=\n)(?:[A-Za-z0-9+/]{64,76}\r?\n)+[A-Za-z0-9+/=]*|[\w+/.=~!#$%^&*?-]+"
+_PUBLIC_HEADER = re.compile(rf"(?:CERTIFICATE|PUBLIC KEY)-----{_BREAK}\Z")
+
+# What every text with a candidate, or with a key's body, contains. These suit a search without look-behind.
+_CANDIDATE_SIGN = rf"(?i:{_TELLING_NAMES}|{_SHORT_NAMES})[\w.-]*{_ASSIGNED}|--[a-z-]*[A-Za-z]+ |{_HEADER}|{_URL_USER}"
+_KEY_SIGN = f"{_BASE64}{{64}}"
+_ANY_SIGN = "|".join([_CANDIDATE_SIGN, *(pattern for pattern, _, _ in _PATTERNS.values())])
+
 # A name in snake case, in camel case, with dots or as a constant.
 _NAME = re.compile(r"[a-z]+(?:[_.][a-z]+|[A-Z][a-z]{2,})+|[A-Z]+(?:_[A-Z]+)+")
-_CANDIDATE = re.compile(rf"""(?i:{_SENSITIVE_CONTEXT})["']?({_VALUE})""", re.ASCII)
-_ANY_SIGN = "|".join([f"(?i:{_SENSITIVE_CONTEXT})", *(pattern for pattern, _, _ in _PATTERNS.values())])
+_NUMBER_OR_TIME = re.compile(r"[\d\s.:+/TZ-]+")
+# What words hardly ever have: a digit, a lone small letter between capitals, two capitals inside small letters, or a
+# long run of consonants.
+_UNLIKE_WORDS = re.compile(r"\d|[A-Z][a-z][A-Z][^a-z]|[a-z][A-Z]{2}[a-z]|(?i:[b-df-hj-np-tv-xz]{5})")
+_ALPHABETS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/!#$%&*?@")
+# The cheapest setting at which zstandard still finds repeats of three bytes, with tables to suit a few kilobytes.
+_COMPRESSION = {"strategy": zstandard.STRATEGY_BTOPT, "min_match": 3, "hash_log": 12, "chain_log": 14, "search_log": 3}
 
 # Words of which identifiers and placeholders are commonly made.
 IDENTIFIER_WORDS = """
@@ -69,10 +94,11 @@ _SPANS = "spans array<struct<kind: string, start: long, end: long, value_start:
 class NoveltyRule:
     """A value of ``min_chars`` is a secret if it costs ``min_novelty`` of what a random one of its kind would.
 
-    The compressor knows the ``identifiers`` and the ``context_chars`` on either side of the value.
+    The compressor knows the ``identifiers`` and at least ``context_chars`` on either side of the value. It cannot know
+    every word of every language, so a value that is spelled like words, a number or a time is never novel.
     """
 
-    min_chars: int = 12
+    min_chars: int = 8
     min_novelty: float = 0.8
     context_chars: int = 1000
     identifiers: tuple[str, ...] = tuple(IDENTIFIER_WORDS)
@@ -92,6 +118,7 @@ def find_secrets(docs: DataFrame, rule: NoveltyRule = NoveltyRule()) -> DataFram
 
     Spans are ordered by start and then as in ``KINDS``. Those of one fixed pattern are its leftmost matches that do not
     overlap, without the short ones; spans of different kinds may overlap. The result never holds a secret's text.
+    Texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     scanner = Scanner(rule)
     return report(docs, per_text(docs, lambda texts: [[spans for _, spans in scanner.scan_block(texts)]], _SPANS))
@@ -115,43 +142,78 @@ class Scanner:
 
     def scan_block(self, texts: pa.StringArray) -> Iterator[tuple[str, list[Span]]]:
         """The spans of each text. One vectorized search sets aside, as empty, the texts in which nothing can match."""
-        suspicious = pc.if_else(pc.match_substring_regex(texts, _ANY_SIGN), texts, "")
-        return ((text, self.scan(text) if text else []) for text in suspicious.to_pylist())
+        has_sign = pc.or_(*(pc.match_substring_regex(texts, sign) for sign in (_ANY_SIGN, _KEY_SIGN)))
+        return ((text, self.scan(text) if text else []) for text in pc.if_else(has_sign, texts, "").to_pylist())
 
     def scan(self, text: str) -> list[Span]:
+        """A value of which a fixed pattern has matched only the beginning is reported whole, novel or not."""
         spans = [
             Span(kind, *match.span(), match.start(group))
             for kind, (pattern, group, min_chars) in _PATTERNS.items()
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[group]) >= min_chars
         ]
-        for match in _CANDIDATE.finditer(text):
-            start, end = match.start(1), match.start(1) + len(match[1].rstrip(".\r\n"))
-            if end - start >= self._rule.min_chars and self.novelty(text, start, end) >= self._rule.min_novelty:
-                spans.append(Span("novel", start, end, start))
+        assigned = {span.value_start: span.end for span in spans if span.kind == "assign"}
+        for _, (*nearby,) in groupby(self.candidates(text), lambda place: place[0] // (4 * self._rule.context_chars)):
+            for (start, end), novelty in zip(nearby, self.novelties(text, nearby)):
+                if novelty >= self._rule.min_novelty or assigned.get(start, end) < end:
+                    spans.append(Span("novel", start, end, start))
         return sorted(spans, key=lambda span: span.start)
 
-    def novelty(self, text: str, start: int, end: int) -> float:
-        """The compressed bytes that a value adds to what is known, over those that a random one like it would add."""
-        value, reach = text[start:end], self._rule.context_chars
-        around = f"{text[end : end + reach]} {text[max(start - reach, 0) : start]}"
+    def candidates(self, text: str) -> list[tuple[int, int]]:
+        """Where each value begins and ends that stands where a credential would, in order."""
+        found = set()
+        for match in _CANDIDATE.finditer(text):
+            start, end = match.span(match.lastindex)
+            found.add((start, end if end < match.end() else start + len(text[start:end].rstrip("."))))
+        for body in _KEY_BODY.finditer(text):
+            if not _PUBLIC_HEADER.search(text, max(body.start() - 100, 0), body.start()):
+                found.add(body.span())
+        return sorted((start, end) for start, end in found if end - start >= self._rule.min_chars)
+
+    def novelties(self, text: str, places: Sequence[tuple[int, int]]) -> list[float]:
+        """The compressed bytes that each value adds to what is known, over those that a random one like it would add.
+
+        The values lie near each other and share one dictionary, which holds the text around them but none of them.
+        """
+        values, reach = [text[start:end] for start, end in places], self._rule.context_chars
+        suspects = {value for value in values if _UNLIKE_WORDS.search(value) and not _NUMBER_OR_TIME.fullmatch(value)}
+        if not suspects:
+            return [0.0] * len(values)
+        edges = [max(places[0][0] - reach, 0), *chain(*places), places[-1][1] + reach]
+        around = " ".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
         # A name is explained by its other uses, but a secret that is written twice must not vouch for itself.
-        if not _NAME.fullmatch(value):
+        for value in filterfalse(_NAME.fullmatch, sorted(suspects)):
             around = around.replace(value, " ")
-        known = zstandard.ZstdCompressionDict((self._identifiers + around).encode(), zstandard.DICT_TYPE_RAWCONTENT)
-        compressor = zstandard.ZstdCompressor(level=19, dict_data=known)
-        # The padding makes each of the sizes hold the fixed cost of a compressed block.
-        padded = (part.center(len(part) + 128).encode() for part in ("\n", value, _random_like(value)))
-        nothing, actual, control = (len(compressor.compress(part)) for part in padded)
-        return (actual - nothing) / max(control - nothing, 1)
-
-
-def _random_like(value: str) -> str:
-    """The value with each letter and digit replaced by a random one of its kind, the same in every run."""
-    is_hex = re.fullmatch(r"[0-9a-fA-F-]+", value)
-    kinds = ["0123456789abcdef"] if is_hex else [string.ascii_lowercase, string.ascii_uppercase, string.digits]
-    alphabets, chance = {character: kind for kind in kinds for character in kind}, random.Random(len(value))
-    return "".join(chance.choice(alphabets.get(each, each)) for each in (value.lower() if is_hex else value))
+        added_bytes = _primed(self._identifiers + around)
+        return [added_bytes(value) / _random_cost(value) if value in suspects else 0.0 for value in values]
+
+
+def _primed(known: str) -> Callable[[str], int]:
+    """Tells how many compressed bytes a value adds to the known text."""
+    dictionary = zstandard.ZstdCompressionDict(known.encode(), zstandard.DICT_TYPE_RAWCONTENT)
+    parameters = zstandard.ZstdCompressionParameters(**_COMPRESSION)
+    compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
+
+    def size(value: str) -> int:
+        # The padding makes every size hold the fixed cost of a compressed block.
+        return len(compressor.compress(value.center(len(value) + 128).encode()))
+
+    of_nothing = size("\n")
+    return lambda value: size(value) - of_nothing
+
+
+def _random_cost(value: str) -> int:
+    """The bytes that a random value of the same length and kinds of characters adds, the same in every run."""
+    if re.fullmatch(r"[0-9a-fA-F-]+", value):
+        return _cost_of_drawing("0123456789abcdef", len(value))
+    used = set(value)
+    return _cost_of_drawing("".join(kind for kind in _ALPHABETS if not used.isdisjoint(kind)), len(value))
+
+
+@lru_cache(maxsize=4096)
+def _cost_of_drawing(alphabet: str, length: int) -> int:
+    return max(_primed(" " * 8)("".join(random.Random(length).choices(alphabet or string.digits, k=length))), 1)
 
 
 def _replace(text: str, spans: list[Span], marker: str) -> str:
