@@ -1,9 +1,13 @@
 """From raw documents to packed training sequences, in five stages.
 
-    python corpus_pipeline.py INPUT_FOLDER OUTPUT_TABLE
+    python corpus_pipeline.py INPUT_FOLDER OUTPUT_TABLE [--work WORK_FOLDER]
 
 The input folder holds ``documents.parquet`` and ``labels.parquet``. Each stage takes what the one before it kept.
 The output has a row per sequence: its token ``ids``, and the ``offsets`` and ``doc_ids`` of the pieces in it.
+
+Null and empty texts fail the quality rules, and texts of any length are read whole. Of repeated rows one is left after
+near-duplicate removal; a row without id is never taken for a duplicate. Other columns are carried up to the packing
+stage, and an empty corpus gives no rows.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from carelake.llm.near_dedup import drop_near_duplicates
 from carelake.llm.queries import packing_manifest, read_documents, read_trusted_ids, training_sequences
 from carelake.llm.secret_scan import redact_secrets
 from carelake.session import build_session
+from carelake.storage.folders import Folder
 from carelake.storage.scratch import new_folder, scratch_scope
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -30,8 +35,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that repeat an earlier one, and documents that consist only of such lines."""
-    return drop_repeated_lines(docs)
+    """Remove lines that repeat an earlier one, and documents that this leaves too short for the quality rules."""
+    return drop_repeated_lines(docs, min_words=quality.QualityRule().min_words)
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,17 +68,24 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return apply_stages(spark, sf_dir, STAGES)
 
 
-def apply_stages(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Stage]]) -> DataFrame:
+def apply_stages(
+    spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Stage]], work_dir: str | None = None
+) -> DataFrame:
     """Pass the documents through these stages in turn.
 
     Each one's result is written as Parquet to the shared checkpoint folder, and its intermediate tables are removed.
+    With a ``work_dir`` the results are kept there instead, and a later call with it skips the stages that finished.
     """
     docs = read_documents(spark, sf_dir)
     for name, stage in stages:
-        path = new_folder(spark, name).path
-        with scratch_scope():
-            stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        attempts = Folder(spark, work_dir) / name if work_dir else None
+        finished = [one for one in attempts.children() if (one / "_FINISHED").exists()] if attempts else []
+        if not finished:
+            finished = [attempts.new_child("attempt") if attempts else new_folder(spark, name)]
+            with scratch_scope():
+                stage(spark, docs, sf_dir).write.parquet(finished[0].path)
+            finished[0].mark("_FINISHED")
+        docs = spark.read.parquet(finished[0].path)
     return docs
 
 
@@ -81,9 +93,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
     parser.add_argument("input", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="where to write the sequences; it must not exist yet")
+    parser.add_argument("--work", help="a folder for this corpus's stage results, from which a stopped run goes on")
     arguments = parser.parse_args(argv)
     with scratch_scope():
-        clean = apply_stages(build_session(), arguments.input, STAGES[:-1])
+        clean = apply_stages(build_session(), arguments.input, STAGES[:-1], arguments.work)
         training_sequences(clean).write.parquet(arguments.output)
 
 
