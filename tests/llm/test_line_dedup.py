@@ -7,9 +7,9 @@ from os.path import commonprefix
 
 import pytest
 
-from carelake.llm import line_dedup
+from carelake.llm import line_dedup, queries
 from carelake.llm.line_dedup import LineRule, drop_repeated_lines, removed_lines
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows
 from tests.support import assert_same_rows, rows_of
 
 
@@ -52,6 +52,11 @@ def test_exactly_the_lines_near_an_earlier_one_go(spark, rule):
     assert_same_rows(removed_lines(documents(spark, rows), rule), brute_force(rows, rule))
 
 
+def test_the_query_agrees_with_all_pairs_on_the_sample(spark, samples):
+    found = queries.line_dedup(spark, str(samples / "sf0.001"))
+    assert_same_rows(found, brute_force(sample_rows(samples), LineRule()))
+
+
 def test_a_huge_line_and_a_hot_line_are_handled_whole(spark):
     huge, hot = prose(1, 100_000, 100_000), "Subscribe to our newsletter for more."
     rows = [(1, huge), (2, f"{huge[:400_000]}#{huge[400_000:]}"), (3, f"#{huge}#"), (4, "\n".join([hot] * 50_000))]

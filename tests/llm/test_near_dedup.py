@@ -10,11 +10,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from carelake.llm import near_dedup
+from carelake.llm import near_dedup, queries
 from carelake.llm.arrays import mix, offsets_of
 from carelake.llm.bag_minhash import signatures, similarities, similarity_matrix
 from carelake.llm.near_dedup import NearRule, drop_near_duplicates, duplicate_classes
-from tests.llm.corpus import documents, least_connected, odd_rows, prose, words_of
+from tests.llm.corpus import documents, least_connected, odd_rows, prose, sample_rows, words_of
 from tests.support import assert_same_rows, rows_of
 
 
@@ -57,6 +57,10 @@ def test_slots_agree_as_often_as_the_weighted_similarity(one, other):
     )
 
 
+def test_the_query_agrees_with_all_pairs_on_the_sample(spark, samples):
+    assert_same_rows(queries.minhash_dedup(spark, str(samples / "sf0.001")), brute_force(sample_rows(samples)))
+
+
 def test_a_signature_does_not_depend_on_the_other_bags():
     assert (signatures_of([1], [4, 2, 1] * 99, slots=64)[1] == signatures_of([4, 2, 1] * 99, slots=64)[0]).all()
 

@@ -58,6 +58,27 @@ def test_plans_are_valid_and_on_the_whole_tighter_than_best_fit():
     assert planned < plain
 
 
+def fewest_possible(lengths: list[int], capacity: int) -> int:
+    """For each subset of the pieces, the fewest sequences that hold it and the least that the last one then holds."""
+
+    def with_piece(sequences: int, filled: int, length: int) -> tuple[int, int]:
+        return (sequences, filled + length) if filled + length <= capacity else (sequences + 1, length)
+
+    best = [(0, capacity)]
+    for subset in range(1, 1 << len(lengths)):
+        best.append(min(with_piece(*best[subset ^ 1 << n], size) for n, size in enumerate(lengths) if subset >> n & 1))
+    return best[-1][0]
+
+
+def test_small_plans_are_nearly_always_optimal():
+    chance, excess = random.Random(1), Counter()
+    for _ in range(300):
+        lengths = [chance.randint(10, 60) for _ in range(10)]
+        stock = Counter(lengths)
+        excess[sequences_of(plan_sequences(stock, 100), stock, 100) - fewest_possible(lengths, 100)] += 1
+    assert set(excess) <= {0, 1} and excess[0] >= 0.95 * 300
+
+
 def test_pairs_and_triples_fill_gaps_that_best_fit_leaves():
     stock = Counter({44: 600, 24: 600, 32: 600, 40: 600, 21: 1200, 18: 600})
     assert sequences_of(plan_sequences(stock, 100), stock, 100) == 1200 < one_at_a_time(stock, 100)
