@@ -51,7 +51,7 @@ class TermList(NamedTuple):
             return terminology
         usable = terminology.where(F.col("category").isin(*CLINICAL_CATEGORIES, *NAME_CATEGORIES) & ~is_blank("term"))
         pieces = F.regexp_extract_all(strip("term"), F.lit(_PIECE), 0)
-        shape = (_spelling(strip("term")), F.lower(pieces[0]).alias("opener"), F.size(pieces).alias("size"))
+        shape = (_spelling(strip("term")), _folded(pieces[0]).alias("opener"), F.size(pieces).alias("size"))
         entries = usable.groupBy(*shape, F.col("category").alias("entity_type")).agg(F.min("code").alias("code"))
         entries = materialize(entries)
         openers = materialize(entries.select("opener", "size").distinct())
@@ -153,7 +153,7 @@ def _by_term(texts: DataFrame, terms: TermList) -> DataFrame:
     following = F.when(~is_attached, F.slice("pieces", position + 1, terms.longest + 1))
     pieces = pieces.withColumn("following", following).drop("pieces")
     start = (_end_of_piece() - F.length(token) + 1).cast("int")
-    tokens = pieces.withColumns({"opener": F.lower(token), "start": start})
+    tokens = pieces.withColumns({"opener": _folded(token), "start": start})
 
     opened = join_lookup(tokens, terms.openers, ["opener"])
     whole = opened.where((F.array_size("following") >= F.col("size")) & ~_begins_word(F.get("following", "size")))
@@ -168,7 +168,12 @@ def _begins_word(piece: Column) -> Column:
 
 
 def _spelling(phrase: Column) -> Column:
-    return F.lower(F.regexp_replace(phrase, f"[{WHITE_SPACE}]+", " ")).alias("spelling")
+    return _folded(F.regexp_replace(phrase, f"[{WHITE_SPACE}]+", " ")).alias("spelling")
+
+
+def _folded(text: Column) -> Column:
+    """A capital sigma has two small forms, so lower-casing alone does not make all cases of a word equal."""
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
 
 
 def _end_of_piece() -> Column:

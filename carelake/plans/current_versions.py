@@ -1,4 +1,8 @@
-"""Keeping the current version of every resource as daily increments land."""
+"""Keeping the current version of every resource as daily increments land.
+
+Each tenant's resources lie in buckets by a hash of type and id. A day reads and rewrites only the buckets of the
+resources that it brings, in one staged commit, however many others are stored.
+"""
 
 from __future__ import annotations
 
@@ -58,10 +62,15 @@ def upsert_days(lines: DataFrame, out: Workspace) -> None:
     )
 
 
-def current_versions(out: Workspace) -> DataFrame:
-    """The stored resources, each with the ``version_count`` of all its records."""
+def current_versions(out: Workspace, resources: DataFrame | None = None) -> DataFrame:
+    """The stored resources, each with the ``version_count`` of all its records.
+
+    Given the tenant, type and id of some ``resources``, it opens only their buckets.
+    """
+    table = out.current_resources
+    stored = table.read() if resources is None else table.read_matching(resources.select(*RESOURCE))
     total = F.aggregate("daily_versions.versions", F.lit(0).cast("bigint"), lambda sum_, versions: sum_ + versions)
-    return out.current_resources.read().withColumn("version_count", total).drop("daily_versions")
+    return stored.withColumn("version_count", total).drop("daily_versions")
 
 
 def _newest() -> Column:

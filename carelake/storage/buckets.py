@@ -118,9 +118,9 @@ class BucketedTable(Table):
         """Deal whole partitions to more buckets. The folders that tell the count are made even if they get no rows."""
         stored = self._read_buckets(self._all_buckets(list(counts)))
         powers = F.transform(F.sequence(F.lit(0), F.bit_count(self._count(counts) - 1)), lambda n: F.pow(2, n))
-        telling = stored.select(*self.partition_by, F.explode(powers.cast("array<bigint>")).alias(self.PART))
-        outgoing = union_all(stored, telling.withColumn(self.PART, F.col(self.PART).cast("string")))
-        self._rewrite(outgoing, self._placed(stored, counts))
+        names = F.explode(powers.cast("array<bigint>").cast("array<string>"))
+        telling = stored.select(*self.partition_by).distinct().withColumn(self.PART, names)
+        self._rewrite(union_all(stored, telling), self._placed(stored, counts))
 
     def _partitions_in(self, scope: DataFrame) -> list[str] | None:
         named = [name for name in self.partition_by if name in scope.columns]

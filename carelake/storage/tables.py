@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from carelake.functions.frames import KeyBounds, drop_matching, join_lookup, keep_matching, null_row, union_all
 from carelake.functions.workers import concurrently
 from carelake.keys import TENANT
-from carelake.storage.folders import Folder
+from carelake.storage.folders import Folder, OwnFolder
 from carelake.storage.scratch import materialize, scratch_scope
 
 Arrangement = Callable[[DataFrame], DataFrame]
@@ -151,7 +151,7 @@ class Table:
                 self._publish(staged, self._by_folder)
 
     def _exchange(self, scope: DataFrame, replacement: Callable[[DataFrame], DataFrame]) -> None:
-        """Swap the stored rows within the scope for others, which take over their folders."""
+        """Swap the stored rows within the scope for others, which take over their folders or else are added."""
         stored, near = self._near(scope)
         affected = self._in_folders_of(keep_matching(near, scope, scope.columns))
         if affected is None:
@@ -162,15 +162,12 @@ class Table:
         place = list(dict.fromkeys([*self.partition_by, *scope.columns]))
         homes = outgoing.groupBy(*place).agg(F.max(self.PART).alias(self.PART))
         incoming = join_lookup(self._conform(replacement(outgoing.drop(self.PART))), homes, place, "left")
-        self._swap(outgoing, drop_matching(stored, scope, scope.columns), incoming, scope)
-
-    def _swap(self, outgoing: DataFrame, staying: DataFrame, incoming: DataFrame, scope: DataFrame) -> None:
-        """Rewrite the folders of the outgoing rows. Incoming rows that take over no folder are added like any."""
-        incoming = materialize(incoming)
-        self._rewrite(outgoing, union_all(staying, incoming.where(F.isnotnull(self.PART))))
-        newcomers = incoming.where(F.isnull(self.PART))
+        staying = drop_matching(stored, scope, scope.columns)
+        staged = self._stage_and_publish(stored, union_all(staying, incoming), self._by_folder)
+        newcomers = self._read_staged(staged).where(F.isnull(self.PART))
         if not newcomers.isEmpty():
             self._add(newcomers, scope)
+        staged.remove()
 
     def _in_folders_of(self, rows: DataFrame) -> Column | None:
         """A partition filter for the folders that hold these stored rows, or None if there are no rows.
@@ -227,16 +224,23 @@ class Table:
         """Called with keys and their loads before any of their rows is put there."""
 
     def _rewrite(self, outgoing: DataFrame, content: DataFrame, arrange: Arrangement | None = None) -> None:
-        """Put new content into the folders of the outgoing rows, each of which is staged as one row without a key."""
+        """Put new content into the folders of the outgoing rows."""
+        self._stage_and_publish(outgoing, content, arrange or self._by_folder).remove()
+
+    def _stage_and_publish(self, outgoing: DataFrame, content: DataFrame, arrange: Arrangement) -> OwnFolder:
+        """Each outgoing folder is staged as one row without a key. Content without a folder is only staged."""
         staged = (self.folder / "_staging").new_child("rewrite")
         union_all(content, outgoing.select(*self._folder_columns).distinct()).write.parquet(staged.path)
         staged.mark("_READY")
-        self._publish(staged, arrange or self._by_folder)
-        staged.remove()
+        self._publish(staged, arrange)
+        return staged
+
+    def _read_staged(self, staged: Folder) -> DataFrame:
+        return self.spark.read.schema(f"{self.ddl}, {self.PART} string").parquet(staged.path)
 
     def _publish(self, staged: Folder, arrange: Arrangement) -> None:
         """Spark overwrites only folders that it writes to, so an emptied one gets a file that readers pass over."""
-        rows = self.spark.read.schema(f"{self.ddl}, {self.PART} string").parquet(staged.path)
+        rows = self._read_staged(staged).where(F.isnotnull(self.PART))
         is_content = F.isnotnull(self._row_key[0])
         emptied = rows.groupBy(*self._folder_columns).agg(F.bool_or(is_content).alias("filled")).where("NOT filled")
         writer = emptied.select(*self._folder_columns, F.lit("").alias("value")).write.mode("overwrite")

@@ -246,7 +246,7 @@ class Workspace:
         provenance = "doc_type string, source_system string, resource_ref string, authored_at timestamp"
         self.note_loads = Table(root / "note_loads", "name string, notes bigint", key=["name", "notes"])
         self.known_notes = BucketedTable(root / "known_notes", note, key=["tenant_id", "note_id"])
-        self.skipped_notes = BucketedTable(
+        self.skipped_notes = Table(
             root / "skipped_notes", f"{note}, outcome string, reason string, {provenance}", key=["tenant_id", "note_id"]
         )
         self.note_mentions = Table(

@@ -29,11 +29,14 @@ class JsonTable(Table):
     def _load(self) -> Column:
         return F.substring_index(self.PART, ".", 1)
 
+    def recover(self) -> None:
+        self._index.recover()
+        super().recover()
+
     def _announce(self, placed: DataFrame) -> None:
         self._index.append(placed.select(*BATCH, self._load.alias("load")).distinct())
 
     def _may_hold(self, scope: DataFrame) -> Column:
-        self._index.recover()
         loads = self._index.read_matching(scope.select(*BATCH)).select("load").distinct().collect()
         return self._load.isin([row.load for row in loads])
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import astuple, dataclass, field
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql.streaming.state import GroupState
@@ -37,15 +38,19 @@ class Review:
     decisions: list[list[int]] = field(default_factory=list)
     reported: list[int | None] | None = None
 
-    def take(self, arrivals: pd.DataFrame) -> None:
-        for row in arrivals.itertuples():
-            if row.is_task:
-                self.tenant_id, self.batch_id, self.priority = row.tenant_id, row.batch_id, row.priority
-                self.enqueued, self.deadline = row.moment, row.deadline
+    def take(self, arrivals: pd.DataFrame) -> list[int]:
+        """Note the task and the decisions among the arrivals, and tell when those were received."""
+        decisions = []
+        for row in arrivals.to_dict("records"):
+            if row["is_task"]:
+                self.tenant_id, self.batch_id, self.priority = row["tenant_id"], row["batch_id"], row["priority"]
+                self.enqueued, self.deadline = row["moment"], row["deadline"]
             else:
-                self.decisions.append([row.moment, row.decision_id])
+                decisions.append([row["moment"], row["decision_id"]])
+        self.decisions += decisions
         if self.deadline is not None:
             self.decisions = sorted(one for one in self.decisions if self.enqueued <= one[0] <= self.deadline)[:1]
+        return [received for received, _ in decisions]
 
     @property
     def ending(self) -> list[int | None] | None:
@@ -62,10 +67,8 @@ def follow_review(
     The present is the increment's processing time plus ``lead``.
     """
     review = Review(*state.get) if state.exists else Review()
-    received = []
-    for rows in () if state.hasTimedOut else arrivals:
-        review.take(rows)
-        received = sorted([*received, *rows["moment"][~rows["is_task"]]])[-1:]
+    received = (review.take(rows) for rows in (() if state.hasTimedOut else arrivals))
+    read_up_to = max(chain.from_iterable(received), default=None)
 
     is_correction, ending = review.reported is not None, [None, None]
     if review.ending != review.reported:
@@ -76,5 +79,5 @@ def follow_review(
             review.reported = ending = review.ending
     state.update(astuple(review))
     task = (int(key[0]), review.tenant_id, review.batch_id, review.priority)
-    news = (*task, is_correction, max(received, default=None), *ending)
+    news = (*task, is_correction, read_up_to, *ending)
     yield pd.DataFrame([news], columns=_NEWS_COLUMNS, dtype=object)

@@ -67,6 +67,10 @@ def test_ten_updates_read_and_rewrite_only_their_buckets_in_a_commit_per_day(spa
 
     assert set(opened) == {path.parent for path in holders} and before - data_files(stored) == holders
     assert len(commits) == 2
+
+    opened.clear()
+    wanted = frame(spark, "tenant_id string, resource_type string, resource_id string", [("t1", "Patient", "p0")])
+    assert rows_of(current_versions.current_versions(out, wanted), "line_id") == [(20_011,)] and len(opened) == 1
     current = current_versions.current_versions(out)
     assert rows_of(current.where("version_count = 2"), "line_id") == [(20_011 + number,) for number in range(10)]
     assert current.count() == len(history)
