@@ -44,3 +44,10 @@ NOTE_CHUNKS = r"""
     FROM started
     WHERE start = 1 OR start + 19 < len(words)
 """
+
+NOTE_CHUNK_INDEX = rf"""
+    SELECT tenant_id, note_id, chunk_no, doc_type, resource_ref,
+           format('note {{}}, words {{}}-{{}}', note_id, first_word, first_word + word_count - 1) AS citation,
+           len(list_distinct([lower(run) FOR run IN regexp_extract_all(chunk_text, '[\pL\p{{Nd}}]+')])) AS term_count
+    FROM ({NOTE_CHUNKS})
+"""

@@ -26,6 +26,13 @@ REVIEW_CLOSEOUT = f"""
     QUALIFY row_number() OVER (PARTITION BY t.task_id ORDER BY received_at, decision_id) = 1
 """
 
+SETTLED_REVIEWS = f"""
+    SELECT task_id, tenant_id, batch_id, priority, if(decision_id IS NULL, 'ESCALATED', 'DECIDED') AS outcome,
+           decision_id, coalesce(decided_at, deadline) AS settled_at, escalation_level
+    FROM ({REVIEW_CLOSEOUT})
+    WHERE state != 'WAITING'
+"""
+
 APPROVED_ACTIONS_LEDGER = f"""
     WITH items AS (
         SELECT c.tenant_id, c.batch_id, d.*,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from carelake.queries.reviews_sql import REVIEW_CLOSEOUT
+from carelake.queries.reviews_sql import SETTLED_REVIEWS
 from tests.brute_force import hl7, quality
 from tests.brute_force.values import at, batch, grouped, json_object, malformed
 from tests.support import run_sql
@@ -45,6 +45,4 @@ def run_progress(tables):
 
 
 def review_outcomes(tables):
-    for *task, deadline, state, decision_id, decided_at, level in run_sql(tables.folder, REVIEW_CLOSEOUT):
-        if state != "WAITING":
-            yield *task, "ESCALATED" if level else "DECIDED", decision_id, decided_at or deadline, level
+    return run_sql(tables.folder, SETTLED_REVIEWS)

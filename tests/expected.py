@@ -12,16 +12,18 @@ from tests.support import run_sql
 QUERIES = all_queries()
 
 
-def _counterpart(name: str):
+def _counterparts(name: str) -> list:
     module = QUERIES[name].__module__
-    places = {f"{module}_sql": name.upper(), module.replace("carelake.queries", "tests.brute_force"): name}
+    places = {module.replace("carelake.queries", "tests.brute_force"): name, f"{module}_sql": name.upper()}
     found = (getattr(import_module(place), attribute, None) for place, attribute in places.items() if find_spec(place))
-    return next(filter(None, found), None)
+    return list(filter(None, found))
 
 
-EXACT_QUERIES = [name for name in QUERIES if _counterpart(name)]
+EXACT_QUERIES = [name for name in QUERIES if _counterparts(name)]
+# The SQL of the queries that have a brute-force version as well.
+SECOND_STATEMENTS = {name: sql for name in QUERIES for sql in _counterparts(name)[1:]}
 
 
 def expected_rows(name: str, tables: Tables) -> list[tuple]:
-    counterpart = _counterpart(name)
+    counterpart = _counterparts(name)[0]
     return run_sql(tables.folder, counterpart) if isinstance(counterpart, str) else list(counterpart(tables))

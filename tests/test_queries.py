@@ -7,8 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from carelake.storage.scratch import scratch_scope
-from tests.expected import EXACT_QUERIES, QUERIES, expected_rows
-from tests.support import assert_same_rows, rows_of
+from tests.expected import EXACT_QUERIES, QUERIES, SECOND_STATEMENTS, expected_rows
+from tests.support import assert_same_rows, rows_of, run_sql
 
 # These have no single right answer. Their own tests check accuracy and invariants.
 INEXACT = {
@@ -19,7 +19,6 @@ INEXACT = {
     "diagnosis_code_suggestions",
     "encounter_reason_suggestions",
     "lake_compaction",
-    "note_chunk_index",
     "note_passage_search",
     "patient_risk_model",
     "similar_denials_approx",
@@ -49,3 +48,9 @@ def test_query_gives_the_expected_rows(results, odd_tables, name):
     expected = expected_rows(name, odd_tables)
     assert expected
     assert_same_rows(results[name].result(), expected)
+
+
+@pytest.mark.parametrize("name", SECOND_STATEMENTS)
+def test_query_with_both_counterparts_agrees_with_its_sql(spark, samples, name):
+    folder = str(samples / "sf0.001")
+    assert_same_rows(QUERIES[name](spark, folder), run_sql(folder, SECOND_STATEMENTS[name]))
