@@ -15,7 +15,7 @@ from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from carelake.functions.frames import KeyBounds, drop_matching, keep_matching, union_all
@@ -24,6 +24,9 @@ from carelake.storage.tables import MERGE_EVERY, Table
 
 BUCKET_BYTES = 16 << 20
 
+# Parquet skips the pages of a sorted file that cannot hold a key, so this is about what finding one key reads.
+_PAGE_ROWS = 200
+
 
 class Buckets(NamedTuple):
     """Some of a table's buckets, as pairs of partition and number, and the bucket ``counts`` of their partitions."""
@@ -122,6 +125,9 @@ class BucketedTable(Table):
         telling = stored.select(*self.partition_by).distinct().withColumn(self.PART, names)
         self._rewrite(union_all(stored, telling), self._placed(stored, counts))
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return super()._writer(rows).option("parquet.page.row.count.limit", _PAGE_ROWS)
+
     def _partitions_in(self, scope: DataFrame) -> list[str] | None:
         named = [name for name in self.partition_by if name in scope.columns]
         return KeyBounds.of(scope.select(*named), *named).partitions if named else None

@@ -142,13 +142,18 @@ def test_logging_a_batch_opens_one_bucket_of_the_same_size_after_ten_times_the_r
     assert opened_rows[1] < 2 * opened_rows[0] < 4000
 
 
-def test_logging_a_new_batch_reads_no_stored_row_even_within_its_bucket(spark, out):
-    for earlier, runs in ((0, 1), (1, 100)):
-        out.audit_events.insert_new(events_of_runs(spark, earlier, runs))
-        near = out.audit_events._near(events_of_runs(spark, 500, 501).select(*out.audit_events._locators))[1]
-        assert near.collect() == []
-        scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
-        assert scan.metrics().apply("numOutputRows").value() == 0
+def test_logging_a_batch_reads_only_the_pages_that_hold_it(spark, out):
+    trail = out.audit_events
+
+    def rows_read(batch: int) -> int:
+        near = trail._near(events_of_runs(spark, batch, batch + 1).select(*trail._locators))[1]
+        near.collect()
+        return near._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+    for earlier, runs in ((0, 1), (1, 100), (100, 1000)):
+        trail.insert_new(events_of_runs(spark, earlier, runs))
+        trail.compact()
+        assert rows_read(5000) == 0 and 40 <= rows_read(earlier) <= 600
 
 
 def test_events_without_a_batch_spread_over_the_buckets_and_are_stored_once(spark, out):
