@@ -82,7 +82,7 @@ class BucketedTable(Table):
     def _append(self, rows: DataFrame, buckets: Buckets | None) -> None:
         """Add a file to each of the rows' buckets. A table's first write need not know them."""
         self._save(self._by_folder(self._placed(rows, buckets.counts if buckets else {})), "append")
-        self._tidy(buckets or self._all_buckets(None))
+        self._tidy(buckets or self._all_buckets(None), MERGE_EVERY)
 
     def _exchange(self, scope: DataFrame, replacement: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the scope's buckets in one staged step, whether or not they hold any of its keys yet."""
@@ -94,9 +94,9 @@ class BucketedTable(Table):
         is_chosen = F.concat_ws("/", self._partition(), self.PART).isin([f"{name}/{n}" for name, n in buckets.chosen])
         checked = F.when(is_chosen, F.col(self.PART)).otherwise(F.raise_error("A row lies outside the scope."))
         self._rewrite(stored, staying.union(incoming.withColumn(self.PART, checked)))
-        self._tidy(buckets)
+        self._tidy(buckets, MERGE_EVERY)
 
-    def _tidy(self, written: Buckets, small_files: int = MERGE_EVERY) -> None:
+    def _tidy(self, written: Buckets, small_files: int) -> None:
         """Merge those of the buckets that have many small files, and double where they have grown too large.
 
         The size of the whole partition decides, so one hot bucket never makes it double again and again.

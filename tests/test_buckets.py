@@ -14,6 +14,7 @@ from carelake.operators import audit_events
 from carelake.plans import current_versions
 from carelake.storage.buckets import BucketedTable
 from carelake.storage.folders import Folder
+from carelake.storage.scratch import materialize
 from carelake.storage.tables import MERGE_EVERY
 from tests.support import CLOCK, frame, lines, rows_of
 
@@ -53,7 +54,8 @@ def test_ten_updates_read_and_rewrite_only_their_buckets_in_a_commit_per_day(spa
 
     stored, history = out.current_resources, [*versions(range(20_000), 3), *versions(range(10), 3, "t2")]
     stored.target_bytes = 16_000
-    current_versions.upsert_pending_days(lines(spark, history), out)
+    landed = materialize(lines(spark, history))
+    current_versions.upsert_pending_days(landed, out)
     before = data_files(stored)
     changed = {f"p{number}" for number in range(10)}
     holders = {path for path in before if changed & set(pq.ParquetFile(path).read()["resource_id"].to_pylist())}
@@ -63,7 +65,8 @@ def test_ten_updates_read_and_rewrite_only_their_buckets_in_a_commit_per_day(spa
     opened, commits, publish = watch_reads(stored, monkeypatch), [], stored._publish
     monkeypatch.setattr(stored, "_publish", lambda *arguments: commits.append(publish(*arguments)))
     updates = [*versions(range(5), 2), *versions(range(5, 10), 1)]
-    current_versions.upsert_pending_days(lines(spark, history + updates), out)
+    later = lines(spark, updates).withColumn("line_id", F.col("line_id") + len(history))
+    current_versions.upsert_pending_days(landed.union(later), out)
 
     assert set(opened) == {path.parent for path in holders} and before - data_files(stored) == holders
     assert len(commits) == 2
