@@ -54,6 +54,13 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def side_by_side(key: Sequence[str], *frames: DataFrame) -> DataFrame:
+    """A full outer join of frames that have at most one row per key, in one shuffle however many they are."""
+    stacked = union_all(*frames)
+    values = (F.first(name, ignorenulls=True).alias(name) for name in stacked.columns if name not in key)
+    return stacked.groupBy(*key).agg(*values)
+
+
 def top_rows(
     frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int, rank: str = "rank"
 ) -> DataFrame:

@@ -67,7 +67,7 @@ class BucketedTable(Table):
         self._tidy(self._all_buckets(None), small_files=2)
 
     def _near(self, scope: DataFrame) -> tuple[DataFrame, DataFrame]:
-        bounds = KeyBounds.of(scope, *self.partition_by)
+        bounds = self._bounds(scope, *self.partition_by)
         stored = self._read_buckets(self._buckets_of(scope, bounds.partitions))
         return stored, stored.where(bounds.condition)
 
@@ -75,7 +75,7 @@ class BucketedTable(Table):
         self._append(rows, self._buckets_of(scope, self._partitions_in(scope)) if self.folder.exists() else None)
 
     def _add_new(self, rows: DataFrame) -> None:
-        bounds = KeyBounds.of(rows.select(*self._locators), *self.partition_by)
+        bounds = self._bounds(rows.select(*self._locators), *self.partition_by)
         buckets = self._buckets_of(rows, bounds.partitions)
         self._append(drop_matching(rows, self._read_buckets(buckets).where(bounds.condition), self.key), buckets)
 

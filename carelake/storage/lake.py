@@ -167,7 +167,8 @@ class Lake(Table):
         beyond_first = [row for row in plan if row[2:] != (0, 1)]
         planned = literal_rows(self.spark, "table_name string, tenant_id string, low int, segments int", beyond_first)
         segment = F.expr("string(coalesce(low + pmod(xxhash64(batch_id), segments), 0))")
-        self._save(self._by_folder(join_lookup(rows, planned, place, "left").withColumn(self.PART, segment)), "append")
+        placed = join_lookup(rows, planned, place, "left").withColumn(self.PART, segment)
+        self._save_types(self._by_folder(placed), "append", {table for table, _ in arriving})
 
     def _last_segments(self, tenants: Collection[str]) -> dict[tuple[str, str], tuple[int, int]]:
         """The number of the last segment of each of the tenants' tables, and the rows in it."""
@@ -179,6 +180,10 @@ class Lake(Table):
         return {(table, tenant): last for table, tenant, last in lasts.collect()}
 
     def _save(self, rows: DataFrame, mode: str) -> None:
+        self._save_types(rows, mode, {*TYPE_COLUMNS, ""})
+
+    def _save_types(self, rows: DataFrame, mode: str, names: set[str]) -> None:
+        """Write each named type that has columns of its own in one job, and all others together in one more."""
         table = F.col("table_name")
 
         def save_type(name: str) -> None:
@@ -189,7 +194,10 @@ class Lake(Table):
             others = rows.where(~table.isin(*TYPE_COLUMNS)).select(table, *table_columns(""), self.PART)
             self._save_to(self.folder, others, self._folder_columns, mode)
 
-        concurrently(self.spark, save_others, *(partial(save_type, name) for name in TYPE_COLUMNS))
+        writes = [partial(save_type, name) for name in TYPE_COLUMNS if name in names]
+        if not writes or len(writes) < len(names):
+            writes.append(save_others)
+        concurrently(self.spark, *writes)
 
     def _into_files(self, segments: DataFrame, rows: DataFrame) -> DataFrame:
         """Deal each segment's rows evenly to as many different tasks as it should have files."""

@@ -14,8 +14,10 @@ publishing it, the next write publishes it again. A table takes one writer at a
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from copy import copy
 from functools import cached_property
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Window
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from carelake.functions.frames import KeyBounds, drop_matching, join_lookup, keep_matching, null_row, union_all
 from carelake.functions.workers import concurrently
-from carelake.keys import TENANT
+from carelake.keys import BATCH, TENANT
 from carelake.storage.folders import Folder, OwnFolder
 from carelake.storage.scratch import materialize, scratch_scope
 
@@ -34,6 +36,13 @@ TARGET_FILE_BYTES = 128 << 20
 MERGE_EVERY = 16
 
 
+class Reach(NamedTuple):
+    """What one run can touch: a ``condition`` that all its batches meet, and its values of some ``partitions``."""
+
+    condition: Column
+    partitions: Mapping[str, list[str]]
+
+
 class Table:
     """A Parquet table with a declared schema. Key and partition columns are never null.
 
@@ -63,6 +72,16 @@ class Table:
         self._row_key = [name for name in key if name not in partition_by]
         self._order = [*sort_by, *self._row_key]
         self._locators = list(dict.fromkeys([*key, *sort_by]))
+        self._reach: Reach | None = None
+
+    def within(self, reach: Reach | None) -> Self:
+        """This table for a run whose batches all lie within the reach, and whose frames are cheap to read again.
+
+        Its scopes are then neither copied nor summed up, which would otherwise be done again for every table.
+        """
+        narrowed = copy(self)
+        narrowed._reach = reach
+        return narrowed
 
     @cached_property
     def schema(self) -> StructType:
@@ -98,7 +117,7 @@ class Table:
         self.recover()
         with scratch_scope():
             if self.folder.exists():
-                self._add_new(materialize(rows))
+                self._add_new(self._pinned(rows))
             else:
                 self._add(rows, rows)
 
@@ -116,7 +135,7 @@ class Table:
                 computed = materialize(rows)
                 self._exchange(computed.select(*self.key), lambda _: computed)
             else:
-                self._exchange(materialize(scope), lambda _: rows)
+                self._exchange(self._pinned(scope), lambda _: rows)
 
     def upsert(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Merge rows by key. ``combine`` gets them with the stored rows of their keys and returns what to keep."""
@@ -191,14 +210,16 @@ class Table:
         self.folder.write("_open_load", f"{load} {int(writes) + 1}".encode())
         self._announce(scope.withColumn(self.PART, F.lit(load)))
         task_folder = F.concat(F.lit(f"{load}."), F.spark_partition_id().cast("string"))
-        balanced = self._conform(rows).hint("rebalance", *self.partition_by)
-        self._save(balanced.withColumn(self.PART, task_folder), "append")
+        self._save(self._balanced(self._conform(rows)).withColumn(self.PART, task_folder), "append")
 
         if (int(writes) + 1) % MERGE_EVERY == 0:
             of_load = self.folder / "/".join([*(f"{name}=*" for name in self.partition_by), f"{self.PART}={load}.*"])
             if of_load.matches_any() and self._merge(of_load) >= self.target_bytes / 2:
                 self.folder.mark("_open_load")
 
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *self.partition_by)
+
     def _merge(self, within: Folder) -> int:
         """Pack the small folders of each partition into as few as stay below the target size.
 
@@ -270,10 +291,20 @@ class Table:
 
     def _near(self, scope: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows in the folders of the scope's tenants, and those of them that a cheap filter cannot rule out."""
-        bounds = KeyBounds.of(scope)
+        bounds = self._bounds(scope)
         stored = self._stored(bounds.partitions)
         return stored, stored.where(bounds.condition & self._may_hold(scope))
 
+    def _bounds(self, scope: DataFrame, partition: str = TENANT) -> KeyBounds:
+        """The bounds of the reach if the scope names batches, and only partitions that it knows; else its own."""
+        reach, is_named = self._reach, partition in scope.columns
+        if reach is None or not set(BATCH) <= set(scope.columns) or (is_named and partition not in reach.partitions):
+            return KeyBounds.of(scope, partition)
+        return KeyBounds(reach.condition, reach.partitions[partition] if is_named else None)
+
+    def _pinned(self, frame: DataFrame) -> DataFrame:
+        return materialize(frame) if self._reach is None else frame
+
     def _may_hold(self, scope: DataFrame) -> Column:
         return F.lit(True)
 
@@ -303,3 +334,10 @@ class Table:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet")
+
+
+class Totals(Table):
+    """An unpartitioned table of aggregates. Their shuffle has sized their partitions, so they need no second one."""
+
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        return rows

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import secrets
+from copy import copy
 
 from pyspark.sql import SparkSession
 
@@ -12,7 +13,7 @@ from carelake.storage.buckets import BucketedTable
 from carelake.storage.folders import Folder
 from carelake.storage.lake import Lake
 from carelake.storage.scratch import new_folder
-from carelake.storage.tables import Table
+from carelake.storage.tables import Reach, Table, Totals
 from carelake.storage.zones import JsonTable, Zone
 
 _BATCH = "tenant_id string, batch_id string"
@@ -53,25 +54,25 @@ class Workspace:
             f"{_BATCH}, file_id bigint, file_name string, missing_columns string",
             key=BATCH,
         )
-        self.merge_counts = Table(
+        self.merge_counts = Totals(
             root / "merge_counts", f"{_BATCH}, survivors bigint, duplicates_removed bigint", key=BATCH
         )
-        self.record_counts = Table(
+        self.record_counts = Totals(
             root / "record_counts", f"{_BATCH}, resource_type string, extracted bigint, merged_away bigint", key=BATCH
         )
 
         # PHI and quality
-        self.phi_catalog = Table(
+        self.phi_catalog = Totals(
             root / "phi_catalog", f"{_BATCH}, resource_type string, path string, label string", key=BATCH
         )
-        self.quality_reports = Table(
+        self.quality_reports = Totals(
             root / "quality_reports",
             f"""{_BATCH}, resource_type string, record_count bigint, duplicate_count bigint,
             completeness double, required double, uscdi double, code_validity double, uniqueness double,
             quality_score double, skipped boolean""",
             key=BATCH,
         )
-        self.quality_outcomes = Table(
+        self.quality_outcomes = Totals(
             root / "quality_outcomes",
             f"{_BATCH}, type_count int, record_count bigint, composite_score double, outcome string",
             key=BATCH,
@@ -82,7 +83,7 @@ class Workspace:
 
         # Processed zone and lake
         self.processed = Zone(root / "processed")
-        self.normalization_counts = Table(
+        self.normalization_counts = Totals(
             root / "normalization_counts", f"{_BATCH}, record_count bigint, malformed_count bigint", key=BATCH
         )
         self.lake = Lake(root / "lake")
@@ -116,18 +117,18 @@ class Workspace:
             key=BATCH,
             partition_by=["queue_name", "tenant_id"],
         )
-        self.dashboard = Table(
+        self.dashboard = Totals(
             root / "dashboard",
             f"""{_BATCH}, priority string, alert_type string, claim_count bigint, high_risk_count bigint,
             revenue_at_risk double, requires_action boolean, stored_at timestamp, expires_at timestamp""",
             key=[*BATCH, "priority"],
         )
-        self.metrics = Table(
+        self.metrics = Totals(
             root / "metrics",
             f"{_BATCH}, metric_name string, metric_value double, unit string, measured_at timestamp",
             key=BATCH,
         )
-        self.latest_metrics = Table(
+        self.latest_metrics = Totals(
             root / "latest_metrics",
             f"""{_BATCH}, updated_at timestamp, claims_analyzed bigint, high_risk_count bigint,
             revenue_at_risk double, quality_score double, patients_stratified bigint,
@@ -140,7 +141,7 @@ class Workspace:
             recipient string, message string""",
             key=[*BATCH, "kind", "occasion"],
         )
-        self.runs = Table(
+        self.runs = Totals(
             root / "runs",
             f"""workflow_id string, {_BATCH}, outcome string, source_used string, record_count bigint,
             composite_score double, uploaded_at timestamp""",
@@ -291,6 +292,14 @@ class Workspace:
         )
         self.models = root / "models"
 
+    def within(self, reach: Reach) -> Workspace:
+        """The same tables for one run, as :meth:`Table.within` describes."""
+        narrowed = copy(self)
+        for name, table in vars(self).items():
+            if isinstance(table, Table):
+                setattr(narrowed, name, table.within(reach))
+        return narrowed
+
     @classmethod
     def temporary(cls, spark: SparkSession) -> Workspace:
         """An empty workspace in the session's shared checkpoint folder, with an index key of its own."""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -21,9 +19,10 @@ class JsonTable(Table):
     the rows, also when a merge moves them to another load, so it covers a write that stopped midway too.
     """
 
-    @cached_property
+    @property
     def _index(self) -> Table:
-        return BucketedTable(self.folder / "_index" / "loads", "tenant_id string, batch_id string, load string", BATCH)
+        loads = BucketedTable(self.folder / "_index" / "loads", "tenant_id string, batch_id string, load string", BATCH)
+        return loads.within(self._reach)
 
     @property
     def _load(self) -> Column:

@@ -104,7 +104,7 @@ def test_waiting_batches_prune_the_scans_of_their_input(spark, tmp_path):
     landed.write.mode("overwrite").partitionBy("tenant_id").parquet(f"{folder}/resource_lines.parquet")
     # This file is made unreadable for the test, so that any scan of the other tenant fails.
     Path(folder, "resource_lines.parquet", "tenant_id=t2", "damaged.parquet").write_text("no Parquet")
-    assert rows_of(Channels.read(spark, folder).of_batches(read_batches(spark, folder)).lines, "line_id") == [(1,)]
+    assert rows_of(Channels.read(spark, folder).near(read_batches(spark, folder)).lines, "line_id") == [(1,)]
 
 
 def test_huge_and_deep_records_are_classified_and_stored(spark, out):
