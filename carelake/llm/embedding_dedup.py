@@ -2,9 +2,9 @@
 
 Equal vectors are represented by one of them. The rest of a label is dealt into shards of bounded size, so a hot label
 only has more shards, and each shard's graph is built once. Every shard then meets every shard of its label, itself
-included, in a task of its own: one is searched with the vectors of the other. The task audits its recall and widens
-the beam until that passes, and checks each find in double precision. It returns only counts and a spanning forest,
-so a group of thousands of near copies never becomes millions of rows.
+included, in a task of its own: one is searched with the bare vectors of the other. The task audits its recall and
+widens the beam until that passes, and checks the finds in double precision, a part at a time. It returns only counts
+and a spanning forest, so a group of thousands of near copies never becomes millions of rows.
 
 Vectors in single precision are widened only inside the tasks, and the results find their way back to the rows by a
 128-bit digest, without the vectors.
@@ -12,6 +12,7 @@ Vectors in single precision are widened only inside the tasks, and the results f
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,25 +24,27 @@ from carelake.algorithms.graphs import component_roots
 from carelake.functions.frames import join_lookup, spread
 from carelake.llm.arrays import as_lists, offsets_of, unite
 from carelake.llm.cluster import join_by_number, prepare_workers, saved
-from carelake.llm.hnsw import Graph, slices
+from carelake.llm.hnsw import Finds, Graph
 
 _SPACE = ["label", "dimensions"]
 
 # The graph works in single precision, so it is searched a little beyond the threshold.
 _MARGIN = 1e-4
-_ROWS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
 class CosineRule:
-    """``shard_size`` is the mean size of a full shard; a task's memory grows with its square.
+    """A full shard has about ``shard_size`` vectors, or fewer if they have over ``shard_values`` components in all.
+
+    A task's memory grows in proportion to that, and the meetings of a label shrink with its square.
 
     An audit passes if ``min_recall`` of the true links of ``audit_size`` queries are found, and as many of the vectors
     that it plants right at the threshold.
     """
 
     threshold: float = 0.93
-    shard_size: int = 8192
+    shard_size: int = 65_536
+    shard_values: int = 1 << 23
     degree: int = 16
     beam: int = 32
     min_recall: float = 0.99
@@ -56,7 +59,7 @@ def vector_classes(embeddings: DataFrame, rule: CosineRule = CosineRule()) -> Da
 
     A vector with a null label, and one that is null, empty, zero or has a null or non-finite component, has no links.
     Rows that repeat an id are one vector, for which the usable row with the least hash stands. A row with a null id
-    has no links and no component, and is kept.
+    has no links and no component, and is kept. Other columns are ignored, and an empty table gives no rows.
     """
     prepare_workers(embeddings.sparkSession)
     kind = "array<float>" if ("embedding", "array<float>") in embeddings.dtypes else "array<double>"
@@ -98,7 +101,8 @@ def _build_shards(distinct: DataFrame, rule: CosineRule) -> DataFrame:
         return shard.append_column("place", pa.array(np.arange(len(shard)))).append_column("neighbours", neighbours)
 
     sized = distinct.withColumn("dimensions", F.size("embedding"))
-    shard_counts = sized.groupBy(*_SPACE).agg(F.ceil(F.count("*") / rule.shard_size).alias("shards"))
+    full = F.least(F.lit(rule.shard_size), F.ceil(rule.shard_values / F.col("dimensions")))
+    shard_counts = sized.groupBy(*_SPACE).agg(F.ceil(F.count("*") / full).alias("shards"))
     dealt = join_lookup(sized, shard_counts, _SPACE).withColumn("shard", F.pmod(F.xxhash64("node"), "shards"))
     shuffled = dealt.withColumn("place", F.xxhash64("node", "shard"))
     schema = shuffled.withColumn("neighbours", F.lit(None).cast("array<array<int>>")).schema.toNullable()
@@ -111,19 +115,16 @@ def _search_shards(shards: DataFrame, rule: CosineRule) -> DataFrame:
     def search(meeting: pa.Table) -> pa.Table:
         meeting = meeting.sort_by([("shard", "ascending"), ("place", "ascending")])
         vectors, shard = _unit_vectors(meeting), meeting["shard"].to_numpy()
+        if (shard[0], shard[-1]) != (meeting["searched"][0].as_py(), meeting["asking"][0].as_py()):
+            # Dealing by hash can leave a small shard empty, and the other one must not meet itself again.
+            return pa.table(dict.fromkeys(["node", "links", "root"], np.zeros(0, np.int64)))
         size = np.count_nonzero(shard == shard[0])
         graph = Graph(vectors[:size].astype(np.float32), _layers(meeting["neighbours"][:size].combine_chunks()))
         first_query = size % len(vectors)
-        queries = vectors[first_query:]
-        found = audited_search(graph, queries, rule)
 
         copies, links, roots = meeting["copies"].to_numpy(), np.zeros(len(vectors), np.int64), np.arange(len(vectors))
-        for rows in slices(len(queries), _ROWS_AT_ONCE):
-            # Within one shard, a pair counts once, whichever of the two found the other.
-            finds = found[rows] if first_query else np.tril(found[rows] | found[:, rows].T, rows.start - 1)
-            nodes = np.flatnonzero(finds.any(axis=0))
-            query, place = np.nonzero(finds[:, nodes] & (queries[rows] @ vectors[nodes].T >= rule.threshold))
-            one, other = first_query + rows.start + query, nodes[place]
+        for query, node in audited_search(graph, vectors[first_query:], rule):
+            one, other = _verified(vectors, first_query + query, node, rule.threshold)
             np.add.at(links, one, copies[other])
             np.add.at(links, other, copies[one])
             unite(roots, one, other)
@@ -132,16 +133,23 @@ def _search_shards(shards: DataFrame, rule: CosineRule) -> DataFrame:
 
     visits = shards.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
     meetings = visits.withColumns({"searched": F.least("shard", "other"), "asking": F.greatest("shard", "other")})
+    meetings = meetings.withColumn("neighbours", F.expr("if(shard = searched, neighbours, NULL)"))
     keys = [*_SPACE, "searched", "asking"]
     return spread(meetings, *keys).groupBy(*keys).applyInArrow(search, "node long, links long, root long")
 
 
-def audited_search(graph: Graph, queries: np.ndarray, rule: CosineRule) -> np.ndarray:
+def _verified(vectors: np.ndarray, one: np.ndarray, other: np.ndarray, threshold: float) -> Finds:
+    """The finds that reach the threshold. Only a later vector's find of an earlier one counts, so none counts twice."""
+    one, other = one[other < one], other[other < one]
+    (ones, row), (others, column) = (np.unique(side, return_inverse=True) for side in (one, other))
+    linked = (vectors[ones] @ vectors[others].T >= threshold)[row, column]
+    return one[linked], other[linked]
+
+
+def audited_search(graph: Graph, queries: np.ndarray, rule: CosineRule) -> Iterator[Finds]:
     """Search a graph with the :func:`audited_beam`. Should no beam pass, all its nodes are compared instead."""
     floor, beam = rule.threshold - _MARGIN, audited_beam(graph, queries, rule)
-    if beam is not None:
-        return graph.within(queries, floor, beam)
-    return np.vstack([queries[rows] @ graph.vectors.T >= floor for rows in slices(len(queries), _ROWS_AT_ONCE)])
+    return graph.scan(queries, floor) if beam is None else graph.within(queries, floor, beam)
 
 
 def audited_beam(graph: Graph, queries: np.ndarray, rule: CosineRule) -> int | None:
@@ -161,7 +169,7 @@ def audited_beam(graph: Graph, queries: np.ndarray, rule: CosineRule) -> int | N
     beam = rule.beam
     for sample, truth in zip(samples, truths):
         needed = rule.min_recall * truth.sum()
-        while graph.within(sample, rule.threshold - _MARGIN, beam)[truth].sum() < needed:
+        while sum(truth[finds].sum() for finds in graph.within(sample, rule.threshold - _MARGIN, beam)) < needed:
             if graph.covers(beam):
                 return None
             beam *= 2

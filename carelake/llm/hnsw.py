@@ -16,9 +16,14 @@ from carelake.llm.arrays import offsets_of, ranges
 
 NO_NODE = -1
 
+# Pairs of a query and a node, as two arrays of their numbers.
+Finds = tuple[np.ndarray, np.ndarray]
+
 _SEARCHES_AT_ONCE = 512
 _PAIRS_AT_ONCE = 16_384
 _LARGEST_WAVE = 512
+# A flood can find every node for each of its queries, so it takes no more queries than make this many pairs.
+_FLOOD_PAIRS = 1 << 22
 
 # A beam entry is one sortable number: the bits of a positive distance, the node, and whether it has been expanded.
 _EMPTY_ENTRY = np.iinfo(np.int64).max
@@ -52,21 +57,31 @@ class Graph:
         """Whether the nodes in a beam of this width have as many links as the shard has nodes."""
         return beam * self.layers[0].shape[1] // 2 >= len(self.vectors)
 
-    def within(self, queries: np.ndarray, similarity: float, beam: int) -> np.ndarray:
-        """Which nodes each query finds with at least this similarity, as a matrix.
+    def within(self, queries: np.ndarray, similarity: float, beam: int) -> Iterator[Finds]:
+        """The nodes that each query finds with at least this similarity, in parts of bounded size.
 
         The beam search is followed by a flood along the links of all nodes nearby, so the beam does not limit how many
         are found.
         """
-        found = np.zeros((len(queries), len(self.vectors)), bool)
         for rows in slices(len(queries), _SEARCHES_AT_ONCE):
             block = queries[rows].astype(np.float32)
             nearest = np.zeros((len(block), 1), np.int64)
             for level in reversed(range(len(self.layers))):
                 nearest = self._search(level, block, nearest[:, 0], 1 if level else beam)
-            hit = np.flatnonzero(self._similarities(block, nearest[:, :1])[:, 0] >= _near_miss(similarity))
-            found[rows.start + hit] = self._flood(block[hit], nearest[hit], similarity)
-        return found
+            hits = np.flatnonzero(self._similarities(block, nearest[:, :1])[:, 0] >= _near_miss(similarity))
+            for hit in (hits[part] for part in self._parts(len(hits))):
+                query, node = self._flood(block[hit], nearest[hit], similarity)
+                yield rows.start + hit[query], node
+
+    def scan(self, queries: np.ndarray, similarity: float) -> Iterator[Finds]:
+        """What :meth:`within` would find if it missed nothing, by comparing every query with every node."""
+        columns = self.vectors.astype(queries.dtype).T
+        for rows in self._parts(len(queries)):
+            query, node = np.divmod(np.flatnonzero(queries[rows] @ columns >= similarity), len(self.vectors))
+            yield rows.start + query, node
+
+    def _parts(self, queries: int) -> Iterator[slice]:
+        return slices(queries, _FLOOD_PAIRS // len(self.vectors) + 1)
 
     def _insert(self, wave: np.ndarray, degree: int, beam: int) -> None:
         """Link new nodes to the best of what they find in each of their layers and of each other."""
@@ -135,22 +150,21 @@ class Graph:
             reached = links[beams[rows, best].astype(np.int32) >> 1]
         return beams.astype(np.int32) >> 1
 
-    def _flood(self, queries: np.ndarray, starts: np.ndarray, similarity: float) -> np.ndarray:
+    def _flood(self, queries: np.ndarray, starts: np.ndarray, similarity: float) -> Finds:
         """Spread from the starts over all nodes near each query, and return those that reach the similarity.
 
         Links are followed both ways, because the hub of a crowd has no room to link back to all who link to it. And
         where the threshold cuts through a crowd, those within are linked only over others, so near misses pass it on.
         """
         size, (neighbours, offsets) = len(self.vectors), self._links_both_ways
-        found, tested = np.zeros((2, len(queries) * size), bool)
-        waiting = []
+        tested, found, waiting = np.zeros(len(queries) * size, bool), [], []
 
         def test(pairs: np.ndarray) -> None:
             pairs = np.unique(pairs[~tested[pairs]])
             tested[pairs] = True
             for part in slices(len(pairs), _PAIRS_AT_ONCE):
                 cosines = np.vecdot(queries[pairs[part] // size], self.vectors[pairs[part] % size])
-                found[pairs[part]] = cosines >= similarity
+                found.append(pairs[part][cosines >= similarity])
                 waiting.append(pairs[part][cosines >= _near_miss(similarity)])
 
         test((size * np.arange(len(queries))[:, None] + starts)[starts != NO_NODE])
@@ -158,7 +172,7 @@ class Graph:
             rows, nodes = np.divmod(waiting.pop(), size)
             degrees = offsets[nodes + 1] - offsets[nodes]
             test(np.repeat(size * rows, degrees) + neighbours[ranges(offsets[nodes], degrees)])
-        return found.reshape(len(queries), size)
+        return np.divmod(np.concatenate(found), size)
 
     @cached_property
     def _links_both_ways(self) -> tuple[np.ndarray, np.ndarray]:
