@@ -21,6 +21,7 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 2048
 END_ID = 0
 SOURCE_WEIGHTS = (3, 1, 2)
+IS_ANCHOR = "vec_id % 100 = 0"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,9 +146,8 @@ def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten negatives for each of five positives of every hundredth embedding. Every seventh counts to the next label."""
-    label = F.expr("if(vec_id % 7 = 0, (bigint(label) + 1) % 10, label)")
-    return mine_negatives(read_embeddings(spark, data_dir).withColumn("label", label), F.expr("vec_id % 100 = 0"))
+    """Ten negatives for each of five positives of every hundredth embedding."""
+    return mine_negatives(read_embeddings(spark, data_dir), F.expr(IS_ANCHOR))
 
 
 def packing_manifest(docs: DataFrame) -> DataFrame:

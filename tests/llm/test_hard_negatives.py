@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,8 +41,10 @@ def from_all_pairs(rows: list[tuple], every: int, rule: MiningRule):
                 yield anchor, positive, rank, negative, best, score
 
 
-def test_the_query_agrees_with_sql(spark, samples):
-    folder = str(samples / "sf0.1")
+def test_the_query_agrees_with_sql(spark, tmp_path):
+    folder, vectors = str(tmp_path), np.random.default_rng(0).normal(size=(2000, 16)).astype(np.float32)
+    table = pa.table({"vec_id": np.arange(2000), "label": np.arange(2000) % 7, "embedding": list(vectors)})
+    pq.write_table(table, tmp_path / "embeddings.parquet")
     expected = run_sql(folder, HARD_NEGATIVES)
     assert len(expected) == 1000
     assert_same_rows(queries.hard_negatives(spark, folder), expected)
