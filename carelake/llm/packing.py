@@ -29,7 +29,7 @@ def cut_pieces(docs: DataFrame, tokenizer: TokenizerFile, capacity: int, end_id:
 
     A document is its tokens and then ``end_id``, which is all that a null or empty text has. All its pieces but the
     first have ``capacity`` ids. ``start`` counts the ids before a piece, and ``ids`` holds its own as little-endian
-    unsigned 32-bit integers.
+    unsigned 32-bit integers. Texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
 
     def cut(texts: pa.StringArray) -> list[pa.Array]:
@@ -50,15 +50,17 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give each piece a ``sequence_id`` from 0 and an ``offset`` there, with no gaps and in as few sequences as it can.
 
     Pieces need ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; their other columns are carried along.
-    Those of equal length are dealt out in the order of their ids.
+    Those of equal length are dealt out in the order of their ids, null first, and where those are equal by a hash of
+    their ``ids`` or ``ids_crc32``, so the order of the rows does not matter. An empty table gives no rows.
     """
-    stored = saved(pieces.select("length", "doc_id", "piece", F.struct("*").alias("row")))
+    content = F.hash("piece", *(name for name in ("ids", "ids_crc32") if name in pieces.columns)).alias("content")
+    stored = saved(pieces.select("length", "doc_id", "piece", content, F.struct("*").alias("row")))
     stock = dict(stored.groupBy("length").count().orderBy("length").limit(capacity + 1).collect())
     if not all(length is not None and 1 <= length <= capacity for length in stock):
         raise ValueError(f"The length of a piece must be between 1 and {capacity}.")
 
     slots = pieces.sparkSession.createDataFrame(_slots(plan_sequences(stock, capacity)))
-    ranked = number_rows(stored, ["length"], ["doc_id", "piece"], "rank")
+    ranked = number_rows(stored, ["length"], ["doc_id", "piece", "content"], "rank")
     # Nearly every pattern uses up a length, so the plan has a few rows per length whatever the size of the corpus.
     placed = ranked.join(F.broadcast(slots), "length").where("rank BETWEEN first_rank AND last_rank")
     row = F.col("row").withField("sequence_id", F.expr("first_sequence + (rank - first_rank) DIV per_sequence"))

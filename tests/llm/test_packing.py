@@ -117,3 +117,11 @@ def test_no_documents_need_no_sequences_and_overlong_pieces_are_refused(spark):
     assert queries.packing_manifest(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="between 1 and 8"):
         packing.pack(frame(spark, "doc_id bigint, piece int, length bigint", [(1, 0, 9)]), 8)
+
+
+def test_pieces_that_share_an_id_are_placed_alike_in_any_order_and_keep_their_other_columns(spark):
+    columns = "doc_id bigint, piece int, length bigint, ids binary, row int, rank int, content int, first_rank int"
+    rows = [(doc_id, 0, 2, bytes([n] * 8), n, n, n, n) for n, doc_id in enumerate([None, 7] * 6)]
+    one, other = (rows_of(packing.pack(frame(spark, columns, order), 4)) for order in (rows, rows[::-1]))
+    assert one == other and len({row[-2:] for row in one}) == len(rows)
+    assert_same_rows([row[:-2] for row in one], rows)
