@@ -5,9 +5,11 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,13 @@ from carelake.storage.scratch import materialize, new_folder
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+# A session that is started with these settings is never changed by the corpus jobs.
+CORPUS_SETTINGS = {_DROP_SHUFFLE_FILES: "true", _ARROW_BATCH_BYTES: "5m"}
+
 _shipped: set[tuple[str, str]] = set()
+# For each session in which frames are being saved: how many, and its own setting for shuffle files.
+_saving: dict[SparkSession, tuple[int, str]] = {}
+_saving_lock = Lock()
 
 
 def saved(frame: DataFrame) -> DataFrame:
@@ -27,13 +35,26 @@ def saved(frame: DataFrame) -> DataFrame:
     The shuffle files behind it are released at once. Otherwise a job of many steps would hold the disk of all of
     them until the next garbage collection.
     """
-    settings = frame.sparkSession.conf
-    before = settings.get(_DROP_SHUFFLE_FILES)
-    settings.set(_DROP_SHUFFLE_FILES, "true")
-    try:
+    with _dropping_shuffle_files(frame.sparkSession):
         return materialize(frame)
+
+
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Of jobs that overlap in one session, the first remembers its setting and the last puts it back."""
+    with _saving_lock:
+        running, own = _saving.get(spark, (0, spark.conf.get(_DROP_SHUFFLE_FILES)))
+        _saving[spark] = running + 1, own
+        spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        yield
     finally:
-        settings.set(_DROP_SHUFFLE_FILES, before)
+        with _saving_lock:
+            running, own = _saving.pop(spark)
+            if running > 1:
+                _saving[spark] = running - 1, own
+            else:
+                spark.conf.set(_DROP_SHUFFLE_FILES, own)
 
 
 def join_by_number(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -69,7 +90,7 @@ def prepare_workers(spark: SparkSession) -> None:
     """
     ship_file(spark, _library_archive(), "zip")
     if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(_ARROW_BATCH_BYTES, "5m")
+        spark.conf.set(_ARROW_BATCH_BYTES, CORPUS_SETTINGS[_ARROW_BATCH_BYTES])
 
 
 @cache
