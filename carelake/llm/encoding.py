@@ -48,7 +48,10 @@ def compile_lexicon(docs: DataFrame, tokenizer: TokenizerFile, max_words: int =
 
 
 def encode(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """``(doc_id, ids)`` for each row, repeated rows and null ids included. A null or empty text has no ids."""
+    """``(doc_id, ids)`` for each row, repeated rows and null ids included. A null or empty text has no ids.
+
+    Texts are read whole, other columns are ignored, and an empty table gives no rows.
+    """
     return report(docs, per_text(docs, lambda texts: [pack_ids(lexicon.encode(texts))], "ids binary"))
 
 

@@ -73,7 +73,8 @@ def scan_licenses(
       ``label``, and a ``score``: its certainty times the share of its weight that was found.
     * ``labels``, ``score``: the distinct labels in order, and the best score.
 
-    A null or empty text has no words, matches or labels, and the score 0.
+    A null or empty text has no words, matches or labels, and the score 0. Matches at one place are in the order of
+    their templates. Texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     index = _TemplateIndex(templates, weights, rule)
     return report(docs, per_text(docs, index.scan, _SCAN)).withColumns(

@@ -58,7 +58,7 @@ def duplicate_classes(docs: DataFrame, rule: NearRule = NearRule()) -> DataFrame
     than a shingle matches only texts with the same words, so null and blank texts form one class.
 
     Rows that repeat an id are taken for one document, for which the text with the least hash stands. A row with a
-    null id has no class and is kept.
+    null id has no class and is kept. Texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     classes = _classes(docs, rule).select("doc_id", "class_id")
     rows = join_by_number(docs.select("doc_id"), classes, "doc_id", "left")

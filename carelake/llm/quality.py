@@ -87,7 +87,8 @@ def assess(docs: DataFrame, log_ratios: np.ndarray, rule: QualityRule = QualityR
     * ``log_ratio``: the mean over the text's n-grams, and 0 if it has none.
     * ``kept``: not ``base_failed``, and ``log_ratio`` at or above the threshold.
 
-    A null or empty text has counts of 0 and is not kept.
+    A null or empty text has counts of 0 and is not kept. Texts are read whole, other columns are ignored, and an
+    empty table gives no rows.
     """
     return report(docs, _assessment(docs, log_ratios, rule))
 
