@@ -18,6 +18,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.llm import quality
+from carelake.llm.cluster import CORPUS_SETTINGS
 from carelake.llm.line_dedup import drop_repeated_lines
 from carelake.llm.near_dedup import drop_near_duplicates
 from carelake.llm.queries import packing_manifest, read_documents, read_trusted_ids, training_sequences
@@ -96,7 +97,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--work", help="a folder for this corpus's stage results, from which a stopped run goes on")
     arguments = parser.parse_args(argv)
     with scratch_scope():
-        clean = apply_stages(build_session(), arguments.input, STAGES[:-1], arguments.work)
+        clean = apply_stages(build_session(settings=CORPUS_SETTINGS), arguments.input, STAGES[:-1], arguments.work)
         training_sequences(clean).write.parquet(arguments.output)
 
 
