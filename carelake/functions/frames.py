@@ -61,6 +61,27 @@ def side_by_side(key: Sequence[str], *frames: DataFrame) -> DataFrame:
     return stacked.groupBy(*key).agg(*values)
 
 
+def with_totals(owners: DataFrame, details: DataFrame, key: Sequence[str], **totals: Column) -> DataFrame:
+    """Add aggregates over the details of each key to owners that have one row per key, in a single shuffle.
+
+    Grouping and then joining would take two. An owner passes through the aggregates as a detail that is null
+    throughout, which they must ignore. Details without an owner are dropped.
+    """
+    own = {name: f"_own_{name}" for name in owners.columns if name not in key}
+    stacked = union_all(details, owners.withColumnsRenamed(own).withColumn("_owned", F.lit(True)))
+    grouped = stacked.groupBy(*key).agg(
+        F.bool_or("_owned").alias("_owned"),
+        *(F.first(held, ignorenulls=True).alias(name) for name, held in own.items()),
+        *(total.alias(name) for name, total in totals.items()),
+    )
+    return grouped.where("_owned").drop("_owned")
+
+
+def in_rank_order(value: Column, rank: str) -> Column:
+    """An aggregate: the values of a group's ranked rows, of which there must be few, as an array ordered by rank."""
+    return F.sort_array(F.collect_list(F.when(F.isnotnull(rank), F.struct(rank, value.alias("value")))))["value"]
+
+
 def top_rows(
     frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int, rank: str = "rank"
 ) -> DataFrame:
@@ -120,10 +141,23 @@ class KeyBounds(NamedTuple):
 
     @classmethod
     def of(cls, keys: DataFrame, partition: str = TENANT) -> KeyBounds:
-        def summary(name: str) -> Column:
-            ends = F.struct(F.min(name), F.max(name), F.bool_or(F.isnull(name)))
-            return F.collect_set(name) if name == partition else ends
+        return cls.of_each([keys], partition)[0]
+
+    @classmethod
+    def of_each(cls, frames: Sequence[DataFrame], partition: str = TENANT) -> list[KeyBounds]:
+        """The bounds of several frames of keys, from one aggregate."""
 
+        def summary(key: Column, name: str) -> Column:
+            ends = F.struct(F.min(key[name]), F.max(key[name]), F.bool_or(key.isNotNull() & key[name].isNull()))
+            return (F.collect_set(key[name]) if name == partition else ends).alias(name)
+
+        slots = {f"_{number}": keys for number, keys in enumerate(frames)}
+        stacked = union_all(*(keys.select(F.struct("*").alias(slot)) for slot, keys in slots.items()))
+        summaries = (F.struct(*(summary(F.col(slot), name) for name in keys.columns)) for slot, keys in slots.items())
+        return [cls._from_summary(found.asDict(), partition) for found in stacked.agg(*summaries).first()]
+
+    @classmethod
+    def _from_summary(cls, found: dict[str, Sequence], partition: str) -> KeyBounds:
         def within(name: str, values: Sequence) -> Column:
             if name == partition:
                 return F.col(name).isin(values)
@@ -131,6 +165,5 @@ class KeyBounds(NamedTuple):
             in_range = F.col(name) == low if low == high else F.col(name).between(low, high)
             return in_range | F.isnull(name) if has_null else in_range
 
-        found = dict(zip(keys.columns, keys.agg(*map(summary, keys.columns)).first()))
         partitions = list(map(str, found[partition])) if partition in found else None
         return cls(reduce(and_, starmap(within, found.items())), partitions)

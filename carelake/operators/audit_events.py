@@ -33,10 +33,10 @@ CLOSEOUT_EVENTS = {
 }
 
 
-def of_tenant_gate(gated: DataFrame, as_of: datetime) -> DataFrame:
-    """Whether each batch's tenant was admitted."""
+def of_tenant_gate(gated: DataFrame, as_of: datetime, run: str | None = None) -> DataFrame:
+    """Whether each batch's tenant was admitted. ``run`` names the column with its workflow id, if it has one."""
     event_type = F.when(F.col("allowed"), "TENANT_AUTHENTICATED").otherwise("TENANT_DENIED")
-    return _emit(gated, instant(as_of), _event(event_type, reason=F.col("reason")))
+    return _emit(gated, instant(as_of), _event(event_type, reason=F.col("reason")), run=run)
 
 
 def of_extraction(choices: DataFrame, as_of: datetime) -> DataFrame:
@@ -180,9 +180,15 @@ def _event(event_type: Column | str, stage_no: int | None = None, count: str | N
     )
 
 
-def _emit(rows: DataFrame, created_at: Column, *events: Column, actor: Column | str = "system") -> DataFrame:
+def _emit(
+    rows: DataFrame, created_at: Column, *events: Column, actor: Column | str = "system", run: str | None = None
+) -> DataFrame:
     emitted = rows.select(
-        *BATCH, F.lit(actor).alias("actor"), created_at.alias("created_at"), F.inline(F.array(*events))
+        *BATCH,
+        F.lit(actor).alias("actor"),
+        created_at.alias("created_at"),
+        (F.col(run) if run else created_at).alias("run"),
+        F.inline(F.array(*events)),
     )
-    stamps = {"event_id": _event_id("created_at"), "month": month_of("created_at")}
-    return emitted.where("event_type IS NOT NULL").withColumns(stamps)
+    stamps = {"event_id": _event_id("run"), "month": month_of("created_at")}
+    return emitted.where("event_type IS NOT NULL").withColumns(stamps).drop("run")

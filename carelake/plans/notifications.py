@@ -6,7 +6,9 @@ from datetime import datetime
 
 from carelake.functions.frames import union_all
 from carelake.functions.workers import concurrently
+from carelake.keys import BATCH
 from carelake.operators import intake, notices, review
+from carelake.operators.quality_scores import admitted
 from carelake.plans.analysis import route_landed
 from carelake.plans.screening import assess_quality
 from carelake.sources import registry
@@ -34,7 +36,7 @@ def fill_outbox(input_dir: str, out: Workspace, as_of: datetime) -> None:
     )
     due = union_all(
         notices.quality_notices(quality.outcomes, quality.issues),
-        notices.completion_notices(routes, quality.outcomes),
+        notices.completion_notices(routes.join(admitted(quality.outcomes), BATCH)),
         failures,
         escalations,
     )

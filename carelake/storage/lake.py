@@ -6,7 +6,7 @@ import hashlib
 import json
 import math
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 from urllib.parse import unquote
 
@@ -20,7 +20,7 @@ from carelake.keys import BATCH, TENANT
 from carelake.operators.flatten import COLUMN_TYPES, TYPE_COLUMNS, table_columns
 from carelake.storage.folders import EMPTY_PARTITION, Folder
 from carelake.storage.scratch import materialize, scratch_scope
-from carelake.storage.tables import TARGET_FILE_BYTES, Table
+from carelake.storage.tables import TARGET_FILE_BYTES, Arrangement, Table
 
 # The property of a registered table that tells how many lists of new segments it has taken in.
 _LISTS_TAKEN = "carelake.segment_lists"
@@ -28,6 +28,9 @@ _LISTS_TAKEN = "carelake.segment_lists"
 # An empty partition value is read back as null.
 _TENANT = "coalesce(tenant_id, '') AS tenant_id"
 
+# The name of a table, and a tenant.
+Place = tuple[str, str]
+
 
 class Lake(Table):
     """Flattened records in ``table_name=<type>/tenant_id=<tenant>/segment=<n>`` folders.
@@ -47,6 +50,7 @@ class Lake(Table):
         super().__init__(folder, schema, BATCH, ["table_name", TENANT])
         self._segment_rows = segment_rows
         self._new_segments = folder / "_new_segments"
+        self._prepared_counts: dict[Place, int] = {}
 
     @property
     def default_database(self) -> str:
@@ -70,6 +74,24 @@ class Lake(Table):
         """The tenants that have a folder in any table."""
         return sorted({tenant for table in self.folder.children() for tenant in table.partitions(TENANT)})
 
+    def prepare(self, lines: DataFrame, to_rows: Arrangement) -> tuple[Lake, DataFrame]:
+        """Turn lines into rows in a scratch table, and return them with a lake that adds them as they lie.
+
+        The lines are counted without their bodies and shuffled once, by the segments that they will fill, before they
+        are parsed. ``to_rows`` thus runs in evenly filled tasks and no write needs a shuffle of its own. In order of
+        type, the rows also let the job that writes one type skip the pages of the others.
+
+        Lines that yield no row count too, so a segment can be opened that stays empty.
+        """
+        named = lines.withColumn("table_name", F.lower("resource_type"))
+        counts = self._count(named)
+        dealt = self._dealt(named, {place: (0, self._segments_for(count)) for place, count in counts.items()})
+        grouped = self._by_folder(dealt).sortWithinPartitions("table_name").drop("table_name", self.PART)
+        rows = materialize(to_rows(grouped))
+        lake = self.given_grouped(rows)
+        lake._prepared_counts = counts
+        return lake, rows
+
     @scratch_scope()
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
         """Rewrite each segment with several files under half the target size into as few as that size allows.
@@ -152,25 +174,35 @@ class Lake(Table):
 
         The plan has a row per type and tenant of the load. The segments that it opens are listed ahead of the rows.
         """
-        place, rows = self.partition_by, self._conform(rows)
-        arriving = {(table, tenant): count for table, tenant, count in rows.groupBy(*place).count().collect()}
+        is_prepared, rows = rows is self._grouped, self._conform(rows)
+        arriving = self._prepared_counts if is_prepared else self._count(rows)
         lasts = self._last_segments({tenant for _, tenant in arriving})
-        plan, opened = [], []
-        for folder, count in arriving.items():
-            last, filled = lasts.get(folder, (-1, self._segment_rows))
-            first, segments = last + (filled + count > self._segment_rows), math.ceil(count / self._segment_rows)
-            plan.append((*folder, first, segments))
-            opened += [(*folder, str(number)) for number in range(last + 1, first + segments)]
+        plan, opened = {}, []
+        for place, count in arriving.items():
+            last, filled = lasts.get(place, (-1, self._segment_rows))
+            plan[place] = first, segments = last + (filled + count > self._segment_rows), self._segments_for(count)
+            opened += [(*place, str(number)) for number in range(last + 1, first + segments)]
         if opened:
             self._new_segments.write(f"{len(self._new_segments.children()):09}", json.dumps(opened).encode())
 
-        beyond_first = [row for row in plan if row[2:] != (0, 1)]
+        placed = self._dealt(rows, plan)
+        self._save_types(placed if is_prepared else self._by_folder(placed), "append", {table for table, _ in arriving})
+
+    def _count(self, rows: DataFrame) -> dict[Place, int]:
+        return {(table, tenant): count for table, tenant, count in rows.groupBy(*self.partition_by).count().collect()}
+
+    def _segments_for(self, count: int) -> int:
+        return math.ceil(count / self._segment_rows)
+
+    def _dealt(self, rows: DataFrame, plan: Mapping[Place, tuple[int, int]]) -> DataFrame:
+        """Add each row's segment, given the first segment of each place and the number that its batches are dealt to."""
+        beyond_first = [(*place, *span) for place, span in plan.items() if span != (0, 1)]
         planned = literal_rows(self.spark, "table_name string, tenant_id string, low int, segments int", beyond_first)
         segment = F.expr("string(coalesce(low + pmod(xxhash64(batch_id), segments), 0))")
-        placed = join_lookup(rows, planned, place, "left").withColumn(self.PART, segment)
-        self._save_types(self._by_folder(placed), "append", {table for table, _ in arriving})
+        placed = join_lookup(rows, planned, self.partition_by, "left").withColumn(self.PART, segment)
+        return placed.drop("low", "segments")
 
-    def _last_segments(self, tenants: Collection[str]) -> dict[tuple[str, str], tuple[int, int]]:
+    def _last_segments(self, tenants: Collection[str]) -> dict[Place, tuple[int, int]]:
         """The number of the last segment of each of the tenants' tables, and the rows in it."""
         if not self.folder.exists():
             return {}

@@ -73,6 +73,7 @@ class Table:
         self._order = [*sort_by, *self._row_key]
         self._locators = list(dict.fromkeys([*key, *sort_by]))
         self._reach: Reach | None = None
+        self._grouped: DataFrame | None = None
 
     def within(self, reach: Reach | None) -> Self:
         """This table for a run whose batches all lie within the reach, and whose frames are cheap to read again.
@@ -83,6 +84,12 @@ class Table:
         narrowed._reach = reach
         return narrowed
 
+    def given_grouped(self, rows: DataFrame) -> Self:
+        """This table for a frame that has each partition's rows together. That very frame is added unshuffled."""
+        told = copy(self)
+        told._grouped = rows
+        return told
+
     @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.ddl)
@@ -210,7 +217,8 @@ class Table:
         self.folder.write("_open_load", f"{load} {int(writes) + 1}".encode())
         self._announce(scope.withColumn(self.PART, F.lit(load)))
         task_folder = F.concat(F.lit(f"{load}."), F.spark_partition_id().cast("string"))
-        self._save(self._balanced(self._conform(rows)).withColumn(self.PART, task_folder), "append")
+        arranged = self._conform(rows) if rows is self._grouped else self._balanced(self._conform(rows))
+        self._save(arranged.withColumn(self.PART, task_folder), "append")
 
         if (int(writes) + 1) % MERGE_EVERY == 0:
             of_load = self.folder / "/".join([*(f"{name}=*" for name in self.partition_by), f"{self.PART}={load}.*"])

@@ -33,7 +33,10 @@ class JsonTable(Table):
         super().recover()
 
     def _announce(self, placed: DataFrame) -> None:
-        self._index.append(placed.select(*BATCH, self._load.alias("load")).distinct())
+        """The scope of a run names each batch once as it is. An entry that is there twice would do no harm."""
+        entries = placed.select(*BATCH, self._load.alias("load"))
+        is_scope = self._reach is not None and set(placed.columns) <= {*self.key, self.PART}
+        self._index.append(entries if is_scope else entries.distinct())
 
     def _may_hold(self, scope: DataFrame) -> Column:
         loads = self._index.read_matching(scope.select(*BATCH)).select("load").distinct().collect()

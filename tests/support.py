@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import math
+import uuid
+from collections.abc import Callable
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -107,6 +109,18 @@ def snapshot(out: Workspace) -> dict[str, list[str]]:
     return {name: sorted(map(repr, table.read().collect())) for name, table in written.items()}
 
 
+def jobs_of(spark, action: Callable[[], object]) -> int:
+    """The number of Spark jobs that an action starts, in whatever thread. Each shuffle and broadcast is one."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def assert_same_rows(result: DataFrame | list[tuple], expected) -> None:
     """Compare in any order. An expected dict stands for its JSON, and a set for any text that contains its members."""
     actual = result if isinstance(result, list) else rows_of(result)

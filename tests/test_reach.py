@@ -5,15 +5,16 @@ from __future__ import annotations
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from carelake.functions.frames import KeyBounds, side_by_side
+from carelake.functions.frames import KeyBounds, in_rank_order, side_by_side, with_totals
 from carelake.operators import audit_events
 from carelake.plans.lake_load import reach_of
 from carelake.storage import tables
 from carelake.storage.buckets import BucketedTable
 from carelake.storage.tables import Table, Totals
 from carelake.storage.zones import JsonTable
-from tests.support import CLOCK, frame, rows_of
+from tests.support import CLOCK, frame, jobs_of, rows_of
 
 BATCH, ROW = ["tenant_id", "batch_id"], "tenant_id string, batch_id string, n int"
 
@@ -61,3 +62,19 @@ def test_frames_side_by_side_are_their_full_outer_join(spark):
     one = frame(spark, "key int, a string", [(1, "x"), (2, None)])
     other = frame(spark, "key int, b int", [(2, 5), (3, 6)])
     assert rows_of(side_by_side(["key"], one, other)) == rows_of(one.join(other, "key", "full"))
+
+
+def test_totals_reach_every_owner_and_no_other_key_in_one_shuffle(spark):
+    owners = frame(spark, "key int, name string", [(1, "x"), (2, None), (3, "z")])
+    details = frame(spark, "key int, name string, rank int", [(1, "b", 2), (1, "a", 1), (2, "c", None), (4, "d", 1)])
+    totals = with_totals(owners, details, ["key"], count=F.count("name"), names=in_rank_order(F.col("name"), "rank"))
+    assert jobs_of(spark, totals.collect) == 2
+    assert rows_of(totals) == [(1, "x", 2, ["a", "b"]), (2, None, 1, []), (3, "z", 0, [])]
+
+
+def test_bounds_that_are_found_together_do_not_widen_each_other(spark):
+    rows = frame(spark, ROW, [("t1", "a", 1), ("t1", "c", 2), ("t2", None, 3), ("t1", None, 4)])
+    keys = [rows.where("n <= 2").select(*BATCH), rows.where("n = 3").select(*BATCH), rows.where("n > 9").select("n")]
+    found = KeyBounds.of_each(keys)
+    assert [bounds.partitions for bounds in found] == [["t1"], ["t2"], None]
+    assert [rows_of(rows.where(bounds.condition), "n") for bounds in found] == [[(1,), (2,)], [(3,)], []]

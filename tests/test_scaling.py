@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from carelake.algorithms import graphs
 from carelake.algorithms.ranking import number_rows
-from carelake.functions.frames import join_lookup
+from carelake.functions.frames import KeyBounds, join_lookup
 from carelake.functions.variants import MAX_DEPTH
 from carelake.operators import phi
 from carelake.operators.intake import Channels
@@ -104,7 +104,8 @@ def test_waiting_batches_prune_the_scans_of_their_input(spark, tmp_path):
     landed.write.mode("overwrite").partitionBy("tenant_id").parquet(f"{folder}/resource_lines.parquet")
     # This file is made unreadable for the test, so that any scan of the other tenant fails.
     Path(folder, "resource_lines.parquet", "tenant_id=t2", "damaged.parquet").write_text("no Parquet")
-    assert rows_of(Channels.read(spark, folder).near(read_batches(spark, folder)).lines, "line_id") == [(1,)]
+    bounds = KeyBounds.of(read_batches(spark, folder).select("tenant_id", "batch_id"))
+    assert rows_of(Channels.read(spark, folder).near(bounds).lines, "line_id") == [(1,)]
 
 
 def test_huge_and_deep_records_are_classified_and_stored(spark, out):
