@@ -241,6 +241,12 @@ class Workspace:
             BucketedTable(root / name, outcome, key=["task_id"], target_bytes=_LIVE_BUCKET_BYTES)
             for name in ("open_reviews", "review_outcomes")
         )
+        self.early_decisions = BucketedTable(
+            root / "early_decisions",
+            "task_id bigint, decision_id bigint, received_at timestamp",
+            key=["task_id", "decision_id"],
+            sort_by=["task_id"],
+        )
 
         # Retrieval and models
         note = "tenant_id string, note_id bigint"

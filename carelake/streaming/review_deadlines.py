@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from carelake.functions.frames import union_all
+from carelake.functions.frames import join_lookup, union_all
 from carelake.functions.text import lookup
 from carelake.functions.times import as_utc, instant, now
 from carelake.keys import BATCH
 from carelake.operators.review import ESCALATION_LEVELS, with_deadline
+from carelake.storage.scratch import materialize
 from carelake.storage.workspace import Workspace
 from carelake.streaming.increments import Increment, Pace, read_landing, run_increments
 from carelake.streaming.review_state import NEWS, STATE, follow_review
@@ -31,6 +32,9 @@ def watch_reviews(
     have arrivals or whose timer has fired, and appends their outcomes, so its work does not grow with history. There
     is no watermark, since a decision may come before its task or days late; one that was in time corrects its task.
 
+    A task's state is bounded. If many decisions come before it, they go to ``early_decisions``, which is read only
+    for such a task and only once it has come.
+
     Timers follow the wall clock, but an outcome also waits, in ``open_reviews``, until the job's own ``clock`` and the
     decision feed have passed it. A stream that works off a backlog thus keeps escalating as it goes, but raises no
     alarm for a decision that it has yet to read.
@@ -50,7 +54,7 @@ def watch_reviews(
         GroupStateTimeout.ProcessingTimeTimeout,
     )
     query = run_increments(
-        _as_outcomes(news), "review_deadlines", out, pace, store=lambda rows, step: _record(rows, step, out, clock())
+        news, "review_deadlines", out, pace, store=lambda rows, step: _record(rows, step, out, clock())
     )
     if not pace.interval:
         _release(out, _is_due(clock(), instant(_END_OF_TIME)))
@@ -81,12 +85,32 @@ def _as_outcomes(news: DataFrame) -> DataFrame:
     )
 
 
+def _with_early_decisions(ended: DataFrame, out: Workspace) -> DataFrame:
+    """The endings, brought forward wherever a decision that was set aside closes the task sooner."""
+    out.early_decisions.recover()
+    asking = ended.where("look_up_from IS NOT NULL").select("task_id", "look_up_from", "settled")
+    early = join_lookup(out.early_decisions.read_matching(asking.select("task_id")), asking, ["task_id"])
+    received = F.unix_micros("received_at")
+    in_time = early.where(received.between(F.col("look_up_from"), F.col("settled")))
+    first = in_time.groupBy("task_id").agg(F.min(F.struct(received.alias("settled"), "decision_id")).alias("first"))
+
+    own = F.struct("settled", "decision_id")
+    ending = F.coalesce(F.least("first", F.when(F.isnotnull("decision_id"), own)), own)
+    revised = {name: ending[name] for name in ("settled", "decision_id")}
+    return materialize(ended.join(first, "task_id", "left").withColumns(revised).drop("first"))
+
+
 def _record(news: DataFrame, increment: Increment, out: Workspace, as_of: datetime) -> None:
     """Append the outcomes that are due and cannot be stored yet. All others go by way of ``open_reviews``."""
-    endings, read_up_to = news.agg(F.count("settled_at"), F.max("read_up_to")).first()
+    counts = map(F.count, ("settled", "set_aside", "look_up_from"))
+    endings, set_aside, to_look_up, read_up_to = news.agg(*counts, F.max("read_up_to")).first()
+    if set_aside:
+        early = news.where("set_aside IS NOT NULL").withColumn("received_at", F.timestamp_micros("set_aside"))
+        out.early_decisions.append(early)
     due = _is_due(as_of, F.timestamp_micros(F.lit(read_up_to).cast("bigint")))
     if endings:
-        ended = news.where("settled_at IS NOT NULL")
+        ended = news.where("settled IS NOT NULL")
+        ended = _as_outcomes(_with_early_decisions(ended, out) if to_look_up else ended)
         is_plain = due & ~F.col("is_correction") & F.lit(not increment.repeated)
         plain = ended.where(is_plain).count()
         if plain:

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import astuple, dataclass, field
-from itertools import chain
 
 import pandas as pd
 from pyspark.sql.streaming.state import GroupState
@@ -17,17 +16,20 @@ from carelake.functions.workers import ship_with_tasks
 ship_with_tasks(__name__)
 
 STATE = """tenant_id string, batch_id string, priority string, enqueued bigint, deadline bigint,
-    decisions array<array<bigint>>, reported array<bigint>"""
+    decisions array<array<bigint>>, reported array<bigint>, has_set_aside boolean"""
 NEWS = """task_id bigint, tenant_id string, batch_id string, priority string, is_correction boolean,
-    read_up_to bigint, settled bigint, decision_id bigint"""
+    read_up_to bigint, settled bigint, decision_id bigint, set_aside bigint, look_up_from bigint"""
 _NEWS_COLUMNS = [column.split()[0] for column in NEWS.split(",")]
 
+# The state of a task that has not come holds at most so many decisions.
+EARLY_DECISIONS_HELD = 16
+
 
 @dataclass
 class Review:
     """A task, once it has come, and the ``[received, decision_id]`` of the decisions that could close it.
 
-    Until the task has come that is all of them, and from then on at most one.
+    Until the task has come that is all of them but those that it ``has_set_aside``, and from then on at most one.
     """
 
     tenant_id: str | None = None
@@ -37,6 +39,7 @@ class Review:
     deadline: int | None = None
     decisions: list[list[int]] = field(default_factory=list)
     reported: list[int | None] | None = None
+    has_set_aside: bool = False
 
     def take(self, arrivals: pd.DataFrame) -> list[int]:
         """Note the task and the decisions among the arrivals, and tell when those were received."""
@@ -52,6 +55,13 @@ class Review:
             self.decisions = sorted(one for one in self.decisions if self.enqueued <= one[0] <= self.deadline)[:1]
         return [received for received, _ in decisions]
 
+    def set_aside(self) -> list[list[int]]:
+        """Give up the decisions, if there are too many to hold."""
+        if len(self.decisions) <= EARLY_DECISIONS_HELD:
+            return []
+        surplus, self.decisions, self.has_set_aside = self.decisions, [], True
+        return surplus
+
     @property
     def ending(self) -> list[int | None] | None:
         """When the review ends unless more arrives, and by which decision. There is none before the task has come."""
@@ -65,19 +75,29 @@ def follow_review(
 
     It has a ``settled`` time if the task has a new ending that is not in the future. For one that is, a timer is set.
     The present is the increment's processing time plus ``lead``.
+
+    Each decision that is set aside gives a further row, with its time as ``set_aside``. Any of them may close the task
+    sooner than the state knows, so such a task's endings are told at once, with the time to ``look_up_from``.
     """
     review = Review(*state.get) if state.exists else Review()
-    received = (review.take(rows) for rows in (() if state.hasTimedOut else arrivals))
-    read_up_to = max(chain.from_iterable(received), default=None)
+    task_id, latest = int(key[0]), []
+    for rows in () if state.hasTimedOut else arrivals:
+        latest = sorted(latest + review.take(rows))[-1:]
+        if surplus := review.set_aside():
+            yield _news({"task_id": task_id, "set_aside": moment, "decision_id": number} for moment, number in surplus)
 
     is_correction, ending = review.reported is not None, [None, None]
     if review.ending != review.reported:
         wait = review.ending[0] - 1000 * state.getCurrentProcessingTimeMs() - lead
-        if wait > 0:
+        if wait > 0 and not review.has_set_aside:
             state.setTimeoutDuration(wait // 1000 + 1)
         else:
             review.reported = ending = review.ending
     state.update(astuple(review))
-    task = (int(key[0]), review.tenant_id, review.batch_id, review.priority)
-    news = (*task, is_correction, read_up_to, *ending)
-    yield pd.DataFrame([news], columns=_NEWS_COLUMNS, dtype=object)
+    task = (task_id, review.tenant_id, review.batch_id, review.priority)
+    news = dict(zip(_NEWS_COLUMNS, (*task, is_correction, max(latest, default=None), *ending)))
+    yield _news([{**news, "look_up_from": review.enqueued if review.has_set_aside else None}])
+
+
+def _news(rows: Iterable[dict]) -> pd.DataFrame:
+    return pd.DataFrame([list(map(row.get, _NEWS_COLUMNS)) for row in rows], columns=_NEWS_COLUMNS, dtype=object)
