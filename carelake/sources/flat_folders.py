@@ -48,20 +48,32 @@ def read_folder(spark: SparkSession, path: str, batches: DataFrame) -> DataFrame
 
 
 def _with_quote_states(lines: DataFrame) -> DataFrame:
-    """Add ``starts_row``: whether a line is not empty and begins outside any quoted cell."""
+    """Add ``starts_row``: whether a line is not empty and begins outside any quoted cell.
+
+    A quote that never closes is plain text. It is the file's last that is not doubled, so no later one opens a cell.
+    """
     opens, stays_open = (flat_files.ends_in_quotes(F.concat(F.lit(start), "value")) for start in ("", '"'))
     effects = lines.withColumns({"opens": opens.cast("int"), "sets": opens == stays_open})
     effects = materialize(effects.select(*_FILE, "block_start", "position", "value", "delimiter", "opens", "sets"))
     in_split = Window.partitionBy(*_SPLIT).orderBy("position")
     so_far = _composed(effects, in_split)
 
-    splits = so_far.groupBy(*_SPLIT).agg(*(F.max_by(name, "position").alias(name) for name in ("opens", "sets")))
+    line, has_lone_quote = F.struct("block_start", "position"), F.replace("value", F.lit('""')).contains('"')
+    splits = so_far.groupBy(*_SPLIT).agg(
+        *(F.max_by(name, "position").alias(name) for name in ("opens", "sets")),
+        F.max(F.when(has_lone_quote, line)).alias("last_quote"),
+    )
     in_file = Window.partitionBy("file_id").orderBy("block_start")
-    entries = _composed(splits, in_file).select(*_SPLIT, F.lag("opens", default=0).over(in_file).alias("entry"))
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    entries = _composed(splits, in_file).select(
+        *_SPLIT,
+        F.lag("opens", default=0).over(in_file).alias("entry"),
+        F.when(F.last("opens").over(whole_file) == 1, F.max("last_quote").over(whole_file)).alias("unclosed"),
+    )
 
     no_effect = {"opens": 0, "sets": False}
     before = so_far.withColumns({name: F.lag(name, 1, start).over(in_split) for name, start in no_effect.items()})
-    outside = F.expr("(opens + if(sets, 0, entry)) % 2 = 0")
+    outside = F.expr("(opens + if(sets, 0, entry)) % 2 = 0") | (line > F.col("unclosed")).eqNullSafe(True)
     return before.join(entries, _SPLIT).withColumn("starts_row", outside & ~F.col("value").isin("", "\r"))
 
 
