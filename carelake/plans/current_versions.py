@@ -17,6 +17,7 @@ from carelake.functions.workers import concurrently
 from carelake.operators.intake import with_last_updated
 from carelake.sources.ndjson import records
 from carelake.storage.scratch import materialize, scratch_scope
+from carelake.storage.sizing import in_small_tasks
 from carelake.storage.workspace import Workspace
 
 RESOURCE = ["tenant_id", "resource_type", "resource_id"]
@@ -39,6 +40,7 @@ def upsert_pending_days(lines: DataFrame, out: Workspace) -> None:
 
 
 @scratch_scope()
+@in_small_tasks
 def upsert_days(lines: DataFrame, out: Workspace) -> None:
     """Upsert all lines of some days, each with its ``landed_day``. Records without id are set aside.
 
