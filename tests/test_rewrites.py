@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from carelake.functions.frames import latest_rows
+from carelake.plans.lake_load import write_lake
+from carelake.storage import lake
 from carelake.storage.buckets import BucketedTable
-from tests.support import rows_of
+from tests.support import CLOCK, lines, rows_of
 
 
 def watch_shuffles(table, monkeypatch) -> list[int]:
@@ -28,3 +30,15 @@ def test_an_upsert_into_every_bucket_shuffles_only_its_own_keys(spark, out, monk
     assert sum(shuffled) < 250
     assert rows_of(table.read(), "id", "version") == [(number, int(number >= 5900)) for number in range(6100)]
     assert rows_of(table.read_matching(spark.range(5899, 5901)), "version") == [(0,), (1,)]
+
+
+def test_a_rerun_in_a_large_lake_shuffles_only_its_own_batches(spark, out, monkeypatch):
+    monkeypatch.setattr(lake, "LARGE_REWRITE_ROWS", 100)
+    landed = [{"batch_id": f"b{number}", "body": {"id": "old"}} for number in range(200)]
+    write_lake(lines(spark, [*landed, {"batch_id": "b7", "resource_type": "Claim", "body": {}}]), out, CLOCK)
+    shuffled = watch_shuffles(out.lake, monkeypatch)
+    write_lake(lines(spark, [{"batch_id": "b7", "body": {"id": "new"}}]), out, CLOCK)
+    assert max(shuffled) == 1
+    assert rows_of(out.lake.read(), "batch_id", "resource_id") == sorted(
+        (f"b{number}", "new" if number == 7 else "old") for number in range(200)
+    )
