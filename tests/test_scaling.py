@@ -13,7 +13,7 @@ from carelake.algorithms import graphs
 from carelake.algorithms.ranking import number_rows
 from carelake.functions.frames import KeyBounds, join_lookup
 from carelake.functions.variants import MAX_DEPTH
-from carelake.operators import phi
+from carelake.operators import merge, phi
 from carelake.operators.intake import Channels
 from carelake.plans import lake_load
 from carelake.sources import column_mapping
@@ -161,3 +161,13 @@ def test_a_long_path_and_a_hub_are_joined_up_in_few_passes(spark, passes):
     roots = graphs.component_roots(frame(spark, "scope string, high int, low int", edges), ["scope"])
     assert rows_of(roots) == [(scope, node, 0) for scope in ("hub", "path") for node in range(1, 1000)]
     assert len(passes) <= 12
+
+
+def test_lines_are_not_shuffled_to_find_the_few_with_several_sources(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    columns = ("'t1' AS tenant_id", "md5(string(id div 2)) AS batch_id", "'Claim' AS resource_type")
+    landed = materialize(session.range(20_000).selectExpr(*columns, "if(id = 0, 'hl7', 'fhir') AS source"))
+    marked = merge._with_mixed(landed)
+    assert "Exchange hashpartitioning" not in plan_of(marked)
+    assert marked.where("mixed").count() == 2
