@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelake.functions.bloom import bloom_filter, with_candidates
 from carelake.functions.frames import computed_once, join_lookup, spread, union_all
 from carelake.functions.text import WHITE_SPACE, is_blank, strip
 from carelake.functions.variants import object_of
@@ -35,6 +37,8 @@ _PROTECTED_TYPES = (*NAME_CATEGORIES, *phi.PATTERNS, "name")
 _ALPHANUMERIC = r"[\p{L}\p{Nd}]"
 # A run of letters and digits, or any other single character, with the white space before it.
 _PIECE = f"[{WHITE_SPACE}]*+(?:{_ALPHANUMERIC}++|[^{WHITE_SPACE}])"
+# Offsets are summed over blocks of so many pieces, and within a block only for the pieces that may open a term.
+_BLOCK_PIECES = 32
 
 
 class TermList(NamedTuple):
@@ -43,6 +47,7 @@ class TermList(NamedTuple):
     entries: DataFrame
     openers: DataFrame
     longest: int
+    opener_filter: DataFrame
 
     @classmethod
     def of(cls, terminology: DataFrame | TermList) -> TermList:
@@ -55,7 +60,8 @@ class TermList(NamedTuple):
         entries = usable.groupBy(*shape, F.col("category").alias("entity_type")).agg(F.min("code").alias("code"))
         entries = materialize(entries)
         openers = materialize(entries.select("opener", "size").distinct())
-        return cls(entries, openers, openers.agg(F.max("size")).first()[0] or 1)
+        opener_filter = materialize(bloom_filter(openers, F.xxhash64("opener")))
+        return cls(entries, openers, openers.agg(F.max("size")).first()[0] or 1, opener_filter)
 
 
 def extract(notes: DataFrame, terminology: DataFrame | TermList, guess: bool = False) -> DataFrame:
@@ -89,43 +95,46 @@ def extract(notes: DataFrame, terminology: DataFrame | TermList, guess: bool = F
 
 
 def mask(notes: DataFrame, mentions: DataFrame) -> DataFrame:
-    """``(note_id, words, coded)`` for the notes that have words, both lists in the order of the text.
+    """The words to mask for each mention that ``is_phi``, and the words of each that has a ``code``.
 
-    Each word tells what is ``shown`` of it, which is ``MASK`` if it ``is_masked`` for touching a protected mention.
-    It also has the ``place`` of its last character, and how many of the ``coded`` mentions have ``begun`` by then.
-    Those have their ``code`` and the place at which they ``end``.
+    They run from its ``from_word`` to its ``to_word``, counted from 1. A mention never begins or ends with white space.
+    Words are counted in the stretches from one mention to the next, so no word needs a row of its own.
     """
-    pieces = F.regexp_extract_all("body", F.lit(f"[{WHITE_SPACE}]*+[^{WHITE_SPACE}]++"), 0)
-    words = notes.select("note_id", F.posexplode(pieces).alias("position", "piece"))
-    located = words.select("note_id", strip("piece").alias("word"), _end_of_piece().alias("place"))
-    ends = ("span_start AS place", "span_start + span_length - 1 AS end")
-    spans = mentions.selectExpr("note_id", *ends, "is_phi", "code")
-
-    # A word is placed at its last character, so all spans that could touch it come before it or with it.
-    up_to = Window.partitionBy("note_id").orderBy("place")
-    protected_until = F.zeroifnull(F.max(F.when(F.col("is_phi"), F.col("end"))).over(up_to))
-    marked = union_all(located, spans).withColumns(
-        {"is_masked": protected_until > F.col("place") - F.length("word"), "begun": F.count("code").over(up_to)}
-    )
-    shown = F.when(F.col("is_masked"), MASK).otherwise(F.col("word")).alias("shown")
-
-    def in_order(given: str, *fields: Column | str) -> Column:
-        return F.sort_array(F.collect_list(F.when(F.isnotnull(given), F.struct("place", *fields))))
-
-    return marked.groupBy("note_id").agg(
-        in_order("word", shown, "is_masked", "begun").alias("words"), in_order("code", "end", "code").alias("coded")
+    listed = F.sort_array(F.collect_list(F.struct("span_start", "span_length", "is_phi", "code")))
+    spans = mentions.where("is_phi OR code IS NOT NULL").groupBy("note_id").agg(listed.alias("spans"))
+    # With one byte per character, a stretch is found without reading all the text before it.
+    narrow = F.regexp_replace("body", r"[^\x00-\x7F]", "x").cast("binary")
+    texts = computed_once(notes.select("note_id", "body").join(spans.hint("merge"), "note_id"), "narrow", narrow)
+    each = texts.select("note_id", "narrow", "spans", F.posexplode("spans").alias("position", "span"))
+
+    def words_ended(first: Column, length: Column) -> Column:
+        stretch = F.substr("narrow", first, length).cast("string")
+        return F.regexp_count(stretch, F.lit(f"[^{WHITE_SPACE}][{WHITE_SPACE}]"))
+
+    start = F.col("span.span_start")
+    previous = F.coalesce(F.get("spans", F.col("position") - 1)["span_start"], F.lit(1))
+    counted = each.select(
+        *("note_id", "position", "span.is_phi", "span.code"),
+        words_ended(previous, start - previous + 1).alias("before"),
+        words_ended(start, F.col("span.span_length")).alias("within"),
     )
+    placed = counted.withColumn("from_word", _running_sum(F.col("before")) + 1)
+    return placed.selectExpr("note_id", "from_word", "from_word + within AS to_word", "is_phi", "code")
 
 
 def _by_shape(texts: DataFrame, guess: bool) -> DataFrame:
     """All matches of each pattern. A match ends where the matches and gaps up to it add up to."""
     patterns = {kind: F.lit(f"(?U){shape}") for kind, shape in (phi.PATTERNS | (GUESSES if guess else {})).items()}
-    searches = (
-        object_of(entity_type=kind, pattern=pattern, found=F.regexp_extract_all("body", pattern, 0))
-        for kind, pattern in patterns.items()
-    )
+
+    def search(kind: str, pattern: Column) -> Column:
+        may_match = phi.may_match(kind, "body", "near_digits") if kind in phi.PATTERNS else F.lit(True)
+        found = F.when(may_match, F.regexp_extract_all("body", pattern, 0))
+        return object_of(entity_type=kind, pattern=pattern, found=found)
+
+    searches = starmap(search, patterns.items())
     matches = (
-        texts.select("note_id", "tenant_id", "body", F.inline(F.array(*searches)))
+        texts.withColumn("near_digits", phi.near_digits("body"))
+        .select("note_id", "tenant_id", "body", F.inline(F.array(*searches)))
         .where(F.size("found") > 0)
         .withColumn("gaps", F.split("body", F.col("pattern")))
         .select("*", F.posexplode("found").alias("position", "text"))
@@ -144,16 +153,31 @@ def _by_term(texts: DataFrame, terms: TermList) -> DataFrame:
     """All occurrences of terms.
 
     A piece is joined to the lengths of the terms that begin with it, and the phrase of each length to the terms. It
-    therefore costs no more if hundreds of terms begin with it.
+    therefore costs no more if hundreds of terms begin with it. Most pieces open no term, and a Bloom filter drops them
+    before anything is copied, sorted or shuffled for them.
     """
+    position = F.col("position")
     cut = computed_once(texts, "pieces", F.regexp_extract_all("body", F.lit(_PIECE), 0))
-    pieces = cut.select("note_id", "tenant_id", "pieces", F.posexplode("pieces").alias("position", "piece"))
-    token, position = strip("piece"), F.col("position")
-    is_attached = (token == F.col("piece")) & _begins_word(strip(F.get("pieces", position - 1)))
-    following = F.when(~is_attached, F.slice("pieces", position + 1, terms.longest + 1))
-    pieces = pieces.withColumn("following", following).drop("pieces")
-    start = (_end_of_piece() - F.length(token) + 1).cast("int")
-    tokens = pieces.withColumns({"opener": _folded(token), "start": start})
+    firsts = F.sequence(F.lit(0), F.greatest(F.size("pieces") - 1, F.lit(0)), F.lit(_BLOCK_PIECES))
+    blocks = cut.withColumn("position", F.explode(firsts)).select(
+        *("note_id", "tenant_id", "position"),
+        F.get("pieces", position - 1).alias("piece_before"),
+        F.slice("pieces", position + 1, _BLOCK_PIECES + terms.longest).alias("block"),
+    )
+    blocks = blocks.withColumn("width", _width("block", F.lit(_BLOCK_PIECES)))
+    blocks = blocks.withColumn("offset", _running_sum(F.col("width")) - F.col("width")).drop("position")
+
+    token = strip("piece")
+    pieces = blocks.select("*", F.posexplode(F.slice("block", 1, _BLOCK_PIECES)).alias("position", "piece"))
+    pieces = computed_once(pieces, "opener", _folded(token))
+    likely = with_candidates(pieces, terms.opener_filter, F.xxhash64("opener"), "likely").where("likely")
+    previous = F.coalesce(F.get("block", position - 1), "piece_before")
+    is_attached = (token == F.col("piece")) & _begins_word(strip(previous))
+    tokens = likely.select(
+        *("note_id", "tenant_id", "opener"),
+        F.when(~is_attached, F.slice("block", position + 1, terms.longest + 1)).alias("following"),
+        (F.col("offset") + _width("block", position + 1) - F.length(token) + 1).cast("int").alias("start"),
+    )
 
     opened = join_lookup(tokens, terms.openers, ["opener"])
     whole = opened.where((F.array_size("following") >= F.col("size")) & ~_begins_word(F.get("following", "size")))
@@ -176,5 +200,10 @@ def _folded(text: Column) -> Column:
     return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
 
 
-def _end_of_piece() -> Column:
-    return F.sum(F.length("piece")).over(Window.partitionBy("note_id").orderBy("position"))
+def _width(pieces: str, count: Column) -> Column:
+    """The characters in the first so many pieces."""
+    return F.length(F.array_join(F.slice(pieces, 1, count), ""))
+
+
+def _running_sum(value: Column) -> Column:
+    return F.sum(value).over(Window.partitionBy("note_id").orderBy("position"))

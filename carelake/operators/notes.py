@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from carelake.algorithms.term_search import heaviest_items
 from carelake.functions.frames import computed_once, join_lookup, top_rows
 from carelake.functions.keyed_hash import keyed_hash
-from carelake.functions.text import words
+from carelake.functions.text import or_empty, words
 from carelake.keys import PATIENT
+from carelake.operators.entities import MASK
 from carelake.storage.scratch import materialize
 
 NOTE = ["tenant_id", "note_id"]
@@ -35,15 +36,24 @@ def passages(notes: DataFrame, masked: DataFrame, size: int = CHUNK_WORDS, overl
 
     Each has its ``passage``, its number of ``masked_words``, and the ``codes`` of the mentions wholly within it.
     """
-    last = F.element_at("piece", -1)
-    earlier = F.zeroifnull(F.get("words", F.col("first_word") - 2)["begun"])
-    begun = F.slice("coded", (earlier + 1).cast("int"), (last["begun"] - earlier).cast("int"))
-    within = F.filter(begun, lambda mention: mention["end"] <= last["place"])
-    return _cut(notes.select("note_id", *LINKAGE).join(masked, "note_id"), size, overlap).select(
+    chunks, stride = chunk(notes, size, overlap), size - overlap
+    earliest = F.greatest(F.ceil((F.col("from_word") - size) / stride), F.lit(0))
+    reached = F.sequence(earliest + 1, F.floor((F.col("to_word") - 1) / stride) + 1).cast("array<int>")
+    low, high = ((F.col(name) - (F.col("chunk_no") - 1) * stride - 1).cast("int") for name in ("from_word", "to_word"))
+    places = F.when(F.col("is_phi"), F.sequence(F.greatest(low, F.lit(0)), F.least(high, F.lit(size - 1))))
+    marks = masked.withColumn("chunk_no", F.explode(reached)).groupBy("note_id", "chunk_no").agg(
+        F.array_distinct(F.flatten(F.collect_list(places))).alias("hidden"),
+        F.sort_array(F.collect_set(F.when((low >= 0) & (high < size), F.col("code")))).alias("codes"),
+    )
+    shown = F.transform(
+        F.split("chunk_text", " "), lambda word, place: F.when(F.array_contains("hidden", place), MASK).otherwise(word)
+    )
+    masked_words = F.size(or_empty("hidden"))
+    return chunks.join(marks, ["note_id", "chunk_no"], "left").select(
         *("note_id", "chunk_no", "first_word", "word_count"),
-        F.array_join("piece.shown", " ").alias("passage"),
-        F.size(F.array_remove("piece.is_masked", False)).alias("masked_words"),
-        F.array_sort(F.array_distinct(within["code"])).alias("codes"),
+        F.when(masked_words > 0, F.array_join(shown, " ")).otherwise(F.col("chunk_text")).alias("passage"),
+        masked_words.alias("masked_words"),
+        or_empty("codes").alias("codes"),
         *LINKAGE,
     )
 

@@ -16,6 +16,7 @@ from carelake.functions.workers import concurrently
 from carelake.operators import audit_events, entities, notes
 from carelake.operators.entities import TermList
 from carelake.storage.scratch import materialize, scratch_scope
+from carelake.storage.sizing import in_small_tasks
 from carelake.storage.tables import Table
 from carelake.storage.workspace import Workspace
 
@@ -23,6 +24,7 @@ MIN_KEY_BYTES = 16
 
 
 @scratch_scope()
+@in_small_tasks
 def index_notes(clinical_notes: DataFrame, terminology: DataFrame | TermList, out: Workspace) -> None:
     """Store the notes' mentions, masked passages and terms, in place of what the index held for them.
 
