@@ -17,6 +17,7 @@ from carelake.functions.frames import join_lookup
 from carelake.functions.text import strip_to_null
 from carelake.keys import BATCH
 from carelake.storage.scratch import materialize
+from carelake.storage.sizing import in_small_tasks
 
 INSTRUCTION = (
     "Write a short denial-risk assessment of this claim for a billing specialist, who makes the decision. "
@@ -58,6 +59,7 @@ def code_track_records(history: DataFrame) -> DataFrame:
     )
 
 
+@in_small_tasks
 def assessments(scored: DataFrame, history: DataFrame, model: LanguageModel | None = None) -> DataFrame:
     """A ``narrative`` for each scored claim, with who it was ``written_by``. The model sees no patient data."""
     shown = ["line_id", *BATCH, "claim_id", "risk_score", "risk_level"]
@@ -70,9 +72,11 @@ def assessments(scored: DataFrame, history: DataFrame, model: LanguageModel | No
     )
     cautious_rate = (F.col("denied") / (F.col("settled") + 1)).alias("rate")
     records = code_track_records(history).select("tenant_id", "cpt_code", cautious_rate, record.alias("record"))
-    worst = join_lookup(billed, records, ["tenant_id", "cpt_code"]).groupBy("line_id").agg(
+    # Stored claims are so compact that Spark would broadcast them. It cannot do that to the left side of an outer join.
+    worst = join_lookup(billed, records, ["tenant_id", "cpt_code"], "left").groupBy("line_id").agg(
         F.max_by("record", F.struct("rate", "cpt_code")).alias("record")
     )
+    worst = materialize(worst).hint("merge")
 
     labels = F.split(F.concat_ws(",", "reasons", "recommendations"), ",")
     opening = "The claim bills %.2f USD for %d CPT codes. Its denial risk is %s (%.2f)."

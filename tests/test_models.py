@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carelake.models import denial_risk, diagnosis_codes, emergency_risk
-from carelake.operators import claims
+from carelake.operators import claims, narratives
 from carelake.operators.narratives import LanguageModel, assessments
 from carelake.queries import analyses, learning
 from carelake.queries.learning import QUARTER_START
@@ -142,3 +142,16 @@ def test_every_claim_gets_a_narrative_that_names_its_writer(spark, odd_tables):
     assert [row[:2] for row in written if row[2]] == [
         (line.line_id, "template") for line in odd_tables.records("Claim")
     ]
+
+
+def test_narratives_never_broadcast_the_claims(spark, monkeypatch, capsys):
+    session, stored = spark.newSession(), narratives.materialize
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    scored = claims.with_denial_risk(claims.with_features(records(lines(session, [claim("10007", "99999")]))))
+    columns = ("'t1' AS tenant_id", "'DENIED' AS outcome", "md5(string(id)) AS denial_reason")
+    history = stored(session.range(20_000).selectExpr(*columns, "array(string(id)) AS cpt_codes"))
+    monkeypatch.setattr(narratives, "materialize", lambda rows: rows.explain() or stored(rows))
+    written = assessments(scored, history)
+    written.explain()
+    assert "BroadcastExchange" not in capsys.readouterr().out
+    assert_same_rows(written.select("narrative"), [({"Of 1 settled claims with CPT 10007, 1 were denied."},)])
