@@ -32,6 +32,7 @@ def test_published_records_are_compressed_and_keep_every_digit(spark, out):
     (path,) = Path(out.lake.folder.path).rglob("part-*")
     assert pq.read_metadata(path).row_group(0).column(0).compression == "ZSTD"
 
+    assert out.processed.files().count() == 1
     published = rows_of(out.processed.read(), "line_id", "body")
     assert rows_of(lake_load.write_processed(landed, out, CLOCK), "line_id", "body") == published
     assert published == rows_of(out.lake.read(), "line_id", "_raw")
@@ -49,3 +50,14 @@ def test_sizes_are_only_lowered_and_the_last_job_puts_them_back(spark):
         assert session.conf.get(SPLIT) == str(SIZE_LIMITS[SPLIT])
         raise InterruptedError
     assert session.conf.getAll == before
+
+
+def test_one_tenants_records_are_sorted_in_small_tasks_whatever_the_session_allows(spark, out, monkeypatch):
+    session = spark.newSession()
+    session.conf.set(SHUFFLE, "1g")
+    monkeypatch.setitem(SIZE_LIMITS, SHUFFLE, 1 << 20)
+    one = lines(session, [{"body": {}}]).drop("line_id", "body")
+    many = session.range(0, 100_000, 1, 8).selectExpr("id AS line_id", "to_json(struct(sha(string(id)) AS id)) AS body")
+    out.processed.append(many.crossJoin(one.hint("broadcast")))
+    sizes = [len(path.read_text().splitlines()) for path in Path(out.processed.folder.path).glob("tenant*/**/part-*")]
+    assert sum(sizes) == 100_000 and max(sizes) <= 25_000
