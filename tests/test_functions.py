@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import random
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,6 +93,34 @@ def test_any_paths_give_valid_json(spark, values, expected):
     assert_same_rows(given.select(nest(layout(F.col("paths")), F.col("texts"))), [(expected,)])
 
 
+def test_joints_are_compiled_once_and_rows_with_any_gaps_stay_right(spark):
+    dotted = ["a", "a.b", "a.c.d", "a.c.e", "f"]
+    compiled = layout(F.lit(dotted))
+    leaves = spark.range(1).select(F.inline(compiled))
+    assert rows_of(leaves, "place", "joint", "contested") == [
+        (0, None, True),
+        (1, None, False),
+        (2, ',"c":{"d":', False),
+        (3, ',"e":', False),
+        (4, '}},"f":', False),
+    ]
+
+    def nested(texts: tuple) -> dict:
+        document = {}
+        for *parents, key in (path.split(".") for path, text in zip(dotted, texts) if text):
+            node = document
+            for parent in parents:
+                if not isinstance(node.get(parent), dict):
+                    node[parent] = {}
+                node = node[parent]
+            node[key] = 1
+        return document
+
+    rows = list(enumerate(product([None, "1"], repeat=len(dotted))))
+    built = frame(spark, "id int, texts array<string>", rows).select("id", nest(compiled, F.col("texts")))
+    assert_same_rows(built, [(number, nested(texts)) for number, texts in rows])
+
+
 def test_numbers_beyond_double_and_decimal_survive_normalization(spark):
     numbers = ["1e999", "-1E-400", "1234567890" * 5, "0." + "3" * 60, "1.2345678901234567890123e5", "1.5"]
     body = f'{{"name": 1e999, "text": "\\": 1e999,", "ok": true, "values": [{", ".join(numbers)}]}}'
